@@ -6,31 +6,30 @@ step. Every walk ends on the customer, so the credits add up exactly; their mean
 unbiased estimate of the Shapley value. The steps are plain rows that the model scores in bulk.
 """
 
+import json
 from collections.abc import Sequence
 from statistics import fmean
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from staypower.functions.chance import random_bits
-from staypower.functions.numbers import total
-from staypower.ml.classifiers import Classifier, with_probability
+from staypower.functions.chance import random_bits, random_fraction
+from staypower.ml.classifiers import Classifier, TrainingSet
 from staypower.ml.scaling import Scaler, feature_value
-from staypower.session import materialize, shuffle_partitions
+from staypower.session import shuffle_partitions
 from staypower.settings import SEED
 
 BACKGROUND_ROWS = 16
-CANDIDATES_PER_ROW = 64
+CANDIDATES_PER_ROW = 32
 
 
 def pick_background(
-    points: DataFrame, classifier: Classifier, size: int = BACKGROUND_ROWS, seed: int = SEED
+    data: TrainingSet, classifier: Classifier, size: int = BACKGROUND_ROWS, seed: int = SEED
 ) -> list[Row]:
-    """Training rows (point, probability) at evenly spaced probabilities, so that few stand for all."""
-    order = random_bits(seed, "background", "customer_id", "point")
-    candidates = points.orderBy(order).limit(size * CANDIDATES_PER_ROW).select("point")
-    scored = sorted(with_probability(candidates, classifier).collect(), key=lambda row: row.probability)
+    """Random training rows (point, probability) at evenly spaced probabilities, so that few stand for all."""
+    lot = random_fraction(seed, "background", *data.points.drop("point").columns)
+    candidates = data.points.where(lot < size * CANDIDATES_PER_ROW / data.count).select("point")
+    scored = sorted(classifier.with_probability(candidates).collect(), key=lambda row: (row.probability, row.point))
     size = min(size, len(scored))
     return [scored[int((place + 0.5) * len(scored) / size)] for place in range(size)]
 
@@ -39,27 +38,22 @@ def explain(
     features: DataFrame, classifier: Classifier, scaler: Scaler, background: Sequence[Row], seed: int = SEED
 ) -> DataFrame:
     """One row per customer and feature. `base_value` plus a customer's contributions is their `probability`."""
-    # Every customer becomes some hundred rows to score, so even a small input is spread over all tasks.
-    spread = features.repartition(shuffle_partitions(features.sparkSession), "customer_id")
-    steps = with_probability(_walk(scaler.with_point(spread), background, seed), classifier)
-
-    probability = F.when(F.col("step") == 0, F.col("start_probability")).otherwise(F.col("probability"))
-    scored = steps.select("customer_id", "entered", "entering", probability.alias("probability"))
-    credits = scored.groupBy("customer_id").agg(
-        F.array(*map(_credit, range(len(scaler.names)))).alias("credits"),
-        F.max(F.when(F.col("entering").isNull(), F.col("probability"))).alias("probability"),
+    given = features.select("customer_id", *scaler.names)
+    # Every customer becomes over a hundred rows to score. Those are summed where they arise, unshuffled.
+    spread = given.repartition(shuffle_partitions(features.sparkSession), "customer_id")
+    steps = classifier.with_probability(_walk(scaler.with_point(spread), background, seed), "scored")
+    reached = steps.withColumn("reached", F.expr("if(entered IS NULL, start.probability, scored)"))
+    credited = reached.groupBy(given.columns).agg(
+        F.array(*(_credit(place) / len(background) for place in range(len(scaler.names)))).alias("contribution"),
+        F.expr("max(reached) FILTER (WHERE entering IS NULL)").alias("probability"),
+    )
+    per_feature = F.arrays_zip(
+        F.lit(scaler.names).alias("feature_name"),
+        F.array(*map(feature_value, scaler.names)).alias("feature_value"),
+        "contribution",
     )
-    entries = [
-        F.struct(
-            F.lit(name).alias("feature_name"),
-            feature_value(name).alias("feature_value"),
-            (F.col("credits")[place] / len(background)).alias("contribution"),
-        )
-        for place, name in enumerate(scaler.names)
-    ]
     base_value = F.lit(fmean(row.probability for row in background)).alias("base_value")
-    explained = features.select("customer_id", *scaler.names).join(materialize(credits), "customer_id")
-    return explained.select("customer_id", F.inline(F.array(*entries)), base_value, "probability")
+    return credited.select("customer_id", F.inline(per_feature), base_value, "probability")
 
 
 def rank_features(explanations: DataFrame) -> DataFrame:
@@ -70,37 +64,32 @@ def rank_features(explanations: DataFrame) -> DataFrame:
 
 
 def _walk(points: DataFrame, background: Sequence[Row], seed: int) -> DataFrame:
-    """One row per step, with its `point` and the features that `entered` last and are `entering` next.
+    """One row per step, with its `point`, its walk's `start`, and the features that `entered` and are `entering`.
 
     Features in which the customer and the background row agree change nothing, and take no step.
     """
-    width = len(background[0].point)
-    starts = F.array(*(
-        F.struct(F.lit(np.array(row.point)).alias("point"), F.lit(row.probability).alias("probability"))
-        for row in background
-    ))
-    own, start = F.col("point"), F.col("start.point")
-    differing = F.filter(F.sequence(F.lit(0), F.lit(width - 1)), lambda place: own[place] != start[place])
+    places = range(len(background[0].point))
+    starts = F.from_json(
+        F.lit(json.dumps([row.asDict() for row in background])), "array<struct<point array<double>, probability double>>"
+    )
+    differing = F.expr("filter(sequence(0, size(point) - 1), place -> point[place] != start.point[place])")
     lots = F.transform(
         differing, lambda place: F.struct(random_bits(seed, "walk", "customer_id", "walk", place), place.alias("place"))
     )
-    walks = points.select("customer_id", "point", F.posexplode(starts).alias("walk", "start"))
-    steps = (
-        walks.withColumn("order", F.sort_array(lots)["place"])
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.size("order"))))
-        .withColumn("taken", F.slice("order", 1, F.col("step")))
-    )
-    mixed = (F.when(F.array_contains("taken", place), own[place]).otherwise(start[place]) for place in range(width))
-    return steps.select(
-        "customer_id",
-        "step",
-        F.col("start.probability").alias("start_probability"),
-        F.get("order", F.col("step") - 1).alias("entered"),
-        F.get("order", F.col("step")).alias("entering"),
-        F.array(*mixed).alias("point"),
+    mixed = (f"if(array_contains(taken, {place}), point[{place}], start.point[{place}])" for place in places)
+    return (
+        points.select("*", F.posexplode(starts).alias("walk", "start"))
+        .withColumn("turns", F.sort_array(lots)["place"])
+        .withColumn("step", F.expr("explode(sequence(0, size(turns)))"))
+        .withColumn("taken", F.expr("slice(turns, 1, step)"))
+        .withColumns({
+            "entered": F.expr("get(turns, step - 1)"),
+            "entering": F.expr("get(turns, step)"),
+            "point": F.array(*map(F.expr, mixed)),
+        })
     )
 
 
 def _credit(place: int) -> Column:
-    probability = F.col("probability")
-    return total(F.when(F.col("entered") == place, probability).when(F.col("entering") == place, -probability))
+    """The probabilities right after a feature's steps, less those right before."""
+    return F.expr(f"sum(CASE {place} WHEN entered THEN reached WHEN entering THEN -reached ELSE 0 END)")

@@ -13,6 +13,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_POINTS = 256
 
+# The last column of `locate` is the customer id. It parts equal points, and counts in no distance.
+_ID_AXIS = -1
+
+
+def locate(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """A matrix with one row per customer: their `point`, then their id."""
+    values = pa.table(rows)["point"].combine_chunks().flatten().to_numpy()
+    points = values.reshape(len(rows), len(values) // max(len(rows), 1))
+    return np.column_stack([points, rows["customer_id"].to_numpy()])
+
 
 class SplitTree:
     """A k-d tree whose leaves, the *cells*, cover all space and hold at most `size` of the given points."""
@@ -49,7 +59,7 @@ class SplitTree:
         return home
 
     def within_reach(self, points: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Every cell that is nearer to some of `points` than their `reach`, with their row numbers."""
+        """Every cell that is nearer to some of `points` than their `reach`, which may shrink meanwhile."""
         pending = [(0, np.arange(len(points)), np.zeros(len(points)), {})]
         while pending:
             node, rows, squared_gap, box = pending.pop()
@@ -58,9 +68,9 @@ class SplitTree:
             if len(rows) and node in self._splits:
                 axis, cut, child = self._splits[node]
                 values, (low, high) = points[rows, axis], box.get(axis, (-np.inf, np.inf))
-                other_axes = np.maximum(squared_gap - (values - values.clip(low, high)) ** 2, 0)
                 for side, bounds in enumerate([(low, cut), (cut, high)]):
-                    gap = other_axes + (values - values.clip(*bounds)) ** 2
+                    growth = (values - values.clip(*bounds)) ** 2 - (values - values.clip(low, high)) ** 2
+                    gap = squared_gap if axis == _ID_AXIS else squared_gap + growth
                     pending.append((child + side, rows, gap, {**box, axis: bounds}))
             elif len(rows):
                 yield node, rows
@@ -69,74 +79,75 @@ class SplitTree:
 def place(tree: SplitTree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add each point's `cell`."""
     for batch in batches:
-        yield batch.append_column("cell", pa.array(tree.home_of(matrix(batch))))
+        yield batch.append_column("cell", pa.array(tree.home_of(locate(batch))))
 
 
 def search_home(tree: SplitTree, k: int, slack: float, residents: pa.Table) -> pa.Table:
     """Find a cell's residents their neighbours in it, and name the other cells that may hold nearer ones."""
     residents = residents.sort_by("customer_id")
-    neighbors, distances = _nearest(residents, residents, np.full(len(residents), np.inf), k)
+    neighbors, distances = _nearest(residents, residents, np.full(len(residents), np.inf), k, slack)
     home, other_cells = residents["cell"][0].as_py(), [[] for _ in range(len(residents))]
-    for cell, rows in tree.within_reach(matrix(residents), distances[:, -1] / (1 + slack)):
+    for cell, rows in tree.within_reach(locate(residents), distances[:, -1] / (1 + slack)):
         if cell != home:
-            for row in rows:
+            for row in rows.tolist():
                 other_cells[row].append(cell)
     found = _with_neighbors(residents, neighbors, distances)
     return found.append_column("other_cells", pa.array(other_cells, pa.list_(pa.int32())))
 
 
-def search_away(k: int, visitors: pa.Table, residents: pa.Table) -> pa.Table:
-    """Find visitors the residents of a cell that lie within their `reach`, if there are any."""
-    visitors, residents = visitors.sort_by("customer_id"), residents.sort_by("customer_id")
-    neighbors, distances = _nearest(visitors, residents, visitors["reach"].to_numpy().copy(), k)
-    found = _with_neighbors(visitors.select(["customer_id"]), neighbors, distances)
-    return found.filter(distances[:, 0] < visitors["reach"].to_numpy())
+def search_away(k: int, slack: float, gathering: pa.Table) -> pa.Table:
+    """Find a cell's visitors the residents within their `reach`, if any. Residents come without a reach."""
+    gathering = gathering.sort_by("customer_id")
+    visitors, residents = (gathering.filter(mask) for mask in (gathering["reach"].is_valid(), gathering["reach"].is_null()))
+    reach = visitors["reach"].to_numpy()
+    neighbors, distances = _nearest(visitors, residents, reach, k, slack)
+    return _with_neighbors(visitors.select(["customer_id"]), neighbors, distances).filter(distances[:, 0] < reach)
 
 
-def matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """The column `point` as a matrix with one row per point."""
-    values = pa.table(rows)["point"].combine_chunks().flatten().to_numpy()
-    return values.reshape(len(rows), len(values) // max(len(rows), 1))
-
-
-def _nearest(seekers: pa.Table, targets: pa.Table, reach: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def _nearest(
+    seekers: pa.Table, targets: pa.Table, reach: np.ndarray, k: int, slack: float
+) -> tuple[np.ndarray, np.ndarray]:
     """Ids and distances of each seeker's `k` nearest other targets; infinite where there are too few.
 
     Targets are cut into small blocks. A seeker tries its own block first, which shortens its `reach`, and
     then only the blocks that are still within it.
     """
-    origins, points = matrix(seekers), matrix(targets)
+    located_seekers, located_targets = locate(seekers), locate(targets)
+    origins, points = located_seekers[:, :_ID_AXIS], located_targets[:, :_ID_AXIS]
     seeker_ids, ids = seekers["customer_id"].to_numpy(), targets["customer_id"].to_numpy()
     best_ids, best = np.zeros((len(origins), k), np.int64), np.full((len(origins), k), np.inf)
-    tree = SplitTree(points, BLOCK_POINTS)
-    blocks = dict(tree.homes(points))
+    reach = reach / (1 + slack)
 
     def offer(block: np.ndarray, rows: np.ndarray) -> None:
-        inside = points[block]
-        box_gap = origins[rows] - origins[rows].clip(inside.min(axis=0), inside.max(axis=0))
-        rows = rows[np.einsum("ij,ij->i", box_gap, box_gap) < reach[rows] ** 2]
+        inside, outside = points[block] - points[block[0]], origins[rows] - points[block[0]]
+        near = _lengths(outside - outside.clip(inside.min(axis=0), inside.max(axis=0))) < reach[rows]
+        rows, outside = rows[near], outside[near]
         # A matrix product orders the block; distances are then taken directly, which keeps equal points at 0.
-        shifted = inside - inside[0]
-        ordering = (shifted**2).sum(axis=1) / 2 - (origins[rows] - inside[0]) @ shifted.T
+        ordering = outside @ (-2 * inside.T)
+        ordering += _lengths(inside) ** 2
+        improves = ordering.min(axis=1) + _lengths(outside) ** 2 <= (reach[rows] * (1 + slack)) ** 2
+        rows, ordering = rows[improves], ordering[improves]
         picked = block[np.argpartition(ordering, min(k, len(block) - 1), axis=1)[:, : k + 1]]
-        distances = np.linalg.norm(origins[rows, None] - points[picked], axis=2)
+        distances = _lengths(origins[rows, None] - points[picked])
         distances[ids[picked] == seeker_ids[rows, None]] = np.inf
         merged, merged_ids = np.hstack([best[rows], distances]), np.hstack([best_ids[rows], ids[picked]])
         kept = np.argsort(merged, axis=1, kind="stable")[:, :k]
         best[rows], best_ids[rows] = np.take_along_axis(merged, kept, 1), np.take_along_axis(merged_ids, kept, 1)
-        reach[rows] = np.minimum(reach[rows], best[rows, -1])
+        reach[rows] = np.minimum(reach[rows], best[rows, -1] / (1 + slack))
 
-    home = tree.home_of(origins)
-    for cell, rows in tree.homes(origins):
+    tree = SplitTree(located_targets, BLOCK_POINTS)
+    blocks, home = dict(tree.homes(located_targets)), tree.home_of(located_seekers)
+    for cell, rows in tree.homes(located_seekers):
         offer(blocks[cell], rows)
-    for cell, rows in tree.within_reach(origins, reach):
+    for cell, rows in tree.within_reach(located_seekers, reach):
         offer(blocks[cell], rows[home[rows] != cell])
     return best_ids, best
 
 
 def _even_split(points: np.ndarray) -> tuple[int, float] | None:
     """The axis of widest spread, and the gap between two values on it that halves the points best."""
-    axis = int((points - points[0]).var(axis=0).argmax())
+    spread = (points - points[0])[:, :_ID_AXIS].var(axis=0)
+    axis = int(spread.argmax()) if spread.any() else _ID_AXIS
     values = np.sort(points[:, axis])
     gaps = np.flatnonzero(values[1:] > values[:-1])
     if not len(gaps):
@@ -146,6 +157,10 @@ def _even_split(points: np.ndarray) -> tuple[int, float] | None:
     return axis, float(middle if middle < values[gap + 1] else values[gap])
 
 
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("...i,...i->...", vectors, vectors))
+
+
 def _with_neighbors(rows: pa.Table, neighbors: np.ndarray, distances: np.ndarray) -> pa.Table:
     offsets = np.arange(len(rows) + 1, dtype=np.int32) * neighbors.shape[1]
     rows = rows.append_column("neighbor_id", pa.ListArray.from_arrays(offsets, neighbors.ravel()))

@@ -1,106 +1,164 @@
-"""Fitting the two classifiers with Spark ML, on rows that have a `point` and a `churned` label."""
+"""The two classifiers, fitted with Spark ML on rows that have a `point` and a `churned` label."""
 
 import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.classification import (
-    LogisticRegression,
-    LogisticRegressionModel,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staypower.ml.splitting import class_sizes, with_class_weight
+from staypower.ml.oversampling import balanced_sizes, oversample
+from staypower.ml.splitting import ClassSizes, class_sizes, with_class_weight
 from staypower.session import concurrently, materialize
 from staypower.settings import Training
 
-Classifier = RandomForestClassificationModel | LogisticRegressionModel
-
-# Small training sets are cut into up to FEW_TASKS tasks of MIN_TASK_ROWS, large ones into tasks of TASK_ROWS.
-TASK_ROWS = 200_000
-MIN_TASK_ROWS = 4_000
-FEW_TASKS = 8
+# Every task of a fit sends statistics on the whole model, so it should have enough rows to be worth that.
+# Rows are spread over all cores down to these sizes, and over more tasks than cores beyond MAX_TASK_ROWS.
+MIN_FOREST_TASK_ROWS = 4_000
+MIN_LOGISTIC_TASK_ROWS = 50_000
+MAX_TASK_ROWS = 200_000
 
 _TOLERANCE = 1e-9
-_SPLIT_STATISTICS_MB = 1024
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-_ONLY_PROBABILITIES = {"rawPredictionCol": "", "predictionCol": "", "probabilityCol": "_probabilities"}
+_SPLIT_STATISTICS_MB = 512
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Class-weighted rows in the form that Spark ML takes, stored once for any number of fits."""
+    """Labelled points and the sizes of their classes, stored once for any number of fits."""
 
-    rows: DataFrame
-    count: int
+    points: DataFrame
+    sizes: ClassSizes
 
     @classmethod
-    def of(cls, points: DataFrame) -> Self:
-        """Bootstrap samples depend on where a row lies, so rows are laid out by their content alone."""
-        sizes = class_sizes(points)
+    def of(cls, points: DataFrame, sizes: ClassSizes) -> Self:
+        """Lay rows out by their content alone, because bootstrap samples depend on where a row lies.
+
+        Similar points go side by side. They pass through the same tree nodes, which makes a forest's fit
+        about a third cheaper.
+        """
         count = sum(sizes.values())
         if not count:
             raise ValueError("There are no customers to train on")
-        tasks = math.ceil(max(count / TASK_ROWS, min(count / MIN_TASK_ROWS, FEW_TASKS)))
-        laid_out = points.repartition(tasks, "customer_id").sortWithinPartitions("customer_id", "point")
-        rows = with_class_weight(laid_out, sizes).select(
-            array_to_vector(F.col("point")).alias("features"),
-            F.col("churned").cast("double").alias("label", metadata=_TWO_CLASSES),
-            "weight",
+        cores = points.sparkSession.sparkContext.defaultParallelism
+        tasks = math.ceil(max(count / MAX_TASK_ROWS, min(count / MIN_FOREST_TASK_ROWS, cores)))
+        coarse_to_fine = [F.expr(f"transform(point, x -> {grid})") for grid in ("x > 0", "floor(2 * x)", "x")]
+        spread = points.repartition(tasks, *points.drop("point").columns)
+        return cls(materialize(spread.sortWithinPartitions(*coarse_to_fine, "churned")), sizes)
+
+    @classmethod
+    def balanced(cls, points: DataFrame, training: Training = Training()) -> Self:
+        """The given customers, and enough synthetic ones to make the classes equal."""
+        sizes = class_sizes(points)
+        return cls.of(oversample(points, sizes, training), balanced_sizes(sizes))
+
+    @property
+    def count(self) -> int:
+        """The number of rows, which is also the sum of their weights."""
+        return sum(self.sizes.values())
+
+    def where(self, condition: Column) -> Self:
+        """The part of the set that meets `condition`, with class weights of its own."""
+        part = self.points.where(condition)
+        return type(self)(part, class_sizes(part))
+
+    def examples(self) -> DataFrame:
+        """The rows as Spark ML takes them: `features`, `label` and a class-balancing `weight`."""
+        label = F.col("churned").cast("double").alias("label")
+        return with_class_weight(self.points, self.sizes).select(_features(), label, "weight")
+
+
+@dataclass(frozen=True)
+class Forest:
+    """A random forest whose probability is the mean, over its trees, of the churned share in a row's leaf.
+
+    The trees are grown by Spark's regressor. On 0/1 labels variance is half the Gini impurity, so the splits
+    are those of a classification forest (Malley et al., 2012). Spark's classifier would go on to merge
+    sibling leaves that vote alike, and lose the difference between a 5% and a 45% risk.
+    """
+
+    trees: RandomForestRegressionModel
+
+    @classmethod
+    def fit(cls, data: TrainingSet, training: Training = Training()) -> Self:
+        """Each tree has its own bootstrap sample, and each split tries the square root of the features."""
+        forest = RandomForestRegressor(
+            numTrees=training.trees,
+            maxDepth=training.max_depth,
+            featureSubsetStrategy="sqrt",
+            weightCol="weight",
+            predictionCol="_churned_share",
+            seed=training.seed,
+            cacheNodeIds=True,
+            maxMemoryInMB=_SPLIT_STATISTICS_MB,
         )
-        return cls(materialize(rows), count)
-
-
-def fit_forest(data: TrainingSet, training: Training = Training()) -> RandomForestClassificationModel:
-    """A random forest in which each split considers the square root of the number of features."""
-    forest = RandomForestClassifier(
-        numTrees=training.trees,
-        maxDepth=training.max_depth,
-        featureSubsetStrategy="sqrt",
-        weightCol="weight",
-        seed=training.seed,
-        cacheNodeIds=True,
-        maxMemoryInMB=_SPLIT_STATISTICS_MB,
-        **_ONLY_PROBABILITIES,
-    )
-    return forest.fit(data.rows)
-
-
-def fit_logistic(data: TrainingSet, training: Training = Training()) -> LogisticRegressionModel:
-    """Minimize half the squared coefficients plus `inverse_penalty` times the summed, weighted loss."""
-    logistic = LogisticRegression(
-        # Spark penalizes the mean loss rather than the sum, and the weights add up to the row count.
-        regParam=1 / (training.inverse_penalty * data.count),
-        standardization=False,
-        maxIter=training.max_iterations,
-        tol=_TOLERANCE,
-        weightCol="weight",
-        **_ONLY_PROBABILITIES,
-    )
-    return logistic.fit(data.rows)
+        return cls(forest.fit(data.examples()))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a forest that `save` wrote."""
+        return cls(RandomForestRegressionModel.read().session(spark).load(path))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the trees in Spark ML's format, replacing earlier ones."""
+        self.trees.write().session(spark).overwrite().save(path)
+
+    def with_probability(self, points: DataFrame, name: str = "probability") -> DataFrame:
+        """Add the probability of churn for each row's `point`."""
+        scored = self.trees.transform(points.select("*", _features()))
+        # Sums of fractional weights can leave a share a rounding error outside its range.
+        share = F.expr("least(greatest(_churned_share, 0), 1)")
+        return scored.withColumn(name, share).drop("features", "_churned_share")
+
+
+@dataclass(frozen=True)
+class Logistic:
+    """A logistic regression: one coefficient per coordinate of a point, and an intercept."""
+
+    coefficients: Sequence[float]
+    intercept: float
+
+    @classmethod
+    def fit(cls, data: TrainingSet, training: Training = Training()) -> Self:
+        """Minimize half the squared coefficients plus `inverse_penalty` times the summed, weighted loss."""
+        logistic = LogisticRegression(
+            # Spark penalizes the mean loss rather than the sum.
+            regParam=1 / (training.inverse_penalty * data.count),
+            standardization=False,
+            maxIter=training.max_iterations,
+            tol=_TOLERANCE,
+            weightCol="weight",
+        )
+        fitted = logistic.fit(data.examples().coalesce(math.ceil(data.count / MIN_LOGISTIC_TASK_ROWS)))
+        return cls(fitted.coefficients.toArray().tolist(), fitted.intercept)
+
+    def with_probability(self, points: DataFrame, name: str = "probability") -> DataFrame:
+        """Add the probability of churn for each row's `point`."""
+        terms = " + ".join(f"point[{place}] * {weight!r}D" for place, weight in enumerate(self.coefficients))
+        return points.withColumn(name, 1 / (1 + F.exp(-(F.expr(terms) + self.intercept))))
+
+
+Classifier = Forest | Logistic
 
 
 def fit_both(data: TrainingSet, training: Training = Training()) -> dict[str, Classifier]:
     """The forest and the logistic model, by name."""
     forest, logistic = concurrently(
-        data.rows.sparkSession, lambda: fit_forest(data, training), lambda: fit_logistic(data, training)
+        data.points.sparkSession, lambda: Forest.fit(data, training), lambda: Logistic.fit(data, training)
     )
     return {"forest": forest, "logistic": logistic}
 
 
-def with_probability(points: DataFrame, classifier: Classifier, name: str = "probability") -> DataFrame:
-    """Add the classifier's probability of churn for each row's `point`."""
-    scored = classifier.transform(points.withColumn("features", array_to_vector(F.col("point"))))
-    return scored.withColumn(name, vector_to_array(F.col("_probabilities"))[1]).drop("features", "_probabilities")
-
-
-def predict_all(points: DataFrame, classifiers: dict[str, Classifier]) -> DataFrame:
+def predict_all(points: DataFrame, classifiers: Mapping[str, Classifier]) -> DataFrame:
     """One row per input row and `model_name`, with `probability` in place of `point`."""
     scored = points
     for name, classifier in classifiers.items():
-        scored = with_probability(scored, classifier, name)
+        scored = classifier.with_probability(scored, name)
     return scored.unpivot(points.drop("point").columns, list(classifiers), "model_name", "probability")
+
+
+def _features() -> Column:
+    return array_to_vector(F.col("point")).alias("features")

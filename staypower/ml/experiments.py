@@ -1,18 +1,17 @@
 """Training and evaluating on a feature table: a held-out fifth, or cross-validation."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import cached_property, partial, reduce
+from functools import partial, reduce
 from typing import Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staypower.ml import attribution, metrics
-from staypower.ml.classifiers import Classifier, TrainingSet, fit_both, fit_forest, fit_logistic, predict_all
+from staypower.ml.classifiers import Classifier, Forest, Logistic, TrainingSet, fit_both, predict_all
 from staypower.ml.model import ChurnModel
-from staypower.ml.oversampling import oversample
 from staypower.ml.scaling import Scaler
 from staypower.ml.splitting import class_sizes, with_fold, with_split
 from staypower.operators.countries import CountryGroups
@@ -30,20 +29,18 @@ class Holdout:
     training: Training
     scaler: Scaler
     customers: DataFrame
-    balanced: DataFrame
+    training_set: TrainingSet
 
     @classmethod
     def prepare(cls, features: DataFrame, training: Training = Training()) -> Self:
-        """Only training customers are oversampled, and the labels of the others never reach a fit."""
-        customers = materialize(with_split(features, training))
-        train = customers.where(F.col("data_split") == "train")
-        scaler = Scaler.fit(train if training.scale_on_train_only else customers)
-        return cls(training, scaler, customers, materialize(oversample(scaler.with_point(train), training)))
+        """Only training customers are oversampled, and the labels of the others never reach a fit.
 
-    @cached_property
-    def training_set(self) -> TrainingSet:
-        """The balanced rows, ready to be fitted."""
-        return TrainingSet.of(self.balanced)
+        `features` is read several times, so it should be a stored table.
+        """
+        customers = with_split(features, training)
+        train = customers.where(F.col("data_split") == "train")
+        scaler = Scaler.fit(train if training.scale_on_train_only else features)
+        return cls(training, scaler, customers, TrainingSet.balanced(scaler.with_point(train), training))
 
     @property
     def held_out(self) -> DataFrame:
@@ -52,18 +49,22 @@ class Holdout:
 
     def class_balance(self) -> DataFrame:
         """The training rows of each class before and after balancing."""
-        return self.balanced.groupBy("churned").agg(
+        return self.training_set.points.groupBy("churned").agg(
             F.count_if(F.col("draw_no").isNull()).alias("rows_before"), F.count("*").alias("rows_after")
         )
 
-    def predict(self, classifiers: dict[str, Classifier]) -> DataFrame:
+    def fit_model(self, countries: CountryGroups) -> ChurnModel:
+        """Fit just the forest, and bundle it with what scoring needs."""
+        return ChurnModel(Forest.fit(self.training_set, self.training), self.scaler, countries)
+
+    def predict(self, classifiers: Mapping[str, Classifier]) -> DataFrame:
         """Every classifier's probability for every test customer, beside their label, spend and recency."""
-        points = self.scaler.with_point(self.held_out)
-        return materialize(predict_all(points.select("customer_id", "churned", "monetary", "recency", "point"), classifiers))
+        points = self.scaler.with_point(self.held_out).select("customer_id", "churned", "monetary", "recency", "point")
+        return materialize(predict_all(points, classifiers))
 
     def explain(self, classifier: Classifier) -> DataFrame:
         """Feature contributions for every test customer, against a background of training rows."""
-        background = attribution.pick_background(self.balanced, classifier, seed=self.training.seed)
+        background = attribution.pick_background(self.training_set, classifier, seed=self.training.seed)
         return attribution.explain(self.held_out, classifier, self.scaler, background, self.training.seed)
 
     def cross_validate(self) -> DataFrame:
@@ -72,14 +73,13 @@ class Holdout:
         A fold's synthetic rows have parents in the other folds, so this is optimistic. For an estimate
         that isn't, see `cross_validate_within_folds`.
         """
-        folded = materialize(with_fold(self.balanced, self.training, ("customer_id", "draw_no")))
-        return _cross_validate(folded, lambda train, test: (train, test), self.training)
+        points = with_fold(self.training_set.points, self.training, ("customer_id", "draw_no"))
+        folded = TrainingSet.of(points, self.training_set.sizes)
 
+        def divide(fold: int) -> tuple[TrainingSet, DataFrame]:
+            return folded.where(F.col("fold_no") != fold), folded.points.where(F.col("fold_no") == fold)
 
-def train_model(features: DataFrame, countries: CountryGroups, training: Training = Training()) -> ChurnModel:
-    """Fit just the forest, on the balanced training part of a feature table."""
-    holdout = Holdout.prepare(features, training)
-    return ChurnModel(fit_forest(holdout.training_set, training), holdout.scaler, countries)
+        return _cross_validate(points.sparkSession, divide, self.training)
 
 
 def compare(predictions: DataFrame) -> DataFrame:
@@ -90,18 +90,21 @@ def compare(predictions: DataFrame) -> DataFrame:
     })
     areas = metrics.curve_areas(predictions.unionByName(baseline))
     baseline_auc = F.max(F.when(F.col("model_name") == _RECENCY_BASELINE, F.col("roc_auc")))
-    ranking = areas.select("model_name", "roc_auc", "pr_auc", baseline_auc.over(Window.partitionBy()).alias("recency_auc"))
+    recency_auc = baseline_auc.over(Window.partitionBy()).alias("recency_auc")
+    ranking = areas.select("model_name", "roc_auc", "pr_auc", recency_auc)
     return metrics.confusion_counts(predictions).join(ranking, "model_name")
 
 
 def cross_validate_within_folds(features: DataFrame, training: Training = Training()) -> DataFrame:
     """Cross-validate both classifiers on real customers, scaling and oversampling without the fold."""
+    folded = materialize(with_fold(features, training))
 
-    def prepare(train: DataFrame, test: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def divide(fold: int) -> tuple[TrainingSet, DataFrame]:
+        train, test = folded.where(F.col("fold_no") != fold), folded.where(F.col("fold_no") == fold)
         scaler = Scaler.fit(train)
-        return materialize(oversample(scaler.with_point(train), training)), scaler.with_point(test)
+        return TrainingSet.balanced(scaler.with_point(train), training), scaler.with_point(test)
 
-    return _cross_validate(materialize(with_fold(features, training)), prepare, training)
+    return _cross_validate(features.sparkSession, divide, training)
 
 
 def odds_ratios(features: DataFrame, training: Training = Training()) -> DataFrame:
@@ -109,24 +112,25 @@ def odds_ratios(features: DataFrame, training: Training = Training()) -> DataFra
 
     There is nothing to fit, and no row, unless both classes occur.
     """
-    terms = []
-    if all(class_sizes(features).values()):
+    terms, sizes = [], class_sizes(features)
+    if all(sizes.values()):
         scaler = Scaler.fit(features)
-        fitted = fit_logistic(TrainingSet.of(scaler.with_point(features)), training)
-        terms = [*zip(scaler.names, fitted.coefficients.toArray(), strict=True), ("intercept", fitted.intercept)]
+        fitted = Logistic.fit(TrainingSet(scaler.with_point(features), sizes), training)
+        terms = [*zip(scaler.names, fitted.coefficients, strict=True), ("intercept", fitted.intercept)]
     rows = [(term, math.exp(coefficient)) for term, coefficient in terms]
     return small_table(features.sparkSession, rows, "term string, odds_ratio double")
 
 
 def _cross_validate(
-    folded: DataFrame, prepare: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]], training: Training
+    spark: SparkSession, divide: Callable[[int], tuple[TrainingSet, DataFrame]], training: Training
 ) -> DataFrame:
+    """`divide` gives a fold's training set and the points to test on. All folds are fitted at once."""
+
     def predict_fold(fold: int) -> DataFrame:
-        train, test = prepare(folded.where(F.col("fold_no") != fold), folded.where(F.col("fold_no") == fold))
-        classifiers = fit_both(TrainingSet.of(train), training)
-        return materialize(predict_all(test.select("fold_no", "churned", "point"), classifiers))
+        train, test = divide(fold)
+        return materialize(predict_all(test.select("fold_no", "churned", "point"), fit_both(train, training)))
 
-    folds = concurrently(folded.sparkSession, *(partial(predict_fold, fold) for fold in range(training.folds)))
+    folds = concurrently(spark, *(partial(predict_fold, fold) for fold in range(training.folds)))
     areas = metrics.curve_areas(reduce(DataFrame.unionByName, folds), ["model_name", "fold_no"])
     model = Window.partitionBy("model_name")
     return areas.drop("pr_auc").withColumns({

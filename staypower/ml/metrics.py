@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staypower.functions.numbers import ratio
+from staypower.operators.ranking import Ordering
 from staypower.session import materialize
 
 DECISION_THRESHOLD = 0.5
@@ -133,7 +134,7 @@ def _count_classes(predictions: DataFrame, *keys: Column | str) -> DataFrame:
 
 def _curve_points(predictions: DataFrame, groups: Sequence[str]) -> DataFrame:
     scores = _count_classes(predictions, *groups, "probability")
-    return running_totals(scores, [F.desc("probability")], ["positives", "negatives"], groups)
+    return Ordering.by(scores, [F.desc("probability")], groups).numbered(["positives", "negatives"])
 
 
 def _areas(points: DataFrame, groups: Sequence[str]) -> DataFrame:

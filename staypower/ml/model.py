@@ -3,10 +3,9 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
-from staypower.ml.classifiers import with_probability
+from staypower.ml.classifiers import Forest
 from staypower.ml.scaling import Scaler
 from staypower.operators.countries import CountryGroups
 from staypower.operators.risk import with_risk
@@ -17,7 +16,7 @@ from staypower.session import concurrently
 class ChurnModel:
     """Everything that was fitted. Scoring fits nothing, so no customer's score depends on another's."""
 
-    forest: RandomForestClassificationModel
+    forest: Forest
     scaler: Scaler
     countries: CountryGroups
 
@@ -26,7 +25,7 @@ class ChurnModel:
         """Read a model that `save` wrote."""
         parts = concurrently(
             spark,
-            lambda: RandomForestClassificationModel.read().session(spark).load(f"{path}/forest"),
+            lambda: Forest.load(spark, f"{path}/forest"),
             lambda: Scaler.load(spark, f"{path}/scaler"),
             lambda: CountryGroups.load(spark, f"{path}/country_groups"),
         )
@@ -36,14 +35,14 @@ class ChurnModel:
         """Write all parts under `path`, replacing earlier ones."""
         concurrently(
             spark,
-            lambda: self.forest.write().session(spark).overwrite().save(f"{path}/forest"),
+            lambda: self.forest.save(spark, f"{path}/forest"),
             lambda: self.scaler.save(spark, f"{path}/scaler"),
             lambda: self.countries.save(spark, f"{path}/country_groups"),
         )
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add `churn_probability` to feature rows, with revenue at risk, segment, risk band and action."""
-        scored = with_probability(self.scaler.with_point(features), self.forest, "churn_probability")
+        scored = self.forest.with_probability(self.scaler.with_point(features), "churn_probability")
         return with_risk(scored.drop("point"))
 
     def score_profiles(self, profiles: DataFrame) -> DataFrame:

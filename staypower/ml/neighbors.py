@@ -1,7 +1,7 @@
 """A nearest-neighbour self-join that never forms all pairs.
 
-1. Customers with equal features are thinned to k + 1 stand-ins, which is all that any search can use.
-2. Space is cut into cells of about equal population, and every point is searched in its own cell.
+1. Space is cut into cells of about equal population. A crowd of equal customers is cut by id.
+2. Every point is searched in its own cell.
 3. A point then visits only the cells that are nearer than its k-th neighbour so far.
 
 The cells come from a sample, but that affects only how even the tasks are, never the distances found.
@@ -11,73 +11,49 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from staypower.functions.chance import random_fraction
-from staypower.ml.cells import SplitTree, matrix, place, search_away, search_home
-from staypower.operators.joins import join_lookup
+from staypower.ml.cells import SplitTree, locate, place, search_away, search_home
 from staypower.session import materialize, shuffle_partitions
 from staypower.settings import SEED
 
 # Small inputs are cut into FEW_CELLS cells of at least MIN_CELL_POINTS, large ones into cells of CELL_POINTS.
 CELL_POINTS = 100_000
-MIN_CELL_POINTS = 2_000
+MIN_CELL_POINTS = 1_000
 FEW_CELLS = 16
+
+# These two bound the sample that the cuts are chosen from, at about 200 MB.
 MAX_CELLS = 50_000
-MIN_SAMPLE = 20_000
-SAMPLE_PER_CELL = 16
+SAMPLE_PER_CELL = 32
 
-_PLACED = "customer_id bigint, point array<double>, crowded boolean, cell int"
+_PLACED = "customer_id bigint, point array<double>, cell int"
 _FOUND = "neighbor_id array<bigint>, distance array<double>"
 
 
-def nearest_neighbors(points: DataFrame, k: int, slack: float = 0.0, cell_points: int = CELL_POINTS) -> DataFrame:
-    """The `k` nearest other customers of each (customer_id, point), by Euclidean distance.
+def nearest_neighbors(
+    points: DataFrame, count: int, k: int, slack: float = 0.0, cell_points: int = CELL_POINTS
+) -> DataFrame:
+    """The `k` nearest other customers of each of `count` rows (customer_id, point), by Euclidean distance.
 
     Returns customer_id, neighbor_rank (from 1), neighbor_id and distance. The search is exact unless
-    `slack` is positive: then fewer cells are visited, and a distance may be up to 1 + `slack` times the
+    `slack` is positive: then less space is searched, and a distance may be up to 1 + `slack` times the
     true one of its rank.
     """
     points = points.select("customer_id", "point")
-    sites = materialize(_sites(points, k))
-    stand_in_count, any_crowded = sites.agg(F.sum(F.size("ids")), F.bool_or("crowded")).first()
-    stand_ins = sites.select(F.explode("ids").alias("customer_id"), "point", "crowded")
-    tree = _cut_space(stand_ins, stand_in_count or 1, cell_points)
-
-    at_home = _search_own_cells(stand_ins, tree, k, slack)
+    at_home = _search_own_cells(points, _cut_space(points, max(count, 1), cell_points), k, slack)
     candidates = (
-        at_home.where(~F.col("crowded"))
-        .select("customer_id", "neighbor_id", "distance")
-        .unionByName(_search_other_cells(at_home, k, cell_points))
+        at_home.select("customer_id", "neighbor_id", "distance")
+        .unionByName(_search_other_cells(at_home, k, slack, cell_points))
         .select("customer_id", F.inline(F.arrays_zip("neighbor_id", "distance")))
         .where(F.col("distance") < float("inf"))
     )
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("distance", "neighbor_id"))
     ranked = candidates.select("customer_id", rank.alias("neighbor_rank"), "neighbor_id", "distance")
-    searched = ranked.where(F.col("neighbor_rank") <= k)
-    return searched.unionByName(_equal_neighbors(points, sites, k)) if any_crowded else searched
-
-
-def _sites(points: DataFrame, k: int) -> DataFrame:
-    """One row per distinct point, with its first k + 1 `ids`. It is `crowded` if it has that many."""
-    # Spark applies a limit on row_number before the shuffle too, so a crowd never gathers in one task.
-    copy_no = F.row_number().over(Window.partitionBy("point").orderBy("customer_id"))
-    firsts = points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1)
-    sites = firsts.groupBy("point").agg(F.sort_array(F.collect_list("customer_id")).alias("ids"))
-    return sites.withColumn("crowded", F.size("ids") > k)
-
-
-def _equal_neighbors(points: DataFrame, sites: DataFrame, k: int) -> DataFrame:
-    """Customers on a crowded site need no search: `k` others are at distance 0."""
-    members = join_lookup(points, sites.where("crowded"), "point")
-    others = F.slice(F.filter("ids", lambda other: other != F.col("customer_id")), 1, k)
-    return members.select("customer_id", F.posexplode(others).alias("place", "neighbor_id")).select(
-        "customer_id", (F.col("place") + 1).alias("neighbor_rank"), "neighbor_id", F.lit(0.0).alias("distance")
-    )
+    return ranked.where(F.col("neighbor_rank") <= k)
 
 
 def _cut_space(points: DataFrame, count: int, cell_points: int) -> SplitTree:
     cells = min(max(count / cell_points, min(count / MIN_CELL_POINTS, FEW_CELLS)), MAX_CELLS)
-    share = max(MIN_SAMPLE, cells * SAMPLE_PER_CELL) / count
-    sample = points.where(random_fraction(SEED, "cells", "customer_id") < share).toArrow().sort_by("customer_id")
-    return SplitTree(matrix(sample), len(sample) / cells)
+    sample = points.where(random_fraction(SEED, "cells", "customer_id") < cells * SAMPLE_PER_CELL / count)
+    return SplitTree(locate(sample.toArrow().sort_by("customer_id")), min(SAMPLE_PER_CELL, cell_points))
 
 
 def _search_own_cells(points: DataFrame, tree: SplitTree, k: int, slack: float) -> DataFrame:
@@ -88,17 +64,18 @@ def _search_own_cells(points: DataFrame, tree: SplitTree, k: int, slack: float)
     return materialize(searched)
 
 
-def _search_other_cells(at_home: DataFrame, k: int, cell_points: int) -> DataFrame:
-    """A cell with more than `cell_points` visitors receives them in shifts, each in a task of its own."""
+def _search_other_cells(at_home: DataFrame, k: int, slack: float, cell_points: int) -> DataFrame:
+    """A cell with more than `cell_points` visitors receives them in shifts, each searched on its own."""
     reach = F.element_at("distance", -1).alias("reach")
     visits = at_home.select("customer_id", "point", reach, F.explode("other_cells").alias("cell"))
+    # One row per cell, and there are no more cells than points in the sample.
     shifts = F.broadcast(visits.groupBy("cell").agg(F.ceil(F.count("*") / cell_points).alias("shifts")))
-    visitors = visits.join(shifts, "cell").withColumn("shift", F.pmod(F.xxhash64("customer_id"), F.col("shifts")))
-    residents = at_home.join(shifts, "cell").select(
-        "customer_id", "point", "cell", F.explode(F.sequence(F.lit(0), F.col("shifts") - 1)).alias("shift")
+    visitors = visits.join(shifts, "cell").withColumn("shift", F.expr("pmod(xxhash64(customer_id), shifts)"))
+    hosts = at_home.select("customer_id", "point", "cell").join(shifts, "cell")
+    residents = hosts.withColumn("shift", F.expr("explode(sequence(0, shifts - 1))"))
+    return _by_task(visitors.unionByName(residents, allowMissingColumns=True), "cell", "shift").applyInArrow(
+        lambda gathering: search_away(k, slack, gathering), f"customer_id bigint, {_FOUND}"
     )
-    meetings = _by_task(visitors, "cell", "shift").cogroup(_by_task(residents, "cell", "shift"))
-    return meetings.applyInArrow(lambda guests, hosts: search_away(k, guests, hosts), f"customer_id bigint, {_FOUND}")
 
 
 def _by_task(points: DataFrame, *keys: str) -> GroupedData:

@@ -5,56 +5,67 @@ from pyspark.sql import functions as F
 
 from staypower.functions.chance import random_below, random_fraction
 from staypower.ml.neighbors import nearest_neighbors
-from staypower.ml.splitting import class_sizes, minority_class
-from staypower.operators.ranking import random_positions
+from staypower.ml.splitting import ClassSizes, class_sizes, minority_class
+from staypower.operators.ranking import Ordering
 from staypower.reporting import log
-from staypower.session import materialize
+from staypower.session import concurrently, materialize
 from staypower.settings import Training
 
+# The columns that tell where a synthetic row came from.
+_ORIGIN_TYPES = {"draw_no": "bigint", "neighbor_id": "bigint", "gap": "double"}
+
 
 def minority_neighbors(points: DataFrame, k: int, slack: float = 0.0) -> DataFrame:
     """The `k` nearest neighbours, within the smaller class, of each of its customers."""
-    return nearest_neighbors(points.where(F.col("churned") == minority_class(class_sizes(points))), k, slack)
+    sizes = class_sizes(points)
+    minority = minority_class(sizes)
+    return nearest_neighbors(points.where(F.col("churned") == minority), sizes[minority], k, slack)
+
+
+def balanced_sizes(sizes: ClassSizes) -> ClassSizes:
+    """The class sizes after oversampling. Fewer than two customers have no line between them to fill."""
+    return {label: max(sizes.values()) if size > 1 else size for label, size in sizes.items()}
 
 
-def oversample(points: DataFrame, training: Training = Training()) -> DataFrame:
+def oversample(points: DataFrame, sizes: ClassSizes, training: Training = Training()) -> DataFrame:
     """Add synthetic rows of the smaller class to (customer_id, churned, point) until both are equal.
 
     Each lies at a random `gap` on the line from a random customer to one of their nearest neighbours
     (`neighbor_id`), and is identified by its `draw_no`. Real rows have nulls in those three columns.
-    A class of fewer than two customers has no such lines, and stays as it is.
     """
-    real = materialize(points.select("customer_id", "churned", "point"))
-    sizes = class_sizes(real)
-    minority = minority_class(sizes)
-    missing = sizes[1 - minority] - sizes[minority] if sizes[minority] > 1 else 0
-    log.info("Class sizes before balancing: %s; after: %s", sizes, {**sizes, minority: sizes[minority] + missing})
-
-    origin = {"draw_no": "bigint", "neighbor_id": "bigint", "gap": "double"}
-    balanced = real.withColumns({name: F.lit(None).cast(kind) for name, kind in origin.items()})
-    if not missing:
-        return balanced
-    parents = real.where(F.col("churned") == minority)
-    return balanced.unionByName(_synthesize(parents, sizes[minority], missing, training))
+    minority, after = minority_class(sizes), balanced_sizes(sizes)
+    log.info("Class sizes before balancing: %s; after: %s", sizes, after)
+    customers = points.select("customer_id", "churned", "point")
+    real = customers.withColumns({name: F.lit(None).cast(kind) for name, kind in _ORIGIN_TYPES.items()})
+    if after == sizes:
+        return real
+    parents = customers.where(F.col("churned") == minority)
+    return real.unionByName(_synthesize(parents, sizes[minority], after[minority] - sizes[minority], training))
 
 
 def _synthesize(parents: DataFrame, parent_count: int, count: int, training: Training) -> DataFrame:
+    starts, neighbors = concurrently(
+        parents.sparkSession,
+        lambda: materialize(_draw_starts(parents, parent_count, count, training)),
+        lambda: nearest_neighbors(parents, parent_count, training.neighbors),
+    )
+    ends = parents.select(F.col("customer_id").alias("neighbor_id"), F.col("point").alias("end_point"))
+    between = F.zip_with("point", "end_point", lambda start, end: start + F.col("gap") * (end - start))
+    return (
+        starts.join(neighbors, ["customer_id", "neighbor_rank"])
+        .join(ends, "neighbor_id")
+        .select("customer_id", "churned", between.alias("point"), *_ORIGIN_TYPES)
+    )
+
+
+def _draw_starts(parents: DataFrame, parent_count: int, count: int, training: Training) -> DataFrame:
+    """For each draw a parent, uniformly and with replacement, the rank of a neighbour, and a gap."""
     seed, choices = training.seed, min(training.neighbors, parent_count - 1)
     draws = parents.sparkSession.range(count).select(
         F.col("id").alias("draw_no"),
         (random_below(parent_count, seed, "parent", "id") + 1).alias("position"),
-        (random_below(choices, seed, "neighbor", "id") + 1).alias("neighbor_rank"),
+        (random_below(choices, seed, "neighbor", "id") + 1).cast("int").alias("neighbor_rank"),
         random_fraction(seed, "gap", "id").alias("gap"),
     )
-    starts = draws.join(random_positions(parents, ["customer_id"], seed, "parent order"), "position")
-    pairs = starts.join(nearest_neighbors(parents, training.neighbors), ["customer_id", "neighbor_rank"])
-
-    # A crowd of equal customers shares a few neighbours. Their own point is the same and spreads the join.
-    end_id = F.when(F.col("distance") == 0, F.col("customer_id")).otherwise(F.col("neighbor_id"))
-    ends = parents.select(F.col("customer_id").alias("end_id"), F.col("point").alias("end_point"))
-    between = F.zip_with("point", "end_point", lambda start, end: start + F.col("gap") * (end - start))
-    return (
-        pairs.withColumn("end_id", end_id)
-        .join(ends, "end_id")
-        .select("customer_id", "churned", between.alias("point"), "draw_no", "neighbor_id", "gap")
-    )
+    lot = random_fraction(seed, "parent order", "customer_id")
+    return draws.join(Ordering.by_lot(parents, lot, ["customer_id"]).numbered(), "position")

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,17 +35,17 @@ def feature_names(features: DataFrame) -> list[str]:
 
 def feature_value(name: str) -> Column:
     """A feature as a double, with null counted as 0."""
-    return F.coalesce(F.col(name).cast("double"), F.lit(0.0))
+    return F.expr(f"coalesce(double(`{name}`), 0)")
 
 
 class FeatureScale(NamedTuple):
-    """What the scaler learnt about one feature."""
+    """What the scaler learnt about one feature. The defaults are those of an empty table."""
 
     feature_name: str
     feature_no: int
-    filled_nulls: int
-    mean_value: float
-    scale_value: float
+    filled_nulls: int = 0
+    mean_value: float = 0.0
+    scale_value: float = 1.0
 
 
 @dataclass(frozen=True)
@@ -60,8 +61,16 @@ class Scaler:
     def fit(cls, features: DataFrame) -> Self:
         """Measure all features in one pass. A constant one gets scale 1, and standardizes to exactly 0."""
         names = feature_names(features)
-        measured = features.agg(*map(_measure, names)).first()
-        return cls([FeatureScale(name, number, *measured[name]) for number, name in enumerate(names, start=1)])
+        given = features.selectExpr(*(f"double(`{name}`) AS `{name}`" for name in names))
+        value = feature_value("given")
+        varies = F.min(value) < F.max(value)
+        rows = given.unpivot([], None, "feature_name", "given").groupBy("feature_name").agg(
+            F.count_if(F.col("given").isNull()),
+            F.when(varies, F.avg(value)).otherwise(F.min(value)),
+            F.when(varies, F.stddev_pop(value)).otherwise(1.0),
+        )
+        measured = {name: measures for name, *measures in rows.collect()}
+        return cls([FeatureScale(name, number, *measured.get(name, ())) for number, name in enumerate(names, start=1)])
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -78,6 +87,7 @@ class Scaler:
         """The features, in the order in which models take them."""
         return [scale.feature_name for scale in self.scales]
 
+    @cached_property
     def columns(self) -> list[Column]:
         """The standardized features, each under its own name."""
         return [
@@ -87,12 +97,4 @@ class Scaler:
 
     def with_point(self, features: DataFrame) -> DataFrame:
         """Add `point`, the standardized features as one array. Models and neighbour search work on it."""
-        return features.withColumn("point", F.array(*self.columns()))
-
-
-def _measure(name: str) -> Column:
-    value = feature_value(name)
-    varies = F.min(value) < F.max(value)
-    mean = F.coalesce(F.when(varies, F.avg(value)), F.min(value), F.lit(0.0))
-    scale = F.when(varies, F.stddev_pop(value)).otherwise(1.0)
-    return F.struct(F.count_if(F.col(name).isNull()), mean, scale).alias(name)
+        return features.withColumn("point", F.array(*self.columns))

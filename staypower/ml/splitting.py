@@ -5,21 +5,24 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staypower.operators.ranking import random_positions
+from staypower.functions.chance import random_fraction
+from staypower.operators.ranking import Ordering, at_or_after
 from staypower.settings import Training
 
+ClassSizes = Mapping[int, int]
 
-def class_sizes(labelled: DataFrame) -> dict[int, int]:
+
+def class_sizes(labelled: DataFrame) -> ClassSizes:
     """The number of rows with `churned` 0 and with `churned` 1."""
     return {0: 0, 1: 0, **dict(labelled.groupBy("churned").count().collect())}
 
 
-def minority_class(sizes: Mapping[int, int]) -> int:
+def minority_class(sizes: ClassSizes) -> int:
     """The smaller class; the churned one on a tie."""
     return 1 if sizes[1] <= sizes[0] else 0
 
 
-def with_class_weight(labelled: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
+def with_class_weight(labelled: DataFrame, sizes: ClassSizes) -> DataFrame:
     """Add `class_size`, and a `weight` that averages 1 and gives every class the same total."""
     class_size = F.when(F.col("churned") == 1, sizes[1]).otherwise(sizes[0]).cast("bigint")
     classes = sum(size > 0 for size in sizes.values())
@@ -27,17 +30,26 @@ def with_class_weight(labelled: DataFrame, sizes: Mapping[int, int]) -> DataFram
 
 
 def with_split(labelled: DataFrame, training: Training = Training()) -> DataFrame:
-    """Add `data_split`: 'test' for a random share of each class, exact to the nearest row, else 'train'."""
-    held_out = F.col("position") <= F.round(F.col("group_size") * training.test_share)
-    shuffled = random_positions(labelled, ["customer_id"], training.seed, "split", ["churned"])
-    return shuffled.select(*labelled.columns, F.when(held_out, "test").otherwise("train").alias("data_split"))
+    """Add `data_split`: 'test' for a random share of each class, exact to the nearest row, else 'train'.
+
+    Every customer draws a lot, and those from some lot upward are held out. Finding that lot reads ids and
+    labels only, and the rows themselves are never shuffled.
+    """
+    lot = random_fraction(training.seed, "split", "customer_id")
+    lots = labelled.select("customer_id", "churned", lot.alias("lot"))
+    first_held_out = F.expr(f"group_size - bigint(round(group_size * {training.test_share:f})) + 1")
+    held_out = F.lit(False)
+    for first in Ordering.by_lot(lots, F.col("lot"), ["customer_id"], ["churned"]).rows_at([first_held_out]):
+        from_first = at_or_after(lot, F.col("customer_id"), first.lot, first.customer_id)
+        held_out |= (F.col("churned") == first.churned) & from_first
+    return labelled.withColumn("data_split", F.when(held_out, "test").otherwise("train"))
 
 
 def with_fold(
     labelled: DataFrame, training: Training = Training(), keys: Sequence[str] = ("customer_id",)
 ) -> DataFrame:
     """Add a random `fold_no` from 0. Fold sizes differ by at most one, in each class and in all."""
-    shuffled = random_positions(labelled, keys, training.seed, "fold", ["churned"])
+    shuffled = Ordering.by_lot(labelled, random_fraction(training.seed, "fold", *keys), keys, ["churned"]).numbered()
     return shuffled.select(*labelled.columns, _dealt_fold(training.folds).alias("fold_no"))
 
 

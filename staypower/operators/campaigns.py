@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staypower.functions.numbers import total
-from staypower.operators.ranking import running_totals
+from staypower.operators.ranking import Ordering
 from staypower.operators.risk import headline_figures, target_order
 from staypower.settings import Campaign
 from staypower.sources.tables import small_table
@@ -24,7 +24,7 @@ def with_default_settings(plans: DataFrame, defaults: Campaign = Campaign()) ->
 
 def rank_targets(customers: DataFrame) -> DataFrame:
     """Add `target_rank`, and `reached_revenue`: the revenue at risk of all customers up to that rank."""
-    return running_totals(customers, target_order(), ["revenue_at_risk"]).select(
+    return Ordering.by(customers, target_order()).numbered(["revenue_at_risk"]).select(
         *customers.columns,
         F.col("position").alias("target_rank"),
         F.col("running_revenue_at_risk").alias("reached_revenue"),

@@ -10,7 +10,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staypower.operators.ranking import running_totals
+from staypower.operators.ranking import Ordering
 from staypower.sources.files import write_parquet
 from staypower.sources.tables import small_table
 
@@ -35,7 +35,7 @@ def home_countries(lines_per_country: DataFrame) -> DataFrame:
 def rank_countries(homes: DataFrame, kept: int = KEPT_COUNTRIES) -> DataFrame:
     """Rank countries by the customers at home there, and mark those that get a feature of their own."""
     counts = homes.where(F.col("country").isNotNull()).groupBy("country").agg(F.count("*").alias("customers"))
-    return running_totals(counts, [F.desc("customers"), F.asc("country")]).select(
+    return Ordering.by(counts, [F.desc("customers"), F.asc("country")]).numbered().select(
         "country",
         "customers",
         F.col("position").cast("int").alias("country_rank"),

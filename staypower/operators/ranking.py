@@ -6,42 +6,92 @@ share still spreads over many slices.
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from staypower.functions.chance import random_bits
 from staypower.functions.numbers import count_true
 from staypower.session import materialize, shuffle_partitions
 
 _SLICE = "_slice"
-_SLICES_PER_TASK = 8
-
-
-def running_totals(
-    frame: DataFrame, order: Sequence[Column], sums: Sequence[str] = (), groups: Sequence[str] = ()
-) -> DataFrame:
-    """Number the rows of each group along `order`, which must have no ties, and accumulate `sums`.
-
-    Adds `position` (from 1), `group_size`, and for each summed column `running_<name>` and `total_<name>`.
-    """
-    # Range bounds are sampled anew at each execution, so the slices are stored before they are read twice.
-    ranged = frame.repartitionByRange(*groups, *order)
-    return _accumulate(materialize(ranged.withColumn(_SLICE, F.spark_partition_id())), order, sums, groups)
+_ROWS = "_rows"
+
+
+@dataclass(frozen=True)
+class Ordering:
+    """The rows of each group along an order without ties, cut into slices. Group columns hold no nulls."""
+
+    sliced: DataFrame
+    order: Sequence[Column]
+    groups: Sequence[str]
+
+    @classmethod
+    def by(cls, frame: DataFrame, order: Sequence[Column], groups: Sequence[str] = ()) -> Self:
+        """Any order, sliced at bounds that Spark samples."""
+        # The bounds are sampled anew at each execution, so the slices are stored before they are read twice.
+        ranged = frame.repartitionByRange(*groups, *order)
+        return cls(materialize(ranged.withColumn(_SLICE, F.spark_partition_id())), order, groups)
+
+    @classmethod
+    def by_lot(cls, frame: DataFrame, lot: Column, keys: Sequence[str], groups: Sequence[str] = ()) -> Self:
+        """The order of a repeatable `lot` that is uniform from 0 to 1, and so gives even slices by itself."""
+        slice_no = F.floor(lot * shuffle_partitions(frame.sparkSession)).cast("int")
+        return cls(frame.withColumn(_SLICE, slice_no), [lot, *map(F.col, keys)], groups)
+
+    def numbered(self, sums: Sequence[str] = ()) -> DataFrame:
+        """All rows with their `position` in the group, from 1, and `running_<name>` and `total_<name>` of `sums`."""
+        so_far = self._in_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        running = {f"running_{name}": F.col(_before(name)) + F.sum(name).over(so_far) for name in sums}
+        carries = _one_task_per_slice(self._carries(sums)).hint("shuffle_hash")
+        return (
+            _one_task_per_slice(self.sliced)
+            .join(carries, [*self.groups, _SLICE])
+            .withColumns({"position": self._position(), **running})
+            .drop(_SLICE, _ROWS, "group_size", *map(_before, [_ROWS, *sums]))
+        )
 
+    def rows_at(self, positions: Sequence[Column]) -> list[Row]:
+        """Fetch the rows at a few `positions`, expressions of `group_size`, in each of a few groups.
+
+        Only the slices that hold such a row are sorted. Positions outside a group give no row.
+        """
+        wanted = self._carries(()).withColumn("wanted", F.explode(F.array(*positions)))
+        hits = wanted.where((F.col("wanted") - F.col(_before(_ROWS))).between(1, F.col(_ROWS)))
+        slices = hits.groupBy(*self.groups, _SLICE, _before(_ROWS)).agg(F.collect_list("wanted").alias("wanted"))
+        candidates = self.sliced.join(F.broadcast(slices), [*self.groups, _SLICE])
+        found = candidates.withColumn("position", self._position()).where(F.expr("array_contains(wanted, position)"))
+        return found.select(self.sliced.columns).drop(_SLICE).collect()
+
+    def _in_slice(self) -> WindowSpec:
+        return Window.partitionBy(*self.groups, _SLICE).orderBy(*self.order)
+
+    def _position(self) -> Column:
+        return F.col(_before(_ROWS)) + F.row_number().over(self._in_slice())
+
+    def _carries(self, sums: Sequence[str]) -> DataFrame:
+        """One row per group and slice, with what the slices before it and the whole group add up to."""
+        in_group = Window.partitionBy(*self.groups)
+        earlier = in_group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        per_slice = self.sliced.groupBy(*self.groups, _SLICE).agg(
+            F.count("*").alias(_ROWS), *(F.sum(name).alias(name) for name in sums)
+        )
+        return per_slice.select(
+            *self.groups,
+            _SLICE,
+            _ROWS,
+            F.sum(_ROWS).over(in_group).alias("group_size"),
+            *(F.sum(name).over(in_group).alias(f"total_{name}") for name in sums),
+            *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(_before(name)) for name in (_ROWS, *sums)),
+        )
 
-def random_positions(
-    frame: DataFrame, keys: Sequence[str], seed: int, purpose: str, groups: Sequence[str] = ()
-) -> DataFrame:
-    """Number the rows of each group in a random order that depends only on the seed and their `keys`.
 
-    Adds `position` (from 1) and `group_size`. Hashes are uniform, so their leading bits make even slices.
-    """
-    lot = random_bits(seed, purpose, *keys)
-    slice_bits = (shuffle_partitions(frame.sparkSession) * _SLICES_PER_TASK).bit_length()
-    sliced = frame.withColumn(_SLICE, F.shiftright(lot, 64 - slice_bits))
-    return _accumulate(sliced, [lot, *map(F.col, keys)], (), groups)
+def at_or_after(value: Column, key: Column, first_value: object, first_key: object) -> Column:
+    """Whether a row comes no earlier than a given one, by ascending `value` with nulls first and then by `key`."""
+    if first_value is None:
+        return value.isNotNull() | (key >= first_key)
+    return value.isNotNull() & ((value > first_value) | ((value == first_value) & (key >= first_key)))
 
 
 def top_ranked(frame: DataFrame, order: Sequence[Column], count: int, rank: str) -> DataFrame:
@@ -53,73 +103,27 @@ def top_ranked(frame: DataFrame, order: Sequence[Column], count: int, rank: str)
 def with_tiles(frame: DataFrame, measures: Mapping[str, Column], key: str, tiles: int) -> DataFrame:
     """Add SQL's NTILE over the whole table for each of several numeric measures, under its name.
 
-    Each is ordered ascending with nulls first, ties by the unique `key`. One distributed sort finds the
-    row on which every tile starts; a row's tile then follows from comparing it with those few.
+    Each is ordered ascending with nulls first, ties by the unique `key`. One shuffle of the measures finds
+    the row on which every tile starts; a row's tile then follows from comparing it with those few.
     """
     frame = materialize(frame)
-    stacked = frame.select(F.posexplode(F.array(*measures.values())).alias("measure", "value"), key)
-    order = _SortedRows(stacked)
-    rows = order.count // len(measures)
-    size, larger = divmod(rows, tiles)
-    starts = [tile * size + min(tile, larger) for tile in range(1, min(tiles, rows))]
-    firsts = order.at([number * rows + start for number in range(len(measures)) for start in starts])
-
-    def reaches(value: Column, first: Row) -> Column:
-        if first.value is None:
-            return value.isNotNull() | (F.col(key) >= first[key])
-        return (value > first.value) | ((value == first.value) & (F.col(key) >= first[key]))
-
-    return frame.withColumns({
-        name: 1 + count_true(reaches(value, first) for first in firsts if first.measure == number)
-        for number, (name, value) in enumerate(measures.items())
-    })
-
-
-class _SortedRows:
-    """A table sorted by all its columns, from which single rows can be fetched by index."""
-
-    def __init__(self, frame: DataFrame):
-        ordered = frame.orderBy(*frame.columns)
-        self._rows = materialize(
-            ordered.withColumns({_SLICE: F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-        )
-        per_slice = self._rows.groupBy(_SLICE).agg(F.min("_place").alias("start"), F.count("*").alias("size"))
-        self._slices = sorted(per_slice.collect())
-        self.count = sum(part.size for part in self._slices)
-
-    def at(self, indexes: Sequence[int]) -> list[Row]:
-        offsets = accumulate((part.size for part in self._slices), initial=0)
-        places = [
-            part.start + index - offset
-            for part, offset in zip(self._slices, offsets)
-            for index in indexes
-            if offset <= index < offset + part.size
-        ]
-        return self._rows.where(F.col("_place").isin(places)).collect()
-
-
-def _accumulate(
-    sliced: DataFrame, order: Sequence[Column], sums: Sequence[str], groups: Sequence[str]
-) -> DataFrame:
-    in_group = Window.partitionBy(*groups)
-    earlier_slices = in_group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    in_slice = Window.partitionBy(*groups, _SLICE).orderBy(*order)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    per_slice = sliced.groupBy(*groups, _SLICE).agg(
-        F.count("*").alias("_rows"), *(F.sum(name).alias(name) for name in sums)
-    )
-    carried = {name: f"_carried_{name}" for name in ("_rows", *sums)}
-    carries = per_slice.select(
-        *groups,
-        _SLICE,
-        F.sum("_rows").over(in_group).alias("group_size"),
-        *(F.sum(name).over(in_group).alias(f"total_{name}") for name in sums),
-        *(F.coalesce(F.sum(name).over(earlier_slices), F.lit(0)).alias(carried[name]) for name in carried),
-    )
-    running = {f"running_{name}": F.col(carried[name]) + F.sum(name).over(so_far) for name in sums}
-    return (
-        sliced.join(carries, [*groups, _SLICE])
-        .withColumns({"position": F.col(carried["_rows"]) + F.row_number().over(in_slice), **running})
-        .drop(_SLICE, *carried.values())
-    )
+    stacked = frame.select(F.posexplode(F.array(*measures.values())).alias("measure", "value"), F.col(key).alias("key"))
+    starts = [
+        F.expr(f"{tile} * (group_size DIV {tiles}) + least({tile}, group_size % {tiles}) + 1") for tile in range(1, tiles)
+    ]
+    firsts = Ordering.by(stacked, [F.asc("value"), F.asc("key")], ["measure"]).rows_at(starts) if starts else []
+
+    def tile(number: int, value: Column) -> Column:
+        own_firsts = (first for first in firsts if first.measure == number)
+        return 1 + count_true(at_or_after(value, F.col(key), first.value, first.key) for first in own_firsts)
+
+    return frame.withColumns({name: tile(number, value) for number, (name, value) in enumerate(measures.items())})
+
+
+def _before(name: str) -> str:
+    return f"_before_{name}"
+
+
+def _one_task_per_slice(frame: DataFrame) -> DataFrame:
+    # Hashing so few slice numbers would give some tasks several slices and others none.
+    return frame.repartitionById(shuffle_partitions(frame.sparkSession), _SLICE)

@@ -1,11 +1,10 @@
 """Random batches of rows, for replaying history as a live feed."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staypower.functions.chance import random_below
-from staypower.operators.ranking import running_totals
 from staypower.settings import SEED
 from staypower.sources.tables import small_table
 
@@ -27,8 +26,9 @@ def draw_batches(rows: DataFrame, batches: int, size: int, seed: int = SEED) ->
     draws = small_table(rows.sparkSession, places, _DRAWS_SCHEMA)
 
     distinct = bucketed.join(draws, "_bucket", "semi").groupBy("_bucket", *columns).agg(F.count("*").alias("copies"))
-    counted = running_totals(distinct, [F.col(name) for name in columns], ["copies"], ["_bucket"])
-    holds_draw = (F.col("running_copies") - F.col("_index")).between(1, F.col("copies"))
+    so_far = Window.partitionBy("_bucket").orderBy(*columns).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = distinct.withColumn("rows_so_far", F.sum("copies").over(so_far))
+    holds_draw = (F.col("rows_so_far") - F.col("_index")).between(1, F.col("copies"))
     return counted.join(draws, "_bucket").where(holds_draw).select("batch_no", "draw_no", *columns)
 
 

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staypower.functions.labels import is_high_risk
-from staypower.ml.splitting import with_split
+from staypower.ml.experiments import Holdout
 from staypower.operators.campaigns import rank_targets
 from staypower.operators.cleaning import sales_of
 from staypower.operators.return_rates import return_rates
 from staypower.plans import marts
 from staypower.plans.feature_table import FeatureTable, build_features
 from staypower.plans.intake import clean_export
-from staypower.plans.training import train_and_save
+from staypower.session import concurrently
 from staypower.settings import REPORTING_DATE, Periods, Training
 from staypower.sources.files import write_parquet
 from staypower.sources.warehouse import Warehouse
@@ -42,8 +42,13 @@ def lines_to_targets(
     Replaces ``features``, ``country_groups``, ``model``, ``scored`` and ``targets`` under `output`.
     """
     features = build_features(sales_of(lines), return_rates(lines), output, periods)
-    model = train_and_save(features, f"{output}/model", training)
-    scored = write_parquet(model.score(with_split(features.rows, training)), f"{output}/scored")
+    holdout = Holdout.prepare(features.rows, training)
+    model = holdout.fit_model(features.countries)
+    scored, _ = concurrently(
+        lines.sparkSession,
+        lambda: write_parquet(model.score(holdout.customers), f"{output}/scored"),
+        lambda: model.save(lines.sparkSession, f"{output}/model"),
+    )
     shown = scored.select(
         "customer_id", "recency", "frequency", "monetary", "churned", "data_split", "churn_probability", "revenue_at_risk"
     )

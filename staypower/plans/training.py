@@ -37,7 +37,7 @@ def train_and_report(
         spark,
         lambda: write_parquet(model.score(holdout.customers), f"{output}/scored"),
         lambda: holdout.predict(classifiers),
-        lambda: holdout.explain(model.forest),
+        lambda: write_parquet(holdout.explain(model.forest), f"{output}/reports/attributions"),
         lambda: model.save(spark, f"{output}/model"),
     )
 
@@ -52,22 +52,16 @@ def train_and_report(
         "revenue_at_risk": risk.headline_figures(scored),
         "first_targets": risk.high_risk_targets(scored),
     }
-    details = {
-        "threshold_sweep": sweep,
-        "precision_recall": metrics.precision_recall_points(predictions),
-        "attributions": explanations,
-    }
+    details = {"threshold_sweep": sweep, "precision_recall": metrics.precision_recall_points(predictions)}
     written = write_reports(summaries | details, f"{output}/reports")
     for name in summaries:
         report(name, written[name])
     return scored
 
 
-def train_and_save(features: FeatureTable, path: str, training: Training = Training()) -> ChurnModel:
-    """Fit the same forest as `train_and_report` and save it at `path`, without the evaluation."""
-    model = experiments.train_model(features.rows, features.countries, training)
-    model.save(features.rows.sparkSession, path)
-    return model
+def train_model(features: FeatureTable, training: Training = Training()) -> ChurnModel:
+    """Fit the same forest as `train_and_report`, without the evaluation."""
+    return experiments.Holdout.prepare(features.rows, training).fit_model(features.countries)
 
 
 def profiles_from_lines(lines: DataFrame, moment: datetime) -> DataFrame:

@@ -10,7 +10,6 @@ from staypower.operators.segments import summarize_revenue_at_risk
 from staypower.plans import chains, marts
 from staypower.queries.inputs import read_features, read_lines, read_sales
 from staypower.session import new_run_folder
-from staypower.sources import schemas
 from staypower.sources.tables import read_table, table_path
 from staypower.sources.warehouse import CatalogWarehouse, configured_warehouse
 
@@ -63,7 +62,7 @@ def raw_files_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _over_invoice_lines(spark: SparkSession, data_dir: str) -> CatalogWarehouse:
     warehouse = CatalogWarehouse(spark, new_run_folder(spark, "warehouse"))
-    warehouse.register(marts.TRANSACTIONS, table_path(data_dir, "invoice_lines"), schemas.INVOICE_LINES)
+    warehouse.register(marts.TRANSACTIONS, table_path(data_dir, "invoice_lines"))
     return warehouse
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from staypower.functions.lines import dated_up_to
 from staypower.ml import attribution, experiments
-from staypower.ml.classifiers import fit_both, fit_forest
+from staypower.ml.classifiers import Forest, fit_both
 from staypower.ml.metrics import predicts_churn
 from staypower.operators.cleaning import sales_of
 from staypower.operators.customers import with_churn_label
@@ -63,7 +63,7 @@ def cross_validate_without_leakage(spark: SparkSession, data_dir: str) -> DataFr
 def churn_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out customer's churn probability as a sum of feature contributions."""
     holdout = experiments.Holdout.prepare(read_features(spark, data_dir))
-    return holdout.explain(fit_forest(holdout.training_set))
+    return holdout.explain(Forest.fit(holdout.training_set))
 
 
 def rank_churn_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def score_current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     current = training.profiles_from_lines(lines.where(dated_up_to(periods.label_end)), periods.label_end)
     features = build_features(sales_of(lines), return_rates(lines), new_run_folder(spark, "features"), periods)
     model, profiles = concurrently(
-        spark, lambda: experiments.train_model(features.rows, features.countries), lambda: materialize(current)
+        spark, lambda: training.train_model(features), lambda: materialize(current)
     )
     return model.score_profiles(profiles).select(*_MEASURED, *_SCORED)
 
@@ -101,7 +101,7 @@ def score_what_if_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_prior_model(spark: SparkSession, data_dir: str) -> str:
     """Train the forest on the earlier year's features, and return where it is saved."""
     path = new_run_folder(spark, "model")
-    training.train_and_save(FeatureTable.of(read_features(spark, data_dir)), path)
+    training.train_model(FeatureTable.of(read_features(spark, data_dir))).save(spark, path)
     return path
 
 

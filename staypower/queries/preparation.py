@@ -28,7 +28,7 @@ def fit_feature_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table with every feature at mean 0 and standard deviation 1."""
     features = read_features(spark, data_dir)
-    return features.select("customer_id", *Scaler.fit(features).columns(), "churned")
+    return features.select("customer_id", *Scaler.fit(features).columns, "churned")
 
 
 def stratified_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def oversample_minority_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardized customers, with enough synthetic minority rows to make the classes equal."""
     features = read_features(spark, data_dir)
     scaler = Scaler.fit(features)
-    return oversample(scaler.with_point(features)).select(
+    return oversample(scaler.with_point(features), class_sizes(features)).select(
         "customer_id",
         F.col("draw_no").isNotNull().alias("synthetic"),
         "neighbor_id",
