@@ -21,15 +21,15 @@ FLAG_PREFIX = "country_"
 _SAVED_SCHEMA = "country_group string, column_name string"
 
 
-def country_lines(sales: DataFrame) -> DataFrame:
-    """How many lines each customer had delivered to each country. Counts of several loads add up."""
-    return sales.groupBy("customer_id", "country").agg(F.count("*").alias("lines"))
+def commonest_country() -> Column:
+    """Aggregates (country, lines) to the known `country` with most; on a tie the first in code-point order."""
+    return F.min(F.struct(F.col("country").isNull(), -F.col("lines"), "country"))["country"].alias("country")
 
 
-def home_countries(lines_per_country: DataFrame) -> DataFrame:
-    """Each customer's commonest known `country`, or null; on a tie the first in code-point order."""
-    commonest = F.min(F.struct(F.col("country").isNull(), -F.col("lines"), "country"))
-    return lines_per_country.groupBy("customer_id").agg(commonest["country"].alias("country"))
+def home_countries(sales: DataFrame) -> DataFrame:
+    """The `country` to which each customer had most lines delivered; null if none of their lines names one."""
+    per_country = sales.groupBy("customer_id", "country").agg(F.count("*").alias("lines"))
+    return per_country.groupBy("customer_id").agg(commonest_country())
 
 
 def rank_countries(homes: DataFrame, kept: int = KEPT_COUNTRIES) -> DataFrame:

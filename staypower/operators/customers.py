@@ -11,34 +11,13 @@ from pyspark.sql import functions as F
 
 from staypower.functions.dates import instant, whole_days
 from staypower.functions.lines import dated_up_to, in_label_period
+from staypower.functions.numbers import MONEY_TOTAL
 from staypower.operators.joins import with_empty_groups
 from staypower.settings import Periods
 
 PERIOD_NAMES = ("training", "gap", "label", "after", "undated")
 
 
-def mergeable_measures() -> list[Column]:
-    """The aggregates of sales that can be merged across loads without keeping their lines."""
-    return [
-        F.min("invoice_date").alias("first_purchase_date"),
-        F.max("invoice_date").alias("last_purchase_date"),
-        F.sum("quantity").alias("total_items"),
-        F.count("quantity").alias("line_count"),
-        F.sum("revenue").alias("monetary"),
-    ]
-
-
-def counted_values(sales: DataFrame) -> DataFrame:
-    """The invoice number and stock code of every sale, as rows of (customer_id, is_invoice, value)."""
-    both = F.stack(F.lit(2), F.lit(True), "invoice_no", F.lit(False), "stock_code")
-    return sales.select("customer_id", both.alias("is_invoice", "value")).where(F.col("value").isNotNull())
-
-
-def distinct_counts() -> list[Column]:
-    """The aggregates that turn distinct `counted_values` into numbers of invoices and products."""
-    return [F.count_if("is_invoice").alias("frequency"), F.count_if(~F.col("is_invoice")).alias("unique_products")]
-
-
 def avg_order_value() -> Column:
     """Mean spend per line (not per invoice), from a customer's `monetary` and `line_count`."""
     return F.col("monetary").cast("double") / F.col("line_count")
@@ -51,11 +30,31 @@ def customer_totals(sales: DataFrame) -> DataFrame:
     times, and lets Catalyst drop the product count where nobody selects it.
     """
     by_customer = sales.groupBy("customer_id")
-    totals = by_customer.agg(*mergeable_measures(), F.count_distinct("invoice_no").alias("frequency"))
+    totals = by_customer.agg(*_line_measures(), F.count_distinct("invoice_no").alias("frequency"))
     products = by_customer.agg(F.count_distinct("stock_code").alias("unique_products"))
     return totals.join(products, "customer_id", "left").withColumn("avg_order_value", avg_order_value())
 
 
+def counted_values(sales: DataFrame) -> DataFrame:
+    """The invoice number and stock code of every sale, as rows of (customer_id, is_invoice, value)."""
+    both = F.expr("inline(array((true AS is_invoice, invoice_no AS value), (false AS is_invoice, stock_code AS value)))")
+    return sales.select("customer_id", both).where(F.col("value").isNotNull())
+
+
+def totals_with_values(sales: DataFrame, values: DataFrame, *more: Column, counted: Column | bool = True) -> DataFrame:
+    """Customer totals that add up across loads or micro-batches, with any `more` aggregates of `sales`.
+
+    Invoices and products are counted from `values`: those `counted_values` that haven't been seen before.
+    The other totals come from the rows of `sales` that meet `counted`.
+    """
+    return sales.unionByName(values, allowMissingColumns=True).groupBy("customer_id").agg(
+        *_line_measures(counted),
+        F.count_if("is_invoice").alias("frequency"),
+        F.count_if(~F.col("is_invoice")).alias("unique_products"),
+        *more,
+    )
+
+
 def totals_as_of(sales: DataFrame, moment: datetime) -> DataFrame:
     """Customer totals of the sales up to `moment`, with `recency` and `tenure` in whole days."""
     return with_day_counts(customer_totals(sales.where(dated_up_to(moment))), moment)
@@ -105,3 +104,14 @@ def period_counts(sales: DataFrame, periods: Periods) -> DataFrame:
         F.sum("revenue").cast("double").alias("revenue"),
     )
     return with_empty_groups(counts, "period_name", PERIOD_NAMES)
+
+
+def _line_measures(counted: Column | bool = True) -> list[Column]:
+    date, quantity, revenue = (F.when(F.lit(counted), F.col(name)) for name in ("invoice_date", "quantity", "revenue"))
+    return [
+        F.min(date).alias("first_purchase_date"),
+        F.max(date).alias("last_purchase_date"),
+        F.sum(quantity).alias("total_items"),
+        F.count(quantity).alias("line_count"),
+        F.sum(revenue).cast(MONEY_TOTAL).alias("monetary"),
+    ]

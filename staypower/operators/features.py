@@ -7,93 +7,109 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staypower.functions.dates import instant, season, whole_days
-from staypower.functions.lines import dated_up_to, in_label_period
+from staypower.functions.lines import dated_up_to, in_label_period, is_sale
 from staypower.functions.numbers import count_true
-from staypower.operators.countries import country_lines, home_countries
-from staypower.operators.customers import customer_totals, with_day_counts
+from staypower.operators.cleaning import sales_of
+from staypower.operators.countries import commonest_country
+from staypower.operators.customers import avg_order_value, customer_totals, with_day_counts
+from staypower.operators.return_rates import movements, return_rate, unit_sums
 from staypower.settings import Periods
 
 
-def customer_profiles(sales: DataFrame, rates: DataFrame, moment: datetime) -> DataFrame:
-    """Describe every customer by their sales up to `moment`, their return rate and their home `country`."""
-    known = sales.where(dated_up_to(moment))
-    return assemble_profiles(customer_totals(known), rates, home_countries(country_lines(known)), moment)
+def measure_customers(lines: DataFrame, moment: datetime, **tallies: Column) -> DataFrame:
+    """Every customer's totals and home `country` up to `moment`, and their units over all dates.
 
+    Totals are null for customers without a sale by then. Each of `tallies` adds a count of the customer's
+    sales that meet it. Countries, units and tallies all come from one pass over the lines.
+    """
+    known = is_sale() & dated_up_to(moment)
+    per_country = movements(lines).groupBy("customer_id", F.when(known, F.col("country")).alias("country")).agg(
+        F.count("*").alias("lines"),
+        *unit_sums(),
+        *(F.count_if(is_sale() & condition).alias(name) for name, condition in tallies.items()),
+    )
+    habits = per_country.groupBy("customer_id").agg(
+        commonest_country(), *(F.sum(name).alias(name) for name in ("units_sold", "units_returned", *tallies))
+    )
+    return habits.join(customer_totals(sales_of(lines).where(dated_up_to(moment))), "customer_id", "left")
 
-def assemble_profiles(totals: DataFrame, rates: DataFrame, homes: DataFrame, moment: datetime) -> DataFrame:
-    """Put profiles together from their three parts, whether freshly computed or kept current by a stream."""
+
+def as_profiles(measured: DataFrame, moment: datetime, *kept: Column | str) -> DataFrame:
+    """Turn measured customers who had bought by `moment` into features, home `country` and `kept` columns."""
     last_month = F.month("last_purchase_date")
-    return (
-        with_day_counts(totals, moment)
-        .join(rates.select("customer_id", "return_rate"), "customer_id", "left")
-        .join(homes, "customer_id", "left")
-        .select(
-            "customer_id",
-            "recency",
-            "frequency",
-            F.col("monetary").cast("double"),
-            "avg_order_value",
-            "unique_products",
-            "total_items",
-            "tenure",
-            F.coalesce("return_rate", F.lit(0.0)).alias("return_rate"),
-            last_month.alias("last_purchase_month"),
-            season(last_month).alias("season"),
-            "country",
-        )
+    return with_day_counts(measured.where(F.col("line_count") > 0), moment).select(
+        "customer_id",
+        "recency",
+        "frequency",
+        F.col("monetary").cast("double"),
+        avg_order_value().alias("avg_order_value"),
+        "unique_products",
+        "total_items",
+        "tenure",
+        return_rate().alias("return_rate"),
+        last_month.alias("last_purchase_month"),
+        season(last_month).alias("season"),
+        "country",
+        *kept,
     )
 
 
-def snapshot_history(sales: DataFrame, splits: Sequence[Periods]) -> DataFrame:
-    """One row per customer with `snapshots`, an array of their measures and label under each split.
+def customer_profiles(lines: DataFrame, moment: datetime) -> DataFrame:
+    """Describe the customers of uncleaned invoice lines at `moment`, for a model to score."""
+    return as_profiles(measure_customers(lines, moment), moment)
+
+
+def measure_with_label(lines: DataFrame, periods: Periods) -> DataFrame:
+    """`measure_customers` at the cutoff, with `label_lines` and `churned`: whether there are none of those."""
+    measured = measure_customers(lines, periods.cutoff, label_lines=in_label_period(periods))
+    return measured.withColumn("churned", (F.col("label_lines") == 0).cast("int"))
+
+
+def labelled_profiles(lines: DataFrame, periods: Periods) -> DataFrame:
+    """The profiles at the cutoff, each with the label `churned` from the period after it."""
+    return as_profiles(measure_with_label(lines, periods), periods.cutoff, "churned")
+
 
-    An element is null where the customer hadn't bought by that cutoff. Lines are reduced to one row per
-    customer and stretch between two bounds, and to one per invoice, before any split is looked at. So
-    more splits cost no more passes over the sales.
+def with_return_rates(profiles: DataFrame, rates: DataFrame) -> DataFrame:
+    """Take the profiles' `return_rate` from `rates` instead; 0 for customers who aren't there."""
+    joined = profiles.drop("return_rate").join(rates.select("customer_id", "return_rate"), "customer_id", "left")
+    return joined.fillna({"return_rate": 0.0}).select(profiles.columns)
+
+
+def snapshot_features(sales: DataFrame, splits: Sequence[Periods]) -> DataFrame:
+    """Recency, tenure, frequency, spend and churn label: one row per split and customer known by then.
+
+    Lines are reduced to one row per customer and stretch between two bounds, and to one per invoice,
+    before any split is looked at. So more splits cost no more passes over the sales.
     """
     dated = sales.where(dated_up_to(max(split.label_end for split in splits)))
-    stretch = count_true(
-        passed
-        for split in splits
-        for passed in (
-            ~dated_up_to(split.cutoff),
-            F.col("invoice_date") >= instant(split.label_start),
-            ~dated_up_to(split.label_end),
-        )
-    )
     # No bound lies inside a stretch, so its last date stands for all its lines in every comparison.
-    stretches = dated.groupBy("customer_id", stretch).agg(
+    stretches = dated.groupBy("customer_id", _bounds_passed(splits).alias("stretch")).agg(
         F.min("invoice_date").alias("first_date"),
         F.max("invoice_date").alias("invoice_date"),
         F.sum("revenue").alias("revenue"),
     )
-    measures = stretches.groupBy("customer_id").agg(F.array(*map(_stretch_measures, splits)).alias("measures"))
+    numbered = sales.where(F.col("invoice_no").isNotNull() & dated_up_to(max(split.cutoff for split in splits)))
+    invoices = numbered.groupBy("customer_id", "invoice_no").agg(F.min("invoice_date").alias("opened"))
+    parts = stretches.unionByName(invoices, allowMissingColumns=True)
+    history = parts.groupBy("customer_id").agg(F.array(*map(_snapshot, splits)).alias("snapshots"))
+    return history.select("customer_id", F.inline("snapshots")).where(F.col("recency").isNotNull())
 
-    invoices = dated.groupBy("customer_id", "invoice_no").agg(F.min("invoice_date").alias("invoice_date"))
-    counted = (F.count(F.when(dated_up_to(split.cutoff), F.col("invoice_no"))) for split in splits)
-    frequencies = invoices.groupBy("customer_id").agg(F.array(*counted).alias("frequencies"))
 
-    snapshots = F.zip_with("measures", "frequencies", lambda known, count: known.withField("frequency", count))
-    return measures.join(frequencies, "customer_id").select("customer_id", snapshots.alias("snapshots"))
-
-
-def snapshot_features(sales: DataFrame, splits: Sequence[Periods]) -> DataFrame:
-    """Recency, tenure, frequency, spend and churn label: one row per split and customer known by then."""
-    return (
-        snapshot_history(sales, splits)
-        .select("customer_id", F.inline(F.array_compact("snapshots")))
-        .select("snapshot_date", "customer_id", "recency", "tenure", "frequency", "monetary", "churned")
-    )
+def _bounds_passed(splits: Sequence[Periods]) -> Column:
+    ends = sorted({end for split in splits for end in (split.cutoff, split.label_end)})
+    started = (F.col("invoice_date") >= instant(split.label_start) for split in splits)
+    return count_true([*(~dated_up_to(end) for end in ends), *started])
 
 
-def _stretch_measures(split: Periods) -> Column:
-    known = dated_up_to(split.cutoff)
+def _snapshot(split: Periods) -> Column:
+    cutoff, known = instant(split.cutoff), dated_up_to(split.cutoff)
     last = F.max(F.when(known, F.col("invoice_date")))
-    measures = F.struct(
-        instant(split.cutoff).cast("date").alias("snapshot_date"),
-        whole_days(last, instant(split.cutoff)).alias("recency"),
+    return F.struct(
+        cutoff.cast("date").alias("snapshot_date"),
+        whole_days(last, cutoff).alias("recency"),
         whole_days(F.min("first_date"), last).alias("tenure"),
+        F.count_if(F.col("opened") <= cutoff).alias("frequency"),
         F.sum(F.when(known, F.col("revenue"))).cast("double").alias("monetary"),
-        (~F.bool_or(in_label_period(split))).cast("int").alias("churned"),
+        (F.count_if(in_label_period(split)) == 0).cast("int").alias("churned"),
     )
-    return F.when(last.isNotNull(), measures)

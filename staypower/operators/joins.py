@@ -5,38 +5,38 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staypower.session import materialize
+from staypower.session import shuffle_partitions
 from staypower.sources.tables import small_table
 
-HEAVY_KEY_ROWS = 200_000
-MAX_HEAVY_KEYS = 100_000
+# A key is heavy if it alone would fill more than this share of an average task, and isn't just a few rows.
+HEAVY_TASK_SHARE = 0.5
+MIN_HEAVY_ROWS = 1_000
 
 
-def join_lookup(
-    facts: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    key_rows: DataFrame | None = None,
-    heavy_rows: int = HEAVY_KEY_ROWS,
-) -> DataFrame:
+def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, key_rows: DataFrame | None = None) -> DataFrame:
     """Inner-join `facts` with a `lookup` of any size that has one row per `key`.
 
-    Facts of the keys with more than `heavy_rows` rows are never shuffled: the lookup rows of those keys,
-    at most `MAX_HEAVY_KEYS`, are broadcast to them. All other facts take an ordinary join. Pass
+    Facts of heavy keys are never shuffled: the lookup rows of those keys, of which there can be at most
+    two per shuffle partition, are broadcast to them. All other facts take an ordinary join. Pass
     `key_rows` (key, count) if the facts have been counted already.
     """
-    key_rows = facts.groupBy(key).count() if key_rows is None else key_rows
-    heaviest_first = key_rows.where(F.col("count") > heavy_rows).orderBy(F.desc("count"), key)
-    heavy = materialize(heaviest_first.limit(MAX_HEAVY_KEYS).select(key))
-    if heavy.isEmpty():
+    heavy_keys = _heavy_keys(facts.groupBy(key).count() if key_rows is None else key_rows, key)
+    if not heavy_keys:
         return facts.join(lookup, key)
-    heavy_lookup = lookup.join(F.broadcast(heavy), key, "semi")
-    light_facts = facts.join(F.broadcast(heavy), key, "anti")
-    return facts.join(F.broadcast(heavy_lookup), key).unionByName(light_facts.join(lookup, key))
+    heavy = F.col(key).isin(heavy_keys)
+    in_place = facts.where(heavy).join(F.broadcast(lookup.where(heavy)), key)
+    return in_place.unionByName(facts.where(~heavy).join(lookup, key))
 
 
 def with_empty_groups(totals: DataFrame, key: str, values: Iterable) -> DataFrame:
     """Give each of the `values` of `key` a row in `totals`, with zeros where it had none."""
     schema = f"{key} {totals.schema[key].dataType.simpleString()}"
     groups = small_table(totals.sparkSession, ([value] for value in values), schema)
-    return groups.join(totals, key, "left").fillna(0)
+    # `totals` has no other keys than `values`, so it is as small as they are.
+    return groups.join(F.broadcast(totals), key, "left").fillna(0)
+
+
+def _heavy_keys(key_rows: DataFrame, key: str) -> list:
+    task_rows = key_rows.agg(F.sum("count")).scalar() / shuffle_partitions(key_rows.sparkSession)
+    heavy = key_rows.where(F.col("count") > F.greatest(task_rows * HEAVY_TASK_SHARE, F.lit(MIN_HEAVY_ROWS)))
+    return [row[key] for row in heavy.select(key).dropna().collect()]

@@ -9,52 +9,41 @@ from staypower.functions.lines import dated_up_to, is_return, is_sale
 from staypower.functions.numbers import total
 
 
-def unit_totals(lines: DataFrame) -> DataFrame:
-    """Units sold and returned per customer, on a batch or a stream. Totals of several loads add up."""
-    return _movements(lines).groupBy("customer_id").agg(
-        _sold().alias("units_sold"), _returned().alias("units_returned")
-    )
+def movements(lines: DataFrame) -> DataFrame:
+    """The sales and returns among invoice lines."""
+    return lines.where(is_sale() | is_return())
+
 
+def unit_sums(counted: Column | bool = True) -> list[Column]:
+    """The aggregates `units_sold` and `units_returned` over the `movements` that meet `counted`."""
+    quantity = F.col("quantity")
+    return [
+        total(quantity, (quantity > 0) & counted).alias("units_sold"),
+        (-total(quantity, (quantity < 0) & counted)).alias("units_returned"),
+    ]
 
-def rates_from_units(units: DataFrame) -> DataFrame:
-    """Add `return_rate` to unit totals, leaving out customers who never bought."""
-    buyers = units.where(F.col("units_sold") > 0)
-    return buyers.withColumn("return_rate", _rate(F.col("units_sold"), F.col("units_returned")))
+
+def return_rate(sold: str = "units_sold", returned: str = "units_returned") -> Column:
+    """Returned units as a share of all units moved."""
+    return F.try_divide(returned, F.col(sold) + F.col(returned))
 
 
 def return_rates(lines: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """Each buying customer's returned / (sold + returned) units.
+    """Each buying customer's units and return rate, on a batch or a stream.
 
     By default all lines count, undated ones too. With `as_of`, only lines dated up to then do, which
     keeps the label period out of a model's features.
     """
-    return rates_from_units(unit_totals(lines if as_of is None else lines.where(dated_up_to(as_of))))
+    counted = movements(lines if as_of is None else lines.where(dated_up_to(as_of)))
+    return _with_buyer_rates(counted.groupBy("customer_id").agg(*unit_sums()))
 
 
 def return_rate_leak(lines: DataFrame, cutoff: datetime) -> DataFrame:
     """Return rates as of `cutoff`, beside each customer's `all_history_rate`, from one pass."""
-    known = dated_up_to(cutoff)
-    units = _movements(lines).groupBy("customer_id").agg(
-        _sold(known).alias("units_sold"),
-        _returned(known).alias("units_returned"),
-        _rate(_sold(), _returned()).alias("all_history_rate"),
-    )
-    return rates_from_units(units).select(
-        "customer_id", "units_sold", "units_returned", "return_rate", "all_history_rate"
-    )
-
-
-def _movements(lines: DataFrame) -> DataFrame:
-    return lines.where(is_sale() | is_return())
-
-
-def _sold(counted: Column | bool = True) -> Column:
-    return total(F.col("quantity"), (F.col("quantity") > 0) & counted)
-
-
-def _returned(counted: Column | bool = True) -> Column:
-    return -total(F.col("quantity"), (F.col("quantity") < 0) & counted)
+    ever = F.struct(*unit_sums()).alias("ever")
+    rates = _with_buyer_rates(movements(lines).groupBy("customer_id").agg(*unit_sums(dated_up_to(cutoff)), ever))
+    return rates.withColumn("all_history_rate", return_rate("ever.units_sold", "ever.units_returned")).drop("ever")
 
 
-def _rate(sold: Column, returned: Column) -> Column:
-    return F.try_divide(returned, sold + returned)
+def _with_buyer_rates(units: DataFrame) -> DataFrame:
+    return units.where(F.col("units_sold") > 0).withColumn("return_rate", return_rate())

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from staypower.functions.labels import is_high_risk
 from staypower.ml.experiments import Holdout
 from staypower.operators.campaigns import rank_targets
-from staypower.operators.cleaning import sales_of
-from staypower.operators.return_rates import return_rates
 from staypower.plans import marts
 from staypower.plans.feature_table import FeatureTable, build_features
 from staypower.plans.intake import clean_export
@@ -28,7 +26,7 @@ def export_to_marts(
 ) -> DataFrame:
     """Clean, build features, load the warehouse and publish the marts. Returns the results of the checks."""
     clean = clean_export(export_lines, output)
-    build_features(clean.sales, clean.return_rates, output, periods)
+    build_features(clean.sales, output, periods, clean.return_rates)
     marts.load_tables(warehouse, clean.sales, FeatureTable.read(export_lines.sparkSession, output).rows)
     marts.publish_models(warehouse, reporting_date)
     return marts.check_models(warehouse)
@@ -41,7 +39,7 @@ def lines_to_targets(
 
     Replaces ``features``, ``country_groups``, ``model``, ``scored`` and ``targets`` under `output`.
     """
-    features = build_features(sales_of(lines), return_rates(lines), output, periods)
+    features = build_features(lines, output, periods)
     holdout = Holdout.prepare(features.rows, training)
     model = holdout.fit_model(features.countries)
     scored, _ = concurrently(

@@ -3,14 +3,13 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staypower.functions.lines import dated_up_to, in_label_period
+from staypower.functions.numbers import total
 from staypower.ml.scaling import feature_names
 from staypower.operators.countries import CountryGroups
-from staypower.operators.customers import with_churn_label
-from staypower.operators.features import customer_profiles
+from staypower.operators.features import as_profiles, measure_with_label, with_return_rates
 from staypower.reporting import log
 from staypower.session import concurrently, materialize
 from staypower.settings import Periods
@@ -38,34 +37,37 @@ class FeatureTable:
         return cls(rows, CountryGroups.from_columns(rows.columns))
 
 
-def build_features(sales: DataFrame, rates: DataFrame, output: str, periods: Periods = Periods()) -> FeatureTable:
+def build_features(
+    lines: DataFrame, output: str, periods: Periods = Periods(), rates: DataFrame | None = None
+) -> FeatureTable:
     """Measure customers at the cutoff, label them by the period after it, and publish the result.
 
-    Replaces ``features`` and ``country_groups`` under `output`.
+    Return rates come from all of `lines`, unless `rates` are given: because `lines` holds only the sales,
+    or to keep later returns out of the features. Replaces ``features`` and ``country_groups`` under `output`.
     """
-    spark = sales.sparkSession
-    profiles = with_churn_label(customer_profiles(sales, rates, periods.cutoff), sales, periods)
-    profiles, period_rows = concurrently(
-        spark,
-        lambda: materialize(profiles),
-        sales.agg(F.count_if(dated_up_to(periods.cutoff)), F.count_if(in_label_period(periods))).first,
-    )
-    log.info("Sales in the training period: %d; in the label period: %d", *period_rows)
-
+    spark = lines.sparkSession
+    measured = materialize(measure_with_label(lines, periods))
+    profiles = as_profiles(measured, periods.cutoff, "churned")
     countries = CountryGroups.fit(profiles)
-    encoded = countries.encode(profiles)
-    balance = Observation()
-    rows = encoded.select(*encoded.drop("churned").columns, "churned").observe(
-        balance,
-        F.count("*").alias("customers"),
-        F.count_if(F.col("churned") == 1).alias("churned"),
-        F.count_if(F.col("churned") == 0).alias("active"),
-    )
-    written, _ = concurrently(
+    encoded = countries.encode(profiles if rates is None else with_return_rates(profiles, rates))
+    rows = encoded.select(*encoded.drop("churned").columns, "churned")
+    written, *_ = concurrently(
         spark,
         lambda: write_parquet(rows, f"{output}/features"),
         lambda: countries.save(spark, f"{output}/country_groups"),
+        lambda: _report_counts(measured),
     )
-    log.info("Customers: %(customers)d; churned: %(churned)d; active: %(active)d", balance.get)
     log.info("Features: %s", ", ".join(feature_names(written)))
     return FeatureTable(written, countries)
+
+
+def _report_counts(measured: DataFrame) -> None:
+    known = F.col("line_count") > 0
+    counts = measured.agg(
+        total(F.col("line_count")).alias("training_lines"),
+        total(F.col("label_lines")).alias("label_lines"),
+        F.count_if(known).alias("customers"),
+        total(F.col("churned"), known).alias("churned"),
+    ).first()
+    log.info("Sales in the training period: %d; in the label period: %d", counts.training_lines, counts.label_lines)
+    log.info("Customers: %d; churned: %d; active: %d", counts.customers, counts.churned, counts.customers - counts.churned)

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staypower.functions.lines import is_return, is_sale
@@ -44,23 +44,28 @@ def inspect_table(frame: DataFrame) -> DataFrame:
 def parse_and_quarantine(export_lines: DataFrame, output: str) -> DataFrame:
     """Parse export lines once, and put the unreadable ones, with their bytes, in ``quarantine``."""
     parsed = materialize(parse_export(export_lines))
-    counted = Observation()
-    write_parquet(unreadable_lines(parsed).observe(counted, F.count("*").alias("lines")), f"{output}/quarantine")
-    log.info("Unreadable lines set aside: %(lines)d", counted.get)
+    _quarantine(parsed, output)
     return parsed
 
 
 def clean_export(export_lines: DataFrame, output: str) -> CleanFiles:
     """Replace ``sales`` and ``return_rates`` (CSV), ``quarantine`` and ``raw_profile`` under `output`."""
     spark = export_lines.sparkSession
-    lines = readable_lines(parse_and_quarantine(export_lines, output))
-    profile, counts, _, _ = concurrently(
+    parsed = materialize(parse_export(export_lines))
+    lines = readable_lines(parsed)
+    profile, counts, *_ = concurrently(
         spark,
         lambda: write_parquet(inspect_table(lines), f"{output}/raw_profile"),
         lambda: lines.agg(F.count_if(is_sale()), F.count_if(is_return())).first(),
         lambda: write_csv(sales_of(lines), f"{output}/sales"),
         lambda: write_csv(return_rates(lines), f"{output}/return_rates"),
+        lambda: _quarantine(parsed, output),
     )
     report("Raw invoice lines", profile)
     log.info("Sales: %d; returns: %d", *counts)
     return CleanFiles.read(spark, output)
+
+
+def _quarantine(parsed: DataFrame, output: str) -> None:
+    set_aside = write_parquet(unreadable_lines(parsed), f"{output}/quarantine")
+    report("Unreadable lines set aside", set_aside.groupBy("status").count())

@@ -1,21 +1,12 @@
-"""Customer totals and profiles that are kept current load by load, instead of rebuilt from all history."""
-
-from datetime import datetime
+"""Customer totals that are kept current load by load, instead of rebuilt from all history."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staypower.functions.lines import dated_up_to
-from staypower.functions.numbers import MONEY_TOTAL
-from staypower.operators.cleaning import sales_of
-from staypower.operators.countries import country_lines, home_countries
-from staypower.operators.customers import avg_order_value, counted_values, distinct_counts, mergeable_measures
-from staypower.operators.features import assemble_profiles
-from staypower.operators.return_rates import rates_from_units, unit_totals
+from staypower.operators.customers import avg_order_value, counted_values, totals_with_values
 from staypower.reporting import log
-from staypower.session import concurrently
 from staypower.sources import schemas
-from staypower.sources.batches import AppendTable, UpsertTable
+from staypower.sources.batches import BucketedTable, UpsertTable
 
 # How each stored measure combines with that of a new load.
 _MERGES = {
@@ -34,14 +25,14 @@ _MERGES = {
 class TotalsLedger:
     """Stored customer totals, with the invoices and products already counted in them.
 
-    A load shuffles and writes only what concerns its own customers. The stored tables are scanned for
-    those, but not regrouped.
+    A load writes only its own customers and the values that are new. The values counted before, which are
+    nearly as many as all lines so far, are stored in buckets and never shuffled again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{schemas.CUSTOMER_TOTALS}, first_load bigint, last_load bigint"
         self._totals = UpsertTable(spark, f"{path}/totals", schema, "customer_id")
-        self._counted = AppendTable(spark, f"{path}/counted", "customer_id bigint, is_invoice boolean, value string")
+        self._counted = BucketedTable.open(spark, f"{path}/counted", schemas.COUNTED_VALUES)
 
     def read(self) -> DataFrame:
         """The current totals, with the numbers of the first and last load that touched each customer."""
@@ -53,58 +44,15 @@ class TotalsLedger:
         if load_no in applied:
             log.info("Load %d is in the totals already", load_no)
             return
-        if applied and load_no < applied[-1]:
-            raise ValueError(f"Load {load_no} comes after load {applied[-1]}; numbers must ascend")
+        if load_no < max(applied, default=0):
+            raise ValueError(f"Load numbers must ascend from 0, but {load_no} follows {applied}")
 
         # The totals are written last and mark the load as applied; values of a stopped attempt are ignored.
-        values = counted_values(sales).distinct()
-        known = self._counted.read(applied).join(values, values.columns, "semi")
-        new_values = self._counted.append(values.join(known, values.columns, "anti"), load_no)
+        values = self._counted.aligned(counted_values(sales).distinct())
+        new_values = self._counted.append(values.join(self._counted.read(applied), values.columns, "anti"), load_no)
 
         number = F.lit(load_no).cast("bigint")
-        load = (
-            sales.groupBy("customer_id")
-            .agg(*mergeable_measures())
-            .join(new_values.groupBy("customer_id").agg(*distinct_counts()), "customer_id", "left")
-            .fillna(0, ["frequency", "unique_products"])
-            .withColumns({"monetary": F.col("monetary").cast(MONEY_TOTAL), "first_load": number, "last_load": number})
-        )
+        load = totals_with_values(sales, new_values).withColumns({"first_load": number, "last_load": number})
         stored = self._totals.read().join(sales.select("customer_id").distinct(), "customer_id", "semi")
         merged = load.unionByName(stored).groupBy("customer_id")
         self._totals.upsert(merged.agg(*(merge(name).alias(name) for name, merge in _MERGES.items())), load_no)
-
-
-class ProfileLedger:
-    """Everything that customer profiles at one `moment` are made of, kept current from invoice lines."""
-
-    def __init__(self, spark: SparkSession, path: str, moment: datetime):
-        self.totals = TotalsLedger(spark, path)
-        self._moment = moment
-        self._units = AppendTable(spark, f"{path}/units", schemas.UNIT_TOTALS)
-        self._countries = AppendTable(spark, f"{path}/countries", "customer_id bigint, country string, lines bigint")
-
-    def merge(self, lines: DataFrame, load_no: int) -> None:
-        """Take in a load of uncleaned lines. Parts of it that were stored before aren't stored again."""
-
-        def append_once(table: AppendTable, rows: DataFrame) -> None:
-            if load_no not in table.batches():
-                table.append(rows, load_no)
-
-        sales = sales_of(lines).where(dated_up_to(self._moment))
-        concurrently(
-            lines.sparkSession,
-            lambda: self.totals.merge(sales, load_no),
-            lambda: append_once(self._units, unit_totals(lines)),
-            lambda: append_once(self._countries, country_lines(sales)),
-        )
-
-    def profiles(self, totals: DataFrame) -> DataFrame:
-        """The profiles of the customers in `totals`, a selection from this ledger's totals."""
-
-        def summed(table: AppendTable, *keys: str) -> DataFrame:
-            rows = table.read().join(totals, "customer_id", "semi")
-            return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.drop(*keys).columns))
-
-        rates = rates_from_units(summed(self._units, "customer_id"))
-        homes = home_countries(summed(self._countries, "customer_id", "country"))
-        return assemble_profiles(totals, rates, homes, self._moment)

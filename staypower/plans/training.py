@@ -1,7 +1,5 @@
 """Training, evaluating and saving the churn model, and scoring with it."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +7,6 @@ from staypower.ml import attribution, experiments, metrics
 from staypower.ml.classifiers import fit_both
 from staypower.ml.model import ChurnModel
 from staypower.operators import risk, thresholds
-from staypower.operators.cleaning import sales_of
-from staypower.operators.features import customer_profiles
-from staypower.operators.return_rates import return_rates
 from staypower.operators.scenarios import complete_scenarios
 from staypower.plans.feature_table import FeatureTable
 from staypower.plans.reports import write_reports
@@ -64,11 +59,6 @@ def train_model(features: FeatureTable, training: Training = Training()) -> Chur
     return experiments.Holdout.prepare(features.rows, training).fit_model(features.countries)
 
 
-def profiles_from_lines(lines: DataFrame, moment: datetime) -> DataFrame:
-    """Describe the customers of uncleaned invoice lines at `moment`, for a model to score."""
-    return customer_profiles(sales_of(lines), return_rates(lines), moment)
-
-
 def score_customers(profiles: DataFrame, model_path: str, output: str) -> DataFrame:
     """Score customer profiles with a saved model, replacing ``scored`` under `output`."""
     model = ChurnModel.load(profiles.sparkSession, model_path)

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from staypower.functions.dates import calendar_days
 from staypower.functions.lines import dated_up_to
 from staypower.operators.cleaning import sales_of
-from staypower.operators.countries import CountryGroups, country_lines, home_countries, rank_countries
+from staypower.operators.countries import CountryGroups, home_countries, rank_countries
 from staypower.operators.customers import label_totals, period_counts
 from staypower.operators.features import snapshot_features
-from staypower.operators.return_rates import return_rates
 from staypower.plans.feature_table import build_features
 from staypower.plans.ledger import TotalsLedger
 from staypower.queries.inputs import read_lines, read_sales
@@ -25,8 +24,7 @@ FEED_REPORTING_DATE = date(2012, 3, 1)
 
 def build_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the labelled feature table, and return it with each customer's country group by name."""
-    lines = read_lines(spark, data_dir)
-    table = build_features(sales_of(lines), return_rates(lines), new_run_folder(spark, "features"))
+    table = build_features(read_lines(spark, data_dir), new_run_folder(spark, "features"))
     measures = table.rows.drop("churned", *table.countries.columns.values()).columns
     return table.rows.select(*measures, table.countries.decode().alias("country_group"), "churned")
 
@@ -56,7 +54,8 @@ def country_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_snapshot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and churn labels at the seven month ends from March to September 2011."""
-    return snapshot_features(read_sales(spark, data_dir), BACKTEST_SPLITS)
+    snapshots = snapshot_features(read_sales(spark, data_dir), BACKTEST_SPLITS)
+    return snapshots.select("snapshot_date", *snapshots.drop("snapshot_date").columns)
 
 
 def merge_new_sales_into_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,4 +82,4 @@ def merge_new_sales_into_totals(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _training_homes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return home_countries(country_lines(read_sales(spark, data_dir).where(dated_up_to(Periods().cutoff))))
+    return home_countries(read_sales(spark, data_dir).where(dated_up_to(Periods().cutoff)))

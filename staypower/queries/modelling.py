@@ -7,9 +7,7 @@ from staypower.functions.lines import dated_up_to
 from staypower.ml import attribution, experiments
 from staypower.ml.classifiers import Forest, fit_both
 from staypower.ml.metrics import predicts_churn
-from staypower.operators.cleaning import sales_of
-from staypower.operators.customers import with_churn_label
-from staypower.operators.return_rates import return_rates
+from staypower.operators.features import customer_profiles, labelled_profiles
 from staypower.plans import chains, training
 from staypower.plans.feature_table import FeatureTable, build_features
 from staypower.queries.inputs import read_features, read_lines
@@ -73,19 +71,23 @@ def rank_churn_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a model of the earlier year, load it, and score this year's customers beside their label."""
-    lines, periods, folder = read_lines(spark, data_dir), Periods(), new_run_folder(spark, "scoring")
-    labelled = with_churn_label(training.profiles_from_lines(lines, periods.cutoff), sales_of(lines), periods)
-    model_path, profiles = concurrently(spark, lambda: save_prior_model(spark, data_dir), lambda: materialize(labelled))
-    return training.score_customers(profiles, model_path, folder).select(*_MEASURED, "churned", *_SCORED)
+    model_path, profiles = concurrently(
+        spark,
+        lambda: save_prior_model(spark, data_dir),
+        lambda: materialize(labelled_profiles(read_lines(spark, data_dir), Periods())),
+    )
+    scored = training.score_customers(profiles, model_path, new_run_folder(spark, "scoring"))
+    return scored.select(*_MEASURED, "churned", *_SCORED)
 
 
 def score_current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the last labelled snapshot, and predict churn for all customers as of its label's end."""
-    lines, periods = read_lines(spark, data_dir), Periods()
-    current = training.profiles_from_lines(lines.where(dated_up_to(periods.label_end)), periods.label_end)
-    features = build_features(sales_of(lines), return_rates(lines), new_run_folder(spark, "features"), periods)
+    lines, now = read_lines(spark, data_dir), Periods().label_end
+    features = build_features(lines, new_run_folder(spark, "features"))
     model, profiles = concurrently(
-        spark, lambda: training.train_model(features), lambda: materialize(current)
+        spark,
+        lambda: training.train_model(features),
+        lambda: materialize(customer_profiles(lines.where(dated_up_to(now)), now)),
     )
     return model.score_profiles(profiles).select(*_MEASURED, *_SCORED)
 

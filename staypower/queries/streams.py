@@ -5,13 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staypower.queries.inputs import read_lines
 from staypower.queries.modelling import save_prior_model
-from staypower.session import concurrently, new_run_folder
+from staypower.session import new_run_folder
 from staypower.sources.tables import TABLE_SCHEMAS, read_table, table_path
 from staypower.sources.warehouse import configured_warehouse
 from staypower.streaming import summaries
-from staypower.streaming.customers import LiveScores, LiveTotals
+from staypower.streaming.customers import LiveScores
 from staypower.streaming.landing import LandingCleaner
 from staypower.streaming.live_table import LiveTransactions
 from staypower.streaming.runner import CATCH_UP, stream_parquet
@@ -37,9 +36,7 @@ def stream_clean_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's purchase dates, invoices, products, units and spend in the feed."""
-    totals = LiveTotals(spark, new_run_folder(spark, "live-totals"))
-    totals.start(_stream(spark, data_dir), CATCH_UP).awaitTermination()
-    return totals.read().select(
+    return _summarize(spark, data_dir, summaries.CUSTOMER_TOTALS).select(
         "customer_id",
         "first_purchase_date",
         "last_purchase_date",
@@ -83,11 +80,9 @@ def stream_high_risk_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_rescore_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earlier year's model's scores for the customers who buy through the feed, on all their history."""
-    scores = LiveScores(spark, new_run_folder(spark, "live-scores"), RESCORING_MOMENT)
-    model_path, _ = concurrently(
-        spark, lambda: save_prior_model(spark, data_dir), lambda: scores.load_history(read_lines(spark, data_dir))
-    )
-    scores.start(_stream(spark, data_dir), model_path, CATCH_UP).awaitTermination()
+    scores = LiveScores(spark, new_run_folder(spark, "live-scores"))
+    history, feed = _stream(spark, data_dir, "invoice_lines"), _stream(spark, data_dir)
+    scores.start(history, feed, save_prior_model(spark, data_dir), RESCORING_MOMENT, CATCH_UP).awaitTermination()
     return scores.read().drop("return_rate")
 
 

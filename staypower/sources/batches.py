@@ -5,13 +5,18 @@ again replaces that folder, which is what makes a retried load or micro-batch ha
 """
 
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from staypower.sources.files import matching_paths, write_parquet
+from staypower.session import shuffle_partitions
+from staypower.sources.files import absolute_path, matching_paths, write_parquet
 from staypower.sources.tables import small_table
 
 
@@ -43,6 +48,49 @@ class AppendTable:
         return f"{self.path}/batch={batch}"
 
 
+@dataclass(frozen=True)
+class BucketedTable(AppendTable):
+    """An append table that is bucketed by all its columns, so that a join on them doesn't shuffle it."""
+
+    buckets: int
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, schema: str) -> Self:
+        """A new table gets one bucket per shuffle partition, and keeps that number in its folder's name."""
+        existing = matching_paths(spark, f"{path}/buckets=*")
+        buckets = int(existing[0].rpartition("=")[2]) if existing else shuffle_partitions(spark)
+        return cls(spark, absolute_path(spark, f"{path}/buckets={buckets}"), schema, buckets)
+
+    def aligned(self, rows: DataFrame) -> DataFrame:
+        """Partition `rows` like the table, to join with it or to append one file per bucket."""
+        return rows.repartition(self.buckets, *rows.columns)
+
+    def append(self, rows: DataFrame, batch: int) -> DataFrame:
+        with self._catalog_entry() as name:
+            writer = rows.write.bucketBy(self.buckets, rows.columns)
+            writer.saveAsTable(name, "parquet", "overwrite", path=self._folder(batch))
+        return super().read([batch])
+
+    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
+        numbers = ",".join(map(str, self.batches() if batches is None else batches))
+        if not numbers:
+            return super().read([])
+        layout = f"CLUSTERED BY ({', '.join(StructType.fromDDL(self.schema).names)}) INTO {self.buckets} BUCKETS"
+        with self._catalog_entry() as name:
+            folders = {"folders": self._folder(f"{{{numbers}}}")}
+            self.spark.sql(f"CREATE TABLE {name} ({self.schema}) USING parquet {layout} LOCATION :folders", folders)
+            return self.spark.table(name)
+
+    @contextmanager
+    def _catalog_entry(self) -> Iterator[str]:
+        # Spark knows buckets only through the catalog. The entry is external: dropping it leaves the files.
+        name = f"staypower_buckets_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 class UpsertTable:
     """A table that holds the latest row of each key.
 

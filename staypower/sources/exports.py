@@ -75,13 +75,13 @@ def parse_export(export_lines: DataFrame, encoding: str = ENCODING) -> DataFrame
     `status` is 'ok' or names the first failure. Unreadable lines have null invoice columns and keep
     their `raw_line`; readable ones don't.
     """
-    line = F.decode("raw_line", encoding)
     body = export_lines.where((F.col("line_no") != 1) & (F.length("raw_line") > 0))
-    split = _computed_once(body, "fields", _split_fields(line))
+    decoded = _computed_once(body, "line", F.decode("raw_line", encoding))
+    split = _computed_once(decoded, "fields", _split_fields(F.col("line")))
     unquoted = _computed_once(split, "text", _unquote_fields(F.col("fields")))
     typed = _computed_once(unquoted, "value", _type_fields(F.col("text")))
 
-    status = F.when(F.col("fields").isNull(), "bad_fields")
+    status = F.when(~F.array_size("fields").eqNullSafe(len(INVOICE_COLUMNS)), "bad_fields")
     for name, failure in _FAILURES.items():
         status = status.when(F.col("text")[name].isNotNull() & F.col("value")[name].isNull(), failure)
     readable = F.col("status") == READABLE
@@ -110,9 +110,9 @@ def _computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def _split_fields(line: Column) -> Column:
-    """The line's fields, quotes and all; null unless it is a well-formed record."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(line.rlike(_RECORD), F.when(line.contains('"'), fields).otherwise(F.split(line, ",")))
+    """The line's fields, quotes and all; null if it has quotes but isn't a well-formed record."""
+    quoted = F.when(line.rlike(_RECORD), F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
 def _unquote_fields(fields: Column) -> Column:
@@ -120,7 +120,7 @@ def _unquote_fields(fields: Column) -> Column:
         inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
 
-    return F.struct(*(unquote(fields[place]).alias(name) for place, name in enumerate(INVOICE_COLUMNS)))
+    return F.struct(*(unquote(F.get(fields, place)).alias(name) for place, name in enumerate(INVOICE_COLUMNS)))
 
 
 def _type_fields(text: Column) -> Column:

@@ -26,8 +26,8 @@ EXPORT_LINES = "file_name string, line_no bigint, raw_line binary"
 QUARANTINE = f"{EXPORT_LINES}, status string"
 SALES = f"{INVOICE_LINES}, revenue decimal(21,3)"
 RETURNS = f"{INVOICE_LINES}, return_value decimal(21,3)"
-UNIT_TOTALS = "customer_id bigint, units_sold bigint, units_returned bigint"
-RETURN_RATES = f"{UNIT_TOTALS}, return_rate double"
+RETURN_RATES = "customer_id bigint, units_sold bigint, units_returned bigint, return_rate double"
+COUNTED_VALUES = "customer_id bigint, is_invoice boolean, value string"
 CUSTOMER_TOTALS = (
     "customer_id bigint, first_purchase_date timestamp_ntz, last_purchase_date timestamp_ntz, "
     "total_items bigint, line_count bigint, monetary decimal(38,3), frequency bigint, unique_products bigint"

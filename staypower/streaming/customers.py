@@ -1,4 +1,8 @@
-"""Customer totals and churn scores, kept current from the live feed."""
+"""Customer totals and churn scores, kept current from the live feed.
+
+The state store remembers which invoices and products each customer has had, and holds one running row per
+customer. A micro-batch therefore costs in proportion to its own lines, however long the history is.
+"""
 
 from datetime import datetime
 
@@ -6,61 +10,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from staypower.functions.lines import dated_up_to, is_sale, line_value
 from staypower.ml.model import ChurnModel
 from staypower.operators.cleaning import sales_of
-from staypower.plans.ledger import ProfileLedger, TotalsLedger
-from staypower.session import materialize
+from staypower.operators.customers import avg_order_value, counted_values, totals_with_values
+from staypower.operators.features import as_profiles
+from staypower.operators.return_rates import movements, unit_sums
 from staypower.sources import schemas
 from staypower.sources.batches import UpsertTable
 from staypower.streaming.runner import Schedule, start_batches
+from staypower.streaming.sightings import first_sightings
 
-_HISTORY_LOAD = 0
-_SCORE_COLUMNS = ("customer_id", "recency", "frequency", "monetary", "return_rate", "churn_probability", "revenue_at_risk")
-
-
-class LiveTotals:
-    """Each customer's purchase dates, invoices, products, units and spend in the feed."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._folder = folder
-        self._ledger = TotalsLedger(spark, folder)
+def running_totals(feed: DataFrame) -> DataFrame:
+    """A streaming aggregate with each buying customer's purchase dates, invoices, products, units and spend."""
+    sales = sales_of(feed)
+    totals = totals_with_values(sales, first_sightings(counted_values(sales)))
+    return totals.withColumn("avg_order_value", avg_order_value())
 
-    def start(self, feed: DataFrame, schedule: Schedule = Schedule()) -> StreamingQuery:
-        """Merge every micro-batch into the stored totals as one load."""
-        return start_batches(sales_of(feed), self._ledger.merge, self._folder, schedule)
 
-    def read(self) -> DataFrame:
-        """The totals as of the last complete micro-batch."""
-        return self._ledger.read()
+def running_profiles(history: DataFrame, feed: DataFrame, moment: datetime) -> DataFrame:
+    """A streaming aggregate with the profiles, over both streams, of those who bought in the feed by `moment`."""
+    earlier = history.select(*schemas.INVOICE_COLUMNS, F.lit(False).alias("live"))
+    later = feed.select(*schemas.INVOICE_COLUMNS, F.lit(True).alias("live"))
+    lines = movements(earlier.unionByName(later)).withColumn("revenue", line_value())
+    known = is_sale() & dated_up_to(moment)
+    measured = totals_with_values(
+        lines,
+        first_sightings(counted_values(lines.where(known))),
+        *unit_sums(),
+        F.mode(F.when(known, F.col("country")), deterministic=True).alias("country"),
+        F.count_if(known & F.col("live")).alias("live_sales"),
+        counted=known,
+    )
+    return as_profiles(measured.where(F.col("live_sales") > 0), moment)
 
 
 class LiveScores:
-    """The churn scores at `moment` of the customers who have bought through the feed by then.
-
-    They are the scores that a batch job would give on the history and the whole feed together.
-    """
+    """The churn scores of the customers who have bought through the feed, kept under `folder`."""
 
-    def __init__(self, spark: SparkSession, folder: str, moment: datetime):
+    def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._ledger = ProfileLedger(spark, folder, moment)
-        self._scores = UpsertTable(spark, f"{folder}/scores", f"{schemas.SCORES}, revenue_at_risk double", "customer_id")
+        self._table = UpsertTable(spark, f"{folder}/table", f"{schemas.SCORES}, revenue_at_risk double", "customer_id")
 
-    def load_history(self, lines: DataFrame) -> None:
-        """Take in the invoice lines from before the feed. Only the first call in a folder has an effect."""
-        self._ledger.merge(lines, _HISTORY_LOAD)
+    def start(
+        self, history: DataFrame, feed: DataFrame, model_path: str, moment: datetime, schedule: Schedule = Schedule()
+    ) -> StreamingQuery:
+        """After every micro-batch, rescore the customers it touched with the saved model, as of `moment`.
 
-    def start(self, feed: DataFrame, model_path: str, schedule: Schedule = Schedule()) -> StreamingQuery:
-        """After every micro-batch, rescore the customers it touched with the saved model."""
+        `history` is a stream too, of the lines from before the feed, and is taken in once. From then on the
+        scores are those that a batch job would give. A restart must name the same `moment`.
+        """
         model = ChurnModel.load(feed.sparkSession, model_path)
-
-        def rescore(lines: DataFrame, batch: int) -> None:
-            self._ledger.merge(lines, _HISTORY_LOAD + 1 + batch)
-            feed_buyers = self._ledger.totals.read().where(F.col("last_load") > _HISTORY_LOAD)
-            touched = materialize(feed_buyers.join(lines.select("customer_id").distinct(), "customer_id", "semi"))
-            self._scores.upsert(model.score_profiles(self._ledger.profiles(touched)).select(*_SCORE_COLUMNS), batch)
-
-        return start_batches(feed, rescore, self._folder, schedule)
+        scores = model.score_profiles(running_profiles(history, feed, moment)).select(self.read().columns)
+        return start_batches(scores, self._table.upsert, self._folder, schedule)
 
     def read(self) -> DataFrame:
         """The scores as of the last complete micro-batch."""
-        return self._scores.read()
+        return self._table.read()

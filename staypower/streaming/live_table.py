@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -49,14 +49,15 @@ class LiveTransactions:
         return self._warehouse.read(LIVE_TABLE).select(*LIVE_TYPES)
 
     def _insert(self, sales: DataFrame, batch: int) -> None:
-        now, counts = datetime.now(UTC), Observation()
+        now = datetime.now(UTC)
         fits = F.col("revenue").try_cast(LIVE_TYPES["revenue"]).isNotNull()
-        counted = sales.observe(counts, F.count_if(fits).alias("inserted"), F.count_if(~fits).alias("rejected"))
         stamped = sales.where(fits).withColumn("inserted_at", F.lit(now))
         typed = stamped.select(*(F.col(name).cast(kind) for name, kind in LIVE_TYPES.items()))
-        concurrently(
+        (inserted, rejected), _ = concurrently(
             self._spark,
+            sales.agg(F.count_if(fits), F.count_if(~fits)).first,
             lambda: self._warehouse.put_batch(LIVE_TABLE, typed, batch),
-            lambda: self.rejected.append(counted.where(~fits), batch),
         )
-        log.info("Batch %d at %s: %d rows inserted, %d set aside", batch, now, counts.get["inserted"], counts.get["rejected"])
+        if rejected:
+            self.rejected.append(sales.where(~fits), batch)
+        log.info("Batch %d at %s: %d rows inserted, %d set aside", batch, now, inserted, rejected)

@@ -13,6 +13,7 @@ from staypower.session import materialize
 from staypower.sources import schemas
 from staypower.sources.batches import AppendTable
 from staypower.streaming.runner import Schedule, start_batches
+from staypower.streaming.sightings import first_sightings
 
 _PURCHASE_COLUMNS = ("batch_no", "sent_at", "invoice_no", "stock_code", "customer_id", "invoice_date", "revenue")
 _FLAGGED_SCHEMA = (
@@ -29,16 +30,9 @@ class DistinctSales:
         self._table = AppendTable(spark, f"{folder}/table", schemas.SALES)
 
     def start(self, feed: DataFrame, schedule: Schedule = Schedule()) -> StreamingQuery:
-        """Append the lines that each micro-batch brings for the first time.
-
-        A streaming ``dropDuplicates`` would send all copies of a line to one task, whereas an aggregate
-        merges them before the shuffle. The batch's timestamp is fixed in the checkpoint, so a line is
-        new exactly when its first and last sighting agree, on a retry too.
-        """
-        sightings = feed.where(is_sale()).withColumn("seen_at", F.current_timestamp())
-        lines = sightings.groupBy(*schemas.INVOICE_COLUMNS).agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-        new_lines = lines.where("is_new").select(*schemas.INVOICE_COLUMNS, line_value().alias("revenue"))
-        return start_batches(new_lines, self._table.append, self._folder, schedule)
+        """Append the lines that each micro-batch brings for the first time."""
+        new_lines = first_sightings(feed.where(is_sale()).select(*schemas.INVOICE_COLUMNS))
+        return start_batches(new_lines.withColumn("revenue", line_value()), self._table.append, self._folder, schedule)
 
     def read(self) -> DataFrame:
         """The lines passed on so far."""

@@ -14,10 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 from staypower.functions.lines import is_sale
 from staypower.functions.numbers import MONEY_TOTAL
 from staypower.operators.cleaning import sales_of
-from staypower.operators.return_rates import rates_from_units, unit_totals
+from staypower.operators.return_rates import return_rates
 from staypower.operators.revenue import revenue_by_month
 from staypower.sources import schemas
 from staypower.sources.batches import UpsertTable
+from staypower.streaming.customers import running_totals
 from staypower.streaming.runner import Schedule, start_batches
 
 LATE_AFTER = "24 HOURS"
@@ -25,12 +26,11 @@ LATE_AFTER = "24 HOURS"
 
 @dataclass(frozen=True)
 class Summary:
-    """A streaming `aggregate` of the feed with its `schema` and `key`, and how readers `present` it."""
+    """A streaming `aggregate` of the feed, with the `schema` and `key` of its table."""
 
     aggregate: Callable[[DataFrame], DataFrame]
     schema: str
     key: str
-    present: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def start(self, feed: DataFrame, folder: str, schedule: Schedule = Schedule()) -> StreamingQuery:
         """Keep the table under `folder` current, carrying on from any earlier run there."""
@@ -38,7 +38,7 @@ class Summary:
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The table as of the last complete micro-batch."""
-        return self.present(self._table(spark, folder).read())
+        return self._table(spark, folder).read()
 
     def _table(self, spark: SparkSession, folder: str) -> UpsertTable:
         return UpsertTable(spark, f"{folder}/table", self.schema, self.key)
@@ -69,5 +69,7 @@ MONTHLY_REVENUE = Summary(
     "invoice_month",
 )
 
-# Units are stored for everyone, so a return that precedes a customer's first sale isn't lost.
-RETURN_RATES = Summary(unit_totals, schemas.UNIT_TOTALS, "customer_id", rates_from_units)
+# The state holds everyone's units, so a return that precedes a customer's first sale isn't lost.
+RETURN_RATES = Summary(return_rates, schemas.RETURN_RATES, "customer_id")
+
+CUSTOMER_TOTALS = Summary(running_totals, f"{schemas.CUSTOMER_TOTALS}, avg_order_value double", "customer_id")
