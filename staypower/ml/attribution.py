@@ -19,13 +19,10 @@ from staypower.ml.scaling import Scaler, feature_value
 from staypower.session import shuffle_partitions
 from staypower.settings import SEED
 
-BACKGROUND_ROWS = 16
 CANDIDATES_PER_ROW = 32
 
 
-def pick_background(
-    data: TrainingSet, classifier: Classifier, size: int = BACKGROUND_ROWS, seed: int = SEED
-) -> list[Row]:
+def pick_background(data: TrainingSet, classifier: Classifier, size: int, seed: int = SEED) -> list[Row]:
     """Random training rows (point, probability) at evenly spaced probabilities, so that few stand for all."""
     lot = random_fraction(seed, "background", *data.points.drop("point").columns)
     candidates = data.points.where(lot < size * CANDIDATES_PER_ROW / data.count).select("point")

@@ -15,6 +15,7 @@ from staypower.ml.oversampling import balanced_sizes, oversample
 from staypower.ml.splitting import ClassSizes, class_sizes, with_class_weight
 from staypower.session import concurrently, materialize
 from staypower.settings import Training
+from staypower.sources.files import check_replaceable
 
 # Every task of a fit sends statistics on the whole model, so it should have enough rows to be worth that.
 # Rows are spread over all cores down to these sizes, and over more tasks than cores beyond MAX_TASK_ROWS.
@@ -104,6 +105,7 @@ class Forest:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the trees in Spark ML's format, replacing earlier ones."""
+        check_replaceable(spark, path)
         self.trees.write().session(spark).overwrite().save(path)
 
     def with_probability(self, points: DataFrame, name: str = "probability") -> DataFrame:

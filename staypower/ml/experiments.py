@@ -64,8 +64,9 @@ class Holdout:
 
     def explain(self, classifier: Classifier) -> DataFrame:
         """Feature contributions for every test customer, against a background of training rows."""
-        background = attribution.pick_background(self.training_set, classifier, seed=self.training.seed)
-        return attribution.explain(self.held_out, classifier, self.scaler, background, self.training.seed)
+        size, seed = self.training.background_rows, self.training.seed
+        background = attribution.pick_background(self.training_set, classifier, size, seed)
+        return attribution.explain(self.held_out, classifier, self.scaler, background, seed)
 
     def cross_validate(self) -> DataFrame:
         """Cross-validate both classifiers on the balanced rows.

@@ -26,6 +26,12 @@ def net_revenue_by_month(lines: DataFrame) -> DataFrame:
     return months.withColumns({name: F.col(name).cast(MONEY_TOTAL) for name in months.columns[1:]})
 
 
+def return_spend_points(features: DataFrame) -> DataFrame:
+    """One point of return rate and spend per customer whose rate is known, marked 'Active' or 'Churned'."""
+    status = F.when(F.col("churned") == 1, "Churned").otherwise("Active").alias("status")
+    return features.where(F.col("return_rate").isNotNull()).select("customer_id", status, "return_rate", "monetary")
+
+
 def return_spend_grid(features: DataFrame) -> DataFrame:
     """How active and churned customers spread over return rate and order of magnitude of spend."""
     cells = features.where(F.col("return_rate").isNotNull()).groupBy(

@@ -14,7 +14,7 @@ from staypower.reporting import log
 from staypower.session import concurrently, materialize
 from staypower.settings import Periods
 from staypower.sources import schemas
-from staypower.sources.files import write_parquet
+from staypower.sources.files import matching_paths, write_parquet
 
 
 @dataclass(frozen=True)
@@ -26,7 +26,9 @@ class FeatureTable:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Self:
-        """Open the output folder of `build_features`, with the schema that its groups imply."""
+        """Open the output folder of `build_features`, with the schema that its groups imply, or a bare table."""
+        if not matching_paths(spark, f"{folder}/country_groups"):
+            return cls.of(spark.read.parquet(folder))
         countries = CountryGroups.load(spark, f"{folder}/country_groups")
         schema = schemas.feature_table(list(countries.columns.values()))
         return cls(spark.read.schema(schema).parquet(f"{folder}/features"), countries)

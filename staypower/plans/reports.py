@@ -27,7 +27,7 @@ def explore(sales: DataFrame, features: DataFrame, output: str) -> dict[str, Dat
     tables = {
         "monthly_revenue": revenue.revenue_by_month(sales),
         "segment_churn": churn_by_segment(features),
-        "returns_and_spend": features.select("customer_id", "churned", "return_rate", "monetary"),
+        "returns_and_spend": revenue.return_spend_points(features),
         "returns_and_spend_grid": revenue.return_spend_grid(features),
         "cohort_retention": cohorts.retention(sales).where(F.col("month_offset") < cohorts.MATRIX_MONTHS),
     }

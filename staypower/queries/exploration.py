@@ -40,6 +40,11 @@ def monthly_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.net_revenue_by_month(read_lines(spark, data_dir))
 
 
+def return_rate_spend_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points of a scatter plot of return rate against spend, for active and for churned customers."""
+    return revenue.return_spend_points(read_features(spark, data_dir))
+
+
 def return_rate_spend_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The density of active and of churned customers over return rate and spend."""
     return revenue.return_spend_grid(read_features(spark, data_dir))

@@ -26,6 +26,11 @@ SELECT strftime(invoice_date, '%Y-%m') AS invoice_month,
 FROM invoice_lines WHERE invoice_date IS NOT NULL AND (({IS_SALE}) OR ({IS_RETURN})) GROUP BY 1
 """
 
+RETURN_SPEND_POINTS = """
+SELECT customer_id, IF(churned = 1, 'Churned', 'Active') AS status, return_rate, monetary
+FROM prior_features WHERE return_rate IS NOT NULL
+"""
+
 RETURN_SPEND_GRID = """
 SELECT churned, least(greatest(floor(20 * return_rate), 0), 19)::INT AS rate_bin,
        (monetary >= 10)::INT + (monetary >= 100)::INT + (monetary >= 1000)::INT + (monetary >= 10000)::INT

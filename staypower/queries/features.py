@@ -11,7 +11,8 @@ from staypower.operators.cleaning import sales_of
 from staypower.operators.countries import CountryGroups, home_countries, rank_countries
 from staypower.operators.customers import label_totals, period_counts
 from staypower.operators.features import snapshot_features
-from staypower.plans.feature_table import build_features
+from staypower.operators.return_rates import return_rates
+from staypower.plans.feature_table import FeatureTable, build_features
 from staypower.plans.ledger import TotalsLedger
 from staypower.queries.inputs import read_lines, read_sales
 from staypower.session import materialize, new_run_folder
@@ -24,9 +25,14 @@ FEED_REPORTING_DATE = date(2012, 3, 1)
 
 def build_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the labelled feature table, and return it with each customer's country group by name."""
-    table = build_features(read_lines(spark, data_dir), new_run_folder(spark, "features"))
-    measures = table.rows.drop("churned", *table.countries.columns.values()).columns
-    return table.rows.select(*measures, table.countries.decode().alias("country_group"), "churned")
+    return _with_group_names(build_features(read_lines(spark, data_dir), new_run_folder(spark, "features")))
+
+
+def leak_free_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same table with return rates as of the cutoff, so that only the label knows what came after."""
+    lines, periods = read_lines(spark, data_dir), Periods()
+    table = build_features(lines, new_run_folder(spark, "features"), periods, return_rates(lines, periods.cutoff))
+    return _with_group_names(table)
 
 
 def period_split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,5 +87,10 @@ def merge_new_sales_into_totals(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def _with_group_names(table: FeatureTable) -> DataFrame:
+    measures = table.rows.drop("churned", *table.countries.columns.values()).columns
+    return table.rows.select(*measures, table.countries.decode().alias("country_group"), "churned")
+
+
 def _training_homes(spark: SparkSession, data_dir: str) -> DataFrame:
     return home_countries(read_sales(spark, data_dir).where(dated_up_to(Periods().cutoff)))

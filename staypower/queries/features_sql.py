@@ -1,6 +1,6 @@
 """The results of the feature queries in plain SQL."""
 
-from staypower.queries.cleaning_sql import RETURN_RATES
+from staypower.queries.cleaning_sql import RETURN_RATES, RETURN_RATES_AT_CUTOFF
 from staypower.queries.common_sql import CHURNED, CUTOFF, FEED_SALES, IN_LABEL_PERIOD, SALES, as_double
 
 _COUNTRY_GROUPS = f"""
@@ -37,6 +37,11 @@ SELECT measured.* EXCLUDE (last_month), return_rate, last_month AS last_purchase
 FROM measured JOIN ({RETURN_RATES}) USING (customer_id) JOIN grouped USING (customer_id)
 """
 
+LEAK_FREE_FEATURES = f"""
+SELECT features.* REPLACE (rates.return_rate AS return_rate)
+FROM ({CUSTOMER_FEATURES}) AS features JOIN ({RETURN_RATES_AT_CUTOFF}) AS rates USING (customer_id)
+"""
+
 HOME_COUNTRY_RANKS = f"WITH {_COUNTRY_GROUPS} SELECT *, country_rank <= 5 AS kept FROM ranked"
 
 COUNTRY_FLAGS = f"""

@@ -1,6 +1,7 @@
 """The warehouse: its source tables, staging model, marts and checks.
 
-These queries publish to the current database of the session's catalog, with files in a new run folder.
+Queries that load data use the warehouse that the session's settings name. The others build on the tables
+where they lie, in the current database of the session's catalog. Files go to a new run folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,7 +56,7 @@ def run_mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_files_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch chain from the raw export to checked marts, and summarize them by segment."""
     folder = new_run_folder(spark, "marts")
-    warehouse = CatalogWarehouse(spark, f"{folder}/warehouse")
+    warehouse = configured_warehouse(spark, f"{folder}/warehouse")
     chains.export_to_marts(read_table(spark, data_dir, "invoice_export"), folder, warehouse)
     return summarize_revenue_at_risk(warehouse.read(marts.REVENUE_AT_RISK))
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staypower.ml.experiments import Holdout
 from staypower.ml.oversampling import minority_neighbors, oversample
 from staypower.ml.scaling import Scaler
 from staypower.ml.splitting import class_sizes, with_class_weight, with_fold, with_split
@@ -73,6 +74,11 @@ def oversample_minority_class(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def training_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training rows of each class before and after oversampling, once the test fifth is held out."""
+    return Holdout.prepare(read_features(spark, data_dir)).class_balance()
+
+
 def complete_what_if_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysts' scenarios as full feature rows for a model of the earlier year."""
     return complete_scenarios(read_table(spark, data_dir, "scenarios"), CountryGroups.named(PRIOR_COUNTRIES))

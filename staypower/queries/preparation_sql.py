@@ -30,6 +30,11 @@ SELECT customer_id, churned, count(*) OVER (PARTITION BY churned) AS class_size,
 FROM prior_features
 """
 
+CLASS_BALANCE = """
+SELECT churned, rows_before, IF(rows_before > 1, max(rows_before) OVER (), rows_before) AS rows_after
+FROM (SELECT churned, count(*) - round(count(*) / 5)::BIGINT AS rows_before FROM prior_features GROUP BY churned)
+"""
+
 COMPLETED_SCENARIOS = """
 SELECT scenario_id, CAST(COLUMNS(* EXCLUDE (scenario_id)) AS DOUBLE)
 FROM (

@@ -5,11 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staypower.queries.inputs import read_sales
 from staypower.queries.modelling import save_prior_model
 from staypower.session import new_run_folder
 from staypower.sources.tables import TABLE_SCHEMAS, read_table, table_path
 from staypower.sources.warehouse import configured_warehouse
-from staypower.streaming import summaries
+from staypower.streaming import replay, summaries
 from staypower.streaming.customers import LiveScores
 from staypower.streaming.landing import LandingCleaner
 from staypower.streaming.live_table import LiveTransactions
@@ -21,10 +22,12 @@ RESCORING_MOMENT = datetime(2012, 3, 1)
 
 def stream_live_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed live table, filled with the feed's sales and their insert time."""
-    folder = new_run_folder(spark, "live")
-    live = LiveTransactions(spark, folder, configured_warehouse(spark, f"{folder}/warehouse"))
-    live.start(_stream(spark, data_dir), CATCH_UP).awaitTermination()
-    return live.read()
+    return _fill_live_table(spark, _stream(spark, data_dir))
+
+
+def replay_sales_to_live_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live table after an hour's worth of random batches of past sales, replayed without the waits."""
+    return _fill_live_table(spark, replay.replay_sales(read_sales(spark, data_dir), per_trigger=replay.BATCHES))
 
 
 def stream_clean_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +93,13 @@ def _stream(spark: SparkSession, data_dir: str, table: str = "invoice_feed") ->
     return stream_parquet(spark, table_path(data_dir, table), TABLE_SCHEMAS[table])
 
 
+def _fill_live_table(spark: SparkSession, feed: DataFrame) -> DataFrame:
+    folder = new_run_folder(spark, "live")
+    live = LiveTransactions(spark, folder, configured_warehouse(spark, f"{folder}/warehouse"))
+    live.start(feed, CATCH_UP).awaitTermination()
+    return live.read()
+
+
 def _summarize(spark: SparkSession, data_dir: str, summary: summaries.Summary) -> DataFrame:
     folder = new_run_folder(spark, "live-summary")
     summary.start(_stream(spark, data_dir), folder, CATCH_UP).awaitTermination()

@@ -11,13 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Spark's cleaner lets go of a run's checkpoints as they fall out of use, which a long stream depends on.
+# Recording a Python call site for every column expression would take longer than many of the jobs' stages.
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Anything not given here comes from spark-submit and the cluster."""
-    builder = SparkSession.builder.appName("staypower").config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName("staypower").config(map={**_SESSION_DEFAULTS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

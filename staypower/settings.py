@@ -62,6 +62,7 @@ class Training:
     inverse_penalty: float = 0.1
     max_iterations: int = 1000
     folds: int = 5
+    background_rows: int = 16
     scale_on_train_only: bool = False
     seed: int = SEED
 

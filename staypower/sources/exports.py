@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staypower.session import materialize
-from staypower.sources.schemas import INVOICE_COLUMNS, INVOICE_TYPES
+from staypower.sources.schemas import EXPORT_LINES, INVOICE_COLUMNS, INVOICE_TYPES
 
 ENCODING = "ISO-8859-1"
 READABLE = "ok"
@@ -32,8 +32,10 @@ _FAILURES = {
 }
 
 
-def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """The export lines of the CSV files at `path`."""
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """The export lines of the CSV files at `path`, or of the archive there if its name ends in .parquet."""
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.schema(EXPORT_LINES).parquet(path)
     return number_lines(with_file_split(spark.read.text(path)))
 
 

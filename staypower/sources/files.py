@@ -1,5 +1,8 @@
 """Files that one job hands to the next, on any file system that Spark can reach."""
 
+from collections.abc import Sequence
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 # RFC 4180 quoting, nothing trimmed and every digit kept, so that values come back as they were written.
@@ -13,15 +16,20 @@ _CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+# What Spark puts in the folder of a table or a model: data files, markers, partitions and model parts.
+_SPARK_ENTRIES = "{part-*,_*,.*,*=*,data,metadata,treesMetadata}"
+
 
 def write_parquet(frame: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path`, and return a scan of it for later steps to build on."""
+    check_replaceable(frame.sparkSession, path)
     frame.write.mode("overwrite").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Replace the CSV files at `path`. Each has a header. Empty text reads back as null."""
+    check_replaceable(frame.sparkSession, path)
     frame.write.mode("overwrite").options(**_CSV_DIALECT).csv(path)
 
 
@@ -31,10 +39,15 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return reader.csv(path, multiLine=True, mode="FAILFAST", enforceSchema=False)
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail if `path` holds anything but earlier Spark output, so that a mistyped folder costs nobody's files."""
+    if is_file(spark, path) or len(_matches(spark, f"{path}/*")) > len(_matches(spark, f"{path}/{_SPARK_ENTRIES}")):
+        raise FileExistsError(f"{path} holds files that no job wrote; move them or choose another output folder")
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern."""
-    location, file_system = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+    return [status.getPath().toString() for status in _matches(spark, pattern)]
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -49,6 +62,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def _locate(spark: SparkSession, path: str):
+def _matches(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
+    location, file_system = _locate(spark, pattern)
+    return file_system.globStatus(location) or ()
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    # PySpark has no file API of its own. Hadoop's reaches every store that Spark can read.
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location, location.getFileSystem(spark._jsc.hadoopConfiguration())

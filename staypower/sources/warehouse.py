@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staypower.session import materialize
-from staypower.sources.files import absolute_path
+from staypower.sources.files import absolute_path, check_replaceable, matching_paths
 from staypower.sources.tables import small_table
 
 SETTINGS_PREFIX = "spark.staypower.warehouse."
@@ -49,7 +49,11 @@ def configured_warehouse(spark: SparkSession, location: str) -> Warehouse:
 
 
 class CatalogWarehouse(Warehouse):
-    """External Parquet tables under `location`, registered in the session's catalog."""
+    """External Parquet tables under `location`, registered in the session's catalog.
+
+    A catalog without a metastore forgets its tables with the session, so complete tables that lie under
+    `location` are registered again.
+    """
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
         self._spark = spark
@@ -57,11 +61,18 @@ class CatalogWarehouse(Warehouse):
         self._database = database or spark.catalog.currentDatabase()
         if database:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+        for marker in matching_paths(spark, f"{location}/*/_SUCCESS"):
+            name = marker.split("/")[-2]
+            if not spark.catalog.tableExists(self._qualified(name)):
+                self.register(name, f"{location}/{name}")
 
-    def register(self, name: str, path: str) -> DataFrame:
+    def register(self, name: str, path: str) -> None:
         """Make existing Parquet files known under `name`, without copying them."""
+        catalog, qualified = self._spark.catalog, self._qualified(name)
         self._drop(name)
-        return self._spark.catalog.createTable(self._qualified(name), absolute_path(self._spark, path), "parquet")
+        catalog.createTable(qualified, absolute_path(self._spark, path), "parquet")
+        if matching_paths(self._spark, f"{path}/*=*"):
+            catalog.recoverPartitions(qualified)
 
     def read(self, name: str) -> DataFrame:
         self._spark.catalog.refreshTable(self._qualified(name))
@@ -84,8 +95,9 @@ class CatalogWarehouse(Warehouse):
         rows.sparkSession.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=rows)
 
     def _save(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        self._drop(name)
         path = absolute_path(self._spark, f"{self._location}/{name}")
+        check_replaceable(self._spark, path)
+        self._drop(name)
         rows.write.saveAsTable(self._qualified(name), "parquet", "overwrite", partition_by, path=path)
 
     def _drop(self, name: str) -> None:

@@ -12,12 +12,14 @@ BATCHES = 120
 BATCH_SIZE = 10
 
 
-def replay_sales(sales: DataFrame, batches: int = BATCHES, size: int = BATCH_SIZE, seed: int = SEED) -> DataFrame:
-    """An endless stream whose every micro-batch is one random batch of `sales`.
+def replay_sales(
+    sales: DataFrame, batches: int = BATCHES, size: int = BATCH_SIZE, seed: int = SEED, per_trigger: int = 1
+) -> DataFrame:
+    """An endless stream that brings `per_trigger` random batches of `sales` at every trigger.
 
     The batches are drawn beforehand, so a trigger doesn't read the history again; they repeat after the
     last. The same seed draws them again after a restart.
     """
     drawn = materialize(draw_batches(sales, batches, size, seed))
-    ticks = sales.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    return ticks.select((F.col("value") % batches + 1).alias("batch_no")).join(drawn, "batch_no")
+    clock = sales.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=per_trigger, numPartitions=1)
+    return clock.load().select((F.col("value") % batches + 1).alias("batch_no")).join(drawn, "batch_no")
