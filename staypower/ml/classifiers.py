@@ -41,11 +41,8 @@ class TrainingSet:
         Similar points go side by side. They pass through the same tree nodes, which makes a forest's fit
         about a third cheaper.
         """
-        count = sum(sizes.values())
-        if not count:
-            raise ValueError("There are no customers to train on")
-        cores = points.sparkSession.sparkContext.defaultParallelism
-        tasks = math.ceil(max(count / MAX_TASK_ROWS, min(count / MIN_FOREST_TASK_ROWS, cores)))
+        count, cores = sum(sizes.values()), points.sparkSession.sparkContext.defaultParallelism
+        tasks = math.ceil(max(count / MAX_TASK_ROWS, min(count / MIN_FOREST_TASK_ROWS, cores), 1))
         coarse_to_fine = [F.expr(f"transform(point, x -> {grid})") for grid in ("x > 0", "floor(2 * x)", "x")]
         spread = points.repartition(tasks, *points.drop("point").columns)
         return cls(materialize(spread.sortWithinPartitions(*coarse_to_fine, "churned")), sizes)
@@ -68,6 +65,8 @@ class TrainingSet:
 
     def examples(self) -> DataFrame:
         """The rows as Spark ML takes them: `features`, `label` and a class-balancing `weight`."""
+        if not self.count:
+            raise ValueError("There are no customers to train on")
         label = F.col("churned").cast("double").alias("label")
         return with_class_weight(self.points, self.sizes).select(_features(), label, "weight")
 

@@ -26,7 +26,8 @@ def with_class_weight(labelled: DataFrame, sizes: ClassSizes) -> DataFrame:
     """Add `class_size`, and a `weight` that averages 1 and gives every class the same total."""
     class_size = F.when(F.col("churned") == 1, sizes[1]).otherwise(sizes[0]).cast("bigint")
     classes = sum(size > 0 for size in sizes.values())
-    return labelled.withColumns({"class_size": class_size, "weight": sum(sizes.values()) / (classes * class_size)})
+    weight = F.try_divide(F.lit(sum(sizes.values())), classes * class_size)
+    return labelled.withColumns({"class_size": class_size, "weight": weight})
 
 
 def with_split(labelled: DataFrame, training: Training = Training()) -> DataFrame:

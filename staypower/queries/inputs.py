@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staypower.operators.cleaning import sales_of
+from staypower.plans.feature_table import FeatureTable
+from staypower.plans.training import train_model
+from staypower.session import new_run_folder
 from staypower.sources.tables import read_table
 
 
@@ -19,3 +22,10 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled feature table of an earlier year."""
     return read_table(spark, data_dir, "prior_features")
+
+
+def save_prior_model(spark: SparkSession, data_dir: str) -> str:
+    """Train the forest on the earlier year's features, and return where it is saved."""
+    path = new_run_folder(spark, "model")
+    train_model(FeatureTable.of(read_features(spark, data_dir))).save(spark, path)
+    return path

@@ -10,7 +10,7 @@ from staypower.ml.metrics import predicts_churn
 from staypower.operators.features import customer_profiles, labelled_profiles
 from staypower.plans import chains, training
 from staypower.plans.feature_table import FeatureTable, build_features
-from staypower.queries.inputs import read_features, read_lines
+from staypower.queries.inputs import read_features, read_lines, save_prior_model
 from staypower.session import concurrently, materialize, new_run_folder
 from staypower.settings import Periods
 from staypower.sources.tables import read_table
@@ -100,13 +100,6 @@ def score_what_if_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def save_prior_model(spark: SparkSession, data_dir: str) -> str:
-    """Train the forest on the earlier year's features, and return where it is saved."""
-    path = new_run_folder(spark, "model")
-    training.train_model(FeatureTable.of(read_features(spark, data_dir))).save(spark, path)
-    return path
-
-
 def _held_out_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     holdout = experiments.Holdout.prepare(read_features(spark, data_dir))
     return holdout.predict(fit_both(holdout.training_set))

@@ -5,8 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staypower.queries.inputs import read_sales
-from staypower.queries.modelling import save_prior_model
+from staypower.queries.inputs import read_sales, save_prior_model
 from staypower.session import new_run_folder
 from staypower.sources.tables import TABLE_SCHEMAS, read_table, table_path
 from staypower.sources.warehouse import configured_warehouse

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staypower.session import materialize
-from staypower.sources.files import absolute_path, check_replaceable, matching_paths
+from staypower.sources.files import absolute_path, check_replaceable, matching_paths, write_parquet
 from staypower.sources.tables import small_table
 
 SETTINGS_PREFIX = "spark.staypower.warehouse."
@@ -89,6 +89,8 @@ class CatalogWarehouse(Warehouse):
 
     def reset_batch_table(self, name: str, schema: str) -> None:
         self._save(name, small_table(self._spark, [], f"{schema}, {BATCH_COLUMN} bigint"), BATCH_COLUMN)
+        # A file without rows tells a later session the columns, even if no batch has brought any by then.
+        write_parquet(small_table(self._spark, [], schema), f"{self._location}/{name}/{BATCH_COLUMN}=-1")
 
     def put_batch(self, name: str, rows: DataFrame, batch: int) -> None:
         target = f"{self._qualified(name)} PARTITION ({BATCH_COLUMN} = {batch:d})"
