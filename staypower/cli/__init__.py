@@ -14,7 +14,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all jobs and their options."""
     parser = argparse.ArgumentParser("staypower", description="Customer-retention analytics on Apache Spark.")
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit names")
-    parser.add_argument("--conf", action="append", default=[], type=setting, metavar="KEY=VALUE", help="a Spark setting")
+    parser.add_argument("--conf", action="append", default=[], type=setting, metavar="KEY=VALUE", help="Spark setting")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in (*batch.JOBS, *streams.JOBS):
         add_command(commands, job)

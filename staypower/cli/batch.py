@@ -87,7 +87,7 @@ def score(spark: SparkSession, lines: str, model: str, as_of: datetime, output:
 def what_if(spark: SparkSession, scenarios: str, model: str, output: str) -> None:
     """Score hypothetical customers with a saved model."""
     scored = score_scenarios(spark.read.schema(schemas.SCENARIOS).parquet(scenarios), model, output)
-    report("Scenarios", scored.select("scenario_id", "churn_probability", "revenue_at_risk", "risk_band", "next_action"))
+    report("Scenarios", scored.select("scenario_id", "churn_probability", "revenue_at_risk", "next_action"))
 
 
 def dashboard(spark: SparkSession, scores: str, output: str, campaign: Campaign) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def instant(moment: datetime) -> Column:
     """A wall-clock time as a timestamp_ntz literal."""
-    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def whole_days(start: Column, end: Column) -> Column:

@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from staypower.functions.dates import instant
 from staypower.settings import Periods
 
+# Kept as SQL, so that published views can state the same rule.
+SALE_RULE = "quantity > 0 AND unit_price > 0 AND customer_id IS NOT NULL"
+
 
 def is_sale() -> Column:
     """Goods that a known customer paid for."""
-    return (F.col("quantity") > 0) & (F.col("unit_price") > 0) & F.col("customer_id").isNotNull()
+    return F.expr(SALE_RULE)
 
 
 def is_return() -> Column:
     """Goods that a known customer sent back, at any price."""
-    return (F.col("quantity") < 0) & F.col("customer_id").isNotNull()
+    return F.expr("quantity < 0 AND customer_id IS NOT NULL")
 
 
 def line_value() -> Column:

@@ -66,9 +66,8 @@ def _walk(points: DataFrame, background: Sequence[Row], seed: int) -> DataFrame:
     Features in which the customer and the background row agree change nothing, and take no step.
     """
     places = range(len(background[0].point))
-    starts = F.from_json(
-        F.lit(json.dumps([row.asDict() for row in background])), "array<struct<point array<double>, probability double>>"
-    )
+    as_json = json.dumps([row.asDict() for row in background])
+    starts = F.from_json(F.lit(as_json), "array<struct<point array<double>, probability double>>")
     differing = F.expr("filter(sequence(0, size(point) - 1), place -> point[place] != start.point[place])")
     lots = F.transform(
         differing, lambda place: F.struct(random_bits(seed, "walk", "customer_id", "walk", place), place.alias("place"))

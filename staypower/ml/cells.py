@@ -98,7 +98,8 @@ def search_home(tree: SplitTree, k: int, slack: float, residents: pa.Table) -> p
 def search_away(k: int, slack: float, gathering: pa.Table) -> pa.Table:
     """Find a cell's visitors the residents within their `reach`, if any. Residents come without a reach."""
     gathering = gathering.sort_by("customer_id")
-    visitors, residents = (gathering.filter(mask) for mask in (gathering["reach"].is_valid(), gathering["reach"].is_null()))
+    visitors = gathering.filter(gathering["reach"].is_valid())
+    residents = gathering.filter(gathering["reach"].is_null())
     reach = visitors["reach"].to_numpy()
     neighbors, distances = _nearest(visitors, residents, reach, k, slack)
     return _with_neighbors(visitors.select(["customer_id"]), neighbors, distances).filter(distances[:, 0] < reach)

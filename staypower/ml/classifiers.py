@@ -18,10 +18,11 @@ from staypower.settings import Training
 from staypower.sources.files import check_replaceable
 
 # Every task of a fit sends statistics on the whole model, so it should have enough rows to be worth that.
-# Rows are spread over all cores down to these sizes, and over more tasks than cores beyond MAX_TASK_ROWS.
+# Small sets are cut into up to FEW_TASKS tasks of at least these sizes, large ones into tasks of MAX_TASK_ROWS.
 MIN_FOREST_TASK_ROWS = 4_000
 MIN_LOGISTIC_TASK_ROWS = 50_000
 MAX_TASK_ROWS = 200_000
+FEW_TASKS = 8
 
 _TOLERANCE = 1e-9
 _SPLIT_STATISTICS_MB = 512
@@ -35,23 +36,23 @@ class TrainingSet:
     sizes: ClassSizes
 
     @classmethod
-    def of(cls, points: DataFrame, sizes: ClassSizes) -> Self:
+    def of(cls, points: DataFrame, sizes: ClassSizes, fits: int = 1) -> Self:
         """Lay rows out by their content alone, because bootstrap samples depend on where a row lies.
 
         Similar points go side by side. They pass through the same tree nodes, which makes a forest's fit
-        about a third cheaper.
+        about a third cheaper. If several `fits` will run at once, they share the tasks of a small set.
         """
-        count, cores = sum(sizes.values()), points.sparkSession.sparkContext.defaultParallelism
-        tasks = math.ceil(max(count / MAX_TASK_ROWS, min(count / MIN_FOREST_TASK_ROWS, cores), 1))
+        count = sum(sizes.values())
+        tasks = math.ceil(max(count / MAX_TASK_ROWS, min(count / MIN_FOREST_TASK_ROWS, FEW_TASKS / fits), 1))
         coarse_to_fine = [F.expr(f"transform(point, x -> {grid})") for grid in ("x > 0", "floor(2 * x)", "x")]
         spread = points.repartition(tasks, *points.drop("point").columns)
         return cls(materialize(spread.sortWithinPartitions(*coarse_to_fine, "churned")), sizes)
 
     @classmethod
-    def balanced(cls, points: DataFrame, training: Training = Training()) -> Self:
+    def balanced(cls, points: DataFrame, training: Training = Training(), fits: int = 1) -> Self:
         """The given customers, and enough synthetic ones to make the classes equal."""
         sizes = class_sizes(points)
-        return cls.of(oversample(points, sizes, training), balanced_sizes(sizes))
+        return cls.of(oversample(points, sizes, training), balanced_sizes(sizes), fits)
 
     @property
     def count(self) -> int:

@@ -15,7 +15,7 @@ from staypower.ml.model import ChurnModel
 from staypower.ml.scaling import Scaler
 from staypower.ml.splitting import class_sizes, with_fold, with_split
 from staypower.operators.countries import CountryGroups
-from staypower.session import concurrently, materialize
+from staypower.session import concurrently, materialize, on_all_cores
 from staypower.settings import Training
 from staypower.sources.tables import small_table
 
@@ -60,7 +60,7 @@ class Holdout:
     def predict(self, classifiers: Mapping[str, Classifier]) -> DataFrame:
         """Every classifier's probability for every test customer, beside their label, spend and recency."""
         points = self.scaler.with_point(self.held_out).select("customer_id", "churned", "monetary", "recency", "point")
-        return materialize(predict_all(points, classifiers))
+        return materialize(predict_all(on_all_cores(points), classifiers))
 
     def explain(self, classifier: Classifier) -> DataFrame:
         """Feature contributions for every test customer, against a background of training rows."""
@@ -75,7 +75,7 @@ class Holdout:
         that isn't, see `cross_validate_within_folds`.
         """
         points = with_fold(self.training_set.points, self.training, ("customer_id", "draw_no"))
-        folded = TrainingSet.of(points, self.training_set.sizes)
+        folded = TrainingSet.of(points, self.training_set.sizes, self.training.folds)
 
         def divide(fold: int) -> tuple[TrainingSet, DataFrame]:
             return folded.where(F.col("fold_no") != fold), folded.points.where(F.col("fold_no") == fold)
@@ -103,7 +103,7 @@ def cross_validate_within_folds(features: DataFrame, training: Training = Traini
     def divide(fold: int) -> tuple[TrainingSet, DataFrame]:
         train, test = folded.where(F.col("fold_no") != fold), folded.where(F.col("fold_no") == fold)
         scaler = Scaler.fit(train)
-        return TrainingSet.balanced(scaler.with_point(train), training), scaler.with_point(test)
+        return TrainingSet.balanced(scaler.with_point(train), training, training.folds), scaler.with_point(test)
 
     return _cross_validate(features.sparkSession, divide, training)
 

@@ -6,13 +6,12 @@ exact however many predictions there are and however many of them tie.
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staypower.functions.numbers import ratio
 from staypower.operators.ranking import Ordering
-from staypower.session import materialize
+from staypower.session import broadcast_if_small
 
 DECISION_THRESHOLD = 0.5
 BY_MODEL = ("model_name",)
@@ -59,8 +58,8 @@ def class_report(predictions: DataFrame, groups: Sequence[str] = BY_MODEL) -> Da
         )
         for label, (scores, support) in lines.items()
     ]
-    accuracy = F.expr("true_pos + true_neg") / rows
-    return confusion_counts(predictions, groups).select(*groups, F.inline(F.array(*entries)), accuracy.alias("accuracy"))
+    accuracy = (F.expr("true_pos + true_neg") / rows).alias("accuracy")
+    return confusion_counts(predictions, groups).select(*groups, F.inline(F.array(*entries)), accuracy)
 
 
 def curve_areas(predictions: DataFrame, groups: Sequence[str] = BY_MODEL) -> DataFrame:
@@ -94,10 +93,11 @@ def approx_curve_areas(predictions: DataFrame) -> DataFrame:
     probabilities holds much over 0.1% of them, which keeps ROC-AUC within 0.001 and the precision-recall
     area within 0.01, however narrow the scores or rare the churn.
     """
-    shares = F.lit(np.linspace(0, 1, 2**_CUT_BITS - 1))
+    last_cut = 2**_CUT_BITS - 2
+    shares = F.expr(f"array({', '.join(f'{cut} / {last_cut}' for cut in range(last_cut + 1))})")
     churned_probability = F.when(F.col("churned") == 1, F.col("probability"))
-    cuts = materialize(predictions.groupBy("model_name").agg(F.percentile_approx(churned_probability, shares).alias("cuts")))
-    located = predictions.join(F.broadcast(cuts) if cuts.count() <= _BROADCAST_MODELS else cuts, "model_name")
+    cuts = predictions.groupBy("model_name").agg(F.percentile_approx(churned_probability, shares).alias("cuts"))
+    located = predictions.join(broadcast_if_small(cuts, _BROADCAST_MODELS), "model_name")
 
     # A binary search for the number of cuts below each probability.
     located = located.withColumn("below", F.lit(0))

@@ -37,7 +37,7 @@ def nearest_neighbors(
     `slack` is positive: then less space is searched, and a distance may be up to 1 + `slack` times the
     true one of its rank.
     """
-    points = points.select("customer_id", "point")
+    points, cell_points = points.select("customer_id", "point"), max(cell_points, count // MAX_CELLS)
     at_home = _search_own_cells(points, _cut_space(points, max(count, 1), cell_points), k, slack)
     candidates = (
         at_home.select("customer_id", "neighbor_id", "distance")
@@ -51,7 +51,7 @@ def nearest_neighbors(
 
 
 def _cut_space(points: DataFrame, count: int, cell_points: int) -> SplitTree:
-    cells = min(max(count / cell_points, min(count / MIN_CELL_POINTS, FEW_CELLS)), MAX_CELLS)
+    cells = max(count / cell_points, min(count / MIN_CELL_POINTS, FEW_CELLS))
     sample = points.where(random_fraction(SEED, "cells", "customer_id") < cells * SAMPLE_PER_CELL / count)
     return SplitTree(locate(sample.toArrow().sort_by("customer_id")), min(SAMPLE_PER_CELL, cell_points))
 

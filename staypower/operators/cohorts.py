@@ -19,18 +19,15 @@ _SKETCH_BITS = 15
 
 def with_cohort(sales: DataFrame) -> DataFrame:
     """Add to every sale its month, its customer's cohort, and the calendar months between the two."""
+    cohort, month = month_index(F.min("invoice_date")), month_index(F.col("invoice_date"))
     customers = materialize(
         sales.groupBy("customer_id").agg(
-            month_index(F.min("invoice_date")).alias("cohort"), F.count("*").alias("count")
+            cohort.alias("cohort"), month_label(cohort).alias("cohort_month"), F.count("*").alias("count")
         )
     )
     tagged = join_lookup(sales, customers.drop("count"), "customer_id", key_rows=customers)
-    month = month_index(F.col("invoice_date"))
-    return tagged.withColumns({
-        "invoice_month": month_label(month),
-        "cohort_month": month_label(F.col("cohort")),
-        "month_offset": month - F.col("cohort"),
-    }).drop("cohort")
+    offsets = tagged.withColumns({"invoice_month": month_label(month), "month_offset": month - F.col("cohort")})
+    return offsets.drop("cohort")
 
 
 def retention(sales: DataFrame, approximate: bool = False) -> DataFrame:

@@ -37,8 +37,9 @@ def customer_totals(sales: DataFrame) -> DataFrame:
 
 def counted_values(sales: DataFrame) -> DataFrame:
     """The invoice number and stock code of every sale, as rows of (customer_id, is_invoice, value)."""
-    both = F.expr("inline(array((true AS is_invoice, invoice_no AS value), (false AS is_invoice, stock_code AS value)))")
-    return sales.select("customer_id", both).where(F.col("value").isNotNull())
+    invoice = F.struct(F.lit(True).alias("is_invoice"), F.col("invoice_no").alias("value"))
+    product = F.struct(F.lit(False).alias("is_invoice"), F.col("stock_code").alias("value"))
+    return sales.select("customer_id", F.inline(F.array(invoice, product))).where(F.col("value").isNotNull())
 
 
 def totals_with_values(sales: DataFrame, values: DataFrame, *more: Column, counted: Column | bool = True) -> DataFrame:

@@ -108,9 +108,8 @@ def with_tiles(frame: DataFrame, measures: Mapping[str, Column], key: str, tiles
     """
     frame = materialize(frame)
     stacked = frame.select(F.posexplode(F.array(*measures.values())).alias("measure", "value"), F.col(key).alias("key"))
-    starts = [
-        F.expr(f"{tile} * (group_size DIV {tiles}) + least({tile}, group_size % {tiles}) + 1") for tile in range(1, tiles)
-    ]
+    size, larger_tiles = F.expr(f"group_size DIV {tiles}"), F.col("group_size") % tiles
+    starts = [passed * size + F.least(F.lit(passed), larger_tiles) + 1 for passed in range(1, tiles)]
     firsts = Ordering.by(stacked, [F.asc("value"), F.asc("key")], ["measure"]).rows_at(starts) if starts else []
 
     def tile(number: int, value: Column) -> Column:

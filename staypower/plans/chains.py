@@ -11,11 +11,22 @@ from staypower.operators.campaigns import rank_targets
 from staypower.plans import marts
 from staypower.plans.feature_table import FeatureTable, build_features
 from staypower.plans.intake import clean_export
-from staypower.session import concurrently
+from staypower.session import concurrently, on_all_cores
 from staypower.settings import REPORTING_DATE, Periods, Training
 from staypower.sources.files import write_parquet
 from staypower.sources.warehouse import Warehouse
 
+_TARGET_COLUMNS = (
+    "customer_id",
+    "recency",
+    "frequency",
+    "monetary",
+    "churned",
+    "data_split",
+    "churn_probability",
+    "revenue_at_risk",
+)
+
 
 def export_to_marts(
     export_lines: DataFrame,
@@ -44,11 +55,8 @@ def lines_to_targets(
     model = holdout.fit_model(features.countries)
     scored, _ = concurrently(
         lines.sparkSession,
-        lambda: write_parquet(model.score(holdout.customers), f"{output}/scored"),
+        lambda: write_parquet(model.score(on_all_cores(holdout.customers)), f"{output}/scored"),
         lambda: model.save(lines.sparkSession, f"{output}/model"),
     )
-    shown = scored.select(
-        "customer_id", "recency", "frequency", "monetary", "churned", "data_split", "churn_probability", "revenue_at_risk"
-    )
-    targets = rank_targets(shown).drop("reached_revenue")
-    return write_parquet(targets.withColumn("high_risk", is_high_risk(F.col("churn_probability"))), f"{output}/targets")
+    ranked = rank_targets(scored.select(*_TARGET_COLUMNS)).drop("reached_revenue")
+    return write_parquet(ranked.withColumn("high_risk", is_high_risk(F.col("churn_probability"))), f"{output}/targets")

@@ -65,11 +65,8 @@ def build_features(
 
 def _report_counts(measured: DataFrame) -> None:
     known = F.col("line_count") > 0
-    counts = measured.agg(
-        total(F.col("line_count")).alias("training_lines"),
-        total(F.col("label_lines")).alias("label_lines"),
-        F.count_if(known).alias("customers"),
-        total(F.col("churned"), known).alias("churned"),
+    training_lines, label_lines, customers, churned = measured.agg(
+        total(F.col("line_count")), total(F.col("label_lines")), F.count_if(known), total(F.col("churned"), known)
     ).first()
-    log.info("Sales in the training period: %d; in the label period: %d", counts.training_lines, counts.label_lines)
-    log.info("Customers: %d; churned: %d; active: %d", counts.customers, counts.churned, counts.customers - counts.churned)
+    log.info("Sales in the training period: %d; in the label period: %d", training_lines, label_lines)
+    log.info("Customers: %d; churned: %d; active: %d", customers, churned, customers - churned)

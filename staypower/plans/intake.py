@@ -11,7 +11,7 @@ from staypower.operators.cleaning import sales_of
 from staypower.operators.profiling import profile_columns
 from staypower.operators.return_rates import return_rates
 from staypower.reporting import log, report
-from staypower.session import concurrently, materialize
+from staypower.session import concurrently
 from staypower.sources import schemas
 from staypower.sources.exports import parse_export, readable_lines, unreadable_lines
 from staypower.sources.files import read_csv, write_csv, write_parquet
@@ -42,16 +42,20 @@ def inspect_table(frame: DataFrame) -> DataFrame:
 
 
 def parse_and_quarantine(export_lines: DataFrame, output: str) -> DataFrame:
-    """Parse export lines once, and put the unreadable ones, with their bytes, in ``quarantine``."""
-    parsed = materialize(parse_export(export_lines))
+    """Replace ``lines`` under `output` with the parsed lines, and ``quarantine`` with the unreadable ones."""
+    parsed = write_parquet(parse_export(export_lines), f"{output}/lines")
     _quarantine(parsed, output)
     return parsed
 
 
 def clean_export(export_lines: DataFrame, output: str) -> CleanFiles:
-    """Replace ``sales`` and ``return_rates`` (CSV), ``quarantine`` and ``raw_profile`` under `output`."""
+    """Parse an export once, report on it, and publish its sales and return rates.
+
+    Replaces ``sales`` and ``return_rates`` (CSV), and ``lines``, ``quarantine`` and ``raw_profile`` (Parquet)
+    under `output`. Any job that takes uncleaned invoice lines can read ``lines``.
+    """
     spark = export_lines.sparkSession
-    parsed = materialize(parse_export(export_lines))
+    parsed = write_parquet(parse_export(export_lines), f"{output}/lines")
     lines = readable_lines(parsed)
     profile, counts, *_ = concurrently(
         spark,

@@ -1,5 +1,7 @@
 """Customer totals that are kept current load by load, instead of rebuilt from all history."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,9 @@ from staypower.reporting import log
 from staypower.sources import schemas
 from staypower.sources.batches import BucketedTable, UpsertTable
 
+# Two values per line make this a hash table of about 100 MB.
+MAX_HASHED_LINES = 400_000
+
 # How each stored measure combines with that of a new load.
 _MERGES = {
     "first_purchase_date": F.min,
@@ -48,11 +53,19 @@ class TotalsLedger:
             raise ValueError(f"Load numbers must ascend from 0, but {load_no} follows {applied}")
 
         # The totals are written last and mark the load as applied; values of a stopped attempt are ignored.
-        values = self._counted.aligned(counted_values(sales).distinct())
-        new_values = self._counted.append(values.join(self._counted.read(applied), values.columns, "anti"), load_no)
+        new_values = self._counted.append(self._unseen_values(sales, applied), load_no)
 
         number = F.lit(load_no).cast("bigint")
         load = totals_with_values(sales, new_values).withColumns({"first_load": number, "last_load": number})
         stored = self._totals.read().join(sales.select("customer_id").distinct(), "customer_id", "semi")
         merged = load.unionByName(stored).groupBy("customer_id")
         self._totals.upsert(merged.agg(*(merge(name).alias(name) for name, merge in _MERGES.items())), load_no)
+
+    def _unseen_values(self, sales: DataFrame, applied: Sequence[int]) -> DataFrame:
+        values = self._counted.aligned(counted_values(sales).distinct())
+        if not applied:
+            return values
+        # If the load's part of a bucket fits in memory, the stored values stream past it without being sorted.
+        strategy = "shuffle_hash" if sales.count() / self._counted.buckets <= MAX_HASHED_LINES else "merge"
+        seen = self._counted.read(applied).join(values.hint(strategy), values.columns, "semi")
+        return values.join(seen.hint(strategy), values.columns, "anti")

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staypower.functions.lines import line_value
+from staypower.functions.lines import SALE_RULE, line_value
 from staypower.functions.numbers import count_true, total
 from staypower.operators.quality import Check, NotNull, Unique, run_checks
 from staypower.operators.segments import flat_revenue_at_risk, quintile_segments
@@ -22,12 +22,12 @@ SEGMENTS = "customer_segments"
 REVENUE_AT_RISK = "revenue_at_risk"
 
 # A view, so that the transactions aren't copied. Only the price that is shown gets rounded.
-STAGING_VIEW = """
+STAGING_VIEW = f"""
     SELECT invoice_no, stock_code, description, quantity, invoice_date,
            CAST(unit_price AS DECIMAL(10, 2)) AS unit_price, customer_id, country,
            quantity * unit_price AS revenue
-    FROM {source}
-    WHERE quantity > 0 AND unit_price > 0 AND customer_id IS NOT NULL
+    FROM {{source}}
+    WHERE {SALE_RULE}
 """
 
 MODEL_CHECKS: tuple[Check, ...] = (

@@ -1,17 +1,21 @@
 """Training, evaluating and saving the churn model, and scoring with it."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staypower.ml import attribution, experiments, metrics
+from staypower.ml import attribution, metrics
 from staypower.ml.classifiers import fit_both
+from staypower.ml.experiments import Holdout, compare
 from staypower.ml.model import ChurnModel
 from staypower.operators import risk, thresholds
+from staypower.operators.countries import CountryGroups
 from staypower.operators.scenarios import complete_scenarios
 from staypower.plans.feature_table import FeatureTable
 from staypower.plans.reports import write_reports
 from staypower.reporting import report
-from staypower.session import concurrently
+from staypower.session import concurrently, materialize, on_all_cores
 from staypower.settings import Campaign, Training
 from staypower.sources.files import write_parquet
 
@@ -24,48 +28,73 @@ def train_and_report(
     Replaces ``model``, ``scored`` and the tables in ``reports`` under `output`. Scores of training
     customers flatter the model; `data_split` tells them from the held-out ones.
     """
-    spark = features.rows.sparkSession
-    holdout = experiments.Holdout.prepare(features.rows, training)
-    classifiers, folds = concurrently(spark, lambda: fit_both(holdout.training_set, training), holdout.cross_validate)
-    model = ChurnModel(classifiers["forest"], holdout.scaler, features.countries)
-    scored, predictions, explanations, _ = concurrently(
-        spark,
-        lambda: write_parquet(model.score(holdout.customers), f"{output}/scored"),
-        lambda: holdout.predict(classifiers),
-        lambda: write_parquet(holdout.explain(model.forest), f"{output}/reports/attributions"),
-        lambda: model.save(spark, f"{output}/model"),
+    holdout = Holdout.prepare(features.rows, training)
+    scored, *_ = concurrently(
+        features.rows.sparkSession,
+        lambda: _fit_and_score(holdout, features.countries, output, campaign),
+        lambda: _publish({"class_balance": holdout.class_balance()}, output),
+        lambda: _publish({"cross_validation": holdout.cross_validate()}, output),
     )
-
-    sweep = thresholds.profit_sweep(predictions.where(F.col("model_name") == "forest"), campaign)
-    summaries = {
-        "class_balance": holdout.class_balance(),
-        "cross_validation": folds,
-        "class_metrics": metrics.class_report(predictions),
-        "model_comparison": experiments.compare(predictions),
-        "best_thresholds": thresholds.best_thresholds(sweep),
-        "feature_ranking": attribution.rank_features(explanations),
-        "revenue_at_risk": risk.headline_figures(scored),
-        "first_targets": risk.high_risk_targets(scored),
-    }
-    details = {"threshold_sweep": sweep, "precision_recall": metrics.precision_recall_points(predictions)}
-    written = write_reports(summaries | details, f"{output}/reports")
-    for name in summaries:
-        report(name, written[name])
     return scored
 
 
 def train_model(features: FeatureTable, training: Training = Training()) -> ChurnModel:
     """Fit the same forest as `train_and_report`, without the evaluation."""
-    return experiments.Holdout.prepare(features.rows, training).fit_model(features.countries)
+    return Holdout.prepare(features.rows, training).fit_model(features.countries)
 
 
 def score_customers(profiles: DataFrame, model_path: str, output: str) -> DataFrame:
     """Score customer profiles with a saved model, replacing ``scored`` under `output`."""
-    model = ChurnModel.load(profiles.sparkSession, model_path)
-    return write_parquet(model.score_profiles(profiles), f"{output}/scored")
+    spark = profiles.sparkSession
+    model, stored = concurrently(spark, lambda: ChurnModel.load(spark, model_path), lambda: materialize(profiles))
+    return write_parquet(model.score_profiles(on_all_cores(stored)), f"{output}/scored")
 
 
 def score_scenarios(scenarios: DataFrame, model_path: str, output: str) -> DataFrame:
     """Score hypothetical customers with a saved model, replacing ``scenarios`` under `output`."""
     model = ChurnModel.load(scenarios.sparkSession, model_path)
-    return write_parquet(model.score(complete_scenarios(scenarios, model.countries)), f"{output}/scenarios")
+    features = complete_scenarios(on_all_cores(scenarios), model.countries)
+    return write_parquet(model.score(features), f"{output}/scenarios")
+
+
+def _fit_and_score(holdout: Holdout, countries: CountryGroups, output: str, campaign: Campaign) -> DataFrame:
+    spark = holdout.customers.sparkSession
+    classifiers = fit_both(holdout.training_set, holdout.training)
+    model = ChurnModel(classifiers["forest"], holdout.scaler, countries)
+    scored, *_ = concurrently(
+        spark,
+        lambda: _publish_scores(model.score(on_all_cores(holdout.customers)), output),
+        lambda: _publish_evaluation(holdout.predict(classifiers), output, campaign),
+        lambda: _publish_explanations(holdout.explain(model.forest), output),
+        lambda: model.save(spark, f"{output}/model"),
+    )
+    return scored
+
+
+def _publish_scores(scores: DataFrame, output: str) -> DataFrame:
+    scored = write_parquet(scores, f"{output}/scored")
+    summaries = {"revenue_at_risk": risk.headline_figures(scored), "first_targets": risk.high_risk_targets(scored)}
+    _publish(summaries, output)
+    return scored
+
+
+def _publish_evaluation(predictions: DataFrame, output: str, campaign: Campaign) -> None:
+    sweep = thresholds.profit_sweep(predictions.where(F.col("model_name") == "forest"), campaign)
+    summaries = {
+        "class_metrics": metrics.class_report(predictions),
+        "model_comparison": compare(predictions),
+        "best_thresholds": thresholds.best_thresholds(sweep),
+    }
+    _publish(summaries, output, threshold_sweep=sweep, precision_recall=metrics.precision_recall_points(predictions))
+
+
+def _publish_explanations(explanations: DataFrame, output: str) -> None:
+    stored = write_parquet(explanations, f"{output}/reports/attributions")
+    _publish({"feature_ranking": attribution.rank_features(stored)}, output)
+
+
+def _publish(summaries: Mapping[str, DataFrame], output: str, **details: DataFrame) -> None:
+    """Write both kinds of report, and log the summaries as well."""
+    written = write_reports({**summaries, **details}, f"{output}/reports")
+    for name in summaries:
+        report(name, written[name])

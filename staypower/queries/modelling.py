@@ -11,7 +11,7 @@ from staypower.operators.features import customer_profiles, labelled_profiles
 from staypower.plans import chains, training
 from staypower.plans.feature_table import FeatureTable, build_features
 from staypower.queries.inputs import read_features, read_lines, save_prior_model
-from staypower.session import concurrently, materialize, new_run_folder
+from staypower.session import concurrently, materialize, new_run_folder, on_all_cores
 from staypower.settings import Periods
 from staypower.sources.tables import read_table
 
@@ -71,12 +71,8 @@ def rank_churn_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a model of the earlier year, load it, and score this year's customers beside their label."""
-    model_path, profiles = concurrently(
-        spark,
-        lambda: save_prior_model(spark, data_dir),
-        lambda: materialize(labelled_profiles(read_lines(spark, data_dir), Periods())),
-    )
-    scored = training.score_customers(profiles, model_path, new_run_folder(spark, "scoring"))
+    profiles = labelled_profiles(read_lines(spark, data_dir), Periods())
+    scored = training.score_customers(profiles, save_prior_model(spark, data_dir), new_run_folder(spark, "scoring"))
     return scored.select(*_MEASURED, "churned", *_SCORED)
 
 
@@ -89,7 +85,7 @@ def score_current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: training.train_model(features),
         lambda: materialize(customer_profiles(lines.where(dated_up_to(now)), now)),
     )
-    return model.score_profiles(profiles).select(*_MEASURED, *_SCORED)
+    return model.score_profiles(on_all_cores(profiles)).select(*_MEASURED, *_SCORED)
 
 
 def score_what_if_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,8 @@ from staypower.sources.tables import read_table
 # The country groups of the earlier year's feature table.
 PRIOR_COUNTRIES = ("France", "Germany", "Ireland", "Other", "Spain", "United Kingdom")
 
-# Approximate search visits a cell only if it is nearer than half the distance of the k-th neighbour so far.
-NEIGHBOR_SLACK = 1.0
+# Approximate search looks only as far as two thirds of the distance to the k-th neighbour so far.
+NEIGHBOR_SLACK = 0.5
 
 
 def fit_feature_scaler(spark: SparkSession, data_dir: str) -> DataFrame:

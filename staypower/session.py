@@ -51,11 +51,23 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def broadcast_if_small(frame: DataFrame, max_rows: int) -> DataFrame:
+    """Compute one side of a join, and mark it for broadcast if it turns out to have at most `max_rows` rows."""
+    stored = materialize(frame)
+    return stored.hint("broadcast") if stored.count() <= max_rows else stored
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a wide step should be cut into on this cluster."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def on_all_cores(stored: DataFrame) -> DataFrame:
+    """Spread a stored table for work that is heavy per row, if it is too small to occupy every core as it lies."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if stored.rdd.getNumPartitions() < cores else stored
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that one's small stages don't idle the cluster."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -7,12 +7,15 @@ or from a Parquet archive that already has this form.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staypower.session import materialize
+from staypower.session import broadcast_if_small, materialize
 from staypower.sources.schemas import EXPORT_LINES, INVOICE_COLUMNS, INVOICE_TYPES
 
 ENCODING = "ISO-8859-1"
 READABLE = "ok"
 
+# Enough for 100 TB in splits of 128 MB. Beyond that, lines are shuffled to be numbered.
+_BROADCAST_SPLITS = 1_000_000
+
 # One RFC 4180 field. Possessive quantifiers keep matching linear, however long the field is.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _RECORD = rf"\A(?:(?:{_FIELD}),){{{len(INVOICE_COLUMNS) - 1}}}(?:{_FIELD})\z"
@@ -66,7 +69,7 @@ def number_lines(split_lines: DataFrame) -> DataFrame:
         F.url_decode(escaped_name).alias("file_name"),
         (lines_before - F.col("first_place") + 1).alias("shift"),
     )
-    return placed.join(shifts, ["file_path", "split_start"]).select(
+    return placed.join(broadcast_if_small(shifts, _BROADCAST_SPLITS), ["file_path", "split_start"]).select(
         "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "raw_line"
     )
 

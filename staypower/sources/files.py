@@ -69,5 +69,5 @@ def _matches(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     # PySpark has no file API of its own. Hadoop's reaches every store that Spark can read.
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location, location.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -15,7 +15,7 @@ _TIMES = [
     datetime(2013, 1, 31, 12),
     *(datetime.fromisoformat(day) + timedelta(microseconds=shift) for day in _BOUNDS for shift in (-1, 0, 1)),
 ]
-_TEXTS = [None, "", " ", "Mug", " mug ", 'a,"b"\\', "two\nlines\r\n", "\r", "見本 🎁", "007", "NULL", "#x", "long " * 2_000]
+_TEXTS = [None, "", " ", "Mug", " mug ", 'a,"b"\\', "two\nlines\r\n", "\r", "見本 🎁", "007", "NULL", "#", "ab " * 3000]
 _COUNTRIES = [None, "", "Other", "France", "france", "France ", "Spain", "Åland", "United Kingdom", "🎁", "ｚ"]
 _QUANTITIES = [None, 0, -1, -12, -(2**31), 2**31 - 1, *range(1, 20)]
 _PRICES = [None, *map(Decimal, ["0", "-1.5", "0.001", "0.005", "2.345", "9999999.999", "1", "1", "2.5", "10"])]
@@ -73,8 +73,8 @@ def _export(random):
     def body(count):
         return [",".join(map(random.choice, _FIELD_CHOICES)).encode("latin-1") for _ in range(count)]
 
-    files = {"a.csv": [HEADER, *body(600), b"", HEADER, b" "], "b+ c.csv": [HEADER, b"", *body(60)], "none.csv": [HEADER]}
-    return [(name, number, raw) for name, lines in files.items() for number, raw in enumerate(lines, start=1)]
+    files = {"a.csv": [*body(600), b"", HEADER, b" "], "b+ c.csv": [b"", *body(60)], "none.csv": []}
+    return [(name, number, raw) for name, lines in files.items() for number, raw in enumerate([HEADER, *lines], 1)]
 
 
 def _features(random, customer):
@@ -97,7 +97,8 @@ def _features(random, customer):
 
 
 def _score(random, customer):
-    probability = 0.9 if customer == WHOLESALER else random.choice([0.0, 0.1, 0.4, 0.5, 0.7, 0.75, 1.0, random.random()])
+    edges = [0.0, 0.1, 0.4, 0.5, 0.7, 0.75, 1.0]
+    probability = 0.9 if customer == WHOLESALER else random.choice([*edges, random.random()])
     monetary = random.choice([0.0, 80.0, 120.0, 1_234_566.5, random.random() * 1_000])
     recency, rate = random.choice([30, 31, 60, 61, 120, 121]), random.choice([None, 0.0, 0.125])
     return customer, recency, random.randrange(7), monetary, rate, probability
@@ -107,6 +108,7 @@ def _predictions(random):
     def probability():
         return random.choice([0.0, 0.1, 0.29, 0.5, 0.5, 0.57, 0.58, 0.8, random.random() * 0.8])
 
-    mixed = [(customer, name, random.randrange(2), probability()) for name in ("forest", "Forest") for customer in range(90)]
+    names = ("forest", "Forest")
+    mixed = [(customer, name, random.randrange(2), probability()) for name in names for customer in range(90)]
     one_sided = [(customer, f"all {label}", label, probability()) for label in (0, 1) for customer in range(5)]
     return [*mixed, *one_sided, (1, "constant", 0, 1.0), (2, "constant", 1, 1.0)]

@@ -22,7 +22,8 @@ SCHEMAS = {**TABLE_SCHEMAS, "prior_features": schemas.feature_table(COUNTRY_FLAG
 
 def line(customer=1, date="2011-06-01", invoice="1", quantity=1, price="1", stock="A", country="France", text="Mug"):
     """An invoice line; by default an ordinary sale."""
-    return invoice, stock, text, quantity, date and datetime.fromisoformat(date), price and Decimal(price), customer, country
+    date, price = date and datetime.fromisoformat(date), price and Decimal(price)
+    return invoice, stock, text, quantity, date, price, customer, country
 
 
 def lines_frame(spark, lines):
@@ -70,7 +71,8 @@ def run_sql(sql, data_dir):
 def assert_same_rows(frame, expected):
     """The frame has the columns, types and rows of an Arrow table, in any order and up to rounding of doubles."""
     actual = frame.toArrow()
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in exact_first]
     actual, expected = actual.sort_by(order), expected.sort_by(order)

@@ -59,8 +59,8 @@ def test_summarized_areas(spark, request, data):
 
 @pytest.mark.parametrize("churn_rate", [0.002, 0.4])
 def test_areas_of_scores_that_differ_only_in_far_decimals(spark, churn_rate):
-    labelled = spark.range(8_000, numPartitions=4).selectExpr("'m' AS model_name", f"int(rand(1) < {churn_rate}) AS churned")
-    predictions = labelled.selectExpr("*", "0.5 + 1e-9 * (randn(9) + 2 * churned) AS probability")
+    labelled = spark.range(8_000, numPartitions=4).selectExpr(f"int(rand(1) < {churn_rate}) AS churned")
+    predictions = labelled.selectExpr("*", "'m' AS model_name", "0.5 + 1e-9 * (randn(9) + 2 * churned) AS probability")
     exact, rows = metrics.curve_areas(predictions), predictions.toPandas()
     assert exact.first().roc_auc == pytest.approx(pairwise_auc(rows.churned, rows.probability))
     assert_close_areas(metrics.approx_curve_areas(predictions), exact)

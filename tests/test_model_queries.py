@@ -45,7 +45,8 @@ def test_comparison_agrees_with_the_held_out_scores(spark, medium_dir, features)
     for row in compared:
         own = scores[scores.model_name == row.model_name]
         assert sorted(own.index) == sorted(set(scores.index))
-        assert [row.true_neg, row.false_pos, row.false_neg, row.true_pos] == [*np.bincount(2 * own.churned + own.predicted)]
+        outcomes = list(np.bincount(2 * own.churned + own.predicted))
+        assert [row.true_neg, row.false_pos, row.false_neg, row.true_pos] == outcomes
         assert row.roc_auc == pytest.approx(pairwise_auc(own.churned, own.probability))
         assert row.recency_auc == pytest.approx(pairwise_auc(own.churned, features.recency[own.index]))
         assert row.roc_auc >= row.recency_auc - MARGIN
@@ -72,7 +73,8 @@ def test_contributions_add_up_to_each_probability(spark, medium_dir):
     explained = modelling.churn_attributions(spark, medium_dir).toPandas()
     customers = explained.groupby("customer_id")
     assert explained.base_value.nunique() == 1 and (customers.feature_name.nunique() == len(FEATURES)).all()
-    np.testing.assert_allclose(customers.base_value.max() + customers.contribution.sum(), customers.probability.max(), atol=1e-9)
+    added_up = customers.base_value.max() + customers.contribution.sum()
+    np.testing.assert_allclose(added_up, customers.probability.max(), atol=1e-9)
     recency = explained[explained.feature_name == "recency"]
     assert recency.feature_value.corr(recency.contribution) > 0
 

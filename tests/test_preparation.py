@@ -101,7 +101,8 @@ def test_a_crowd_of_equal_customers_is_cut_into_small_cells():
 @EITHER_DATA
 def test_synthetic_rows_lie_between_near_neighbors(spark, request, data):
     folder = request.getfixturevalue(data)
-    features, rows = read_pandas(folder, "prior_features"), preparation.oversample_minority_class(spark, folder).toPandas()
+    features = read_pandas(folder, "prior_features")
+    rows = preparation.oversample_minority_class(spark, folder).toPandas()
     assert rows.churned.mean() == 0.5
 
     real = rows[~rows.synthetic].set_index("customer_id").loc[features.customer_id]

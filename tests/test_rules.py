@@ -129,7 +129,8 @@ def test_a_costly_campaign_has_its_best_threshold_inside_the_grid(spark):
 @pytest.mark.parametrize("target_count", [0, 7, campaigns.TOP_K_LIMIT + 1])
 def test_campaigns_of_any_size_take_the_largest_accounts(spark, target_count):
     size = campaigns.TOP_K_LIMIT + 50
-    customers = spark.range(size).selectExpr("id AS customer_id", "double(id) AS revenue_at_risk", "1D AS churn_probability")
+    accounts = spark.range(size).selectExpr("id AS customer_id", "double(id) AS revenue_at_risk")
+    customers = accounts.withColumn("churn_probability", F.lit(1.0))
     overview = campaigns.campaign_overview(customers, Campaign(2, 50, target_count)).first()
     assert overview.campaign_spend == 2 * target_count
     assert overview.revenue_saved == sum(range(size - target_count, size)) / 2
