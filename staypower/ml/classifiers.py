@@ -5,7 +5,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import PCA, VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +26,9 @@ MIN_LOGISTIC_TASK_ROWS = 50_000
 MAX_TASK_ROWS = 200_000
 FEW_TASKS = 8
 
-_TOLERANCE = 1e-9
 _SPLIT_STATISTICS_MB = 512
+_TOLERANCE = 1e-7
+_NEGLIGIBLE_VARIANCE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -118,29 +121,38 @@ class Forest:
 
 @dataclass(frozen=True)
 class Logistic:
-    """A logistic regression: one coefficient per coordinate of a point, and an intercept."""
+    """A logistic regression. One that has seen a single class has no coefficients, and an infinite intercept."""
 
     coefficients: Sequence[float]
     intercept: float
 
     @classmethod
     def fit(cls, data: TrainingSet, training: Training = Training()) -> Self:
-        """Minimize half the squared coefficients plus `inverse_penalty` times the summed, weighted loss."""
+        """Minimize half the squared coefficients plus `inverse_penalty` times the summed, weighted loss.
+
+        The fit runs along the points' principal axes. A rotation changes neither penalty nor loss, but with
+        uncorrelated inputs the solver needs about a dozen passes over the rows instead of fifty or more.
+        """
+        examples = data.examples().coalesce(math.ceil(data.count / MIN_LOGISTIC_TASK_ROWS))
+        if not all(data.sizes.values()):
+            return cls([], math.inf if data.sizes[1] else -math.inf)
+        rotated, axes = _along_principal_axes(examples)
         logistic = LogisticRegression(
+            featuresCol="rotated",
+            weightCol="weight",
             # Spark penalizes the mean loss rather than the sum.
             regParam=1 / (training.inverse_penalty * data.count),
             standardization=False,
             maxIter=training.max_iterations,
             tol=_TOLERANCE,
-            weightCol="weight",
         )
-        fitted = logistic.fit(data.examples().coalesce(math.ceil(data.count / MIN_LOGISTIC_TASK_ROWS)))
-        return cls(fitted.coefficients.toArray().tolist(), fitted.intercept)
+        fitted = logistic.fit(rotated)
+        return cls((axes @ fitted.coefficients.toArray()).tolist(), fitted.intercept)
 
     def with_probability(self, points: DataFrame, name: str = "probability") -> DataFrame:
         """Add the probability of churn for each row's `point`."""
         terms = " + ".join(f"point[{place}] * {weight!r}D" for place, weight in enumerate(self.coefficients))
-        return points.withColumn(name, 1 / (1 + F.exp(-(F.expr(terms) + self.intercept))))
+        return points.withColumn(name, 1 / (1 + F.exp(-(F.expr(terms or "0") + self.intercept))))
 
 
 Classifier = Forest | Logistic
@@ -164,3 +176,11 @@ def predict_all(points: DataFrame, classifiers: Mapping[str, Classifier]) -> Dat
 
 def _features() -> Column:
     return array_to_vector(F.col("point")).alias("features")
+
+
+def _along_principal_axes(examples: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Add `rotated`, the features along the axes in which they vary, and return those axes as columns."""
+    pca = PCA(k=len(examples.first().features), inputCol="features", outputCol="components").fit(examples)
+    varying = max(1, int((pca.explainedVariance.toArray() > _NEGLIGIBLE_VARIANCE).sum()))
+    slicer = VectorSlicer(inputCol="components", outputCol="rotated", indices=list(range(varying)))
+    return slicer.transform(pca.transform(examples)), pca.pc.toArray()[:, :varying]

@@ -1,5 +1,6 @@
 """Hand-off files, tables that grow by batches, and the shared folder."""
 
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -36,6 +37,13 @@ def test_files_that_no_job_wrote_are_never_replaced(frame, tmp_path, write, targ
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_any_short_text_survives_csv(spark, tmp_path):
+    texts = ["".join(letters) for length in (1, 2, 3) for letters in product('"\\,\n\r #\0\ufeffa', repeat=length)]
+    rows = small_table(spark, zip(texts, reversed(texts), strict=True), "first string, last string")
+    write_csv(rows, str(tmp_path))
+    assert rows_of(read_csv(spark, str(tmp_path), "first string, last string")) == rows_of(rows)
+
+
 def test_csv_with_other_columns_is_refused(spark, frame, tmp_path):
     write_csv(frame((1, "2")), str(tmp_path))
     with pytest.raises(Py4JJavaError):
