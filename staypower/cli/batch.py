@@ -8,14 +8,16 @@ from staypower.functions.lines import dated_up_to
 from staypower.operators.cleaning import sales_of
 from staypower.operators.features import customer_profiles
 from staypower.operators.return_rates import return_rates
+from staypower.operators.scenarios import scenario_table
 from staypower.plans import chains, intake, marts, reports
 from staypower.plans.feature_table import FeatureTable, build_features
 from staypower.plans.ledger import TotalsLedger
 from staypower.plans.training import score_customers, score_scenarios, train_and_report
 from staypower.reporting import report
-from staypower.settings import REPORTING_DATE, Campaign, Periods, Training
+from staypower.settings import REPORTING_DATE, Campaign, Periods, Scenario, Training
 from staypower.sources import schemas
 from staypower.sources.exports import read_export
+from staypower.sources.files import write_parquet
 from staypower.sources.warehouse import configured_warehouse
 
 CHECK_FAILED = 1
@@ -85,9 +87,15 @@ def score(spark: SparkSession, lines: str, model: str, as_of: datetime, output:
 
 
 def what_if(spark: SparkSession, scenarios: str, model: str, output: str) -> None:
-    """Score hypothetical customers with a saved model."""
-    scored = score_scenarios(spark.read.schema(schemas.SCENARIOS).parquet(scenarios), model, output)
-    report("Scenarios", scored.select("scenario_id", "churn_probability", "revenue_at_risk", "next_action"))
+    """Score a table of hypothetical customers with a saved model."""
+    scored = score_scenarios(spark.read.schema(schemas.SCENARIOS).parquet(scenarios), model)
+    write_parquet(scored, f"{output}/scenarios")
+
+
+def predict(spark: SparkSession, model: str, scenario: Scenario) -> None:
+    """Show one hypothetical customer's churn probability, revenue at risk and recommended action."""
+    scored = score_scenarios(scenario_table(spark, scenario), model)
+    report("Prediction", scored.select("churn_probability", "revenue_at_risk", "risk_band", "next_action"))
 
 
 def dashboard(spark: SparkSession, scores: str, output: str, campaign: Campaign) -> None:
@@ -116,6 +124,7 @@ JOBS = (
     targets,
     score,
     what_if,
+    predict,
     dashboard,
     merge,
 )

@@ -1,30 +1,32 @@
 """Hypothetical customers, filled out so that a model can score them."""
 
-from pyspark.sql import DataFrame
+from dataclasses import asdict, astuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staypower.operators.countries import CountryGroups
+from staypower.settings import Scenario
+from staypower.sources import schemas
+from staypower.sources.tables import small_table
 
-# What a scenario assumes where the analyst gave no value, and about what they can't set.
-DEFAULT_SETTINGS = {
-    "recency": 45,
-    "frequency": 8,
-    "monetary": 800,
-    "avg_order_value": 100,
-    "unique_products": 20,
-    "return_pct": 5,
-}
+# What every scenario assumes about the features that an analyst can't set.
 ITEMS_PER_INVOICE = 3
 HISTORY_DAYS = 365
 SEASON = 2
 COUNTRY = "United Kingdom"
 
 
+def scenario_table(spark: SparkSession, *scenarios: Scenario) -> DataFrame:
+    """Scenarios that were typed in, as a table with ids from 1."""
+    rows = [(number, *astuple(scenario)) for number, scenario in enumerate(scenarios, start=1)]
+    return small_table(spark, rows, schemas.SCENARIOS)
+
+
 def complete_scenarios(scenarios: DataFrame, countries: CountryGroups) -> DataFrame:
     """One full feature row per scenario, as doubles, with the flags of the given country groups."""
-    settings = scenarios.fillna(DEFAULT_SETTINGS).select(
-        "scenario_id", *(F.col(name).cast("double") for name in DEFAULT_SETTINGS)
-    )
+    defaults = asdict(Scenario())
+    settings = scenarios.fillna(defaults).select("scenario_id", *(F.col(name).cast("double") for name in defaults))
     profiles = settings.withColumns({
         "total_items": F.col("frequency") * ITEMS_PER_INVOICE,
         "tenure": F.greatest(HISTORY_DAYS - F.col("recency"), F.lit(1)),

@@ -44,13 +44,14 @@ class TotalsLedger:
         return self._totals.read().withColumn("avg_order_value", avg_order_value())
 
     def merge(self, sales: DataFrame, load_no: int) -> None:
-        """Update known customers and insert new ones. A load that was applied before changes nothing."""
-        applied = self._totals.batches()
+        """Update known customers and insert new ones. Loads count from 0; repeating one changes nothing."""
+        last_load = self._totals.last_batch()
+        applied = range(0 if last_load is None else last_load + 1)
         if load_no in applied:
             log.info("Load %d is in the totals already", load_no)
             return
-        if load_no < max(applied, default=0):
-            raise ValueError(f"Load numbers must ascend from 0, but {load_no} follows {applied}")
+        if load_no != len(applied):
+            raise ValueError(f"Load {len(applied)} is the next to merge, not load {load_no}")
 
         # The totals are written last and mark the load as applied; values of a stopped attempt are ignored.
         new_values = self._counted.append(self._unseen_values(sales, applied), load_no)

@@ -50,11 +50,10 @@ def score_customers(profiles: DataFrame, model_path: str, output: str) -> DataFr
     return write_parquet(model.score_profiles(on_all_cores(stored)), f"{output}/scored")
 
 
-def score_scenarios(scenarios: DataFrame, model_path: str, output: str) -> DataFrame:
-    """Score hypothetical customers with a saved model, replacing ``scenarios`` under `output`."""
+def score_scenarios(scenarios: DataFrame, model_path: str) -> DataFrame:
+    """Fill hypothetical customers out to feature rows, and score them with a saved model."""
     model = ChurnModel.load(scenarios.sparkSession, model_path)
-    features = complete_scenarios(on_all_cores(scenarios), model.countries)
-    return write_parquet(model.score(features), f"{output}/scenarios")
+    return model.score(complete_scenarios(on_all_cores(scenarios), model.countries))
 
 
 def _fit_and_score(holdout: Holdout, countries: CountryGroups, output: str, campaign: Campaign) -> DataFrame:

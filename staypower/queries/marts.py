@@ -1,7 +1,8 @@
 """The warehouse: its source tables, staging model, marts and checks.
 
 Queries that load data use the warehouse that the session's settings name. The others build on the tables
-where they lie, in the current database of the session's catalog. Files go to a new run folder.
+where they lie, through the session's catalog. Either way they replace earlier tables of the same names,
+and files go to a new run folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -90,8 +90,8 @@ def score_current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_what_if_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn probability and risk band that the earlier year's saved model gives each scenario."""
-    scenarios, folder = read_table(spark, data_dir, "scenarios"), new_run_folder(spark, "what-if")
-    return training.score_scenarios(scenarios, save_prior_model(spark, data_dir), folder).select(
+    scored = training.score_scenarios(read_table(spark, data_dir, "scenarios"), save_prior_model(spark, data_dir))
+    return scored.select(
         "scenario_id", F.col("recency").cast("int"), F.col("monetary").cast("int"), *_SCORED, "risk_band"
     )
 

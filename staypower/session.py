@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Spark's cleaner lets go of a run's checkpoints as they fall out of use, which a long stream depends on.
-# Recording a Python call site for every column expression would take longer than many of the jobs' stages.
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Spark lets go of a run's checkpoints as they fall out of use, which a long stream depends on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Folds and micro-batches repeat the same plans, with more generated classes than the default keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -51,6 +51,18 @@ class Campaign:
     target_count: int = 100
 
 
+@dataclass(frozen=True)
+class Scenario:
+    """What an analyst can say about a hypothetical customer, and what is assumed where they say nothing."""
+
+    recency: int = 45
+    frequency: int = 8
+    monetary: int = 800
+    avg_order_value: int = 100
+    unique_products: int = 20
+    return_pct: int = 5
+
+
 @dataclass(frozen=True)
 class Training:
     """How the churn models are fitted and evaluated."""

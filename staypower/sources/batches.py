@@ -95,19 +95,20 @@ class UpsertTable:
     """A table that holds the latest row of each key.
 
     A batch writes only the rows it changes. After every `compact_every` batches the whole table is
-    written as a new base, so a reader merges one base with a bounded number of changes. Superseded
-    folders are never read again, and are left to the storage's retention policy.
+    written as a new base, so a reader merges one base with a bounded number of changes. Older bases and
+    their changes are never read again, and are left to the storage's retention policy.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str, compact_every: int = 50):
+        self._path = path
         self._key = key
         self._compact_every = compact_every
         self._bases = AppendTable(spark, f"{path}/base", schema)
-        self._changes = AppendTable(spark, f"{path}/changes", f"{schema}, changed_in bigint")
 
-    def batches(self) -> list[int]:
-        """The numbers of the batches applied so far, ascending."""
-        return sorted({*self._bases.batches(), *self._changes.batches()})
+    def last_batch(self) -> int | None:
+        """The number of the latest batch that was applied, if any."""
+        bases = self._bases.batches()
+        return max(self._changes_to(bases[-1]).batches(), default=bases[-1]) if bases else None
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Update or insert `rows`, which hold each key once. Batches come in ascending order."""
@@ -115,8 +116,9 @@ class UpsertTable:
         if base is None:
             self._bases.append(rows, batch)
             return
-        self._changes.append(rows.withColumn("changed_in", F.lit(batch).cast("bigint")), batch)
-        if len(self._changes_since(base)) >= self._compact_every:
+        changes = self._changes_to(base)
+        changes.append(rows.withColumn("changed_in", F.lit(batch).cast("bigint")), batch)
+        if len(changes.batches()) >= self._compact_every:
             self._bases.append(self._read_from(base), batch)
 
     def read(self) -> DataFrame:
@@ -124,15 +126,12 @@ class UpsertTable:
         bases = self._bases.batches()
         return self._read_from(bases[-1]) if bases else self._bases.read([])
 
-    def _changes_since(self, base: int) -> list[int]:
-        return [number for number in self._changes.batches() if number > base]
+    def _changes_to(self, base: int) -> AppendTable:
+        schema = f"{self._bases.schema}, changed_in bigint"
+        return AppendTable(self._bases.spark, f"{self._path}/changes/{base}", schema)
 
     def _read_from(self, base: int) -> DataFrame:
-        rows, later = self._bases.read([base]), self._changes_since(base)
-        if not later:
-            return rows
-        changes = self._changes.read(later)
+        rows, changes = self._bases.read([base]), self._changes_to(base).read()
         age = F.row_number().over(Window.partitionBy(self._key).orderBy(F.desc("changed_in")))
         latest = changes.withColumn("age", age).where("age = 1").select(rows.columns)
-        unchanged = rows.join(changes.select(self._key), self._key, "anti")
-        return latest.unionByName(unchanged)
+        return latest.unionByName(rows.join(changes.select(self._key), self._key, "anti"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-# RFC 4180 quoting, nothing trimmed and every digit kept, so that values come back as they were written.
+# RFC 4180 quoting with nothing trimmed, so that values come back as they were written.
 _CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -14,9 +14,11 @@ _CSV_DIALECT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+# For writing only: Spark's default stops at milliseconds, but reads this form, and faster than with a pattern.
+_CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
 # What Spark puts in the folder of a table or a model: data files, markers, partitions and model parts.
 _SPARK_ENTRIES = "{part-*,_*,.*,*=*,data,metadata,treesMetadata}"
 
@@ -31,7 +33,7 @@ def write_parquet(frame: DataFrame, path: str) -> DataFrame:
 def write_csv(frame: DataFrame, path: str) -> None:
     """Replace the CSV files at `path`. Each has a header. Empty text reads back as null."""
     check_replaceable(frame.sparkSession, path)
-    frame.write.mode("overwrite").options(**_CSV_DIALECT).csv(path)
+    frame.write.mode("overwrite").options(**_CSV_DIALECT, timestampNTZFormat=_CSV_TIME_FORMAT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

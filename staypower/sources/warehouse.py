@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staypower.session import materialize
-from staypower.sources.files import absolute_path, check_replaceable, matching_paths, write_parquet
+from staypower.sources.files import absolute_path, check_replaceable, is_file, matching_paths, write_parquet
 from staypower.sources.tables import small_table
 
 SETTINGS_PREFIX = "spark.staypower.warehouse."
@@ -45,26 +45,22 @@ def configured_warehouse(spark: SparkSession, location: str) -> Warehouse:
     options = {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}
     if "url" in options:
         return JdbcWarehouse(spark, options)
-    return CatalogWarehouse(spark, location, spark.conf.get(f"{SETTINGS_PREFIX}database", None))
+    return CatalogWarehouse(spark, location)
 
 
 class CatalogWarehouse(Warehouse):
     """External Parquet tables under `location`, registered in the session's catalog.
 
-    A catalog without a metastore forgets its tables with the session, so complete tables that lie under
-    `location` are registered again.
+    They go to `database`, or else to the one that the settings name, or else to the current one.
     """
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
+        named = database or spark.conf.get(f"{SETTINGS_PREFIX}database", None)
+        if named:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(named)}")
         self._spark = spark
-        self._location = location
-        self._database = database or spark.catalog.currentDatabase()
-        if database:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-        for marker in matching_paths(spark, f"{location}/*/_SUCCESS"):
-            name = marker.split("/")[-2]
-            if not spark.catalog.tableExists(self._qualified(name)):
-                self.register(name, f"{location}/{name}")
+        self._location = absolute_path(spark, location)
+        self._database = named or spark.catalog.currentDatabase()
 
     def register(self, name: str, path: str) -> None:
         """Make existing Parquet files known under `name`, without copying them."""
@@ -75,17 +71,18 @@ class CatalogWarehouse(Warehouse):
             catalog.recoverPartitions(qualified)
 
     def read(self, name: str) -> DataFrame:
-        self._spark.catalog.refreshTable(self._qualified(name))
-        return self._spark.table(self._qualified(name))
+        qualified = self._find(name)
+        self._spark.catalog.refreshTable(qualified)
+        return self._spark.table(qualified)
 
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
         self._save(name, rows)
-        return self.read(name)
+        return self._spark.table(self._qualified(name))
 
     def replace_view(self, name: str, select: str, source: str) -> DataFrame:
         self._drop(name)
-        self._spark.sql(f"CREATE VIEW {self._qualified(name)} AS {select.format(source=self._qualified(source))}")
-        return self.read(name)
+        self._spark.sql(f"CREATE VIEW {self._qualified(name)} AS {select.format(source=self._find(source))}")
+        return self._spark.table(self._qualified(name))
 
     def reset_batch_table(self, name: str, schema: str) -> None:
         self._save(name, small_table(self._spark, [], f"{schema}, {BATCH_COLUMN} bigint"), BATCH_COLUMN)
@@ -93,15 +90,22 @@ class CatalogWarehouse(Warehouse):
         write_parquet(small_table(self._spark, [], schema), f"{self._location}/{name}/{BATCH_COLUMN}=-1")
 
     def put_batch(self, name: str, rows: DataFrame, batch: int) -> None:
-        target = f"{self._qualified(name)} PARTITION ({BATCH_COLUMN} = {batch:d})"
+        target = f"{self._find(name)} PARTITION ({BATCH_COLUMN} = {batch:d})"
         rows.sparkSession.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=rows)
 
     def _save(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        path = absolute_path(self._spark, f"{self._location}/{name}")
+        path = f"{self._location}/{name}"
         check_replaceable(self._spark, path)
         self._drop(name)
         rows.write.saveAsTable(self._qualified(name), "parquet", "overwrite", partition_by, path=path)
 
+    def _find(self, name: str) -> str:
+        """The table's qualified name. A catalog without a metastore has to be told of earlier sessions' tables."""
+        path, qualified = f"{self._location}/{name}", self._qualified(name)
+        if not self._spark.catalog.tableExists(qualified) and is_file(self._spark, f"{path}/_SUCCESS"):
+            self.register(name, path)
+        return qualified
+
     def _drop(self, name: str) -> None:
         catalog, qualified = self._spark.catalog, self._qualified(name)
         if catalog.tableExists(qualified):

@@ -76,6 +76,13 @@ def test_later_jobs_read_what_training_left(spark, small_dir, workspace, tmp_pat
     assert overview.campaign_spend == 3 * min(2, overview.high_risk_customers)
 
 
+def test_one_customer_can_be_typed_in(workspace, caplog):
+    run("predict", model=workspace / "model", recency=200, monetary=1_000)
+    probability, at_risk, _, action = caplog.messages[-1].splitlines()[-1].split()
+    assert float(at_risk) == pytest.approx(1_000 * float(probability), abs=0.01)
+    assert action in {"retention_offer", "email_campaign", "none"}
+
+
 def test_jobs_that_start_from_invoice_lines(spark, small_dir, tmp_path):
     lines = table_path(small_dir, "invoice_lines")
     run("features-from-lines", "--leak-free", lines=lines, output=tmp_path)

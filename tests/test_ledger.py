@@ -27,10 +27,10 @@ def test_a_load_that_stopped_halfway_can_be_applied_again(spark, tmp_path, monke
     second = sales_of(lines_frame(spark, [line(invoice="1"), line(invoice="2")]))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(UpsertTable, "upsert", stop)
-        ledger.merge(second, 5)
+        ledger.merge(second, 1)
     assert rows_of(ledger.read(), "frequency", "line_count") == [(1, 1)]
 
-    ledger.merge(second, 5)
+    ledger.merge(second, 1)
     assert rows_of(ledger.read(), "frequency", "line_count") == [(2, 3)]
-    with pytest.raises(ValueError, match="ascend"):
-        ledger.merge(second, 4)
+    with pytest.raises(ValueError, match="Load 2 is the next"):
+        ledger.merge(second, 3)
