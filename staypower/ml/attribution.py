@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from staypower.functions.chance import random_bits, random_fraction
-from staypower.ml.classifiers import Classifier, TrainingSet
+from staypower.ml.classifiers import Classifier
 from staypower.ml.scaling import Scaler, feature_value
+from staypower.ml.training_set import TrainingSet
 from staypower.session import shuffle_partitions
 from staypower.settings import SEED
 

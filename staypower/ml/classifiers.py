@@ -8,73 +8,24 @@ from typing import Self
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import PCA, VectorSlicer
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staypower.ml.oversampling import balanced_sizes, oversample
-from staypower.ml.splitting import ClassSizes, class_sizes, with_class_weight
-from staypower.session import concurrently, materialize
+from staypower.ml.training_set import TrainingSet, feature_vector
+from staypower.session import concurrently
 from staypower.settings import Training
 from staypower.sources.files import check_replaceable
 
-# Every task of a fit sends statistics on the whole model, so it should have enough rows to be worth that.
-# Small sets are cut into up to FEW_TASKS tasks of at least these sizes, large ones into tasks of MAX_TASK_ROWS.
-MIN_FOREST_TASK_ROWS = 4_000
-MIN_LOGISTIC_TASK_ROWS = 50_000
-MAX_TASK_ROWS = 200_000
-FEW_TASKS = 8
-
+# Room for the statistics of a whole level of all trees, so that a forest takes one pass per level.
 _SPLIT_STATISTICS_MB = 512
+
+# A logistic pass is so cheap per row that smaller tasks would spend their time being scheduled.
+_MIN_LOGISTIC_TASK_ROWS = 50_000
 _TOLERANCE = 1e-7
 _NEGLIGIBLE_VARIANCE = 1e-12
 
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """Labelled points and the sizes of their classes, stored once for any number of fits."""
-
-    points: DataFrame
-    sizes: ClassSizes
-
-    @classmethod
-    def of(cls, points: DataFrame, sizes: ClassSizes, fits: int = 1) -> Self:
-        """Lay rows out by their content alone, because bootstrap samples depend on where a row lies.
-
-        Similar points go side by side. They pass through the same tree nodes, which makes a forest's fit
-        about a third cheaper. If several `fits` will run at once, they share the tasks of a small set.
-        """
-        count = sum(sizes.values())
-        tasks = math.ceil(max(count / MAX_TASK_ROWS, min(count / MIN_FOREST_TASK_ROWS, FEW_TASKS / fits), 1))
-        coarse_to_fine = [F.expr(f"transform(point, x -> {grid})") for grid in ("x > 0", "floor(2 * x)", "x")]
-        spread = points.repartition(tasks, *points.drop("point").columns)
-        return cls(materialize(spread.sortWithinPartitions(*coarse_to_fine, "churned")), sizes)
-
-    @classmethod
-    def balanced(cls, points: DataFrame, training: Training = Training(), fits: int = 1) -> Self:
-        """The given customers, and enough synthetic ones to make the classes equal."""
-        sizes = class_sizes(points)
-        return cls.of(oversample(points, sizes, training), balanced_sizes(sizes), fits)
-
-    @property
-    def count(self) -> int:
-        """The number of rows, which is also the sum of their weights."""
-        return sum(self.sizes.values())
-
-    def where(self, condition: Column) -> Self:
-        """The part of the set that meets `condition`, with class weights of its own."""
-        part = self.points.where(condition)
-        return type(self)(part, class_sizes(part))
-
-    def examples(self) -> DataFrame:
-        """The rows as Spark ML takes them: `features`, `label` and a class-balancing `weight`."""
-        if not self.count:
-            raise ValueError("There are no customers to train on")
-        label = F.col("churned").cast("double").alias("label")
-        return with_class_weight(self.points, self.sizes).select(_features(), label, "weight")
-
-
 @dataclass(frozen=True)
 class Forest:
     """A random forest whose probability is the mean, over its trees, of the churned share in a row's leaf.
@@ -113,7 +64,7 @@ class Forest:
 
     def with_probability(self, points: DataFrame, name: str = "probability") -> DataFrame:
         """Add the probability of churn for each row's `point`."""
-        scored = self.trees.transform(points.select("*", _features()))
+        scored = self.trees.transform(points.select("*", feature_vector()))
         # Sums of fractional weights can leave a share a rounding error outside its range.
         share = F.expr("least(greatest(_churned_share, 0), 1)")
         return scored.withColumn(name, share).drop("features", "_churned_share")
@@ -133,7 +84,7 @@ class Logistic:
         The fit runs along the points' principal axes. A rotation changes neither penalty nor loss, but with
         uncorrelated inputs the solver needs about a dozen passes over the rows instead of fifty or more.
         """
-        examples = data.examples().coalesce(math.ceil(data.count / MIN_LOGISTIC_TASK_ROWS))
+        examples = data.examples().coalesce(math.ceil(data.count / _MIN_LOGISTIC_TASK_ROWS))
         if not all(data.sizes.values()):
             return cls([], math.inf if data.sizes[1] else -math.inf)
         rotated, axes = _along_principal_axes(examples)
@@ -174,10 +125,6 @@ def predict_all(points: DataFrame, classifiers: Mapping[str, Classifier]) -> Dat
     return scored.unpivot(points.drop("point").columns, list(classifiers), "model_name", "probability")
 
 
-def _features() -> Column:
-    return array_to_vector(F.col("point")).alias("features")
-
-
 def _along_principal_axes(examples: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """Add `rotated`, the features along the axes in which they vary, and return those axes as columns."""
     pca = PCA(k=len(examples.first().features), inputCol="features", outputCol="components").fit(examples)

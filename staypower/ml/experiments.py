@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staypower.ml import attribution, metrics
-from staypower.ml.classifiers import Classifier, Forest, Logistic, TrainingSet, fit_both, predict_all
+from staypower.ml.classifiers import Classifier, Forest, Logistic, fit_both, predict_all
 from staypower.ml.model import ChurnModel
 from staypower.ml.scaling import Scaler
 from staypower.ml.splitting import class_sizes, with_fold, with_split
+from staypower.ml.training_set import TrainingSet
 from staypower.operators.countries import CountryGroups
 from staypower.session import concurrently, materialize, on_all_cores
 from staypower.settings import Training

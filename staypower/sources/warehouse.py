@@ -65,6 +65,8 @@ class CatalogWarehouse(Warehouse):
     def register(self, name: str, path: str) -> None:
         """Make existing Parquet files known under `name`, without copying them."""
         catalog, qualified = self._spark.catalog, self._qualified(name)
+        if self._kind(name) == "MANAGED":
+            raise FileExistsError(f"{qualified} is a managed table, whose data would be lost; choose another database")
         self._drop(name)
         catalog.createTable(qualified, absolute_path(self._spark, path), "parquet")
         if matching_paths(self._spark, f"{path}/*=*"):
@@ -107,10 +109,12 @@ class CatalogWarehouse(Warehouse):
         return qualified
 
     def _drop(self, name: str) -> None:
+        if kind := self._kind(name):
+            self._spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {self._qualified(name)}")
+
+    def _kind(self, name: str) -> str | None:
         catalog, qualified = self._spark.catalog, self._qualified(name)
-        if catalog.tableExists(qualified):
-            kind = "VIEW" if catalog.getTable(qualified).tableType == "VIEW" else "TABLE"
-            self._spark.sql(f"DROP {kind} {qualified}")
+        return catalog.getTable(qualified).tableType if catalog.tableExists(qualified) else None
 
     def _qualified(self, name: str) -> str:
         return f"{_quoted(self._database)}.{_quoted(name)}"

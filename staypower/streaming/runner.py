@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from staypower.sources.files import is_file
 
@@ -33,13 +33,12 @@ CATCH_UP = Schedule(catch_up=True)
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, max_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """Follow the Parquet files that arrive in a folder, or take a single file as a stream."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes)
-    return reader.parquet(_as_stream_path(spark, path))
+    return _file_source(spark, max_bytes).schema(schema).parquet(_as_stream_path(spark, path))
 
 
 def stream_text(spark: SparkSession, path: str, max_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """Follow the text files that arrive in a folder. A file always lies wholly in one micro-batch."""
-    return spark.readStream.option("maxBytesPerTrigger", max_bytes).text(_as_stream_path(spark, path))
+    return _file_source(spark, max_bytes).text(_as_stream_path(spark, path))
 
 
 def start_batches(
@@ -68,6 +67,11 @@ def checkpoint_folder(folder: str) -> str:
     return f"{folder}/checkpoint"
 
 
+def _file_source(spark: SparkSession, max_bytes: int) -> DataStreamReader:
+    # By default Spark skips a file that is a week older than the newest, as one moved in from an archive is.
+    return spark.readStream.options(maxBytesPerTrigger=max_bytes, maxFileAge="36500d")
+
+
 def _as_stream_path(spark: SparkSession, path: str) -> str:
     # A file source takes folders and patterns only, so a single file is named by a pattern of one choice.
     folder, slash, name = path.rpartition("/")

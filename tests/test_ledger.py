@@ -10,7 +10,10 @@ from staypower.sources.tables import read_table
 from tests.support import assert_same_rows, line, lines_frame, rows_of
 
 
-def test_loads_add_up_to_the_totals_of_all_lines_even_if_repeated(spark, as_if_large, odd_dir, tmp_path):
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("hashed_lines", [0, 1_000])
+def test_loads_add_up_to_the_totals_of_all_lines_even_if_repeated(spark, odd_dir, tmp_path, monkeypatch, hashed_lines):
+    monkeypatch.setattr("staypower.plans.ledger.MAX_HASHED_LINES", hashed_lines)
     sales = sales_of(read_table(spark, odd_dir, "invoice_feed"))
     for load in (0, 1, 1, 2, 0):
         TotalsLedger(spark, str(tmp_path)).merge(sales.where(f"batch_no % 3 = {load}"), load)

@@ -9,10 +9,11 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from staypower.ml import attribution, experiments
-from staypower.ml.classifiers import Forest, Logistic, TrainingSet, fit_both
+from staypower.ml.classifiers import Forest, Logistic, fit_both
 from staypower.ml.model import ChurnModel
 from staypower.ml.scaling import FeatureScale, Scaler
 from staypower.ml.splitting import class_sizes
+from staypower.ml.training_set import TrainingSet
 from staypower.operators.countries import CountryGroups
 from staypower.queries.inputs import read_features
 from staypower.queries.modelling import fit_logistic_model

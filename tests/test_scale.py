@@ -12,6 +12,7 @@ from staypower.operators.ranking import Ordering
 from staypower.operators.segments import quintile_segments
 from staypower.queries import decisions, evaluation, exploration
 from staypower.queries.inputs import read_lines
+from staypower.session import broadcast_if_small
 from staypower.settings import REPORTING_DATE, Periods
 from tests.support import assert_same_rows, physical_plan, rows_of
 
@@ -41,6 +42,12 @@ def test_a_value_with_a_third_of_the_rows_is_ranked_by_many_tasks(lopsided):
     assert largest_task_share(ranked.where("position > 0")) < 0.2
 
 
+@pytest.mark.parametrize(("max_rows", "broadcast"), [(10, True), (9, False)])
+def test_a_side_is_broadcast_only_within_its_bound(spark, lopsided, max_rows, broadcast):
+    joined = lopsided.join(broadcast_if_small(spark.range(10), max_rows), "id")
+    assert ("BroadcastHashJoin" in physical_plan(joined)) == broadcast
+
+
 def test_filters_and_column_choice_reach_the_scan(spark, configure, small_dir):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = physical_plan(exploration.rule_segments(spark, small_dir))

@@ -1,5 +1,6 @@
 """Streams fed in several deliveries, out of order, and restarted after a crash, equal their batch results."""
 
+import os
 from decimal import Decimal
 from itertools import count
 
@@ -118,6 +119,16 @@ def test_landing_csv_files(spark, odd_dir, tmp_path, output, run_with_crash):
     assert job.quarantine.read().count() == sum(accounts["unreadable_count"].to_pylist())
 
 
+def test_a_file_that_lands_with_an_old_time_stamp_is_still_taken(spark, tmp_path, output):
+    landing, job = tmp_path / "landing", LandingCleaner(spark, output)
+    landing.mkdir()
+    for name, modified in [("recent.csv", 1_700_000_000), ("from the archive.csv", 1_000_000_000)]:
+        (landing / name).write_bytes(b"header\n,,,,,,,")
+        os.utime(landing / name, (modified, modified))
+        job.start_on_files(stream_text(spark, str(landing)), CATCH_UP).awaitTermination()
+    assert rows_of(job.accounts(), "file_name", "dropped_count") == [("from the archive.csv", 1), ("recent.csv", 1)]
+
+
 def test_live_scores_equal_batch_scores(spark, odd_dir, feed, output, run_with_crash):
     model = train_model(FeatureTable.of(read_features(spark, odd_dir)), Training(trees=20))
     model.save(spark, f"{output}/model")

@@ -57,3 +57,13 @@ def test_a_new_catalog_finds_the_tables_of_an_earlier_session(spark, tmp_path):
     assert rows_of(later.read("plain")) == [(0,), (1,)]
     assert rows_of(later.read("live")) == [(0, 0), (0, 1)]
     assert rows_of(later.read("unused")) == [(0, 1)]
+
+
+def test_registering_files_never_displaces_a_managed_table(spark, tmp_path):
+    database = new_name()
+    warehouse = CatalogWarehouse(spark, str(tmp_path), database)
+    spark.range(3).write.saveAsTable(f"{database}.theirs")
+    spark.range(1).write.parquet(f"{tmp_path}/files")
+    with pytest.raises(FileExistsError):
+        warehouse.register("theirs", f"{tmp_path}/files")
+    assert warehouse.read("theirs").count() == 3
