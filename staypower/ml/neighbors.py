@@ -73,11 +73,12 @@ def _search_other_cells(at_home: DataFrame, k: int, slack: float, cell_points: i
     visitors = visits.join(shifts, "cell").withColumn("shift", F.expr("pmod(xxhash64(customer_id), shifts)"))
     hosts = at_home.select("customer_id", "point", "cell").join(shifts, "cell")
     residents = hosts.withColumn("shift", F.expr("explode(sequence(0, shifts - 1))"))
-    return _by_task(visitors.unionByName(residents, allowMissingColumns=True), "cell", "shift").applyInArrow(
+    gatherings = visitors.unionByName(residents, allowMissingColumns=True)
+    return _by_task(gatherings.withColumn("task", F.expr("int(cell + shift)")), "task", "cell").applyInArrow(
         lambda gathering: search_away(k, slack, gathering), f"customer_id bigint, {_FOUND}"
     )
 
 
-def _by_task(points: DataFrame, *keys: str) -> GroupedData:
-    # Searching is heavy per byte, so the task count is fixed rather than left to adaptive coalescing.
-    return points.repartition(shuffle_partitions(points.sparkSession), *keys).groupBy(*keys)
+def _by_task(points: DataFrame, task: str, *keys: str) -> GroupedData:
+    # Searching is heavy per byte, so groups are dealt to tasks in turn rather than hashed and coalesced.
+    return points.repartitionById(shuffle_partitions(points.sparkSession), task).groupBy(task, *keys)
