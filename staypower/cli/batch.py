@@ -35,10 +35,7 @@ def features(spark: SparkSession, cleaned: str, output: str, periods: Periods) -
 
 
 def features_from_lines(spark: SparkSession, lines: str, output: str, periods: Periods, leak_free: bool) -> None:
-    """Build the labelled feature table from a Parquet table of uncleaned invoice lines.
-
-    With --leak-free, return rates count only lines up to the cutoff.
-    """
+    """Build the labelled feature table from a Parquet table of uncleaned invoice lines."""
     table = _read_lines(spark, lines)
     build_features(table, output, periods, return_rates(table, periods.cutoff) if leak_free else None)
 

@@ -7,7 +7,31 @@ from dataclasses import is_dataclass
 from datetime import date, datetime
 from typing import Any
 
-_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, str | None: str}
+_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
+
+# An option means the same in every job that has it. Those not listed are explained by their names.
+_HELP = {
+    "exports": "raw CSV files in ISO-8859-1",
+    "cleaned": "the output folder of `clean`",
+    "lines": "a Parquet table of uncleaned invoice lines",
+    "feed": "the folder in which the live feed's Parquet files arrive",
+    "features": "the output folder of `features`, or a Parquet table of labelled features",
+    "scores": "a Parquet table of scored customers",
+    "scenarios": "a Parquet table of hypothetical customers",
+    "model": "the folder of a saved model",
+    "ledger": "the folder of the stored totals",
+    "warehouse": "the folder for the files of catalog tables",
+    "output": "the folder under which the job writes its tables",
+    "as_of": "the time at which customers are measured, like 2011-12-31 or 2011-12-31T18:00",
+    "load_no": "the number of this load, counting from 0",
+    "catch_up": "stop once the backlog is done",
+    "leak_free": "count return rates only up to the cutoff",
+    "scale_on_train_only": "fit the scaler without the held-out customers",
+    "inverse_penalty": "C of the logistic model; smaller is more regularized",
+    "background_rows": "training rows that attributions are measured against",
+    "batches": "batches drawn before they repeat",
+    "size": "sales per batch",
+}
 
 
 def add_command(commands: argparse._SubParsersAction, job: Callable) -> None:
@@ -17,12 +41,13 @@ def add_command(commands: argparse._SubParsersAction, job: Callable) -> None:
     parser.set_defaults(job=job)
     for parameter in _flattened(job):
         flag, kind = f"--{_dashed(parameter.name)}", _PARSERS.get(parameter.annotation, parameter.annotation)
+        meaning = _HELP.get(parameter.name, "")
         if kind is bool:
-            parser.add_argument(flag, action="store_true")
+            parser.add_argument(flag, action="store_true", help=meaning)
         elif parameter.default is parameter.empty:
-            parser.add_argument(flag, type=kind, required=True)
+            parser.add_argument(flag, type=kind, required=True, help=meaning)
         else:
-            parser.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
+            parser.add_argument(flag, type=kind, default=parameter.default, help=f"{meaning} (default: %(default)s)")
 
 
 def arguments_for(target: Callable, options: argparse.Namespace) -> dict[str, Any]:

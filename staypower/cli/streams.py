@@ -70,7 +70,7 @@ def stream_scores(
 ) -> None:
     """Keep the churn scores of the feed's customers current, starting from their earlier invoice lines."""
     history = stream_parquet(spark, lines, schemas.INVOICE_LINES)
-    LiveScores(spark, output).start(history, _follow(spark, feed), model, as_of, schedule).awaitTermination()
+    LiveScores(spark, output, as_of).start(history, _follow(spark, feed), model, schedule).awaitTermination()
 
 
 def _follow(spark: SparkSession, feed: str) -> DataFrame:

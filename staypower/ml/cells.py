@@ -85,64 +85,75 @@ def place(tree: SplitTree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 def search_home(tree: SplitTree, k: int, slack: float, residents: pa.Table) -> pa.Table:
     """Find a cell's residents their neighbours in it, and name the other cells that may hold nearer ones."""
     residents = residents.sort_by("customer_id")
-    neighbors, distances = _nearest(residents, residents, np.full(len(residents), np.inf), k, slack)
+    search = _Search(residents, np.full(len(residents), np.inf), k, slack)
+    search.through(residents)
     home, other_cells = residents["cell"][0].as_py(), [[] for _ in range(len(residents))]
-    for cell, rows in tree.within_reach(locate(residents), distances[:, -1] / (1 + slack)):
+    for cell, rows in tree.within_reach(search.seekers, search.reach):
         if cell != home:
             for row in rows.tolist():
                 other_cells[row].append(cell)
-    found = _with_neighbors(residents, neighbors, distances)
-    return found.append_column("other_cells", pa.array(other_cells, pa.list_(pa.int32())))
+    return search.appended_to(residents).append_column("other_cells", pa.array(other_cells, pa.list_(pa.int32())))
 
 
 def search_away(k: int, slack: float, gathering: pa.Table) -> pa.Table:
     """Find a cell's visitors the residents within their `reach`, if any. Residents come without a reach."""
     gathering = gathering.sort_by("customer_id")
     visitors = gathering.filter(gathering["reach"].is_valid())
-    residents = gathering.filter(gathering["reach"].is_null())
     reach = visitors["reach"].to_numpy()
-    neighbors, distances = _nearest(visitors, residents, reach, k, slack)
-    return _with_neighbors(visitors.select(["customer_id"]), neighbors, distances).filter(distances[:, 0] < reach)
+    search = _Search(visitors, reach, k, slack)
+    search.through(gathering.filter(gathering["reach"].is_null()))
+    return search.appended_to(visitors.select(["customer_id"])).filter(search.distances[:, 0] < reach)
 
 
-def _nearest(
-    seekers: pa.Table, targets: pa.Table, reach: np.ndarray, k: int, slack: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and distances of each seeker's `k` nearest other targets; infinite where there are too few.
+class _Search:
+    """Each seeker's `k` nearest other customers so far, at infinite distance where there are too few.
 
-    Targets are cut into small blocks. A seeker tries its own block first, which shortens its `reach`, and
-    then only the blocks that are still within it.
+    A seeker's `reach` is how far it is still worth looking, and shrinks as nearer customers turn up.
     """
-    located_seekers, located_targets = locate(seekers), locate(targets)
-    origins, points = located_seekers[:, :_ID_AXIS], located_targets[:, :_ID_AXIS]
-    seeker_ids, ids = seekers["customer_id"].to_numpy(), targets["customer_id"].to_numpy()
-    best_ids, best = np.zeros((len(origins), k), np.int64), np.full((len(origins), k), np.inf)
-    reach = reach / (1 + slack)
-
-    def offer(block: np.ndarray, rows: np.ndarray) -> None:
-        inside, outside = points[block] - points[block[0]], origins[rows] - points[block[0]]
-        near = _lengths(outside - outside.clip(inside.min(axis=0), inside.max(axis=0))) < reach[rows]
-        rows, outside = rows[near], outside[near]
-        # A matrix product orders the block; distances are then taken directly, which keeps equal points at 0.
-        ordering = outside @ (-2 * inside.T)
-        ordering += _lengths(inside) ** 2
-        improves = ordering.min(axis=1) + _lengths(outside) ** 2 <= (reach[rows] * (1 + slack)) ** 2
-        rows, ordering = rows[improves], ordering[improves]
-        picked = block[np.argpartition(ordering, min(k, len(block) - 1), axis=1)[:, : k + 1]]
-        distances = _lengths(origins[rows, None] - points[picked])
-        distances[ids[picked] == seeker_ids[rows, None]] = np.inf
-        merged, merged_ids = np.hstack([best[rows], distances]), np.hstack([best_ids[rows], ids[picked]])
-        kept = np.argsort(merged, axis=1, kind="stable")[:, :k]
-        best[rows], best_ids[rows] = np.take_along_axis(merged, kept, 1), np.take_along_axis(merged_ids, kept, 1)
-        reach[rows] = np.minimum(reach[rows], best[rows, -1] / (1 + slack))
-
-    tree = SplitTree(located_targets, BLOCK_POINTS)
-    blocks, home = dict(tree.homes(located_targets)), tree.home_of(located_seekers)
-    for cell, rows in tree.homes(located_seekers):
-        offer(blocks[cell], rows)
-    for cell, rows in tree.within_reach(located_seekers, reach):
-        offer(blocks[cell], rows[home[rows] != cell])
-    return best_ids, best
+
+    def __init__(self, seekers: pa.Table, reach: np.ndarray, k: int, slack: float):
+        self._seeker_ids = seekers["customer_id"].to_numpy()
+        self._k = k
+        self._slack = slack
+        self.seekers = locate(seekers)
+        self.reach = reach / (1 + slack)
+        self.neighbors = np.zeros((len(seekers), k), np.int64)
+        self.distances = np.full((len(seekers), k), np.inf)
+
+    def through(self, targets: pa.Table) -> None:
+        """Cut `targets` into small blocks. A seeker tries its own block first, then those still within reach."""
+        points, ids = locate(targets), targets["customer_id"].to_numpy()
+        tree = SplitTree(points, BLOCK_POINTS)
+        blocks = {cell: (points[rows, :_ID_AXIS], ids[rows]) for cell, rows in tree.homes(points)}
+        for cell, rows in tree.homes(self.seekers):
+            self._try_block(rows, *blocks[cell])
+        home = tree.home_of(self.seekers)
+        for cell, rows in tree.within_reach(self.seekers, self.reach):
+            self._try_block(rows[home[rows] != cell], *blocks[cell])
+
+    def appended_to(self, rows: pa.Table) -> pa.Table:
+        """One row per seeker, with the arrays `neighbor_id` and `distance` added."""
+        offsets = np.arange(len(rows) + 1, dtype=np.int32) * self._k
+        rows = rows.append_column("neighbor_id", pa.ListArray.from_arrays(offsets, self.neighbors.ravel()))
+        return rows.append_column("distance", pa.ListArray.from_arrays(offsets, self.distances.ravel()))
+
+    def _try_block(self, rows: np.ndarray, block: np.ndarray, ids: np.ndarray) -> None:
+        origins = self.seekers[rows, :_ID_AXIS]
+        near = _lengths(origins - origins.clip(block.min(axis=0), block.max(axis=0))) < self.reach[rows]
+        rows, origins = rows[near], origins[near]
+        # Rough distances pick the candidates, one extra for the seeker itself. Exact ones keep equal points at 0.
+        rough = _rough_squared_distances(origins, block)
+        picked = np.argpartition(rough, min(self._k, len(block) - 1), axis=1)[:, : self._k + 1]
+        distances = _lengths(origins[:, None] - block[picked])
+        distances[ids[picked] == self._seeker_ids[rows, None]] = np.inf
+        self._keep_nearest(rows, ids[picked], distances)
+
+    def _keep_nearest(self, rows: np.ndarray, ids: np.ndarray, distances: np.ndarray) -> None:
+        ids, distances = np.hstack([self.neighbors[rows], ids]), np.hstack([self.distances[rows], distances])
+        nearest = np.argsort(distances, axis=1, kind="stable")[:, : self._k]
+        self.neighbors[rows] = np.take_along_axis(ids, nearest, axis=1)
+        self.distances[rows] = np.take_along_axis(distances, nearest, axis=1)
+        self.reach[rows] = np.minimum(self.reach[rows], self.distances[rows, -1] / (1 + self._slack))
 
 
 def _even_split(points: np.ndarray) -> tuple[int, float] | None:
@@ -162,7 +173,7 @@ def _lengths(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("...i,...i->...", vectors, vectors))
 
 
-def _with_neighbors(rows: pa.Table, neighbors: np.ndarray, distances: np.ndarray) -> pa.Table:
-    offsets = np.arange(len(rows) + 1, dtype=np.int32) * neighbors.shape[1]
-    rows = rows.append_column("neighbor_id", pa.ListArray.from_arrays(offsets, neighbors.ravel()))
-    return rows.append_column("distance", pa.ListArray.from_arrays(offsets, distances.ravel()))
+def _rough_squared_distances(origins: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """From every origin to every point, by one matrix product. Measuring from within the block limits rounding."""
+    origins, block = origins - block[0], block - block[0]
+    return origins @ (-2 * block.T) + _lengths(block) ** 2 + _lengths(origins)[:, None] ** 2

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -108,13 +109,13 @@ class Logistic:
 
 Classifier = Forest | Logistic
 
+CLASSIFIERS = {"forest": Forest, "logistic": Logistic}
+
 
 def fit_both(data: TrainingSet, training: Training = Training()) -> dict[str, Classifier]:
     """The forest and the logistic model, by name."""
-    forest, logistic = concurrently(
-        data.points.sparkSession, lambda: Forest.fit(data, training), lambda: Logistic.fit(data, training)
-    )
-    return {"forest": forest, "logistic": logistic}
+    fits = (partial(kind.fit, data, training) for kind in CLASSIFIERS.values())
+    return dict(zip(CLASSIFIERS, concurrently(data.points.sparkSession, *fits), strict=True))
 
 
 def predict_all(points: DataFrame, classifiers: Mapping[str, Classifier]) -> DataFrame:

@@ -4,13 +4,14 @@ import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import product
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staypower.ml import attribution, metrics
-from staypower.ml.classifiers import Classifier, Forest, Logistic, fit_both, predict_all
+from staypower.ml.classifiers import CLASSIFIERS, Classifier, Forest, Logistic, fit_both, predict_all
 from staypower.ml.model import ChurnModel
 from staypower.ml.scaling import Scaler
 from staypower.ml.splitting import class_sizes, with_fold, with_split
@@ -134,8 +135,10 @@ def _cross_validate(
 
     folds = concurrently(spark, *(partial(predict_fold, fold) for fold in range(training.folds)))
     areas = metrics.curve_areas(reduce(DataFrame.unionByName, folds), ["model_name", "fold_no"])
+    every_fold = small_table(spark, product(CLASSIFIERS, range(training.folds)), "model_name string, fold_no int")
+    results = every_fold.join(areas, every_fold.columns, "left").fillna(0, ["positives", "negatives"])
     model = Window.partitionBy("model_name")
-    return areas.drop("pr_auc").withColumns({
+    return results.drop("pr_auc").withColumns({
         "mean_auc": F.avg("roc_auc").over(model),
         "std_auc": F.stddev_pop("roc_auc").over(model),
     })

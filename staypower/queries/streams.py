@@ -82,9 +82,9 @@ def stream_high_risk_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_rescore_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earlier year's model's scores for the customers who buy through the feed, on all their history."""
-    scores = LiveScores(spark, new_run_folder(spark, "live-scores"))
+    scores = LiveScores(spark, new_run_folder(spark, "live-scores"), RESCORING_MOMENT)
     history, feed = _stream(spark, data_dir, "invoice_lines"), _stream(spark, data_dir)
-    scores.start(history, feed, save_prior_model(spark, data_dir), RESCORING_MOMENT, CATCH_UP).awaitTermination()
+    scores.start(history, feed, save_prior_model(spark, data_dir), CATCH_UP).awaitTermination()
     return scores.read().drop("return_rate")
 
 

@@ -78,6 +78,12 @@ class Training:
     scale_on_train_only: bool = False
     seed: int = SEED
 
+    def __post_init__(self) -> None:
+        if not 0 < self.test_share < 1:
+            raise ValueError(f"The test share must lie between 0 and 1, not at {self.test_share}")
+        if self.folds < 2 or min(self.neighbors, self.trees, self.background_rows) < 1:
+            raise ValueError("Training needs two folds, and one neighbour, tree and background row, or more")
+
 
 def _month_end(year: int, month: int) -> datetime:
     return datetime(year, month, calendar.monthrange(year, month)[1])

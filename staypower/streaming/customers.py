@@ -47,22 +47,27 @@ def running_profiles(history: DataFrame, feed: DataFrame, moment: datetime) -> D
 
 
 class LiveScores:
-    """The churn scores of the customers who have bought through the feed, kept under `folder`."""
+    """The churn scores, as of `moment`, of the customers who have bought through the feed by then.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._folder = folder
-        self._table = UpsertTable(spark, f"{folder}/table", f"{schemas.SCORES}, revenue_at_risk double", "customer_id")
+    The state counts only sales up to `moment`, so each moment has a folder of its own under `folder`.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, moment: datetime):
+        self._moment = moment
+        self._folder = f"{folder}/{moment.isoformat().replace(':', '')}"
+        schema = f"{schemas.SCORES}, revenue_at_risk double"
+        self._table = UpsertTable(spark, f"{self._folder}/table", schema, "customer_id")
 
     def start(
-        self, history: DataFrame, feed: DataFrame, model_path: str, moment: datetime, schedule: Schedule = Schedule()
+        self, history: DataFrame, feed: DataFrame, model_path: str, schedule: Schedule = Schedule()
     ) -> StreamingQuery:
-        """After every micro-batch, rescore the customers it touched with the saved model, as of `moment`.
+        """After every micro-batch, rescore the customers it touched with the saved model.
 
         `history` is a stream too, of the lines from before the feed, and is taken in once. From then on the
-        scores are those that a batch job would give. A restart must name the same `moment`.
+        scores are those that a batch job would give.
         """
         model = ChurnModel.load(feed.sparkSession, model_path)
-        scores = model.score_profiles(running_profiles(history, feed, moment)).select(self.read().columns)
+        scores = model.score_profiles(running_profiles(history, feed, self._moment)).select(self.read().columns)
         return start_batches(scores, self._table.upsert, self._folder, schedule)
 
     def read(self) -> DataFrame:

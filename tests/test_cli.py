@@ -41,6 +41,13 @@ def test_options_fill_the_settings_classes():
     assert arguments_for(options.job, options) == expected
 
 
+@pytest.mark.parametrize("setting", [{"cutoff": "2012-01-01"}, {"cutoff": "soon"}, {"test_share": 20}, {"folds": 1}])
+def test_impossible_settings_are_refused_before_any_work(tmp_path, capsys, setting):
+    with pytest.raises(SystemExit):
+        run("targets", lines="nowhere", output=tmp_path, **setting)
+    assert "error:" in capsys.readouterr().err
+
+
 def test_cleaning_publishes_sales_and_return_rates(spark, small_dir, workspace):
     cleaned = CleanFiles.read(spark, str(workspace))
     assert_same_rows(cleaned.sales, run_sql(cleaning_sql.EXPORT_SALES, small_dir))
@@ -121,4 +128,4 @@ def test_every_stream_job_catches_up(small_dir, workspace, tmp_path, job):
     }
     needed = {name: value for name, value in inputs.items() if name in job.__annotations__}
     assert run(job.__name__.replace("_", "-"), "--catch-up", output=tmp_path, **needed) == 0
-    assert (tmp_path / "checkpoint/commits/0").exists() and any(tmp_path.rglob("part-*.parquet"))
+    assert any(tmp_path.rglob("checkpoint/commits/0")) and any(tmp_path.rglob("part-*.parquet"))

@@ -104,6 +104,13 @@ def test_a_single_class_is_predicted_with_certainty(spark, odd_dir, label):
     assert {row.probability for row in prepared.predict(fit_both(prepared.training_set, QUICK)).collect()} == {label}
 
 
+def test_folds_without_customers_are_reported_as_empty(spark, odd_dir):
+    two_customers = read_features(spark, odd_dir).where("customer_id < 2")
+    folds = experiments.cross_validate_within_folds(two_customers, QUICK).toPandas()
+    assert len(folds) == 2 * QUICK.folds and folds.roc_auc.isna().all()
+    assert sorted(folds.positives + folds.negatives) == [0, 0, 1, 1, 1, 1]
+
+
 def test_training_on_nobody_fails_plainly(spark, empty_dir):
     with pytest.raises(ValueError, match="no customers"):
         Forest.fit(experiments.Holdout.prepare(read_features(spark, empty_dir)).training_set)

@@ -133,13 +133,14 @@ def test_live_scores_equal_batch_scores(spark, odd_dir, feed, output, run_with_c
     model = train_model(FeatureTable.of(read_features(spark, odd_dir)), Training(trees=20))
     model.save(spark, f"{output}/model")
     history = stream_parquet(spark, table_path(odd_dir, "invoice_lines"), schemas.INVOICE_LINES)
-    job = LiveScores(spark, output)
-    run_with_crash(lambda: job.start(history, feed, f"{output}/model", RESCORING_MOMENT, CATCH_UP))
+    job = LiveScores(spark, output, RESCORING_MOMENT)
+    run_with_crash(lambda: job.start(history, feed, f"{output}/model", CATCH_UP))
 
     fed = read_table(spark, odd_dir, "invoice_feed").select(*schemas.INVOICE_COLUMNS)
     profiles = customer_profiles(read_lines(spark, odd_dir).union(fed), RESCORING_MOMENT)
     buyers = profiles.join(sales_of(fed).where(dated_up_to(RESCORING_MOMENT)), "customer_id", "semi")
     assert_same_rows(job.read(), model.score_profiles(buyers).select(job.read().columns).toArrow())
+    assert LiveScores(spark, output, RESCORING_MOMENT.replace(month=4)).read().isEmpty()
 
 
 def test_revenue_that_rounds_up_beyond_the_live_table_is_set_aside(spark, tmp_path, output, caplog):
