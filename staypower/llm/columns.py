@@ -6,14 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def text_bytes() -> Column:
-    """The `text` in UTF-8, with no bytes for a null."""
-    return F.coalesce(F.col("text"), F.lit("")).cast("binary")
+def text_bytes(column: str = "text") -> Column:
+    """A text in UTF-8, with no bytes for a null."""
+    return F.coalesce(F.col(column), F.lit("")).cast("binary")
 
 
 def row_key() -> Column:
     """A join key that is never null, and that tells apart rows with one `doc_id` but different texts."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.hash(text_bytes()).alias("variant"))
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_bytes()).alias("text_hash"))
 
 
 def constant(value: object, data_type: str) -> Column:

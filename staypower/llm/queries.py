@@ -4,17 +4,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staypower.llm.columns import text_bytes
+from staypower.llm.jaccard_join import jaccard_join
+from staypower.llm.packing import pack_documents, pieces_of
 from staypower.llm.quality_classifier import score_quality
 from staypower.llm.quality_rules import judge_quality
+from staypower.llm.repeats import remove_repeats
 from staypower.llm.sharding import as_records, assign_shards, rebalance
+from staypower.llm.toxicity import score_toxicity
 from staypower.llm.vector_search import quantize, top_k
 from staypower.session import materialize, new_run_folder
 from staypower.sources.tables import read_table
 
 SHARDS = 40
 MIN_QUALITY_SCORE = 0.3
+MIN_TOXIC_SCORE = 0.5
 QUERY_STRIDE = 50
 NEIGHBORS = 5
+PACKING_TOKENIZER, END_OF_DOCUMENT = "word_bpe_49k.json", 1
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +46,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(scores, MIN_QUALITY_SCORE)
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing all repeats of 200 bytes or more takes from each document, with a digest of what it leaves."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.stop - span.start)
+    return remove_repeats(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's base counts, and whether the weighted votes of the quality rules keep it."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -53,6 +71,24 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), vectors, NEIGHBORS)
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a Jaccard similarity of 0.8 over shingles of five words."""
+    return jaccard_join(_documents(spark, data_dir))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
+    pieces = pieces_of(pack_documents(_documents(spark, data_dir), PACKING_TOKENIZER, END_OF_DOCUMENT))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, from weak voters and the labels that aren't held out."""
+    scores = score_toxicity(_documents(spark, data_dir), training_labels(spark, data_dir, "toxic"))
+    return _predictions(scores, MIN_TOXIC_SCORE)
+
+
 def held_out() -> Column:
     """Whether a document belongs to the fifth whose labels no model may learn from."""
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)

@@ -13,13 +13,13 @@ from pyspark.sql.pandas.types import from_arrow_type
 from staypower.llm.columns import text_bytes
 
 
-def per_text(function: Callable[[bytes], object], result: pa.DataType) -> Column:
-    """`function` of each row's `text`, which it gets as UTF-8 bytes."""
+def per_text(function: Callable[[bytes], object], result: pa.DataType, column: str | None = None) -> Column:
+    """`function` of each row's `text` as UTF-8 bytes, or of another binary `column`."""
 
     def of_texts(texts: pa.Array) -> pa.Array:
         return pa.array([function(text.as_py()) for text in texts], result)
 
-    return F.arrow_udf(of_texts, from_arrow_type(result))(text_bytes())
+    return F.arrow_udf(of_texts, from_arrow_type(result))(column or text_bytes())
 
 
 def bounded_batches(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
@@ -44,3 +44,8 @@ def offsets_of(lengths: Iterable[int]) -> np.ndarray:
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers of several ranges, one range after the other."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
+def changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before, as the first does."""
+    return np.append(True, values[1:] != values[:-1])[: len(values)]
