@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from staypower.llm.columns import text_bytes
 from staypower.llm.jaccard_join import jaccard_join
+from staypower.llm.licenses import fit_license_model, scan_licenses
 from staypower.llm.packing import pack_documents, pieces_of
 from staypower.llm.quality_classifier import score_quality
 from staypower.llm.quality_rules import judge_quality
 from staypower.llm.repeats import remove_repeats
+from staypower.llm.segmentation import decode, encode_nbest
 from staypower.llm.sharding import as_records, assign_shards, rebalance
 from staypower.llm.toxicity import score_toxicity
 from staypower.llm.vector_search import quantize, top_k
@@ -20,6 +22,7 @@ MIN_QUALITY_SCORE = 0.3
 MIN_TOXIC_SCORE = 0.5
 QUERY_STRIDE = 50
 NEIGHBORS = 5
+PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER, END_OF_DOCUMENT = "word_bpe_49k.json", 1
 
 
@@ -71,6 +74,18 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), vectors, NEIGHBORS)
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence families that each document names, with the paragraphs that name them."""
+    return scan_licenses(_documents(spark, data_dir), fit_license_model(spark))
+
+
+def best_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three best SentencePiece encodings of each document, and whether each decodes to the very text."""
+    encoded = encode_nbest(_documents(spark, data_dir), PIECE_MODEL)
+    round_trip = (F.xxhash64(decode("ids", PIECE_MODEL)) == F.col("text_hash")).alias("round_trip")
+    return encoded.select("doc_id", "rank", "score", F.size("ids").alias("n_pieces"), "ids", round_trip)
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class and number of links, at a Jaccard similarity of 0.8 over shingles of five words."""
     return jaccard_join(_documents(spark, data_dir))

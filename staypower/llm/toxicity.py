@@ -68,7 +68,9 @@ def drop_toxic(docs: DataFrame, labels: DataFrame | None = None, threshold: floa
     return docs.where(fit_toxicity_model(docs, labels).score() < threshold)
 
 
-def fit_toxicity_model(docs: DataFrame, labels: DataFrame | None = None, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
+def fit_toxicity_model(
+    docs: DataFrame, labels: DataFrame | None = None, max_examples: int = MAX_EXAMPLES
+) -> ToxicityModel:
     """Fit the label model on all documents, and the mined terms and the classifier on at most `max_examples`.
 
     `labels` has doc_id and a `label` of 1 for toxic and 0 for clean. Those with a null or without a document
@@ -115,7 +117,8 @@ def _telling_terms(examples: DataFrame, min_precision: float = 0.0) -> list[str]
 
     marked = examples.select(text_bytes().alias("bytes"), (F.col("target") >= 0.5).alias("is_toxic"))
     partial = marked.mapInArrow(count_terms, "term string, texts long, toxic long")
-    counts = settle(partial.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")).where("toxic > 1"))
+    summed = partial.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+    counts = settle(summed.where(F.col("toxic") > 1))
     total = counts.where(F.col("term") == "").first()
     if not total or total.toxic == total.texts:
         return []
@@ -134,7 +137,8 @@ def _with_posteriors(voted: DataFrame) -> DataFrame:
     counts, labels = (np.array([row[name] for row in tallies], float) for name in ("count", "target"))
     model = LabelModel.fit(votes, counts, labels)
     log.info("Voter accuracies: %s", dict(zip(VOTES, model.accuracies().round(3).tolist(), strict=True)))
-    log.info("Voter correlations: %s", {(VOTES[a], VOTES[b]): round(r, 2) for (a, b), r in model.correlations().items()})
+    for (voter, other), correlation in model.correlations().items():
+        log.info("Voters %s and %s correlate at %.2f", VOTES[voter], VOTES[other], correlation)
 
     posteriors = dict(zip((tuple(row.clues) for row in tallies), model.posterior(votes).tolist(), strict=True))
     by_pattern = small_table(voted.sparkSession, posteriors.items(), "clues array<string>, posterior double")
