@@ -10,10 +10,11 @@ it with the lowest hash, so equal windows have equal anchors, and only those nee
 4. The repeated windows are carried back to every copy of their segment.
 
 An anchor with too many different segments for a bucket, as at the edge of a very common passage, is split:
-its segments take the same steps again with whole windows as anchors.
+its segments take the same steps again with longer anchors, and at last with whole windows. Very frequent
+segments are counted before any shuffle, and the joins on them are of the kind that Spark splits when skewed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -23,13 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from staypower.functions.numbers import total
 from staypower.llm.bwt import merge, transform
 from staypower.llm.columns import row_key, text_bytes
 from staypower.llm.hashing import fold_windows, window_hashes
 from staypower.llm.storage import settle
 from staypower.llm.tasks import changes, offsets_of, per_text, ranges
-from staypower.operators.joins import join_lookup
-from staypower.session import shuffle_partitions
+from staypower.session import broadcast_if_small, shuffle_partitions
 
 MIN_REPEAT_BYTES = 200
 BUCKET_BYTES = 1 << 18
@@ -39,6 +40,8 @@ SHARDS_PER_BUCKET = 4
 _STRIDE = 1 << 16
 _POSITION_BITS = np.uint64((1 << 20) - 1)
 
+_BROADCAST_ANCHORS = 1_000_000
+
 _SEGMENT = pa.struct(
     {"start": pa.int32(), "length": pa.int32(), "anchor": pa.int64(), "digest": pa.int64(), "anchor_uses": pa.int8()}
 )
@@ -68,7 +71,8 @@ def _with_cuts(docs: DataFrame, window: int, bucket_bytes: int, whole_characters
     if not 2 <= window <= _STRIDE:
         raise ValueError(f"The length of a repeat must be between 2 and {_STRIDE} bytes")
     texts = docs.select(row_key().alias("key"), text_bytes().alias("bytes"), F.lit(1).cast("long").alias("copies"))
-    spans = _repeated_spans(texts, window, max(window // 4, 1), bucket_bytes)
+    anchor_lengths = sorted({max(window // 4, 1), window - window // 12, window})
+    spans = _repeated_spans(texts, anchor_lengths, bucket_bytes)
     by_text = settle(spans.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
     rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
     text = text_bytes("row.text")
@@ -83,36 +87,37 @@ def _with_cuts(docs: DataFrame, window: int, bucket_bytes: int, whole_characters
     )
 
 
-def _repeated_spans(texts: DataFrame, window: int, anchor_bytes: int, bucket_bytes: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, anchor_lengths: Sequence[int], bucket_bytes: int) -> DataFrame:
     """Spans (key, start, stop), which may overlap, of the repeated windows in `texts` (key, bytes, copies)."""
+    window, (anchor_bytes, *longer) = anchor_lengths[-1], anchor_lengths
     segments = _segments_with_shared_anchors(texts, window, anchor_bytes)
     distinct = _fetch_distinct(segments, texts)
-    size = F.sum(F.length("bytes")).alias("size")
-    anchors = settle(distinct.groupBy("anchor").agg(F.count("*").alias("count"), size))
-    crowded = (F.col("size") > bucket_bytes) & F.lit(anchor_bytes < window)
-    total_bytes, any_crowded = anchors.agg(F.sum(F.when(~crowded, F.col("size"))), F.bool_or(crowded)).first()
-    buckets = (total_bytes or 0) // bucket_bytes + 1
+    anchors = settle(distinct.groupBy("anchor").agg(F.sum(F.length("bytes")).alias("size")))
+    crowded = (F.col("size") > bucket_bytes) & bool(longer)
+    total_bytes, any_crowded = anchors.agg(total(F.col("size"), ~crowded), F.bool_or(crowded)).first()
+    buckets = total_bytes // bucket_bytes + 1
 
     if any_crowded:
-        distinct = settle(join_lookup(distinct, anchors, "anchor", anchors))
-        repeats = _search_buckets(distinct.where(~crowded), window, buckets)
-        repeats = repeats.unionByName(_repeated_spans(distinct.where(crowded), window, window, bucket_bytes))
+        crowds = broadcast_if_small(anchors.where(crowded).select("anchor"), _BROADCAST_ANCHORS)
+        repeats = _search_buckets(distinct.join(crowds, "anchor", "left_anti"), window, buckets)
+        repeats = repeats.union(_repeated_spans(distinct.join(crowds, "anchor", "left_semi"), longer, bucket_bytes))
     else:
         repeats = _search_buckets(distinct, window, buckets)
 
-    found = settle(repeats.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
-    copies = join_lookup(segments, found.withColumnRenamed("key", "segment"), "segment")
-    spans = copies.select("key", F.col("start").alias("shift"), F.inline("spans"))
-    return spans.select("key", *((F.col("shift") + F.col(end)).alias(end) for end in ("start", "stop")))
+    # All windows of a segment overlap, so its repeated ones cover a single span.
+    found = repeats.groupBy(F.col("key").alias("segment")).agg(F.min("start").alias("from"), F.max("stop").alias("to"))
+    return segments.join(settle(found).hint("shuffle_hash"), "segment").select(
+        "key", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("stop")
+    )
 
 
 def _segments_with_shared_anchors(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     cut = per_text(lambda text: list(_segments_of(text, window, anchor_bytes)), pa.list_(_SEGMENT), "bytes")
     segments = settle(texts.select("key", "copies", cut.alias("cut"))).select("key", "copies", F.inline("cut"))
-    uses = F.sum(F.col("copies") * F.col("anchor_uses")).alias("count")
-    shared = settle(segments.groupBy("anchor").agg(uses).where(F.col("count") > 1))
+    uses = F.sum(F.col("copies") * F.col("anchor_uses")).alias("uses")
+    shared = segments.groupBy("anchor").agg(uses).where(F.col("uses") > 1).select("anchor")
     name = F.unhex(F.concat(*(F.lpad(F.hex(part), 16, "0") for part in ("anchor", "digest")))).alias("segment")
-    candidates = join_lookup(segments.drop("anchor_uses"), shared.select("anchor"), "anchor", shared)
+    candidates = segments.join(settle(shared).hint("shuffle_hash"), "anchor", "left_semi")
     return settle(candidates.select("key", "start", "length", "copies", "anchor", name))
 
 
