@@ -19,31 +19,33 @@ MAX_REPEAT_PERCENT = 30
 
 GOOD, BAD = 1, -1
 
-# Each rule's vote, and the condition on a text's ratios under which it is cast.
-RULES = {
-    "many_symbols": (BAD, lambda text: text.symbols > 0.1),
-    "few_letters": (BAD, lambda text: text.letters < 0.8),
-    "few_bare_words": (BAD, lambda text: text.bare_words < 0.55),
-    "many_digits": (BAD, lambda text: text.digits > 0.3),
-    "odd_word_length": (BAD, lambda text: ~text.word_length.between(3, 10)),
-    "shouting": (BAD, lambda text: text.capitals > 0.4),
-    "many_exclamations": (BAD, lambda text: text.exclamations > 0.25),
-    "no_sentences": (BAD, lambda text: text.sentences == 0),
-    "stuttering": (BAD, lambda text: text.stutters > 0.2),
-    "repeated_passages": (BAD, lambda text: text.repeats > 0.25),
-    "repeated_lines": (BAD, lambda text: text.dup_lines > 0.3),
-    "repeated_pairs": (BAD, lambda text: text.distinct_pairs < 0.6),
-    "one_word_dominates": (BAD, lambda text: text.top_word > 0.25),
-    "small_vocabulary": (BAD, lambda text: text.variety < 0.78),
-    "runs_in_sentences": (
-        GOOD,
-        lambda text: text.sentences.between(0.01, 0.35) & (text.bare_words >= 0.6) & (text.stutters < 0.15),
+# Rules that vote bad when their condition on a text's ratios holds, and abstain otherwise.
+DEFECTS = {
+    "many_symbols": lambda text: text.symbols > 0.1,
+    "much_punctuation": lambda text: text.letters + text.digits < 0.8,
+    "few_bare_words": lambda text: text.bare_words < 0.55,
+    "many_digits": lambda text: text.digits > 0.3,
+    "odd_word_length": lambda text: ~text.word_length.between(3, 10),
+    "shouting": lambda text: text.capitals > 0.4,
+    "many_exclamations": lambda text: text.exclamations > 0.25,
+    "stuttering": lambda text: text.stutters > 0.2,
+    "repeated_passages": lambda text: text.repeats > 0.25,
+    "repeated_lines": lambda text: text.dup_lines > 0.3,
+    "repeated_pairs": lambda text: text.distinct_pairs < 0.6,
+    "one_word_dominates": lambda text: text.top_word > 0.25,
+    "small_vocabulary": lambda text: text.variety < 0.78,
+}
+
+# Rules that vote good when theirs holds, and bad otherwise.
+MERITS = {
+    "runs_in_sentences": lambda text: (
+        text.sentences.between(0.01, 0.35) & (text.bare_words >= 0.6) & (text.stutters < 0.15)
     ),
-    "varied_plain_words": (
-        GOOD,
-        lambda text: (text.letters >= 0.85) & (text.symbols < 0.05) & (text.top_word + text.stutters < 0.3),
+    "varied_plain_words": lambda text: (
+        (text.letters + text.digits >= 0.85) & (text.symbols < 0.05) & (text.top_word + text.stutters < 0.3)
     ),
 }
+RULES = (*DEFECTS, *MERITS)
 
 # A rule starts out as if it had been right in nine of ten votes, and is never trusted blindly nor inverted.
 _PRIOR_ACCURACY, _PRIOR_VOTES = 0.9, 10
@@ -101,11 +103,12 @@ def base_failed(counts: Column) -> Column:
 def votes_on(counts: Column) -> dict[str, Column]:
     """Every rule's vote, or 0 where it abstains."""
     ratios = ratios_of(counts)
-    return {rule: F.when(applies(ratios), vote).otherwise(0) for rule, (vote, applies) in RULES.items()}
+    defects = {rule: F.when(holds(ratios), BAD).otherwise(0) for rule, holds in DEFECTS.items()}
+    return defects | {rule: F.when(holds(ratios), GOOD).otherwise(BAD) for rule, holds in MERITS.items()}
 
 
 def fit_rules(counted: DataFrame) -> RuleModel:
-    """Fit on the `counts` of all documents. Only the tally of each pattern of votes, 2^16 at most, is collected."""
+    """Fit on the `counts` of all documents. Only the tally of each pattern of votes, 2^15 at most, is collected."""
     pattern = F.array(*votes_on(F.col("counts")).values()).alias("pattern")
     tallies = sorted(counted.select(pattern).groupBy("pattern").count().collect())
     patterns = np.array([row.pattern for row in tallies]).reshape(-1, len(RULES))
