@@ -135,8 +135,10 @@ def _normal_equations(examples: DataFrame, features: FourierMap) -> np.ndarray:
 
     cores = examples.sparkSession.sparkContext.defaultParallelism
     parts = examples.coalesce(cores).mapInArrow(partition_sum, "cell long, part double")
-    sums = parts.groupBy("cell").agg(F.sum("part").alias("total")).toArrow().sort_by("cell")
-    return sums["total"].to_numpy().reshape(shape)
+    sums = parts.groupBy("cell").agg(F.sum("part").alias("total")).toArrow()
+    equations = np.zeros(shape)
+    equations.flat[sums["cell"].to_numpy()] = sums["total"].to_numpy()
+    return equations
 
 
 def _left_out_scores(examples: DataFrame, features: FourierMap, inverse: np.ndarray, weights: np.ndarray) -> list:

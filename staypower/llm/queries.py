@@ -25,6 +25,21 @@ NEIGHBORS = 5
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER, END_OF_DOCUMENT = "word_bpe_49k.json", 1
 
+# What `nearest_embeddings` returns, in plain SQL for DuckDB.
+NEAREST_EMBEDDINGS_SQL = f"""
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+scored AS (
+    SELECT query.vec_id AS query_id, other.vec_id, list_inner_product(query.vector, other.vector)::BIGINT AS score
+    FROM vectors AS query JOIN vectors AS other ON query.vec_id <> other.vec_id
+    WHERE query.vec_id % {QUERY_STRIDE} = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+FROM scored QUALIFY rank <= {NEIGHBORS}
+"""
+
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard among 40 of near-equal bytes, and its place there (`slot`), from a new slot map."""

@@ -137,8 +137,8 @@ def _fetch_distinct(segments: DataFrame, texts: DataFrame) -> DataFrame:
 def _search_buckets(distinct: DataFrame, window: int, buckets: int) -> DataFrame:
     # Merging is heavy per byte, so buckets are dealt to tasks in turn rather than hashed and coalesced.
     tasks, bucket = shuffle_partitions(distinct.sparkSession), F.pmod(F.xxhash64("anchor"), F.lit(buckets))
-    dealt = distinct.withColumns({"bucket": bucket, "task": (bucket % tasks).cast("int")}).repartitionById(tasks, "task")
-    return dealt.groupBy("task", "bucket").applyInArrow(
+    dealt = distinct.withColumns({"bucket": bucket, "task": (bucket % tasks).cast("int")})
+    return dealt.repartitionById(tasks, "task").groupBy("task", "bucket").applyInArrow(
         lambda segments: _search_bucket(segments, window), "key binary, start int, stop int"
     )
 

@@ -131,7 +131,7 @@ def move_slots(shard_of: Sequence[int], sizes: Sequence[int], shards: int) -> li
         # Empty slots are dealt in turn, so that what comes to fill them is spread evenly too.
         taker = min(loads, key=loads.get) if size else slot % shards
         if owner in loads:
-            if not (uneven and 0 < size < 2 * min(loads[owner] - share, share - loads[taker])):
+            if not (uneven and 0 < size <= min(loads[owner] - share, share - loads[taker])):
                 continue
             loads[owner] -= size
         shard_of[slot] = taker

@@ -158,4 +158,5 @@ def _fit_classifier(examples: DataFrame, voters: Voters) -> ToxicityModel:
     vectors = CountVectorizerModel.from_vocabulary(clues, "clues", "features").transform(rows)
     trainer = LogisticRegression(weightCol="weight", regParam=_PENALTY / sum(classes.values()), standardization=False)
     fitted = trainer.setMaxIter(60).fit(vectors.coalesce(examples.sparkSession.sparkContext.defaultParallelism))
-    return ToxicityModel(voters, dict(zip(clues, fitted.coefficients.toArray().tolist(), strict=True)), fitted.intercept)
+    weights = dict(zip(clues, fitted.coefficients.toArray().tolist(), strict=True))
+    return ToxicityModel(voters, weights, fitted.intercept)
