@@ -39,11 +39,13 @@ def explain(
     given = features.select("customer_id", *scaler.names)
     # Every customer becomes over a hundred rows to score. Those are summed where they arise, unshuffled.
     spread = given.repartition(shuffle_partitions(features.sparkSession), "customer_id")
-    steps = classifier.with_probability(_walk(scaler.with_point(spread), background, seed), "scored")
-    reached = steps.withColumn("reached", F.expr("if(entered IS NULL, start.probability, scored)"))
-    credited = reached.groupBy(given.columns).agg(
-        F.array(*(_credit(place) / len(background) for place in range(len(scaler.names)))).alias("contribution"),
-        F.expr("max(reached) FILTER (WHERE entering IS NULL)").alias("probability"),
+    customers = classifier.with_probability(scaler.with_point(spread))
+    steps = classifier.with_probability(_walk(customers, background, seed), "reached").withColumns({
+        "entered_credit": F.expr("reached - if(step = 1, start.probability, 0)"),
+        "entering_credit": F.expr("if(step = size(turns) - 1, probability, 0) - reached"),
+    })
+    credited = steps.groupBy(*given.columns, "probability").agg(
+        F.array(*(_credit(place) / len(background) for place in range(len(scaler.names)))).alias("contribution")
     )
     per_feature = F.arrays_zip(
         F.lit(scaler.names).alias("feature_name"),
@@ -64,7 +66,8 @@ def rank_features(explanations: DataFrame) -> DataFrame:
 def _walk(points: DataFrame, background: Sequence[Row], seed: int) -> DataFrame:
     """One row per step, with its `point`, its walk's `start`, and the features that `entered` and are `entering`.
 
-    Features in which the customer and the background row agree change nothing, and take no step.
+    Features in which the customer and the background row agree change nothing, and take no step. Both ends
+    of a walk are scored already, and have no row unless it would have none at all.
     """
     places = range(len(background[0].point))
     as_json = json.dumps([row.asDict() for row in background])
@@ -77,7 +80,7 @@ def _walk(points: DataFrame, background: Sequence[Row], seed: int) -> DataFrame:
     return (
         points.select("*", F.posexplode(starts).alias("walk", "start"))
         .withColumn("turns", F.sort_array(lots)["place"])
-        .withColumn("step", F.expr("explode(sequence(0, size(turns)))"))
+        .withColumn("step", F.expr("explode(sequence(1, greatest(size(turns) - 1, 1)))"))
         .withColumn("taken", F.expr("slice(turns, 1, step)"))
         .withColumns({
             "entered": F.expr("get(turns, step - 1)"),
@@ -89,4 +92,4 @@ def _walk(points: DataFrame, background: Sequence[Row], seed: int) -> DataFrame:
 
 def _credit(place: int) -> Column:
     """The probabilities right after a feature's steps, less those right before."""
-    return F.expr(f"sum(CASE {place} WHEN entered THEN reached WHEN entering THEN -reached ELSE 0 END)")
+    return F.expr(f"sum(CASE {place} WHEN entered THEN entered_credit WHEN entering THEN entering_credit ELSE 0 END)")

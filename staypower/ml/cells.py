@@ -83,9 +83,9 @@ def place(tree: SplitTree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
 
 def search_home(tree: SplitTree, k: int, slack: float, residents: pa.Table) -> pa.Table:
-    """Find a cell's residents their neighbours in it, and name the other cells that may hold nearer ones."""
+    """Find each resident that `seeks` its neighbours in the cell, and name other cells that may hold nearer ones."""
     residents = residents.sort_by("customer_id")
-    search = _Search(residents, np.full(len(residents), np.inf), k, slack)
+    search = _Search(residents, np.where(residents["seeks"].to_numpy(), np.inf, 0), k, slack)
     search.through(residents)
     home, other_cells = residents["cell"][0].as_py(), [[] for _ in range(len(residents))]
     for cell, rows in tree.within_reach(search.seekers, search.reach):

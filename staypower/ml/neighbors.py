@@ -1,7 +1,7 @@
 """A nearest-neighbour self-join that never forms all pairs.
 
 1. Space is cut into cells of about equal population. A crowd of equal customers is cut by id.
-2. Every point is searched in its own cell.
+2. Every point that seeks neighbours is searched in its own cell.
 3. A point then visits only the cells that are nearer than its k-th neighbour so far.
 
 The cells come from a sample, but that affects only how even the tasks are, never the distances found.
@@ -24,21 +24,27 @@ FEW_CELLS = 16
 MAX_CELLS = 50_000
 SAMPLE_PER_CELL = 32
 
-_PLACED = "customer_id bigint, point array<double>, cell int"
+_PLACED = "customer_id bigint, point array<double>, seeks boolean, cell int"
 _FOUND = "neighbor_id array<bigint>, distance array<double>"
 
 
 def nearest_neighbors(
-    points: DataFrame, count: int, k: int, slack: float = 0.0, cell_points: int = CELL_POINTS
+    points: DataFrame,
+    count: int,
+    k: int,
+    slack: float = 0.0,
+    cell_points: int = CELL_POINTS,
+    seekers: DataFrame | None = None,
 ) -> DataFrame:
     """The `k` nearest other customers of each of `count` rows (customer_id, point), by Euclidean distance.
 
     Returns customer_id, neighbor_rank (from 1), neighbor_id and distance. The search is exact unless
     `slack` is positive: then less space is searched, and a distance may be up to 1 + `slack` times the
-    true one of its rank.
+    true one of its rank. With `seekers`, only those customers get neighbours, though from among all.
     """
     points, cell_points = points.select("customer_id", "point"), max(cell_points, count // MAX_CELLS)
-    at_home = _search_own_cells(points, _cut_space(points, max(count, 1), cell_points), k, slack)
+    tree = _cut_space(points, max(count, 1), cell_points)
+    at_home = _search_own_cells(_with_seeks(points, seekers), tree, k, slack)
     candidates = (
         at_home.select("customer_id", "neighbor_id", "distance")
         .unionByName(_search_other_cells(at_home, k, slack, cell_points))
@@ -50,6 +56,13 @@ def nearest_neighbors(
     return ranked.where(F.col("neighbor_rank") <= k)
 
 
+def _with_seeks(points: DataFrame, seekers: DataFrame | None) -> DataFrame:
+    if seekers is None:
+        return points.withColumn("seeks", F.lit(True))
+    marks = seekers.select("customer_id").distinct().withColumn("seeks", F.lit(True))
+    return points.join(marks, "customer_id", "left").fillna({"seeks": False})
+
+
 def _cut_space(points: DataFrame, count: int, cell_points: int) -> SplitTree:
     cells = max(count / cell_points, min(count / MIN_CELL_POINTS, FEW_CELLS))
     sample = points.where(random_fraction(SEED, "cells", "customer_id") < cells * SAMPLE_PER_CELL / count)

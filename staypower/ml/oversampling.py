@@ -8,7 +8,7 @@ from staypower.ml.neighbors import nearest_neighbors
 from staypower.ml.splitting import ClassSizes, class_sizes, minority_class
 from staypower.operators.ranking import Ordering
 from staypower.reporting import log
-from staypower.session import concurrently, materialize
+from staypower.session import materialize
 from staypower.settings import Training
 
 # The columns that tell where a synthetic row came from.
@@ -44,11 +44,8 @@ def oversample(points: DataFrame, sizes: ClassSizes, training: Training = Traini
 
 
 def _synthesize(parents: DataFrame, parent_count: int, count: int, training: Training) -> DataFrame:
-    starts, neighbors = concurrently(
-        parents.sparkSession,
-        lambda: materialize(_draw_starts(parents, parent_count, count, training)),
-        lambda: nearest_neighbors(parents, parent_count, training.neighbors),
-    )
+    starts = materialize(_draw_starts(parents, parent_count, count, training))
+    neighbors = nearest_neighbors(parents, parent_count, training.neighbors, seekers=starts)
     ends = parents.select(F.col("customer_id").alias("neighbor_id"), F.col("point").alias("end_point"))
     between = F.zip_with("point", "end_point", lambda start, end: start + F.col("gap") * (end - start))
     return (

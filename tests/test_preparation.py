@@ -93,6 +93,12 @@ def test_few_customers_get_all_others_as_neighbors(spark, count):
     np.testing.assert_allclose(*checked_distances(found, range(count), points))
 
 
+def test_only_seekers_get_neighbors_and_get_the_same_ones(spark):
+    points, seekers = points_frame(spark, np.random.default_rng(1).normal(size=(600, 3))), "customer_id % 3 = 0"
+    few = nearest_neighbors(points, 600, 5, cell_points=50, seekers=points.where(seekers))
+    assert_same_rows(few, nearest_neighbors(points, 600, 5, cell_points=50).where(seekers).toArrow())
+
+
 def test_a_crowd_of_equal_customers_is_cut_into_small_cells():
     crowd_with_ids = np.column_stack([np.ones((1_000, 3)), np.arange(1_000)])
     assert max(len(rows) for _, rows in SplitTree(crowd_with_ids, 50).homes(crowd_with_ids)) <= 50
@@ -118,6 +124,13 @@ def test_synthetic_rows_lie_between_near_neighbors(spark, request, data):
     np.testing.assert_allclose(made[FEATURES], between, atol=1e-9)
 
 
+def test_class_sizes_are_logged_before_and_after_oversampling(spark, caplog):
+    points = points_frame(spark, np.eye(12), np.arange(12) >= 4)
+    with caplog.at_level("INFO", "staypower"):
+        oversample(points, class_sizes(points))
+    assert "Class sizes before balancing: {0: 4, 1: 8}; after: {0: 8, 1: 8}" in caplog.messages
+
+
 @pytest.mark.parametrize(("active", "rows_after"), [(0, 12), (1, 12), (2, 20), (6, 12)])
 def test_oversampling_needs_two_customers_and_an_imbalance(spark, active, rows_after):
     points = points_frame(spark, np.eye(12), np.arange(12) >= active)
