@@ -24,9 +24,14 @@ def campaign_segment(recency: Column, frequency: Column) -> Column:
 
 def score_segment(r_score: Column, f_score: Column) -> Column:
     """The six segments of the marts, from recency and frequency quintiles where 5 is best."""
-    recent = F.when(f_score >= 4, "Champion").when(f_score == 3, "Loyal Customer").otherwise("New Customer")
-    lapsing = F.when(r_score == 3, "Potential Loyalist").otherwise("At Risk")
-    return F.when(r_score >= 4, recent).when(f_score >= 3, lapsing).otherwise("Lost Customer")
+    return (
+        F.when((r_score >= 4) & (f_score >= 4), "Champion")
+        .when((r_score >= 4) & (f_score == 3), "Loyal Customer")
+        .when(r_score >= 4, "New Customer")
+        .when((r_score == 3) & (f_score >= 3), "Potential Loyalist")
+        .when((r_score <= 2) & (f_score >= 3), "At Risk")
+        .otherwise("Lost Customer")
+    )
 
 
 def is_high_risk(probability: Column) -> Column:

@@ -21,10 +21,11 @@ RULE_SEGMENT = """
          ELSE 'Potential Loyalist' END"""
 
 SCORE_SEGMENT = """
-    CASE WHEN r_score >= 4
-         THEN CASE WHEN f_score >= 4 THEN 'Champion' WHEN f_score = 3 THEN 'Loyal Customer'
-                   ELSE 'New Customer' END
-         WHEN f_score >= 3 THEN IF(r_score = 3, 'Potential Loyalist', 'At Risk')
+    CASE WHEN r_score >= 4 AND f_score >= 4 THEN 'Champion'
+         WHEN r_score >= 4 AND f_score = 3 THEN 'Loyal Customer'
+         WHEN r_score >= 4 THEN 'New Customer'
+         WHEN r_score = 3 AND f_score >= 3 THEN 'Potential Loyalist'
+         WHEN r_score <= 2 AND f_score >= 3 THEN 'At Risk'
          ELSE 'Lost Customer' END"""
 
 RISK_BAND = """
