@@ -9,16 +9,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staypower.functions.numbers import ratio
-from staypower.operators.ranking import Ordering
-from staypower.session import broadcast_if_small
+from staypower.functions.numbers import ratio, total, unit_bin
+from staypower.operators.joins import join_lookup
+from staypower.operators.ranking import Ordering, with_bounds_passed
+from staypower.session import materialize
 
 DECISION_THRESHOLD = 0.5
 BY_MODEL = ("model_name",)
+CALIBRATION_BINS = 10
 
-# The compact summary has 2^10 - 1 cuts of 8 bytes per model, so this many models broadcast in 8 MB.
+# The compact summary has 2^10 - 1 cuts per model.
 _CUT_BITS = 10
-_BROADCAST_MODELS = 1_000
 
 
 def predicts_churn() -> Column:
@@ -87,7 +88,7 @@ def precision_recall_points(predictions: DataFrame, groups: Sequence[str] = BY_M
 
 
 def approx_curve_areas(predictions: DataFrame) -> DataFrame:
-    """`curve_areas` per model from about 2,000 bins, without shuffling or sorting the predictions.
+    """`curve_areas` per model from about 2,000 bins, without sorting, or shuffling a large model's predictions.
 
     Bins lie on and between quantiles of the churned customers' probabilities. No bin that mixes
     probabilities holds much over 0.1% of them, which keeps ROC-AUC within 0.001 and the precision-recall
@@ -96,14 +97,10 @@ def approx_curve_areas(predictions: DataFrame) -> DataFrame:
     last_cut = 2**_CUT_BITS - 2
     shares = F.expr(f"array({', '.join(f'{cut} / {last_cut}' for cut in range(last_cut + 1))})")
     churned_probability = F.when(F.col("churned") == 1, F.col("probability"))
-    cuts = predictions.groupBy("model_name").agg(F.percentile_approx(churned_probability, shares).alias("cuts"))
-    located = predictions.join(broadcast_if_small(cuts, _BROADCAST_MODELS), "model_name")
-
-    # A binary search for the number of cuts below each probability.
-    located = located.withColumn("below", F.lit(0))
-    for step in (2**bit for bit in reversed(range(_CUT_BITS))):
-        passed = F.get("cuts", F.col("below") + step - 1) < F.col("probability")
-        located = located.withColumn("below", F.when(passed, F.col("below") + step).otherwise(F.col("below")))
+    cuts = F.percentile_approx(churned_probability, shares).alias("cuts")
+    models = materialize(predictions.groupBy("model_name").agg(cuts, F.count("*").alias("count")))
+    with_cuts = join_lookup(predictions, models.drop("count"), "model_name", key_rows=models)
+    located = with_bounds_passed(with_cuts, "below", F.col("probability"), F.col("cuts"), _CUT_BITS)
     on_cut = F.get("cuts", F.col("below")).eqNullSafe(F.col("probability")).cast("int")
     bins = _count_classes(located, "model_name", (2 * F.col("below") + on_cut).alias("bin"))
 
@@ -117,6 +114,21 @@ def approx_curve_areas(predictions: DataFrame) -> DataFrame:
     return _areas(points, BY_MODEL).withColumn("pr_auc", F.when(F.col("negatives") > 0, F.col("pr_auc")))
 
 
+def calibration(predictions: DataFrame, customers: DataFrame, bins: int = CALIBRATION_BINS) -> DataFrame:
+    """Per model and bin of probability, predicted beside real churn: in customers, and in their `monetary`.
+
+    Someone who isn't among `customers` counts with a spend of 0.
+    """
+    valued = predictions.join(customers.select("customer_id", "monetary"), "customer_id", "left")
+    return valued.groupBy("model_name", unit_bin(F.col("probability"), bins).alias("bin_no")).agg(
+        F.count("*").alias("customers"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg((F.col("churned") == 1).cast("int")).alias("churn_rate"),
+        total(F.col("monetary") * F.col("probability")).alias("revenue_at_risk"),
+        total(F.col("monetary"), F.col("churned") == 1).alias("churned_monetary"),
+    )
+
+
 def _class_scores(hits: str, false_alarms: str, misses: str) -> dict[str, Column]:
     hit, false_alarm, miss = F.col(hits), F.col(false_alarms), F.col(misses)
     return {

@@ -2,7 +2,7 @@
 
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staypower.functions.numbers import total
@@ -11,9 +11,6 @@ from staypower.operators.risk import headline_figures, target_order
 from staypower.settings import Campaign
 from staypower.sources.tables import small_table
 
-# Campaigns up to this size are picked by a top-k, and larger ones by a distributed sort.
-TOP_K_LIMIT = 10_000
-
 _OUTCOME_COLUMNS = ("targeted", "campaign_spend", "revenue_saved", "net_return", "roi_pct")
 
 
@@ -48,16 +45,14 @@ def profit_curve(customers: DataFrame, campaign: Campaign = Campaign()) -> DataF
 
 
 def roi_by_plan(customers: DataFrame, plans: DataFrame) -> DataFrame:
-    """The outcome of every plan. Customers are ranked once, and each plan looks up its own size.
+    """The outcome of every plan. Only the customers near the end of some plan's list are sorted.
 
     A plan contacts no more customers than are at high risk, but picks them from all customers.
     """
     high_risk = headline_figures(customers).select("high_risk_customers").first()[0]
     targeted = F.greatest(F.least("target_count", F.lit(high_risk)), F.lit(0))
     sized = with_default_settings(plans).withColumn("targeted", targeted)
-    ranked = rank_targets(customers.select("customer_id", "revenue_at_risk"))
-    at_size = ranked.select(F.col("target_rank").alias("targeted"), "reached_revenue")
-    reached = sized.join(at_size.join(sized, "targeted", "semi"), "targeted", "left")
+    reached = sized.join(_reached_at(customers, sized.agg(F.collect_set("targeted")).scalar()), "targeted", "left")
     return _with_outcome(reached.fillna({"reached_revenue": 0.0})).select("plan_id", *_OUTCOME_COLUMNS)
 
 
@@ -66,18 +61,21 @@ def campaign_overview(customers: DataFrame, campaign: Campaign = Campaign()) ->
     headline = headline_figures(customers)
     figures = headline.first()
     targeted = max(min(campaign.target_count, figures.high_risk_customers), 0)
-    candidates = customers.select("customer_id", "revenue_at_risk")
-    if targeted <= TOP_K_LIMIT:
-        chosen = candidates.orderBy(*target_order()).limit(targeted)
-    else:
-        chosen = rank_targets(candidates).where(F.col("target_rank") <= targeted)
-    reached = chosen.agg(total(F.col("revenue_at_risk"))).first()[0]
+    reached = _reached_at(customers, F.array(F.lit(targeted))).agg(total(F.col("reached_revenue"))).first()[0]
 
     schema = f"{headline.schema.toDDL()}, targeted bigint, reached_revenue double"
     overview = small_table(customers.sparkSession, [(*figures, targeted, reached)], schema)
     return _with_outcome(_with_settings(overview, campaign)).select(*headline.columns, *_OUTCOME_COLUMNS)
 
 
+def _reached_at(customers: DataFrame, sizes: Column) -> DataFrame:
+    """For each number `targeted` in the array `sizes`, the revenue at risk of that many first targets."""
+    targets = Ordering.in_place(customers, [-F.col("revenue_at_risk"), F.col("customer_id")])
+    return targets.at(sizes, ["revenue_at_risk"]).select(
+        F.col("position").alias("targeted"), F.col("running_revenue_at_risk").alias("reached_revenue")
+    )
+
+
 def _with_settings(frame: DataFrame, campaign: Campaign) -> DataFrame:
     return frame.withColumns({name: F.lit(value) for name, value in asdict(campaign).items()})
 

@@ -1,7 +1,6 @@
 """Acquisition cohorts: customers grouped by the month of their first dated sale.
 
-Cohort tables start from one row per customer and month, so a window over a customer holds at most one
-row per calendar month, however many lines they have.
+A customer's lines are reduced to their calendar months before the shuffle, however many lines they have.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,7 +35,9 @@ def retention(sales: DataFrame, approximate: bool = False) -> DataFrame:
     With `approximate`, customers are counted with HyperLogLog sketches.
     """
     sketched = F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", _SKETCH_BITS))
-    cells = _cohort_cells(sales, sketched if approximate else F.count("*"))
+    customers = _dated(sales).groupBy("customer_id").agg(F.collect_set("month").alias("months"))
+    active = customers.select("customer_id", F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+    cells = _cohort_cells(active, sketched if approximate else F.count("*"))
     share = F.col("active_customers") / F.col("cohort_size")
     return cells.select("cohort_month", "month_offset", "active_customers", "cohort_size", share.alias("retention"))
 
@@ -51,7 +52,9 @@ def retention_matrix(cells: DataFrame, months: int = MATRIX_MONTHS) -> DataFrame
 def revenue_by_cohort(sales: DataFrame) -> DataFrame:
     """Each cohort's revenue per month since, so far, and so far per customer acquired."""
     so_far = F.sum("revenue").over(Window.partitionBy("cohort_month").orderBy("month_offset")).cast("double")
-    return _cohort_cells(sales, F.count("*")).select(
+    months = _dated(sales).groupBy("customer_id", "month").agg(F.sum("revenue").alias("revenue"))
+    active = months.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+    return _cohort_cells(active, F.count("*"), F.sum("revenue").alias("revenue")).select(
         "cohort_month",
         "month_offset",
         F.col("revenue").cast("double"),
@@ -60,15 +63,15 @@ def revenue_by_cohort(sales: DataFrame) -> DataFrame:
     )
 
 
-def _cohort_cells(sales: DataFrame, count_customers: Column) -> DataFrame:
-    dated = sales.where(F.col("invoice_date").isNotNull())
-    months = dated.groupBy("customer_id", month_index(F.col("invoice_date")).alias("month")).agg(
-        F.sum("revenue").alias("revenue")
-    )
+def _dated(sales: DataFrame) -> DataFrame:
+    return sales.where(F.col("invoice_date").isNotNull()).withColumn("month", month_index(F.col("invoice_date")))
+
+
+def _cohort_cells(active: DataFrame, count_customers: Column, *more: Column) -> DataFrame:
+    """From one row per customer and `month` in which they bought, one row per `cohort` and month since."""
     cells = (
-        months.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
-        .groupBy("cohort", (F.col("month") - F.col("cohort")).alias("month_offset"))
-        .agg(count_customers.alias("active_customers"), F.sum("revenue").alias("revenue"))
+        active.groupBy("cohort", (F.col("month") - F.col("cohort")).alias("month_offset"))
+        .agg(count_customers.alias("active_customers"), *more)
         .withColumn("cohort_month", month_label(F.col("cohort")))
     )
     from_start = Window.partitionBy("cohort_month").orderBy("month_offset")

@@ -12,12 +12,17 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from staypower.functions.chance import random_bits
 from staypower.functions.numbers import count_true
 from staypower.session import materialize, shuffle_partitions
+from staypower.settings import SEED
 
 _SLICE = "_slice"
 _ROWS = "_rows"
 
+# Slices at sampled rows are uneven, so there are many more of them than tasks, within a limit.
+_BOUNDS_PER_TASK, _MAX_BOUND_BITS = 8, 16
+
 
 @dataclass(frozen=True)
 class Ordering:
@@ -34,6 +39,19 @@ class Ordering:
         ranged = frame.repartitionByRange(*groups, *order)
         return cls(materialize(ranged.withColumn(_SLICE, F.spark_partition_id())), order, groups)
 
+    @classmethod
+    def in_place(cls, frame: DataFrame, keys: Sequence[Column], groups: Sequence[str] = ()) -> Self:
+        """The ascending order of numeric `keys`, sliced at fixed bounds so that no row has to move to be counted.
+
+        This suits `at`. `frame` is read three times, so it should be a stored table.
+        """
+        place = F.struct(*groups, *(key.alias(f"key_{number}") for number, key in enumerate(keys)))
+        bits = min((_BOUNDS_PER_TASK * shuffle_partitions(frame.sparkSession)).bit_length(), _MAX_BOUND_BITS)
+        sample = frame.select(place.alias("place")).orderBy(random_bits(SEED, "bounds", "place")).limit(2**bits - 1)
+        as_json = sample.agg(F.to_json(F.sort_array(F.collect_list("place")))).first()[0]
+        bounds = F.from_json(F.lit(as_json), f"array<{sample.schema['place'].dataType.simpleString()}>")
+        return cls(with_bounds_passed(frame, _SLICE, place, bounds, bits), keys, groups)
+
     @classmethod
     def by_lot(cls, frame: DataFrame, lot: Column, keys: Sequence[str], groups: Sequence[str] = ()) -> Self:
         """The order of a repeatable `lot` that is uniform from 0 to 1, and so gives even slices by itself."""
@@ -42,34 +60,34 @@ class Ordering:
 
     def numbered(self, sums: Sequence[str] = ()) -> DataFrame:
         """All rows with their `position` in the group, from 1, and `running_<name>` and `total_<name>` of `sums`."""
-        so_far = self._in_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        running = {f"running_{name}": F.col(_before(name)) + F.sum(name).over(so_far) for name in sums}
         carries = _one_task_per_slice(self._carries(sums)).hint("shuffle_hash")
-        return (
-            _one_task_per_slice(self.sliced)
-            .join(carries, [*self.groups, _SLICE])
-            .withColumns({"position": self._position(), **running})
-            .drop(_SLICE, _ROWS, "group_size", *map(_before, [_ROWS, *sums]))
-        )
+        return self._accumulate(_one_task_per_slice(self.sliced).join(carries, [*self.groups, _SLICE]), sums)
 
-    def rows_at(self, positions: Sequence[Column]) -> list[Row]:
-        """Fetch the rows at a few `positions`, expressions of `group_size`, in each of a few groups.
+    def at(self, positions: Column, sums: Sequence[str] = ()) -> DataFrame:
+        """The rows of `numbered` at a few `positions` in each of a few groups. Only their slices are sorted.
 
-        Only the slices that hold such a row are sorted. Positions outside a group give no row.
+        `positions` is an array, which may depend on `group_size`. Those outside a group give no row.
         """
-        wanted = self._carries(()).withColumn("wanted", F.explode(F.array(*positions)))
-        hits = wanted.where((F.col("wanted") - F.col(_before(_ROWS))).between(1, F.col(_ROWS)))
-        slices = hits.groupBy(*self.groups, _SLICE, _before(_ROWS)).agg(F.collect_list("wanted").alias("wanted"))
-        candidates = self.sliced.join(F.broadcast(slices), [*self.groups, _SLICE])
-        found = candidates.withColumn("position", self._position()).where(F.expr("array_contains(wanted, position)"))
-        return found.select(self.sliced.columns).drop(_SLICE).collect()
+        inside = F.filter("wanted", lambda position: (position - F.col(_before(_ROWS))).between(1, F.col(_ROWS)))
+        slices = self._carries(sums).withColumn("wanted", positions)
+        hits = slices.withColumn("wanted", inside).where(F.size("wanted") > 0)
+        rows = self._accumulate(self.sliced.join(F.broadcast(hits), [*self.groups, _SLICE]), sums)
+        return rows.where(F.expr("array_contains(wanted, position)")).drop("wanted")
+
+    def rows_at(self, positions: Sequence[Column]) -> list[Row]:
+        """Fetch the rows of `at`, as they were given."""
+        return self.at(F.array(*positions)).select(self.sliced.drop(_SLICE).columns).collect()
+
+    def _accumulate(self, with_carries: DataFrame, sums: Sequence[str]) -> DataFrame:
+        so_far = self._in_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        running = {f"running_{name}": F.col(_before(name)) + F.sum(name).over(so_far) for name in sums}
+        position = F.col(_before(_ROWS)) + F.row_number().over(self._in_slice())
+        numbered = with_carries.withColumns({"position": position, **running})
+        return numbered.drop(_SLICE, _ROWS, "group_size", *map(_before, [_ROWS, *sums]))
 
     def _in_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.groups, _SLICE).orderBy(*self.order)
 
-    def _position(self) -> Column:
-        return F.col(_before(_ROWS)) + F.row_number().over(self._in_slice())
-
     def _carries(self, sums: Sequence[str]) -> DataFrame:
         """One row per group and slice, with what the slices before it and the whole group add up to."""
         in_group = Window.partitionBy(*self.groups)
@@ -87,6 +105,14 @@ class Ordering:
         )
 
 
+def with_bounds_passed(frame: DataFrame, name: str, value: Column, bounds: Column, bits: int) -> DataFrame:
+    """Add how many of the sorted `bounds`, fewer than 2 to the power `bits`, lie below `value`: a binary search."""
+    frame, below = frame.withColumn(name, F.lit(0)), F.col(name)
+    for step in (2**bit for bit in reversed(range(bits))):
+        frame = frame.withColumn(name, F.when(F.get(bounds, below + step - 1) < value, below + step).otherwise(below))
+    return frame
+
+
 def at_or_after(value: Column, key: Column, first_value: object, first_key: object) -> Column:
     """Whether a row comes no earlier than a given one, by ascending `value` with nulls first and then by `key`."""
     if first_value is None:
@@ -103,14 +129,14 @@ def top_ranked(frame: DataFrame, order: Sequence[Column], count: int, rank: str)
 def with_tiles(frame: DataFrame, measures: Mapping[str, Column], key: str, tiles: int) -> DataFrame:
     """Add SQL's NTILE over the whole table for each of several numeric measures, under its name.
 
-    Each is ordered ascending with nulls first, ties by the unique `key`. One shuffle of the measures finds
-    the row on which every tile starts; a row's tile then follows from comparing it with those few.
+    Each is ordered ascending with nulls first, ties by the unique `key`. Only the slices in which a tile
+    starts are shuffled, to find its first row; a row's tile then follows from comparing it with those few.
     """
     frame = materialize(frame)
     stacked = frame.select(F.posexplode(F.array(*measures.values())).alias("measure", "value"), F.col(key).alias("key"))
     size, larger_tiles = F.expr(f"group_size DIV {tiles}"), F.col("group_size") % tiles
     starts = [passed * size + F.least(F.lit(passed), larger_tiles) + 1 for passed in range(1, tiles)]
-    firsts = Ordering.by(stacked, [F.asc("value"), F.asc("key")], ["measure"]).rows_at(starts) if starts else []
+    firsts = Ordering.in_place(stacked, [F.col("value"), F.col("key")], ["measure"]).rows_at(starts) if starts else []
 
     def tile(number: int, value: Column) -> Column:
         own_firsts = (first for first in firsts if first.measure == number)

@@ -35,6 +35,11 @@ def approx_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.approx_curve_areas(_read_predictions(spark, data_dir))
 
 
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's predicted churn and revenue at risk beside what happened, in ten bins of probability."""
+    return metrics.calibration(_read_predictions(spark, data_dir), read_table(spark, data_dir, "prior_scores"))
+
+
 def threshold_profit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default campaign's expected profit at each threshold from 10% to 90%."""
     return thresholds.profit_sweep(_forest_predictions_with_spend(spark, data_dir))

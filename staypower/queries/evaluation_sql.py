@@ -91,3 +91,11 @@ SELECT plan_id, choice.threshold_pct, choice.customers,
 FROM (SELECT *, unnest((SELECT list(selections) FROM selections)) AS choice FROM campaign_plans)
 QUALIFY row_number() OVER (PARTITION BY plan_id ORDER BY profit DESC, choice.threshold_pct) = 1
 """
+
+CALIBRATION_BINS = """
+SELECT model_name, least(greatest(floor(10 * probability), 0), 9)::INT AS bin_no, count(*) AS customers,
+       avg(probability) AS mean_probability, avg((churned = 1)::INT) AS churn_rate,
+       sum(coalesce(monetary, 0) * probability) AS revenue_at_risk,
+       sum(IF(churned = 1, coalesce(monetary, 0), 0)) AS churned_monetary
+FROM prior_holdout LEFT JOIN prior_scores USING (customer_id) GROUP BY ALL
+"""

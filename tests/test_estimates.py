@@ -5,9 +5,9 @@ import pytest
 
 from staypower.ml import metrics
 from staypower.operators import cohorts
-from staypower.queries import evaluation, exploration
+from staypower.queries import evaluation, exploration, marts_sql
 from staypower.sources.tables import read_table
-from tests.support import pairwise_auc
+from tests.support import assert_same_rows, pairwise_auc, run_sql
 
 EITHER_DATA = pytest.mark.parametrize("data", ["medium_dir", "odd_dir"])
 
@@ -40,7 +40,10 @@ def test_sketched_retention_of_large_cohorts(spark):
 
 @EITHER_DATA
 def test_sketched_quintiles(spark, request, data):
-    scored = exploration.approx_quintile_scores(spark, request.getfixturevalue(data)).toPandas()
+    folder, measures = request.getfixturevalue(data), ["customer_id", "recency_days", "frequency", "monetary"]
+    estimated = exploration.approx_quintile_scores(spark, folder)
+    assert_same_rows(estimated.select(measures), run_sql(marts_sql.CUSTOMER_SEGMENTS, folder).select(measures))
+    scored = estimated.toPandas()
     scored["freshness"] = -scored.recency_days.fillna(np.inf)
     for measure, score in {"freshness": "r_score", "frequency": "f_score", "monetary": "m_score"}.items():
         before, up_to = (scored[measure].rank(method=method) / len(scored) for method in ("min", "max"))

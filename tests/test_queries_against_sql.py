@@ -68,6 +68,7 @@ STATEMENTS = {
     evaluation.roc_auc_by_model: evaluation_sql.ROC_AREAS,
     evaluation.pr_auc_by_model: evaluation_sql.PRECISION_RECALL_AREAS,
     evaluation.precision_recall_curve: evaluation_sql.PRECISION_RECALL_POINTS,
+    evaluation.probability_calibration: evaluation_sql.CALIBRATION_BINS,
     evaluation.threshold_profit_sweep: evaluation_sql.PROFIT_SWEEP,
     evaluation.best_profit_thresholds: evaluation_sql.BEST_THRESHOLDS,
     evaluation.best_threshold_per_plan: evaluation_sql.BEST_THRESHOLD_PER_PLAN,

@@ -126,9 +126,9 @@ def test_a_costly_campaign_has_its_best_threshold_inside_the_grid(spark):
     assert tuple(thresholds.best_thresholds(sweep).first()) == (1, 30, 1, 400.0, 50, 350.0)
 
 
-@pytest.mark.parametrize("target_count", [0, 7, campaigns.TOP_K_LIMIT + 1])
+@pytest.mark.parametrize("target_count", [0, 7, 10_001])
 def test_campaigns_of_any_size_take_the_largest_accounts(spark, target_count):
-    size = campaigns.TOP_K_LIMIT + 50
+    size = 10_050
     accounts = spark.range(size).selectExpr("id AS customer_id", "double(id) AS revenue_at_risk")
     customers = accounts.withColumn("churn_probability", F.lit(1.0))
     overview = campaigns.campaign_overview(customers, Campaign(2, 50, target_count)).first()
