@@ -7,37 +7,43 @@ from pyspark.sql import DataFrame, SparkSession
 from staypower.functions.lines import dated_up_to
 from staypower.operators.cleaning import sales_of
 from staypower.operators.features import customer_profiles
-from staypower.operators.return_rates import return_rates
 from staypower.operators.scenarios import scenario_table
 from staypower.plans import chains, intake, marts, reports
+from staypower.plans.backtest import backtest_model
 from staypower.plans.feature_table import FeatureTable, build_features
 from staypower.plans.ledger import TotalsLedger
 from staypower.plans.training import score_customers, score_scenarios, train_and_report
 from staypower.reporting import report
-from staypower.settings import REPORTING_DATE, Campaign, Periods, Scenario, Training
+from staypower.session import today
+from staypower.settings import Campaign, Periods, Scenario, Training
 from staypower.sources import schemas
 from staypower.sources.exports import read_export
-from staypower.sources.files import write_parquet
+from staypower.sources.files import TableFormat, write_parquet
+from staypower.sources.tables import read_scores
 from staypower.sources.warehouse import configured_warehouse
 
 CHECK_FAILED = 1
+PARQUET = TableFormat.PARQUET
 
 
-def clean(spark: SparkSession, exports: str, output: str) -> None:
+def clean(spark: SparkSession, exports: str, output: str, date_format: str | None = None) -> None:
     """Clean raw CSV exports into sales and return rates, setting unreadable lines aside."""
-    intake.clean_export(read_export(spark, exports), output)
+    intake.clean_export(read_export(spark, exports), output, date_format)
 
 
-def features(spark: SparkSession, cleaned: str, output: str, periods: Periods) -> None:
+def features(
+    spark: SparkSession, cleaned: str, output: str, periods: Periods, table_format: TableFormat = PARQUET
+) -> None:
     """Build the labelled feature table from the output of `clean`."""
-    files = intake.CleanFiles.read(spark, cleaned)
-    build_features(files.sales, output, periods, files.return_rates)
+    files = intake.CleanFiles.read(spark, cleaned).for_many_scans()
+    build_features(files.sales, output, periods, files.return_rates, table_format=table_format)
 
 
-def features_from_lines(spark: SparkSession, lines: str, output: str, periods: Periods, leak_free: bool) -> None:
+def features_from_lines(
+    spark: SparkSession, lines: str, output: str, periods: Periods, leak_free: bool, table_format: TableFormat = PARQUET
+) -> None:
     """Build the labelled feature table from a Parquet table of uncleaned invoice lines."""
-    table = _read_lines(spark, lines)
-    build_features(table, output, periods, return_rates(table, periods.cutoff) if leak_free else None)
+    build_features(_read_lines(spark, lines), output, periods, leak_free=leak_free, table_format=table_format)
 
 
 def load(spark: SparkSession, cleaned: str, features: str, warehouse: str) -> None:
@@ -46,29 +52,56 @@ def load(spark: SparkSession, cleaned: str, features: str, warehouse: str) -> No
     marts.load_tables(configured_warehouse(spark, warehouse), sales, table.rows)
 
 
-def publish(spark: SparkSession, warehouse: str, reporting_date: date = REPORTING_DATE) -> int:
+def publish(spark: SparkSession, warehouse: str, reporting_date: date | None = None) -> int:
     """Publish the staging model and both marts, and check them. Exits with 1 if a check fails."""
     target = configured_warehouse(spark, warehouse)
-    marts.publish_models(target, reporting_date)
+    marts.publish_models(target, reporting_date or today(spark))
     return 0 if marts.check_models(target).where("NOT passed").isEmpty() else CHECK_FAILED
 
 
+def add_sales(
+    spark: SparkSession, lines: str, warehouse: str, load_no: int, reporting_date: date | None = None
+) -> None:
+    """Add a numbered load to the warehouse's sales and refresh the marts. Repeating a load changes nothing."""
+    sales = sales_of(_read_lines(spark, lines))
+    changes = marts.add_sales(configured_warehouse(spark, warehouse), sales, load_no, reporting_date)
+    report("Changes of segment", changes.groupBy("previous_segment", "segment_label").count())
+
+
 def refresh(
-    spark: SparkSession, exports: str, output: str, periods: Periods, reporting_date: date = REPORTING_DATE
+    spark: SparkSession,
+    exports: str,
+    output: str,
+    periods: Periods,
+    reporting_date: date | None = None,
+    date_format: str | None = None,
 ) -> None:
     """Run clean, features, load and publish in one go. Failed checks are reported, and stop nothing."""
-    warehouse = configured_warehouse(spark, f"{output}/warehouse")
-    chains.export_to_marts(read_export(spark, exports), output, warehouse, periods, reporting_date)
+    warehouse, reporting_date = configured_warehouse(spark, f"{output}/warehouse"), reporting_date or today(spark)
+    chains.export_to_marts(read_export(spark, exports), output, warehouse, periods, reporting_date, date_format)
 
 
 def explore(spark: SparkSession, cleaned: str, features: str, output: str) -> None:
     """Write the tables behind the charts of revenue, churn by segment, returns and cohorts."""
-    reports.explore(intake.CleanFiles.read(spark, cleaned).sales, FeatureTable.read(spark, features).rows, output)
+    sales = intake.CleanFiles.read(spark, cleaned).for_many_scans().sales
+    reports.explore(sales, FeatureTable.read(spark, features).rows, output)
 
 
-def train(spark: SparkSession, features: str, output: str, training: Training, campaign: Campaign) -> None:
+def train(
+    spark: SparkSession,
+    features: str,
+    output: str,
+    training: Training,
+    campaign: Campaign,
+    table_format: TableFormat = PARQUET,
+) -> None:
     """Train, evaluate, explain and save the churn model, and score every customer."""
-    train_and_report(FeatureTable.read(spark, features), output, training, campaign)
+    train_and_report(FeatureTable.read(spark, features), output, training, campaign, table_format)
+
+
+def backtest(spark: SparkSession, lines: str, month_ends: list[date], output: str, training: Training) -> None:
+    """Score past month ends with models of what was known then, and compare with the churn that followed."""
+    backtest_model(_read_lines(spark, lines), month_ends, output, training)
 
 
 def targets(spark: SparkSession, lines: str, output: str, periods: Periods, training: Training) -> None:
@@ -77,10 +110,12 @@ def targets(spark: SparkSession, lines: str, output: str, periods: Periods, trai
     report("First targets", ranked.orderBy("target_rank"))
 
 
-def score(spark: SparkSession, lines: str, model: str, as_of: datetime, output: str) -> None:
+def score(
+    spark: SparkSession, lines: str, model: str, as_of: datetime, output: str, table_format: TableFormat = PARQUET
+) -> None:
     """Score customers with a saved model, on their invoice lines up to a given time."""
     known = _read_lines(spark, lines).where(dated_up_to(as_of))
-    score_customers(customer_profiles(known, as_of), model, output)
+    score_customers(customer_profiles(known, as_of), model, output, table_format)
 
 
 def what_if(spark: SparkSession, scenarios: str, model: str, output: str) -> None:
@@ -97,12 +132,27 @@ def predict(spark: SparkSession, model: str, scenario: Scenario) -> None:
 
 def dashboard(spark: SparkSession, scores: str, output: str, campaign: Campaign) -> None:
     """Write the dashboard's tables from scored customers, with the outcome of one campaign."""
-    reports.refresh_dashboard(spark.read.schema(schemas.SCORES).parquet(scores), output, campaign)
+    reports.refresh_dashboard(read_scores(spark, scores), output, campaign)
+
+
+def dashboard_from_exports(
+    spark: SparkSession,
+    exports: str,
+    output: str,
+    periods: Periods,
+    training: Training,
+    campaign: Campaign,
+    date_format: str | None = None,
+    table_format: TableFormat = TableFormat.CSV,
+) -> None:
+    """Clean, build features, train, score and write the dashboard's tables in one go."""
+    export_lines = read_export(spark, exports)
+    chains.export_to_dashboard(export_lines, output, periods, training, campaign, date_format, table_format)
 
 
 def merge(spark: SparkSession, lines: str, ledger: str, load_no: int) -> None:
     """Merge a numbered load of invoice lines into stored customer totals. Repeating a load changes nothing."""
-    TotalsLedger(spark, ledger).merge(sales_of(_read_lines(spark, lines)), load_no)
+    TotalsLedger(spark, ledger).merge(_read_lines(spark, lines), load_no)
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -115,13 +165,16 @@ JOBS = (
     features_from_lines,
     load,
     publish,
+    add_sales,
     refresh,
     explore,
     train,
+    backtest,
     targets,
     score,
     what_if,
     predict,
     dashboard,
+    dashboard_from_exports,
     merge,
 )

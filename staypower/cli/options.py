@@ -7,7 +7,18 @@ from dataclasses import is_dataclass
 from datetime import date, datetime
 from typing import Any
 
-_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
+
+def day(text: str) -> date | None:
+    """A date, or None for 'today', which only the session's time zone can settle."""
+    return None if text == "today" else date.fromisoformat(text)
+
+
+def days(text: str) -> list[date]:
+    """Dates separated by commas."""
+    return [date.fromisoformat(one) for one in text.split(",")]
+
+
+_PARSERS = {date | None: day, list[date]: days, datetime: datetime.fromisoformat, str | None: str}
 
 # An option means the same in every job that has it. Those not listed are explained by their names.
 _HELP = {
@@ -15,21 +26,24 @@ _HELP = {
     "cleaned": "the output folder of `clean`",
     "lines": "a Parquet table of uncleaned invoice lines",
     "feed": "the folder in which the live feed's Parquet files arrive",
-    "features": "the output folder of `features`, or a Parquet table of labelled features",
-    "scores": "a Parquet table of scored customers",
+    "features": "the output folder of `features`, or a Parquet or CSV table of labelled features",
+    "scores": "a Parquet or CSV table of scored customers",
     "scenarios": "a Parquet table of hypothetical customers",
     "model": "the folder of a saved model",
     "ledger": "the folder of the stored totals",
     "warehouse": "the folder for the files of catalog tables",
     "output": "the folder under which the job writes its tables",
     "as_of": "the time at which customers are measured, like 2011-12-31 or 2011-12-31T18:00",
-    "load_no": "the number of this load, counting from 0",
+    "reporting_date": "the day from which recency counts, like 2012-01-01; by default today",
+    "month_ends": "the snapshots to score, like 2011-08-31,2011-09-30",
+    "date_format": "how the files write their dates, like 'dd.MM.yyyy HH:mm'; by default inferred for each",
+    "table_format": "parquet or csv, for the features or scores that the job writes",
+    "load_no": "the number of this load; the history is load 0",
     "catch_up": "stop once the backlog is done",
     "leak_free": "count return rates only up to the cutoff",
     "scale_on_train_only": "fit the scaler without the held-out customers",
     "inverse_penalty": "C of the logistic model; smaller is more regularized",
     "background_rows": "training rows that attributions are measured against",
-    "batches": "batches drawn before they repeat",
     "size": "sales per batch",
 }
 
@@ -44,8 +58,8 @@ def add_command(commands: argparse._SubParsersAction, job: Callable) -> None:
         meaning = _HELP.get(parameter.name, "")
         if kind is bool:
             parser.add_argument(flag, action="store_true", help=meaning)
-        elif parameter.default is parameter.empty:
-            parser.add_argument(flag, type=kind, required=True, help=meaning)
+        elif parameter.default in (parameter.empty, None):
+            parser.add_argument(flag, type=kind, required=parameter.default is not None, help=meaning)
         else:
             parser.add_argument(flag, type=kind, default=parameter.default, help=f"{meaning} (default: %(default)s)")
 

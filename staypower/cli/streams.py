@@ -4,24 +4,24 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staypower.operators.sampling import Urn
 from staypower.plans.intake import CleanFiles
 from staypower.sources import schemas
+from staypower.sources.tables import read_scores
 from staypower.sources.warehouse import configured_warehouse
 from staypower.streaming import summaries
 from staypower.streaming.customers import LiveScores
 from staypower.streaming.landing import LandingCleaner
 from staypower.streaming.live_table import LiveTransactions
-from staypower.streaming.replay import BATCH_SIZE, BATCHES, replay_sales
-from staypower.streaming.runner import Schedule, stream_parquet, stream_text
+from staypower.streaming.replay import BATCH_SIZE, start_replay
+from staypower.streaming.runner import Schedule, stream_parquet
 from staypower.streaming.sales import DistinctSales, HighRiskPurchases
 
 
-def replay(
-    spark: SparkSession, cleaned: str, output: str, schedule: Schedule, batches: int = BATCHES, size: int = BATCH_SIZE
-) -> None:
-    """Insert a random batch of past sales into the live table at every interval."""
-    feed = replay_sales(CleanFiles.read(spark, cleaned).sales, batches, size)
-    _live_table(spark, output).start(feed, schedule).awaitTermination()
+def replay(spark: SparkSession, cleaned: str, output: str, schedule: Schedule, size: int = BATCH_SIZE) -> None:
+    """Insert a fresh random batch of past sales into the live table at every interval."""
+    sales = Urn.open(CleanFiles.read(spark, cleaned).sales, f"{output}/numbered_sales")
+    start_replay(sales, _live_table(spark, output), schedule, size).awaitTermination()
 
 
 def stream_live(spark: SparkSession, feed: str, output: str, schedule: Schedule) -> None:
@@ -29,9 +29,11 @@ def stream_live(spark: SparkSession, feed: str, output: str, schedule: Schedule)
     _live_table(spark, output).start(_follow(spark, feed), schedule).awaitTermination()
 
 
-def stream_clean(spark: SparkSession, exports: str, output: str, schedule: Schedule) -> None:
+def stream_clean(
+    spark: SparkSession, exports: str, output: str, schedule: Schedule, date_format: str | None = None
+) -> None:
     """Clean raw CSV exports as they land in a folder."""
-    LandingCleaner(spark, output).start_on_files(stream_text(spark, exports), schedule).awaitTermination()
+    LandingCleaner(spark, output).start_on_files(exports, schedule, date_format).awaitTermination()
 
 
 def stream_totals(spark: SparkSession, feed: str, output: str, schedule: Schedule) -> None:
@@ -61,7 +63,7 @@ def stream_distinct(spark: SparkSession, feed: str, output: str, schedule: Sched
 
 def stream_high_risk(spark: SparkSession, feed: str, scores: str, output: str, schedule: Schedule) -> None:
     """Flag purchases by customers whom stored scores rate as high risk."""
-    stored = spark.read.schema(schemas.SCORES).parquet(scores)
+    stored = read_scores(spark, scores)
     HighRiskPurchases(spark, output).start(_follow(spark, feed), stored, schedule).awaitTermination()
 
 
@@ -69,7 +71,7 @@ def stream_scores(
     spark: SparkSession, feed: str, lines: str, model: str, as_of: datetime, output: str, schedule: Schedule
 ) -> None:
     """Keep the churn scores of the feed's customers current, starting from their earlier invoice lines."""
-    history = stream_parquet(spark, lines, schemas.INVOICE_LINES)
+    history = spark.read.schema(schemas.INVOICE_LINES).parquet(lines)
     LiveScores(spark, output, as_of).start(history, _follow(spark, feed), model, schedule).awaitTermination()
 
 

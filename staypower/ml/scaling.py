@@ -8,8 +8,8 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staypower.operators.countries import FLAG_PREFIX
 from staypower.sources.files import write_parquet
+from staypower.sources.schemas import FLAG_PREFIX
 from staypower.sources.tables import small_table
 
 # The measures that every model sees, in order. The table's country flags follow them.

@@ -9,15 +9,17 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from staypower.operators.ranking import Ordering
 from staypower.sources.files import write_parquet
+from staypower.sources.schemas import FLAG_PREFIX
 from staypower.sources.tables import small_table
 
 KEPT_COUNTRIES = 5
 OTHER = "Other"
-FLAG_PREFIX = "country_"
 
+_GROUP_METADATA = "country_group"
 _SAVED_SCHEMA = "country_group string, column_name string"
 
 
@@ -66,10 +68,13 @@ class CountryGroups:
         return cls(columns)
 
     @classmethod
-    def from_columns(cls, columns: Iterable[str]) -> Self:
-        """Recover the groups of a table that came without them: country_new_zealand is 'New Zealand'."""
-        flags = [name for name in columns if name.startswith(FLAG_PREFIX)]
-        return cls({name.removeprefix(FLAG_PREFIX).replace("_", " ").title(): name for name in flags})
+    def of(cls, features: DataFrame) -> Self:
+        """Recover the groups of a table that came without them, from what `encode` noted on its flags.
+
+        In a table built elsewhere, the column names have to do: country_EIRE is 'EIRE', and a name in
+        snake case, like country_new_zealand, is taken for 'New Zealand'.
+        """
+        return cls({_group_behind(flag): flag.name for flag in features.schema if flag.name.startswith(FLAG_PREFIX)})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -85,14 +90,17 @@ class CountryGroups:
         return F.when(country.isin(list(self.columns)), country).otherwise(OTHER)
 
     def encode(self, customers: DataFrame) -> DataFrame:
-        """Replace the column `country` with one 0/1 column per group."""
+        """Replace the column `country` with one 0/1 column per group, whose metadata holds the group's name."""
         group = self.group_of(F.col("country"))
-        flags = {column: (group == name).cast("int") for name, column in self.columns.items()}
-        return customers.withColumns(flags).drop("country")
+        flags = (
+            (group == name).cast("int").alias(column, metadata={_GROUP_METADATA: name})
+            for name, column in self.columns.items()
+        )
+        return customers.select("*", *flags).drop("country")
 
     def decode(self) -> Column:
         """The group whose flag is set in an encoded row."""
-        flagged = (F.when(F.col(column) == 1, name) for name, column in self.columns.items())
+        flagged = (F.when(F.col(f"`{column}`") == 1, name) for name, column in self.columns.items())
         return F.coalesce(*flagged, F.lit(OTHER))
 
     def encode_long(self, customers: DataFrame) -> DataFrame:
@@ -105,6 +113,12 @@ class CountryGroups:
         )
 
 
+def _group_behind(flag: StructField) -> str:
+    name = flag.name.removeprefix(FLAG_PREFIX)
+    spelt_out = name.replace("_", " ").title() if re.fullmatch(r"[a-z0-9_]+", name) else name
+    return flag.metadata.get(_GROUP_METADATA, spelt_out)
+
+
 def _unused_column_name(group: str, used: set[str]) -> str:
     """A snake_case name that any warehouse accepts. Groups that differ only in case get a number."""
     plain = unicodedata.normalize("NFKD", group).encode("ascii", "ignore").decode().lower()

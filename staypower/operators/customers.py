@@ -24,15 +24,14 @@ def avg_order_value() -> Column:
 
 
 def customer_totals(sales: DataFrame) -> DataFrame:
-    """Each customer's purchase dates, invoices, products, units and exact spend.
+    """Each customer's purchase dates, invoices, products, units and exact spend, in two shuffles and no join."""
+    totals = totals_with_values(sales, counted_values(sales).distinct())
+    return totals.withColumn("avg_order_value", avg_order_value())
 
-    The two distinct counts are separate aggregates, which shuffles less than expanding every line three
-    times, and lets Catalyst drop the product count where nobody selects it.
-    """
-    by_customer = sales.groupBy("customer_id")
-    totals = by_customer.agg(*_line_measures(), F.count_distinct("invoice_no").alias("frequency"))
-    products = by_customer.agg(F.count_distinct("stock_code").alias("unique_products"))
-    return totals.join(products, "customer_id", "left").withColumn("avg_order_value", avg_order_value())
+
+def invoice_totals(sales: DataFrame) -> DataFrame:
+    """The same without products, which make up most of what is shuffled. One scan is enough for these."""
+    return sales.groupBy("customer_id").agg(*line_measures(), F.count_distinct("invoice_no").alias("frequency"))
 
 
 def counted_values(sales: DataFrame) -> DataFrame:
@@ -42,23 +41,23 @@ def counted_values(sales: DataFrame) -> DataFrame:
     return sales.select("customer_id", F.inline(F.array(invoice, product))).where(F.col("value").isNotNull())
 
 
-def totals_with_values(sales: DataFrame, values: DataFrame, *more: Column, counted: Column | bool = True) -> DataFrame:
-    """Customer totals that add up across loads or micro-batches, with any `more` aggregates of `sales`.
+def value_counts() -> list[Column]:
+    """The aggregates `frequency` and `unique_products` over distinct `counted_values`."""
+    return [F.count_if("is_invoice").alias("frequency"), F.count_if(~F.col("is_invoice")).alias("unique_products")]
+
+
+def totals_with_values(sales: DataFrame, values: DataFrame) -> DataFrame:
+    """Customer totals that add up across loads or micro-batches.
 
     Invoices and products are counted from `values`: those `counted_values` that haven't been seen before.
-    The other totals come from the rows of `sales` that meet `counted`.
     """
-    return sales.unionByName(values, allowMissingColumns=True).groupBy("customer_id").agg(
-        *_line_measures(counted),
-        F.count_if("is_invoice").alias("frequency"),
-        F.count_if(~F.col("is_invoice")).alias("unique_products"),
-        *more,
-    )
+    parts = sales.unionByName(values, allowMissingColumns=True)
+    return parts.groupBy("customer_id").agg(*line_measures(), *value_counts())
 
 
 def totals_as_of(sales: DataFrame, moment: datetime) -> DataFrame:
-    """Customer totals of the sales up to `moment`, with `recency` and `tenure` in whole days."""
-    return with_day_counts(customer_totals(sales.where(dated_up_to(moment))), moment)
+    """The `invoice_totals` of the sales up to `moment`, with `recency` and `tenure` in whole days."""
+    return with_day_counts(invoice_totals(sales.where(dated_up_to(moment))), moment)
 
 
 def with_day_counts(totals: DataFrame, moment: datetime) -> DataFrame:
@@ -107,7 +106,8 @@ def period_counts(sales: DataFrame, periods: Periods) -> DataFrame:
     return with_empty_groups(counts, "period_name", PERIOD_NAMES)
 
 
-def _line_measures(counted: Column | bool = True) -> list[Column]:
+def line_measures(counted: Column | bool = True) -> list[Column]:
+    """The aggregates for purchase dates, units, lines and spend, over the sales that meet `counted`."""
     date, quantity, revenue = (F.when(F.lit(counted), F.col(name)) for name in ("invoice_date", "quantity", "revenue"))
     return [
         F.min(date).alias("first_purchase_date"),
@@ -116,3 +116,12 @@ def _line_measures(counted: Column | bool = True) -> list[Column]:
         F.count(quantity).alias("line_count"),
         F.sum(revenue).cast(MONEY_TOTAL).alias("monetary"),
     ]
+
+
+def merged_line_measures() -> list[Column]:
+    """The `line_measures` of a whole, from those of its parts."""
+    return [
+        F.min("first_purchase_date").alias("first_purchase_date"),
+        F.max("last_purchase_date").alias("last_purchase_date"),
+        *(F.sum(name).alias(name) for name in ("total_items", "line_count", "monetary")),
+    ]

@@ -7,31 +7,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staypower.functions.dates import instant, season, whole_days
-from staypower.functions.lines import dated_up_to, in_label_period, is_sale
+from staypower.functions.lines import dated_up_to, in_label_period, is_sale, line_value
 from staypower.functions.numbers import count_true
 from staypower.operators.cleaning import sales_of
 from staypower.operators.countries import commonest_country
-from staypower.operators.customers import avg_order_value, customer_totals, with_day_counts
+from staypower.operators.customers import (
+    avg_order_value,
+    counted_values,
+    line_measures,
+    merged_line_measures,
+    value_counts,
+    with_day_counts,
+)
 from staypower.operators.return_rates import movements, return_rate, unit_sums
 from staypower.settings import Periods
 
 
-def measure_customers(lines: DataFrame, moment: datetime, **tallies: Column) -> DataFrame:
-    """Every customer's totals and home `country` up to `moment`, and their units over all dates.
+def measure_by_country(lines: DataFrame, moment: datetime, leak_free: bool = False, **tallies: Column) -> DataFrame:
+    """All measures that add up, per customer and `country`. Lines other than sales up to `moment` have no country.
 
-    Totals are null for customers without a sale by then. Each of `tallies` adds a count of the customer's
-    sales that meet it. Countries, units and tallies all come from one pass over the lines.
+    Units are counted over all dates, or if `leak_free` only up to `moment`. Each of `tallies` adds a count
+    of the sales that meet it.
     """
     known = is_sale() & dated_up_to(moment)
-    per_country = movements(lines).groupBy("customer_id", F.when(known, F.col("country")).alias("country")).agg(
+    valued = movements(lines).withColumn("revenue", line_value())
+    return valued.groupBy("customer_id", F.when(known, F.col("country")).alias("country")).agg(
         F.count("*").alias("lines"),
-        *unit_sums(),
+        *line_measures(known),
+        *unit_sums(dated_up_to(moment) if leak_free else True),
         *(F.count_if(is_sale() & condition).alias(name) for name, condition in tallies.items()),
     )
-    habits = per_country.groupBy("customer_id").agg(
-        commonest_country(), *(F.sum(name).alias(name) for name in ("units_sold", "units_returned", *tallies))
-    )
-    return habits.join(customer_totals(sales_of(lines).where(dated_up_to(moment))), "customer_id", "left")
+
+
+def measure_customers(lines: DataFrame, moment: datetime, leak_free: bool = False, **tallies: Column) -> DataFrame:
+    """The same per customer, with their home `country`. A second pass counts their invoices and products."""
+    sums = (F.sum(name).alias(name) for name in ("units_sold", "units_returned", *tallies))
+    by_country = measure_by_country(lines, moment, leak_free, **tallies)
+    totals = by_country.groupBy("customer_id").agg(commonest_country(), *merged_line_measures(), *sums)
+    values = counted_values(sales_of(lines).where(dated_up_to(moment))).distinct()
+    counted = totals.join(values.groupBy("customer_id").agg(*value_counts()), "customer_id", "left")
+    return counted.fillna(0, ["frequency", "unique_products"])
 
 
 def as_profiles(measured: DataFrame, moment: datetime, *kept: Column | str) -> DataFrame:
@@ -59,15 +74,15 @@ def customer_profiles(lines: DataFrame, moment: datetime) -> DataFrame:
     return as_profiles(measure_customers(lines, moment), moment)
 
 
-def measure_with_label(lines: DataFrame, periods: Periods) -> DataFrame:
+def measure_with_label(lines: DataFrame, periods: Periods, leak_free: bool = False) -> DataFrame:
     """`measure_customers` at the cutoff, with `label_lines` and `churned`: whether there are none of those."""
-    measured = measure_customers(lines, periods.cutoff, label_lines=in_label_period(periods))
+    measured = measure_customers(lines, periods.cutoff, leak_free, label_lines=in_label_period(periods))
     return measured.withColumn("churned", (F.col("label_lines") == 0).cast("int"))
 
 
-def labelled_profiles(lines: DataFrame, periods: Periods) -> DataFrame:
+def labelled_profiles(lines: DataFrame, periods: Periods, leak_free: bool = False) -> DataFrame:
     """The profiles at the cutoff, each with the label `churned` from the period after it."""
-    return as_profiles(measure_with_label(lines, periods), periods.cutoff, "churned")
+    return as_profiles(measure_with_label(lines, periods, leak_free), periods.cutoff, "churned")
 
 
 def with_return_rates(profiles: DataFrame, rates: DataFrame) -> DataFrame:

@@ -1,44 +1,103 @@
-"""Random batches of rows, for replaying history as a live feed."""
+"""Random batches of rows, for replaying history as a live feed.
+
+Rows need no key, and their order doesn't matter: they are put in the order of a hash of their content,
+their *lot*. A draw is a position in that order, which follows from the seed and the batch's number alone.
+"""
+
+import json
+from collections.abc import Iterable
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staypower.functions.chance import random_below
+from staypower.functions.chance import random_fraction
+from staypower.operators.ranking import Ordering
 from staypower.settings import SEED
+from staypower.sources.files import is_file, write_parquet
 from staypower.sources.tables import small_table
 
-BUCKETS = 1 << 16
-
-_DRAWS_SCHEMA = "batch_no int, draw_no int, _bucket bigint, _index bigint"
+# Lots are cut into ever finer buckets, 2 to these powers, until no bucket with a draw has more rows than this.
+MAX_BUCKET_ROWS = 256
+_BUCKET_BITS = (16, 24, 32, 40, 48)
 
 
 def draw_batches(rows: DataFrame, batches: int, size: int, seed: int = SEED) -> DataFrame:
     """Draw independent batches of `size` rows each, uniformly and without replacement inside a batch.
 
-    Rows need no key, and their order doesn't matter. They are hashed by content into buckets, and a draw
-    is a place in a bucket. Only the buckets that were hit are shuffled, with equal rows as one.
+    Counts alone narrow each draw down to a small bucket. Only the rows of those buckets are shuffled, with
+    equal rows as one, so their number doesn't grow with the table.
     """
-    columns = rows.columns
-    bucketed = rows.withColumn("_bucket", random_below(BUCKETS, seed, "draw", *columns))
-    counts = bucketed.groupBy("_bucket").count().toArrow().sort_by("_bucket")
-    places = _draw_places(counts["_bucket"].to_numpy(), counts["count"].to_numpy(), batches, size, seed)
-    draws = small_table(rows.sparkSession, places, _DRAWS_SCHEMA)
-
-    distinct = bucketed.join(draws, "_bucket", "semi").groupBy("_bucket", *columns).agg(F.count("*").alias("copies"))
-    so_far = Window.partitionBy("_bucket").orderBy(*columns).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spark, columns, lot = rows.sparkSession, rows.columns, F.col("_lot")
+    near, draws = rows.withColumn("_lot", _lot(rows, seed)), None
+    for coarser, bits in zip((0, *_BUCKET_BITS), _BUCKET_BITS, strict=False):
+        near = near.withColumn("_bucket", F.floor(lot * 2.0**bits))
+        tallies = near.groupBy("_bucket").agg(F.count("*"), F.min(lot) < F.max(lot)).toArrow().sort_by("_bucket")
+        buckets, sizes, mixed = (column.to_numpy() for column in tallies.columns)
+        starts = np.cumsum(sizes) - sizes
+        if draws is None:
+            draws = _draw_positions(int(sizes.sum()), range(1, batches + 1), size, seed)
+            within, indexes = np.zeros(len(draws), np.int64), draws[:, 2]
+        positions = starts[np.searchsorted(buckets >> (bits - coarser), within)] + indexes
+        hits = np.searchsorted(starts, positions, side="right") - 1
+        within, indexes = buckets[hits], positions - starts[hits]
+        places = np.column_stack([draws[:, :2], within, indexes]).tolist()
+        drawn = F.broadcast(small_table(spark, places, "batch_no int, draw_no int, _bucket bigint, _index bigint"))
+        near = near.join(drawn, "_bucket", "semi")
+        if not (mixed & (sizes > MAX_BUCKET_ROWS))[hits].any():
+            break
+
+    distinct = near.groupBy("_bucket", lot, *columns).agg(F.count("*").alias("copies"))
+    so_far = Window.partitionBy("_bucket").orderBy(lot, *columns).rowsBetween(Window.unboundedPreceding, 0)
     counted = distinct.withColumn("rows_so_far", F.sum("copies").over(so_far))
     holds_draw = (F.col("rows_so_far") - F.col("_index")).between(1, F.col("copies"))
-    return counted.join(draws, "_bucket").where(holds_draw).select("batch_no", "draw_no", *columns)
-
-
-def _draw_places(buckets: np.ndarray, sizes: np.ndarray, batches: int, size: int, seed: int) -> list[tuple]:
-    """(batch, draw, bucket, index in the bucket) for every draw."""
-    starts, rows = np.cumsum(sizes) - sizes, int(sizes.sum())
-    generator = np.random.default_rng(seed)
-    places = []
-    for batch in range(1, batches + 1):
-        for draw, row in enumerate(generator.choice(rows, min(size, rows), replace=False), start=1):
-            hit = np.searchsorted(starts, row, side="right") - 1
-            places.append((batch, draw, int(buckets[hit]), int(row - starts[hit])))
-    return places
+    return counted.join(drawn, "_bucket").where(holds_draw).select("batch_no", "draw_no", *columns)
+
+
+@dataclass(frozen=True)
+class Urn:
+    """Rows that were numbered and stored once, so that any batch of `draw_batches` takes only a few pages to fetch."""
+
+    stored: DataFrame
+    count: int
+    seed: int
+
+    @classmethod
+    def open(cls, rows: DataFrame, path: str, seed: int = SEED) -> Self:
+        """Store `rows` under `path`, unless an earlier run has."""
+        spark, path = rows.sparkSession, f"{path}/seed={seed}"
+        if not is_file(spark, f"{path}/_SUCCESS"):
+            distinct = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+            numbered = Ordering.by_lot(distinct, _lot(rows, seed), rows.columns).numbered(["copies"])
+            span = F.expr("running_copies - copies AS first_position"), F.expr("running_copies - 1 AS last_position")
+            write_parquet(numbered.select(*span, *rows.columns), path)
+        stored = spark.read.parquet(path)
+        return cls(stored, stored.agg(F.max("last_position") + 1).first()[0] or 0, seed)
+
+    def draw(self, batches: Iterable[int], size: int) -> DataFrame:
+        """The rows of a few batches, by their numbers from 1."""
+        draws = _draw_positions(self.count, batches, size, self.seed).tolist()
+        hit = " OR ".join(f"first_position <= {position} AND last_position >= {position}" for *_, position in draws)
+        own_draws = F.filter(
+            F.from_json(F.lit(json.dumps(draws)), "array<array<bigint>>"),
+            lambda draw: draw[2].between(F.col("first_position"), F.col("last_position")),
+        )
+        found = self.stored.where(hit or "false").withColumn("_draw", F.explode(own_draws))
+        numbers = F.expr("int(_draw[0]) AS batch_no"), F.expr("int(_draw[1]) AS draw_no")
+        return found.select(*numbers, *self.stored.columns[2:])
+
+
+def _lot(rows: DataFrame, seed: int) -> Column:
+    return random_fraction(seed, "draw", *rows.columns)
+
+
+def _draw_positions(count: int, batches: Iterable[int], size: int, seed: int) -> np.ndarray:
+    """One row (batch, draw, position from 0) for every draw."""
+    draws = [
+        (batch, draw, position)
+        for batch in batches
+        for draw, position in enumerate(np.random.default_rng([seed, batch]).choice(count, min(size, count), False), 1)
+    ]
+    return np.array(draws, np.int64).reshape(-1, 3)

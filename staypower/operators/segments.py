@@ -9,7 +9,7 @@ from staypower.functions.dates import calendar_days, instant, whole_days
 from staypower.functions.labels import rule_segment, score_segment
 from staypower.functions.lines import dated_up_to
 from staypower.functions.numbers import count_true, total
-from staypower.operators.customers import customer_totals, totals_as_of, with_churn_label
+from staypower.operators.customers import customer_totals, invoice_totals, totals_as_of, with_churn_label
 from staypower.operators.ranking import with_tiles
 from staypower.session import materialize
 from staypower.settings import FLAT_RISK_SHARE, Periods
@@ -43,7 +43,7 @@ def quintile_segments(sales: DataFrame, reporting_date: date) -> DataFrame:
 
 def approx_quintiles(sales: DataFrame, reporting_date: date, rank_error: float = 0.001) -> DataFrame:
     """The three scores against quintile limits from a sketch: no sort, and equal values score alike."""
-    totals = _with_recency_days(customer_totals(sales), reporting_date)
+    totals = _with_recency_days(invoice_totals(sales), reporting_date)
     customers = materialize(
         totals.select("customer_id", "recency_days", "frequency", F.col("monetary").cast("double"))
     )

@@ -11,9 +11,10 @@ from staypower.operators.campaigns import rank_targets
 from staypower.plans import marts
 from staypower.plans.feature_table import FeatureTable, build_features
 from staypower.plans.intake import clean_export
+from staypower.plans.reports import refresh_dashboard
 from staypower.session import concurrently, on_all_cores
-from staypower.settings import REPORTING_DATE, Periods, Training
-from staypower.sources.files import write_parquet
+from staypower.settings import REPORTING_DATE, Campaign, Periods, Training
+from staypower.sources.files import TableFormat, write_parquet, write_table
 from staypower.sources.warehouse import Warehouse
 
 _TARGET_COLUMNS = (
@@ -34,15 +35,36 @@ def export_to_marts(
     warehouse: Warehouse,
     periods: Periods = Periods(),
     reporting_date: date = REPORTING_DATE,
+    date_format: str | None = None,
 ) -> DataFrame:
     """Clean, build features, load the warehouse and publish the marts. Returns the results of the checks."""
-    clean = clean_export(export_lines, output)
+    clean = clean_export(export_lines, output, date_format).for_many_scans()
     build_features(clean.sales, output, periods, clean.return_rates)
     marts.load_tables(warehouse, clean.sales, FeatureTable.read(export_lines.sparkSession, output).rows)
     marts.publish_models(warehouse, reporting_date)
     return marts.check_models(warehouse)
 
 
+def export_to_dashboard(
+    export_lines: DataFrame,
+    output: str,
+    periods: Periods = Periods(),
+    training: Training = Training(),
+    campaign: Campaign = Campaign(),
+    date_format: str | None = None,
+    table_format: TableFormat = TableFormat.CSV,
+) -> FeatureTable:
+    """Clean, build features, train, score, and write the dashboard's data. Returns the scored feature table.
+
+    Each stage reads what the one before wrote under `output`; the last writes to ``dashboard``.
+    """
+    clean = clean_export(export_lines, output, date_format).for_many_scans()
+    features = build_features(clean.sales, output, periods, clean.return_rates, table_format=table_format)
+    scored = _train_and_score(features, output, training, table_format)
+    refresh_dashboard(scored, f"{output}/dashboard", campaign)
+    return FeatureTable(scored, features.countries)
+
+
 def lines_to_targets(
     lines: DataFrame, output: str, periods: Periods = Periods(), training: Training = Training()
 ) -> DataFrame:
@@ -50,13 +72,17 @@ def lines_to_targets(
 
     Replaces ``features``, ``country_groups``, ``model``, ``scored`` and ``targets`` under `output`.
     """
-    features = build_features(lines, output, periods)
-    holdout = Holdout.prepare(features.rows, training)
+    scored = _train_and_score(build_features(lines, output, periods), output, training, TableFormat.PARQUET)
+    ranked = rank_targets(scored.select(*_TARGET_COLUMNS)).drop("reached_revenue")
+    return write_parquet(ranked.withColumn("high_risk", is_high_risk(F.col("churn_probability"))), f"{output}/targets")
+
+
+def _train_and_score(features: FeatureTable, output: str, training: Training, table_format: TableFormat) -> DataFrame:
+    spark, holdout = features.rows.sparkSession, Holdout.prepare(features.rows, training)
     model = holdout.fit_model(features.countries)
     scored, _ = concurrently(
-        lines.sparkSession,
-        lambda: write_parquet(model.score(on_all_cores(holdout.customers)), f"{output}/scored"),
-        lambda: model.save(lines.sparkSession, f"{output}/model"),
+        spark,
+        lambda: write_table(model.score(on_all_cores(holdout.customers)), f"{output}/scored", table_format),
+        lambda: model.save(spark, f"{output}/model"),
     )
-    ranked = rank_targets(scored.select(*_TARGET_COLUMNS)).drop("reached_revenue")
-    return write_parquet(ranked.withColumn("high_risk", is_high_risk(F.col("churn_probability"))), f"{output}/targets")
+    return scored

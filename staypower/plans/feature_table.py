@@ -14,7 +14,7 @@ from staypower.reporting import log
 from staypower.session import concurrently, materialize
 from staypower.settings import Periods
 from staypower.sources import schemas
-from staypower.sources.files import matching_paths, write_parquet
+from staypower.sources.files import TableFormat, matching_paths, read_any_table, write_table
 
 
 @dataclass(frozen=True)
@@ -26,36 +26,45 @@ class FeatureTable:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Self:
-        """Open the output folder of `build_features`, with the schema that its groups imply, or a bare table."""
+        """Open the output folder of `build_features`, or a bare table. Either may hold Parquet or CSV."""
         if not matching_paths(spark, f"{folder}/country_groups"):
-            return cls.of(spark.read.parquet(folder))
-        countries = CountryGroups.load(spark, f"{folder}/country_groups")
-        schema = schemas.feature_table(list(countries.columns.values()))
-        return cls(spark.read.schema(schema).parquet(f"{folder}/features"), countries)
+            return cls.of(read_any_table(spark, folder, schemas.customer_column_type))
+        rows = read_any_table(spark, f"{folder}/features", schemas.customer_column_type)
+        return cls(rows, CountryGroups.load(spark, f"{folder}/country_groups"))
 
     @classmethod
     def of(cls, rows: DataFrame) -> Self:
-        """Adopt feature rows that were built elsewhere, taking the groups from their column names."""
-        return cls(rows, CountryGroups.from_columns(rows.columns))
+        """Adopt feature rows that come without their groups, which are taken from the flag columns."""
+        return cls(rows, CountryGroups.of(rows))
+
+    def with_group_names(self, *more: str) -> DataFrame:
+        """The measures, each customer's `country_group` in place of the flags, the label, and any `more` columns."""
+        group = self.countries.decode().alias("country_group")
+        return self.rows.select(*schemas.MEASURE_TYPES, group, "churned", *more)
 
 
 def build_features(
-    lines: DataFrame, output: str, periods: Periods = Periods(), rates: DataFrame | None = None
+    lines: DataFrame,
+    output: str,
+    periods: Periods = Periods(),
+    rates: DataFrame | None = None,
+    leak_free: bool = False,
+    table_format: TableFormat = TableFormat.PARQUET,
 ) -> FeatureTable:
     """Measure customers at the cutoff, label them by the period after it, and publish the result.
 
-    Return rates come from all of `lines`, unless `rates` are given: because `lines` holds only the sales,
-    or to keep later returns out of the features. Replaces ``features`` and ``country_groups`` under `output`.
+    Return rates come from all of `lines`, or if `leak_free` from those up to the cutoff. Give `rates` if
+    `lines` holds only the sales. Replaces ``features`` and ``country_groups`` under `output`.
     """
     spark = lines.sparkSession
-    measured = materialize(measure_with_label(lines, periods))
+    measured = materialize(measure_with_label(lines, periods, leak_free))
     profiles = as_profiles(measured, periods.cutoff, "churned")
     countries = CountryGroups.fit(profiles)
     encoded = countries.encode(profiles if rates is None else with_return_rates(profiles, rates))
     rows = encoded.select(*encoded.drop("churned").columns, "churned")
     written, *_ = concurrently(
         spark,
-        lambda: write_parquet(rows, f"{output}/features"),
+        lambda: write_table(rows, f"{output}/features", table_format),
         lambda: countries.save(spark, f"{output}/country_groups"),
         lambda: _report_counts(measured),
     )

@@ -14,7 +14,7 @@ from staypower.reporting import log, report
 from staypower.session import concurrently
 from staypower.sources import schemas
 from staypower.sources.exports import parse_export, readable_lines, unreadable_lines
-from staypower.sources.files import read_csv, write_csv, write_parquet
+from staypower.sources.files import parsed_once, read_csv, write_csv, write_parquet
 
 PREVIEW_ROWS = 5
 
@@ -34,6 +34,10 @@ class CleanFiles:
             read_csv(spark, f"{folder}/return_rates", schemas.RETURN_RATES),
         )
 
+    def for_many_scans(self) -> Self:
+        """Parse the sales now, for a job that reads them more than once."""
+        return type(self)(parsed_once(self.sales), self.return_rates)
+
 
 def inspect_table(frame: DataFrame) -> DataFrame:
     """Log a preview of a table, and return the profile of its columns."""
@@ -48,14 +52,15 @@ def parse_and_quarantine(export_lines: DataFrame, output: str) -> DataFrame:
     return parsed
 
 
-def clean_export(export_lines: DataFrame, output: str) -> CleanFiles:
+def clean_export(export_lines: DataFrame, output: str, date_format: str | None = None) -> CleanFiles:
     """Parse an export once, report on it, and publish its sales and return rates.
 
     Replaces ``sales`` and ``return_rates`` (CSV), and ``lines``, ``quarantine`` and ``raw_profile`` (Parquet)
-    under `output`. Any job that takes uncleaned invoice lines can read ``lines``.
+    under `output`. Any job that takes uncleaned invoice lines can read ``lines``. Each file's date format is
+    inferred unless `date_format` names one for all.
     """
     spark = export_lines.sparkSession
-    parsed = write_parquet(parse_export(export_lines), f"{output}/lines")
+    parsed = write_parquet(parse_export(export_lines, date_format), f"{output}/lines")
     lines = readable_lines(parsed)
     profile, counts, *_ = concurrently(
         spark,

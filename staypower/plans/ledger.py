@@ -1,72 +1,126 @@
 """Customer totals that are kept current load by load, instead of rebuilt from all history."""
 
-from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staypower.operators.customers import avg_order_value, counted_values, totals_with_values
+from staypower.functions.lines import dated_up_to
+from staypower.functions.numbers import total
+from staypower.operators.cleaning import sales_of
+from staypower.operators.countries import commonest_country
+from staypower.operators.customers import (
+    avg_order_value,
+    counted_values,
+    merged_line_measures,
+    totals_with_values,
+    value_counts,
+)
+from staypower.operators.features import as_profiles, measure_by_country
 from staypower.reporting import log
 from staypower.sources import schemas
-from staypower.sources.batches import BucketedTable, UpsertTable
+from staypower.sources.batches import BucketedTable, UpsertTable, key_filter
 
 # Two values per line make this a hash table of about 100 MB.
 MAX_HASHED_LINES = 400_000
 
-# How each stored measure combines with that of a new load.
-_MERGES = {
-    "first_purchase_date": F.min,
-    "last_purchase_date": F.max,
-    "total_items": F.sum,
-    "line_count": F.sum,
-    "monetary": F.sum,
-    "frequency": F.sum,
-    "unique_products": F.sum,
-    "first_load": F.min,
-    "last_load": F.max,
-}
-
 
 class TotalsLedger:
     """Stored customer totals, with the invoices and products already counted in them.
 
-    A load writes only its own customers and the values that are new. The values counted before, which are
-    nearly as many as all lines so far, are stored in buckets and never shuffled again.
+    A load writes only its own customers and the values that are new. The values counted before are nearly
+    as many as all lines so far. A small load reads just the pages that hold its customers' values, and a
+    large one reads them where they lie, without a shuffle.
     """
 
+    _MEASURES = schemas.CUSTOMER_TOTALS
+
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"{schemas.CUSTOMER_TOTALS}, first_load bigint, last_load bigint"
+        schema = f"{self._MEASURES}, first_load bigint, last_load bigint"
         self._totals = UpsertTable(spark, f"{path}/totals", schema, "customer_id")
         self._counted = BucketedTable.open(spark, f"{path}/counted", schemas.COUNTED_VALUES)
 
     def read(self) -> DataFrame:
-        """The current totals, with the numbers of the first and last load that touched each customer."""
+        """The current totals, with the numbers of the first and last load in which each customer bought."""
         return self._totals.read().withColumn("avg_order_value", avg_order_value())
 
-    def merge(self, sales: DataFrame, load_no: int) -> None:
+    def merge(self, lines: DataFrame, load_no: int) -> None:
         """Update known customers and insert new ones. Loads count from 0; repeating one changes nothing."""
         last_load = self._totals.last_batch()
-        applied = range(0 if last_load is None else last_load + 1)
-        if load_no in applied:
+        next_load = 0 if last_load is None else last_load + 1
+        if 0 <= load_no < next_load:
             log.info("Load %d is in the totals already", load_no)
             return
-        if load_no != len(applied):
-            raise ValueError(f"Load {len(applied)} is the next to merge, not load {load_no}")
+        if load_no != next_load:
+            raise ValueError(f"Load {next_load} is the next to merge, not load {load_no}")
 
         # The totals are written last and mark the load as applied; values of a stopped attempt are ignored.
-        new_values = self._counted.append(self._unseen_values(sales, applied), load_no)
+        new_values = self._counted.append(self._unseen_values(self._sales(lines), load_no), load_no)
+
+        number = F.when(F.col("line_count") > 0, F.lit(load_no).cast("bigint"))
+        load = self._measure(lines, new_values).withColumns({"first_load": number, "last_load": number})
+        self._totals.upsert(self._combine(load, self._stored_for(lines, load_no)), load_no)
+
+    def _sales(self, lines: DataFrame) -> DataFrame:
+        return sales_of(lines)
 
-        number = F.lit(load_no).cast("bigint")
-        load = totals_with_values(sales, new_values).withColumns({"first_load": number, "last_load": number})
-        stored = self._totals.read().join(sales.select("customer_id").distinct(), "customer_id", "semi")
-        merged = load.unionByName(stored).groupBy("customer_id")
-        self._totals.upsert(merged.agg(*(merge(name).alias(name) for name, merge in _MERGES.items())), load_no)
+    def _measure(self, lines: DataFrame, new_values: DataFrame) -> DataFrame:
+        return totals_with_values(self._sales(lines), new_values)
 
-    def _unseen_values(self, sales: DataFrame, applied: Sequence[int]) -> DataFrame:
+    def _combine(self, load: DataFrame, stored: DataFrame) -> DataFrame:
+        return load.unionByName(stored).groupBy("customer_id").agg(*_merged("frequency", "unique_products"))
+
+    def _stored_for(self, lines: DataFrame, load_no: int) -> DataFrame:
+        stored, customers = self._totals.read(), lines.select("customer_id").dropna().distinct()
+        if not load_no:
+            return stored
+        near = key_filter(customers, "customer_id")
+        return stored.join(customers, "customer_id", "semi") if near is None else stored.where(near)
+
+    def _unseen_values(self, sales: DataFrame, load_no: int) -> DataFrame:
         values = self._counted.aligned(counted_values(sales).distinct())
-        if not applied:
+        if not load_no:
             return values
         # If the load's part of a bucket fits in memory, the stored values stream past it without being sorted.
         strategy = "shuffle_hash" if sales.count() / self._counted.buckets <= MAX_HASHED_LINES else "merge"
-        seen = self._counted.read(applied).join(values.hint(strategy), values.columns, "semi")
+        counted = self._counted.read_near(counted_values(sales), before=load_no)
+        seen = counted.join(values.hint(strategy), values.columns, "semi")
         return values.join(seen.hint(strategy), values.columns, "anti")
+
+
+class ProfileLedger(TotalsLedger):
+    """A ledger of all that the churn model knows about a customer at `moment`, from uncleaned invoice lines."""
+
+    _SUMS = ("frequency", "unique_products", "units_sold", "units_returned")
+    _MEASURES = (
+        f"{schemas.CUSTOMER_TOTALS}, units_sold bigint, units_returned bigint, "
+        "country string, countries array<struct<country: string, lines: bigint>>"
+    )
+
+    def __init__(self, spark: SparkSession, path: str, moment: datetime):
+        super().__init__(spark, path)
+        self._moment = moment
+
+    def last_changed_profiles(self) -> DataFrame:
+        """The profiles that the latest load changed, with `last_load`."""
+        return as_profiles(self._totals.last_changes(), self._moment, "last_load")
+
+    def _sales(self, lines: DataFrame) -> DataFrame:
+        return sales_of(lines).where(dated_up_to(self._moment))
+
+    def _measure(self, lines: DataFrame, new_values: DataFrame) -> DataFrame:
+        counts = new_values.groupBy("customer_id").agg(*value_counts())
+        return measure_by_country(lines, self._moment).unionByName(counts, allowMissingColumns=True)
+
+    def _combine(self, load: DataFrame, stored: DataFrame) -> DataFrame:
+        parts = load.unionByName(stored.drop("country", "countries"), allowMissingColumns=True)
+        parts = parts.unionByName(stored.select("customer_id", F.inline("countries")), allowMissingColumns=True)
+        by_country = parts.groupBy("customer_id", "country").agg(F.sum("lines").alias("lines"), *_merged(*self._SUMS))
+        countries = F.collect_list(F.struct("country", "lines")).alias("countries")
+        return by_country.groupBy("customer_id").agg(*_merged(*self._SUMS), commonest_country(), countries)
+
+
+def _merged(*sums: str) -> list[Column]:
+    """How the stored measures combine with those of a new load."""
+    loads = F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load")
+    return [*merged_line_measures(), *(total(F.col(name)).alias(name) for name in sums), *loads]

@@ -11,7 +11,7 @@ from staypower.functions.numbers import count_true, total
 from staypower.operators.quality import Check, NotNull, Unique, run_checks
 from staypower.operators.segments import flat_revenue_at_risk, quintile_segments
 from staypower.reporting import log, report
-from staypower.session import concurrently, materialize
+from staypower.session import concurrently, materialize, today
 from staypower.settings import REPORTING_DATE
 from staypower.sources.warehouse import Warehouse
 
@@ -20,6 +20,7 @@ FEATURES = "customer_features"
 STAGING = "stg_transactions"
 SEGMENTS = "customer_segments"
 REVENUE_AT_RISK = "revenue_at_risk"
+PREVIOUS_SEGMENTS = "segments_before_load"
 
 # A view, so that the transactions aren't copied. Only the price that is shown gets rounded.
 STAGING_VIEW = f"""
@@ -75,9 +76,9 @@ def load_tables(warehouse: Warehouse, sales: DataFrame, features: DataFrame) ->
     return arrived
 
 
-def publish_staging(warehouse: Warehouse) -> DataFrame:
+def publish_staging(warehouse: Warehouse, transactions: str = TRANSACTIONS) -> DataFrame:
     """Replace the staging model: the sales among the transactions, typed, with their revenue."""
-    return warehouse.replace_view(STAGING, STAGING_VIEW, TRANSACTIONS)
+    return warehouse.replace_view(STAGING, STAGING_VIEW, transactions)
 
 
 def publish_segments(warehouse: Warehouse, reporting_date: date = REPORTING_DATE) -> DataFrame:
@@ -85,17 +86,53 @@ def publish_segments(warehouse: Warehouse, reporting_date: date = REPORTING_DATE
     return warehouse.replace_table(SEGMENTS, quintile_segments(warehouse.read(STAGING), reporting_date))
 
 
-def publish_revenue_at_risk(warehouse: Warehouse) -> DataFrame:
+def publish_revenue_at_risk(warehouse: Warehouse, features: str = FEATURES) -> DataFrame:
     """Replace the revenue-at-risk mart, building on the segment mart and the feature table."""
-    at_risk = flat_revenue_at_risk(warehouse.read(SEGMENTS), warehouse.read(FEATURES))
+    at_risk = flat_revenue_at_risk(warehouse.read(SEGMENTS), warehouse.read(features))
     return warehouse.replace_table(REVENUE_AT_RISK, at_risk)
 
 
-def publish_models(warehouse: Warehouse, reporting_date: date = REPORTING_DATE) -> None:
+def publish_models(
+    warehouse: Warehouse,
+    reporting_date: date = REPORTING_DATE,
+    transactions: str = TRANSACTIONS,
+    features: str = FEATURES,
+) -> None:
     """Replace the staging model and both marts, each after what it builds on."""
-    publish_staging(warehouse)
+    publish_staging(warehouse, transactions)
     publish_segments(warehouse, reporting_date)
-    publish_revenue_at_risk(warehouse)
+    publish_revenue_at_risk(warehouse, features)
+
+
+def add_sales(warehouse: Warehouse, sales: DataFrame, load_no: int, reporting_date: date | None = None) -> DataFrame:
+    """Append a load to the stored sales, refresh and check the marts, and return who is new or changed segment.
+
+    Loads count from 1 after `load_tables`, and repeating the latest changes nothing. The marts are as of
+    today unless a `reporting_date` is given.
+    """
+    reporting_date, applied = reporting_date or today(sales.sparkSession), warehouse.load_count(TRANSACTIONS)
+    if load_no == applied + 1:
+        before = warehouse.read(SEGMENTS).select("customer_id", F.col("segment_label").alias("previous_segment"))
+        warehouse.replace_table(PREVIOUS_SEGMENTS, before)
+        warehouse.append_load(TRANSACTIONS, sales)
+    elif not 0 < load_no == applied:
+        raise ValueError(f"Load {applied + 1} is the next to add, not load {load_no}")
+    publish_models(warehouse, reporting_date)
+    check_models(warehouse)
+
+    segments = warehouse.read(SEGMENTS).join(warehouse.read(PREVIOUS_SEGMENTS), "customer_id", "left")
+    changed = segments.where(~F.col("segment_label").eqNullSafe(F.col("previous_segment")))
+    at_risk = warehouse.read(REVENUE_AT_RISK).select("customer_id", "churned", "estimated_revenue_at_risk")
+    return changed.select(
+        "customer_id",
+        "previous_segment",
+        "segment_label",
+        "last_purchase_date",
+        F.lit(reporting_date.isoformat()).cast("date").alias("reporting_date"),
+        "recency_days",
+        "frequency",
+        F.col("monetary").cast("double"),
+    ).join(at_risk, "customer_id")
 
 
 def check_models(warehouse: Warehouse, *models: str) -> DataFrame:

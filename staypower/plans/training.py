@@ -17,11 +17,15 @@ from staypower.plans.reports import write_reports
 from staypower.reporting import report
 from staypower.session import concurrently, materialize, on_all_cores
 from staypower.settings import Campaign, Training
-from staypower.sources.files import write_parquet
+from staypower.sources.files import TableFormat, write_parquet, write_table
 
 
 def train_and_report(
-    features: FeatureTable, output: str, training: Training = Training(), campaign: Campaign = Campaign()
+    features: FeatureTable,
+    output: str,
+    training: Training = Training(),
+    campaign: Campaign = Campaign(),
+    table_format: TableFormat = TableFormat.PARQUET,
 ) -> DataFrame:
     """Fit and evaluate both classifiers, keep the forest, and return every customer scored by it.
 
@@ -31,7 +35,7 @@ def train_and_report(
     holdout = Holdout.prepare(features.rows, training)
     scored, *_ = concurrently(
         features.rows.sparkSession,
-        lambda: _fit_and_score(holdout, features.countries, output, campaign),
+        lambda: _fit_and_score(holdout, features.countries, output, campaign, table_format),
         lambda: _publish({"class_balance": holdout.class_balance()}, output),
         lambda: _publish({"cross_validation": holdout.cross_validate()}, output),
     )
@@ -43,11 +47,13 @@ def train_model(features: FeatureTable, training: Training = Training()) -> Chur
     return Holdout.prepare(features.rows, training).fit_model(features.countries)
 
 
-def score_customers(profiles: DataFrame, model_path: str, output: str) -> DataFrame:
+def score_customers(
+    profiles: DataFrame, model_path: str, output: str, table_format: TableFormat = TableFormat.PARQUET
+) -> DataFrame:
     """Score customer profiles with a saved model, replacing ``scored`` under `output`."""
     spark = profiles.sparkSession
     model, stored = concurrently(spark, lambda: ChurnModel.load(spark, model_path), lambda: materialize(profiles))
-    return write_parquet(model.score_profiles(on_all_cores(stored)), f"{output}/scored")
+    return write_table(model.score_profiles(on_all_cores(stored)), f"{output}/scored", table_format)
 
 
 def score_scenarios(scenarios: DataFrame, model_path: str) -> DataFrame:
@@ -56,13 +62,15 @@ def score_scenarios(scenarios: DataFrame, model_path: str) -> DataFrame:
     return model.score(complete_scenarios(on_all_cores(scenarios), model.countries))
 
 
-def _fit_and_score(holdout: Holdout, countries: CountryGroups, output: str, campaign: Campaign) -> DataFrame:
+def _fit_and_score(
+    holdout: Holdout, countries: CountryGroups, output: str, campaign: Campaign, table_format: TableFormat
+) -> DataFrame:
     spark = holdout.customers.sparkSession
     classifiers = fit_both(holdout.training_set, holdout.training)
     model = ChurnModel(classifiers["forest"], holdout.scaler, countries)
     scored, *_ = concurrently(
         spark,
-        lambda: _publish_scores(model.score(on_all_cores(holdout.customers)), output),
+        lambda: _publish_scores(model.score(on_all_cores(holdout.customers)), output, table_format),
         lambda: _publish_evaluation(holdout.predict(classifiers), output, campaign),
         lambda: _publish_explanations(holdout.explain(model.forest), output),
         lambda: model.save(spark, f"{output}/model"),
@@ -70,8 +78,8 @@ def _fit_and_score(holdout: Holdout, countries: CountryGroups, output: str, camp
     return scored
 
 
-def _publish_scores(scores: DataFrame, output: str) -> DataFrame:
-    scored = write_parquet(scores, f"{output}/scored")
+def _publish_scores(scores: DataFrame, output: str, table_format: TableFormat) -> DataFrame:
+    scored = write_table(scores, f"{output}/scored", table_format)
     summaries = {"revenue_at_risk": risk.headline_figures(scored), "first_targets": risk.high_risk_targets(scored)}
     _publish(summaries, output)
     return scored

@@ -10,6 +10,7 @@ from staypower.queries.inputs import read_lines, read_sales
 from staypower.session import new_run_folder
 from staypower.settings import Periods
 from staypower.sources import schemas
+from staypower.sources.date_formats import USUAL_DATE_FORMAT
 from staypower.sources.files import read_csv, write_csv
 from staypower.sources.tables import read_table
 from staypower.streaming import replay
@@ -24,7 +25,7 @@ def parse_invoice_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job on the raw export, and return the sales it published."""
     export_lines = read_table(spark, data_dir, "invoice_export")
-    return intake.clean_export(export_lines, new_run_folder(spark, "clean")).sales
+    return intake.clean_export(export_lines, new_run_folder(spark, "clean"), USUAL_DATE_FORMAT).sales
 
 
 def profile_invoice_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,4 +62,4 @@ def sales_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def draw_sales_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The random batches of sales that an hour of replay would send."""
-    return draw_batches(read_sales(spark, data_dir), replay.BATCHES, replay.BATCH_SIZE)
+    return draw_batches(read_sales(spark, data_dir), replay.BATCHES_PER_HOUR, replay.BATCH_SIZE)

@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from staypower.functions.dates import calendar_days
 from staypower.functions.lines import dated_up_to
-from staypower.operators.cleaning import sales_of
 from staypower.operators.countries import CountryGroups, home_countries, rank_countries
 from staypower.operators.customers import label_totals, period_counts
 from staypower.operators.features import snapshot_features
-from staypower.operators.return_rates import return_rates
-from staypower.plans.feature_table import FeatureTable, build_features
+from staypower.plans.feature_table import build_features
 from staypower.plans.ledger import TotalsLedger
 from staypower.queries.inputs import read_lines, read_sales
 from staypower.session import materialize, new_run_folder
@@ -25,14 +23,13 @@ FEED_REPORTING_DATE = date(2012, 3, 1)
 
 def build_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the labelled feature table, and return it with each customer's country group by name."""
-    return _with_group_names(build_features(read_lines(spark, data_dir), new_run_folder(spark, "features")))
+    return build_features(read_lines(spark, data_dir), new_run_folder(spark, "features")).with_group_names()
 
 
 def leak_free_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same table with return rates as of the cutoff, so that only the label knows what came after."""
-    lines, periods = read_lines(spark, data_dir), Periods()
-    table = build_features(lines, new_run_folder(spark, "features"), periods, return_rates(lines, periods.cutoff))
-    return _with_group_names(table)
+    table = build_features(read_lines(spark, data_dir), new_run_folder(spark, "features"), leak_free=True)
+    return table.with_group_names()
 
 
 def period_split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +65,8 @@ def merge_new_sales_into_totals(spark: SparkSession, data_dir: str) -> DataFrame
     """Store the customer totals of the history, merge the feed in, and say what happened to each customer."""
     history_load, feed_load = 0, 1
     ledger = TotalsLedger(spark, new_run_folder(spark, "totals"))
-    ledger.merge(read_sales(spark, data_dir), history_load)
-    ledger.merge(sales_of(read_table(spark, data_dir, "invoice_feed")), feed_load)
+    ledger.merge(read_lines(spark, data_dir), history_load)
+    ledger.merge(read_table(spark, data_dir, "invoice_feed"), feed_load)
     action = (
         F.when(F.col("first_load") == feed_load, "inserted")
         .when(F.col("last_load") == feed_load, "updated")
@@ -87,10 +84,5 @@ def merge_new_sales_into_totals(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def _with_group_names(table: FeatureTable) -> DataFrame:
-    measures = table.rows.drop("churned", *table.countries.columns.values()).columns
-    return table.rows.select(*measures, table.countries.decode().alias("country_group"), "churned")
-
-
 def _training_homes(spark: SparkSession, data_dir: str) -> DataFrame:
     return home_countries(read_sales(spark, data_dir).where(dated_up_to(Periods().cutoff)))

@@ -1,7 +1,16 @@
 """The results of the feature queries in plain SQL."""
 
 from staypower.queries.cleaning_sql import RETURN_RATES, RETURN_RATES_AT_CUTOFF
-from staypower.queries.common_sql import CHURNED, CUTOFF, FEED_SALES, IN_LABEL_PERIOD, SALES, as_double
+from staypower.queries.common_sql import (
+    CHURNED,
+    CUTOFF,
+    FEED_SALES,
+    IN_LABEL_PERIOD,
+    INVOICE_COLUMNS,
+    PARSED_EXPORT,
+    SALES,
+    as_double,
+)
 
 _COUNTRY_GROUPS = f"""
 {SALES},
@@ -106,3 +115,15 @@ SELECT customer_id, max(invoice_date) AS last_purchase_date,
             ELSE 'unchanged' END AS merge_action
 FROM together GROUP BY customer_id
 """
+
+MEASURES_AT_YEAR_END = f"""
+WITH {SALES}
+SELECT customer_id, date_sub('day', max(invoice_date), TIMESTAMP '2011-12-31') AS recency,
+       count(DISTINCT invoice_no) AS frequency, {as_double("sum(revenue)")} AS monetary
+FROM sales WHERE invoice_date <= TIMESTAMP '2011-12-31' GROUP BY customer_id
+"""
+
+EXPORT_FEATURES = f"""
+WITH {PARSED_EXPORT}, invoice_lines AS (SELECT {INVOICE_COLUMNS} FROM parsed WHERE status = 'ok')
+FROM ({CUSTOMER_FEATURES})
+"""

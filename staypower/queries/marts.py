@@ -1,20 +1,24 @@
 """The warehouse: its source tables, staging model, marts and checks.
 
 Queries that load data use the warehouse that the session's settings name. The others build on the tables
-where they lie, through the session's catalog. Either way they replace earlier tables of the same names,
-and files go to a new run folder.
+where they lie, under their own names in the session's catalog. Either way they replace earlier tables of
+the same names, and files go to a new run folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staypower.operators.cleaning import sales_of
 from staypower.operators.segments import summarize_revenue_at_risk
 from staypower.plans import chains, marts
 from staypower.queries.inputs import read_features, read_lines, read_sales
-from staypower.session import new_run_folder
+from staypower.session import new_run_folder, today
+from staypower.sources.date_formats import USUAL_DATE_FORMAT
 from staypower.sources.tables import read_table, table_path
 from staypower.sources.warehouse import CatalogWarehouse, configured_warehouse
 
+_LINES, _FEATURES = "invoice_lines", "prior_features"
+
 
 def source_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and uniqueness checks on the uncleaned tables."""
@@ -30,13 +34,13 @@ def load_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staging model over the invoice lines."""
-    return marts.publish_staging(_over_invoice_lines(spark, data_dir))
+    return marts.publish_staging(_over_invoice_lines(spark, data_dir), _LINES)
 
 
 def build_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and check the mart of recency, frequency and spend quintiles with their segments."""
     warehouse = _over_invoice_lines(spark, data_dir)
-    marts.publish_staging(warehouse)
+    marts.publish_staging(warehouse, _LINES)
     segments = marts.publish_segments(warehouse)
     marts.check_models(warehouse, marts.SEGMENTS)
     return segments.withColumn("monetary", F.col("monetary").cast("double"))
@@ -58,18 +62,27 @@ def raw_files_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch chain from the raw export to checked marts, and summarize them by segment."""
     folder = new_run_folder(spark, "marts")
     warehouse = configured_warehouse(spark, f"{folder}/warehouse")
-    chains.export_to_marts(read_table(spark, data_dir, "invoice_export"), folder, warehouse)
+    export_lines = read_table(spark, data_dir, "invoice_export")
+    chains.export_to_marts(export_lines, folder, warehouse, date_format=USUAL_DATE_FORMAT)
     return summarize_revenue_at_risk(warehouse.read(marts.REVENUE_AT_RISK))
 
 
+def refresh_marts_with_new_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the marts as of today, add the feed's sales as a load, and list who is new or changed segment."""
+    warehouse, reporting_date = configured_warehouse(spark, new_run_folder(spark, "warehouse")), today(spark)
+    marts.load_tables(warehouse, read_sales(spark, data_dir), read_features(spark, data_dir))
+    marts.publish_models(warehouse, reporting_date)
+    return marts.add_sales(warehouse, sales_of(read_table(spark, data_dir, "invoice_feed")), 1, reporting_date)
+
+
 def _over_invoice_lines(spark: SparkSession, data_dir: str) -> CatalogWarehouse:
     warehouse = CatalogWarehouse(spark, new_run_folder(spark, "warehouse"))
-    warehouse.register(marts.TRANSACTIONS, table_path(data_dir, "invoice_lines"))
+    warehouse.register(_LINES, table_path(data_dir, _LINES))
     return warehouse
 
 
 def _with_all_models(spark: SparkSession, data_dir: str) -> CatalogWarehouse:
     warehouse = _over_invoice_lines(spark, data_dir)
-    warehouse.register(marts.FEATURES, table_path(data_dir, "prior_features"))
-    marts.publish_models(warehouse)
+    warehouse.register(_FEATURES, table_path(data_dir, _FEATURES))
+    marts.publish_models(warehouse, transactions=_LINES, features=_FEATURES)
     return warehouse

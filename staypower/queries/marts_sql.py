@@ -4,6 +4,7 @@ from staypower.queries.cleaning_sql import return_rates_in
 from staypower.queries.common_sql import (
     CHURNED,
     CUTOFF,
+    INVOICE_COLUMNS,
     IS_SALE,
     LINE_VALUE,
     PARSED_EXPORT,
@@ -45,6 +46,17 @@ SELECT customer_id, segment_label, {as_double("spend")} AS monetary, days_since
 FROM segmented LEFT JOIN prior_features USING (customer_id)
 """
 
+# Without the two columns that depend on the day of the run.
+SEGMENT_CHANGES_AFTER_FEED = f"""
+WITH earlier AS (WITH {SALES}, {_SEGMENTED} SELECT customer_id, segment_label AS previous_segment FROM segmented),
+all_lines AS (FROM invoice_lines UNION ALL SELECT {INVOICE_COLUMNS} FROM invoice_feed),
+later AS (WITH sales AS (SELECT *, {LINE_VALUE} AS revenue FROM all_lines WHERE {IS_SALE}), {_SEGMENTED} FROM segmented)
+SELECT customer_id, previous_segment, segment_label, last_sale AS last_purchase_date, invoices AS frequency,
+       {as_double("spend")} AS monetary, churned, flat_estimate AS estimated_revenue_at_risk
+FROM later LEFT JOIN earlier USING (customer_id) LEFT JOIN prior_features USING (customer_id)
+WHERE segment_label IS DISTINCT FROM previous_segment
+"""
+
 EXPORT_SEGMENT_SUMMARY = f"""
 WITH {PARSED_EXPORT},
 sales AS (SELECT *, {LINE_VALUE} AS revenue FROM parsed WHERE {IS_SALE}),

@@ -1,5 +1,7 @@
 """Training, comparing, explaining and applying churn models."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,16 @@ from staypower.ml.classifiers import Forest, fit_both
 from staypower.ml.metrics import predicts_churn
 from staypower.operators.features import customer_profiles, labelled_profiles
 from staypower.plans import chains, training
+from staypower.plans.backtest import backtest_model
 from staypower.plans.feature_table import FeatureTable, build_features
 from staypower.queries.inputs import read_features, read_lines, save_prior_model
 from staypower.session import concurrently, materialize, new_run_folder, on_all_cores
 from staypower.settings import Periods
+from staypower.sources.date_formats import USUAL_DATE_FORMAT
 from staypower.sources.tables import read_table
 
+BACKTEST_DATES = (date(2011, 6, 30), date(2011, 7, 31), date(2011, 8, 31), date(2011, 9, 30))
+
 _MEASURED = ("customer_id", "recency", "frequency", "monetary")
 _SCORED = ("churn_probability", "revenue_at_risk")
 
@@ -31,6 +37,18 @@ def invoices_to_target_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return chains.lines_to_targets(read_lines(spark, data_dir), new_run_folder(spark, "targets"))
 
 
+def raw_files_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the raw export to the dashboard's data by way of CSV files. Returns the scored customers as read back."""
+    export_lines, folder = read_table(spark, data_dir, "invoice_export"), new_run_folder(spark, "dashboard")
+    scored = chains.export_to_dashboard(export_lines, folder, date_format=USUAL_DATE_FORMAT)
+    return scored.with_group_names("data_split", *_SCORED, "segment")
+
+
+def backtest_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At four month ends, each customer's score from a model of what was known then, beside what they went on to do."""
+    return backtest_model(read_lines(spark, data_dir), BACKTEST_DATES, new_run_folder(spark, "backtest"))
+
+
 def fit_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's effect on the odds of churn in the regularized, class-balanced logistic model."""
     return experiments.odds_ratios(read_features(spark, data_dir))

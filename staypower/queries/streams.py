@@ -5,28 +5,36 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staypower.queries.inputs import read_sales, save_prior_model
+from staypower.operators.sampling import Urn
+from staypower.queries.inputs import read_lines, read_sales, save_prior_model
 from staypower.session import new_run_folder
 from staypower.sources.tables import TABLE_SCHEMAS, read_table, table_path
 from staypower.sources.warehouse import configured_warehouse
-from staypower.streaming import replay, summaries
+from staypower.streaming import summaries
 from staypower.streaming.customers import LiveScores
 from staypower.streaming.landing import LandingCleaner
 from staypower.streaming.live_table import LiveTransactions
+from staypower.streaming.replay import BATCHES_PER_HOUR, start_replay
 from staypower.streaming.runner import CATCH_UP, stream_parquet
 from staypower.streaming.sales import DistinctSales, HighRiskPurchases
 
 RESCORING_MOMENT = datetime(2012, 3, 1)
+REPLAY_TRIGGERS = 4
 
 
 def stream_live_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed live table, filled with the feed's sales and their insert time."""
-    return _fill_live_table(spark, _stream(spark, data_dir))
+    live = _new_live_table(spark)
+    live.start(_stream(spark, data_dir), CATCH_UP).awaitTermination()
+    return live.read()
 
 
 def replay_sales_to_live_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live table after an hour's worth of random batches of past sales, replayed without the waits."""
-    return _fill_live_table(spark, replay.replay_sales(read_sales(spark, data_dir), per_trigger=replay.BATCHES))
+    """The live table after an hour's worth of random batches of past sales, in four triggers without waits."""
+    sales, live = Urn.open(read_sales(spark, data_dir), new_run_folder(spark, "urn")), _new_live_table(spark)
+    for _ in range(REPLAY_TRIGGERS):
+        start_replay(sales, live, CATCH_UP, per_trigger=BATCHES_PER_HOUR // REPLAY_TRIGGERS).awaitTermination()
+    return live.read()
 
 
 def stream_clean_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +91,7 @@ def stream_high_risk_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rescore_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earlier year's model's scores for the customers who buy through the feed, on all their history."""
     scores = LiveScores(spark, new_run_folder(spark, "live-scores"), RESCORING_MOMENT)
-    history, feed = _stream(spark, data_dir, "invoice_lines"), _stream(spark, data_dir)
+    history, feed = read_lines(spark, data_dir), _stream(spark, data_dir)
     scores.start(history, feed, save_prior_model(spark, data_dir), CATCH_UP).awaitTermination()
     return scores.read().drop("return_rate")
 
@@ -92,11 +100,9 @@ def _stream(spark: SparkSession, data_dir: str, table: str = "invoice_feed") ->
     return stream_parquet(spark, table_path(data_dir, table), TABLE_SCHEMAS[table])
 
 
-def _fill_live_table(spark: SparkSession, feed: DataFrame) -> DataFrame:
+def _new_live_table(spark: SparkSession) -> LiveTransactions:
     folder = new_run_folder(spark, "live")
-    live = LiveTransactions(spark, folder, configured_warehouse(spark, f"{folder}/warehouse"))
-    live.start(feed, CATCH_UP).awaitTermination()
-    return live.read()
+    return LiveTransactions(spark, folder, configured_warehouse(spark, f"{folder}/warehouse"))
 
 
 def _summarize(spark: SparkSession, data_dir: str, summary: summaries.Summary) -> DataFrame:

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -64,6 +65,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def today(spark: SparkSession) -> date:
+    """The current day in the session's time zone."""
+    return spark.sql("SELECT current_date()").first()[0]
+
+
 def on_all_cores(stored: DataFrame) -> DataFrame:
     """Spread a stored table for work that is heavy per row, if it is too small to occupy every core as it lies."""
     cores = stored.sparkSession.sparkContext.defaultParallelism

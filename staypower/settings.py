@@ -8,9 +8,12 @@ from typing import Self
 
 SEED = 42
 
-# The day from which the marts count recency, unless the caller names another.
+# The day from which the marts count recency, unless the caller names another. The commands default to today.
 REPORTING_DATE = date(2012, 1, 1)
 
+# A customer has churned after this many months without a purchase.
+LABEL_MONTHS = 3
+
 # The share of a customer's spend that counts as at risk where no model has scored them.
 FLAT_RISK_SHARE = Decimal("0.35")
 
@@ -35,7 +38,7 @@ class Periods:
             raise ValueError(f"The label period must follow the cutoff: {self}")
 
     @classmethod
-    def at_month_end(cls, year: int, month: int, label_months: int = 3) -> Self:
+    def at_month_end(cls, year: int, month: int, label_months: int = LABEL_MONTHS) -> Self:
         """Cut at 00:00 on the month's last day, and label by the months that follow."""
         cutoff = _month_end(year, month)
         more_years, last_month = divmod(month - 1 + label_months, 12)

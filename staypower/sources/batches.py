@@ -2,16 +2,20 @@
 
 Each batch has a folder of its own and counts once Spark has put ``_SUCCESS`` in it. Writing a batch
 again replaces that folder, which is what makes a retried load or micro-batch harmless.
+
+Once a level has enough folders, they are merged into one folder of the next level. A folder's path,
+``level=1/after=99/batch=119``, says that it holds batches up to 119, and that the levels above held those
+up to 99 when it was written. So a reader lists and opens only a few folders per level, however old the
+table is. Merged folders are never read again, and are left to the storage's retention policy.
 """
 
-import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from typing import Self
+from dataclasses import dataclass, field
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +23,19 @@ from staypower.session import shuffle_partitions
 from staypower.sources.files import absolute_path, matching_paths, write_parquet
 from staypower.sources.tables import small_table
 
+# Up to this many keys are named to a scan, which then skips the files and pages that hold none of them.
+MAX_PUSHED_KEYS = 200
+
+
+class _Level(NamedTuple):
+    """Where a level's folders are now, and the last batch in each of them."""
+
+    path: str
+    batches: list[int]
+
+    def folders(self, before: int | None = None) -> list[str]:
+        return [f"{self.path}/batch={batch}" for batch in self.batches if before is None or batch < before]
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -27,30 +44,61 @@ class AppendTable:
     spark: SparkSession
     path: str
     schema: str
+    compact_every: int = field(default=20, kw_only=True)
 
-    def batches(self) -> list[int]:
-        """The numbers of the completely written batches, ascending."""
-        markers = matching_paths(self.spark, f"{self._folder('*')}/_SUCCESS")
-        return sorted(int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
+    def last_batch(self) -> int | None:
+        """The number of the latest complete batch, if any."""
+        return max((batch for level in self._levels() for batch in level.batches), default=None)
 
-    def append(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store `rows` as the given batch, and return them as stored."""
-        return write_parquet(rows, self._folder(batch))
+    def folders(self, before: int | None = None) -> list[str]:
+        """The folders that make up the table, oldest first. `before` leaves out the latest batch, by its number."""
+        return [folder for level in reversed(self._levels()) for folder in level.folders(before)]
 
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches; by default of all complete ones."""
-        folders = [self._folder(batch) for batch in (self.batches() if batches is None else batches)]
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of those folders."""
+        return self._read(self.folders(before))
+
+    def append(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store `rows` as the given batch, the latest or a later one, and return them as stored."""
+        levels = self._levels()
+        if any(batch < stored for level in levels for stored in level.batches):
+            raise ValueError(f"{self.path} has later batches than {batch} already")
+        # Only earlier batches are merged, since this one may have to be written again.
+        for number in range(len(levels) - 1):
+            if len(full := levels[number].folders(batch)) >= self.compact_every:
+                self._merge(full, f"{levels[number + 1].path}/batch={levels[number].batches[len(full) - 1]}")
+                levels = self._levels()
+        return self._write(rows, f"{levels[0].path}/batch={batch}")
+
+    def _levels(self) -> list[_Level]:
+        """All levels from 0, with an empty one on top."""
+        top = max(map(_number_of, matching_paths(self.spark, f"{self.path}/level=*")), default=-1) + 1
+        levels, covered = [], "start"
+        for number in range(top, -1, -1):
+            path = f"{self.path}/level={number}/after={covered}"
+            markers = matching_paths(self.spark, f"{path}/batch=*/_SUCCESS") if number < top else []
+            levels.append(_Level(path, sorted(_number_of(marker.removesuffix("/_SUCCESS")) for marker in markers)))
+            covered = max(levels[-1].batches, default=covered)
+        return levels[::-1]
+
+    def _read(self, folders: Sequence[str], **options: str) -> DataFrame:
         if not folders:
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).options(**options).parquet(*folders)
 
-    def _folder(self, batch: int | str) -> str:
-        return f"{self.path}/batch={batch}"
+    def _write(self, rows: DataFrame, folder: str) -> DataFrame:
+        return write_parquet(rows, folder)
+
+    def _merge(self, folders: Sequence[str], target: str) -> None:
+        self._write(self._read(folders), target)
 
 
 @dataclass(frozen=True)
 class BucketedTable(AppendTable):
-    """An append table that is bucketed by all its columns, so that a join on them doesn't shuffle it."""
+    """An append table that is bucketed and sorted by all its columns.
+
+    A join on them doesn't shuffle it, and a few rows can be looked for without reading the rest.
+    """
 
     buckets: int
 
@@ -58,29 +106,40 @@ class BucketedTable(AppendTable):
     def open(cls, spark: SparkSession, path: str, schema: str) -> Self:
         """A new table gets one bucket per shuffle partition, and keeps that number in its folder's name."""
         existing = matching_paths(spark, f"{path}/buckets=*")
-        buckets = int(existing[0].rpartition("=")[2]) if existing else shuffle_partitions(spark)
+        buckets = _number_of(existing[0]) if existing else shuffle_partitions(spark)
         return cls(spark, absolute_path(spark, f"{path}/buckets={buckets}"), schema, buckets)
 
     def aligned(self, rows: DataFrame) -> DataFrame:
         """Partition `rows` like the table, to join with it or to append one file per bucket."""
         return rows.repartition(self.buckets, *rows.columns)
 
-    def append(self, rows: DataFrame, batch: int) -> DataFrame:
-        with self._catalog_entry() as name:
-            writer = rows.write.bucketBy(self.buckets, rows.columns)
-            writer.saveAsTable(name, "parquet", "overwrite", path=self._folder(batch))
-        return super().read([batch])
-
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        numbers = ",".join(map(str, self.batches() if batches is None else batches))
-        if not numbers:
-            return super().read([])
+    def read(self, before: int | None = None) -> DataFrame:
+        if not (folders := self.folders(before)):
+            return self._read([])
         layout = f"CLUSTERED BY ({', '.join(StructType.fromDDL(self.schema).names)}) INTO {self.buckets} BUCKETS"
         with self._catalog_entry() as name:
-            folders = {"folders": self._folder(f"{{{numbers}}}")}
-            self.spark.sql(f"CREATE TABLE {name} ({self.schema}) USING parquet {layout} LOCATION :folders", folders)
+            location = {"folders": as_pattern(self.path, folders)}
+            self.spark.sql(f"CREATE TABLE {name} ({self.schema}) USING parquet {layout} LOCATION :folders", location)
             return self.spark.table(name)
 
+    def read_near(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """A part of the table that holds all of `rows` that the whole does; a small part, if they have few keys."""
+        near = key_filter(rows, rows.columns[0])
+        if near is None:
+            return self.read(before)
+        buckets = rows.select(F.pmod(F.hash(*rows.columns), F.lit(self.buckets))).distinct().collect()
+        files = "*_{" + ",".join(f"{bucket:05d}" for (bucket,) in buckets) + "}.*"
+        return self._read(self.folders(before) if buckets else [], pathGlobFilter=files).where(near)
+
+    def _write(self, rows: DataFrame, folder: str) -> DataFrame:
+        with self._catalog_entry() as name:
+            writer = rows.write.bucketBy(self.buckets, rows.columns).sortBy(rows.columns)
+            writer.saveAsTable(name, "parquet", "overwrite", path=folder)
+        return self._read([folder])
+
+    def _merge(self, folders: Sequence[str], target: str) -> None:
+        self._write(self.aligned(self._read(folders)), target)
+
     @contextmanager
     def _catalog_entry(self) -> Iterator[str]:
         # Spark knows buckets only through the catalog. The entry is external: dropping it leaves the files.
@@ -91,47 +150,49 @@ class BucketedTable(AppendTable):
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-class UpsertTable:
-    """A table that holds the latest row of each key.
-
-    A batch writes only the rows it changes. After every `compact_every` batches the whole table is
-    written as a new base, so a reader merges one base with a bounded number of changes. Older bases and
-    their changes are never read again, and are left to the storage's retention policy.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, compact_every: int = 50):
-        self._path = path
-        self._key = key
-        self._compact_every = compact_every
-        self._bases = AppendTable(spark, f"{path}/base", schema)
+@dataclass(frozen=True)
+class UpsertTable(AppendTable):
+    """A table that holds the latest row of each `key`. A batch writes only the rows that it changes."""
 
-    def last_batch(self) -> int | None:
-        """The number of the latest batch that was applied, if any."""
-        bases = self._bases.batches()
-        return max(self._changes_to(bases[-1]).batches(), default=bases[-1]) if bases else None
+    key: str
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Update or insert `rows`, which hold each key once. Batches come in ascending order."""
-        base = max((number for number in self._bases.batches() if number < batch), default=None)
-        if base is None:
-            self._bases.append(rows, batch)
-            return
-        changes = self._changes_to(base)
-        changes.append(rows.withColumn("changed_in", F.lit(batch).cast("bigint")), batch)
-        if len(changes.batches()) >= self._compact_every:
-            self._bases.append(self._read_from(base), batch)
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        bases = self._bases.batches()
-        return self._read_from(bases[-1]) if bases else self._bases.read([])
-
-    def _changes_to(self, base: int) -> AppendTable:
-        schema = f"{self._bases.schema}, changed_in bigint"
-        return AppendTable(self._bases.spark, f"{self._path}/changes/{base}", schema)
-
-    def _read_from(self, base: int) -> DataFrame:
-        rows, changes = self._bases.read([base]), self._changes_to(base).read()
-        age = F.row_number().over(Window.partitionBy(self._key).orderBy(F.desc("changed_in")))
-        latest = changes.withColumn("age", age).where("age = 1").select(rows.columns)
-        return latest.unionByName(rows.join(changes.select(self._key), self._key, "anti"))
+        self.append(rows, batch)
+
+    def last_changes(self) -> DataFrame:
+        """The rows that the latest batch wrote."""
+        return self._read(self.folders()[-1:])
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        oldest = super()._read(folders[:1])
+        if len(folders) <= 1:
+            return oldest
+        batch = F.regexp_extract("_metadata.file_path", r"batch=(\d+)/[^/]+$", 1).cast("bigint")
+        changes = super()._read(folders[1:]).withColumn("changed_in", batch)
+        age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("changed_in")))
+        latest = changes.withColumn("age", age).where("age = 1").select(oldest.columns)
+        return latest.unionByName(oldest.join(changes.select(self.key), self.key, "anti"))
+
+    def _write(self, rows: DataFrame, folder: str) -> DataFrame:
+        return write_parquet(rows.sortWithinPartitions(self.key), folder)
+
+
+def key_filter(rows: DataFrame, key: str) -> Column | None:
+    """A condition that names every integer `key` of `rows`; None if there are too many for a scan to check."""
+    keys = rows.select(key).distinct().take(MAX_PUSHED_KEYS + 1)
+    if len(keys) > MAX_PUSHED_KEYS:
+        return None
+    # Parquet checks each equality against its statistics, but of a long IN list only the two ends.
+    return F.expr(" OR ".join(f"{key} = {value:d}" for (value,) in keys) or "false")
+
+
+def as_pattern(root: str, folders: Sequence[str]) -> str:
+    """One glob pattern for some folders under `root`, to be a table's location."""
+    if len(folders) == 1:
+        return folders[0]
+    return root + "/{" + ",".join(folder.removeprefix(f"{root}/") for folder in folders) + "}"
+
+
+def _number_of(path: str) -> int:
+    return int(path.rpartition("=")[2])

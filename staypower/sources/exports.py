@@ -4,25 +4,31 @@ Exports travel as *export lines* (file_name, line_no, raw_line). Those come from
 or from a Parquet archive that already has this form.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staypower.operators.joins import join_lookup
 from staypower.session import broadcast_if_small, materialize
+from staypower.sources.date_formats import DATE_FORMATS, USUAL_DATE_FORMAT, as_iso_time
+from staypower.sources.files import absolute_path, is_file
 from staypower.sources.schemas import EXPORT_LINES, INVOICE_COLUMNS, INVOICE_TYPES
 
 ENCODING = "ISO-8859-1"
 READABLE = "ok"
 
-# Enough for 100 TB in splits of 128 MB. Beyond that, lines are shuffled to be numbered.
+# Enough for 100 TB in splits of 128 MB. Beyond that, lines are shuffled to learn of their split or file.
 _BROADCAST_SPLITS = 1_000_000
 
+_SCHEME_AND_HOST = r"^[^/]*(?://[^/]*)?"
+
 # One RFC 4180 field. Possessive quantifiers keep matching linear, however long the field is.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-_RECORD = rf"\A(?:(?:{_FIELD}),){{{len(INVOICE_COLUMNS) - 1}}}(?:{_FIELD})\z"
+FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+_RECORD = rf"\A(?:(?:{FIELD}),){{{len(INVOICE_COLUMNS) - 1}}}(?:{FIELD})\z"
 
 # How the typed fields are written.
 _QUANTITY = r"\A-?\d{1,9}\z"
-_DATE = r"\A(?<month>\d{1,2})/(?<day>\d{1,2})/(?!0000)(?<year>\d{4}) (?<time>\d{1,2}:\d{2})\z"
 _PRICE = r"\A-?\d{1,7}(?:\.\d{1,3})?\z"
 _CUSTOMER = r"\A\d{1,18}(?:\.0)?\z"
 
@@ -36,10 +42,10 @@ _FAILURES = {
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """The export lines of the CSV files at `path`, or of the archive there if its name ends in .parquet."""
+    """The export lines of the CSV files at or below `path`, or of the archive there if its name ends in .parquet."""
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(EXPORT_LINES).parquet(path)
-    return number_lines(with_file_split(spark.read.text(path)))
+    return number_lines(with_file_split(spark.read.text(path, recursiveFileLookup=True)), path)
 
 
 def with_file_split(text: DataFrame) -> DataFrame:
@@ -51,8 +57,8 @@ def with_file_split(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(split_lines: DataFrame) -> DataFrame:
-    """Turn the result of `with_file_split` into export lines.
+def number_lines(split_lines: DataFrame, path: str) -> DataFrame:
+    """Turn the result of `with_file_split` into export lines. Files are named by their place below `path`.
 
     A line's number is its place in its split plus the lines of the file's earlier splits, so a huge
     file is still read by many tasks.
@@ -62,7 +68,8 @@ def number_lines(split_lines: DataFrame) -> DataFrame:
         F.min("place").alias("first_place"), F.count("*").alias("lines")
     )
     lines_before = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start")) - F.col("lines")
-    escaped_name = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
+    root = f"{_SCHEME_AND_HOST}(?:/[^/]*){{{_root_depth(split_lines.sparkSession, path)}}}/"
+    escaped_name = F.replace(F.regexp_replace("file_path", root, ""), F.lit("+"), F.lit("%2B"))
     shifts = splits.select(
         "file_path",
         "split_start",
@@ -74,28 +81,32 @@ def number_lines(split_lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_export(export_lines: DataFrame, encoding: str = ENCODING) -> DataFrame:
+def parse_export(
+    export_lines: DataFrame, date_format: str | None = USUAL_DATE_FORMAT, encoding: str = ENCODING
+) -> DataFrame:
     """Type every line but headers and empty ones, on a batch or a stream.
 
     `status` is 'ok' or names the first failure. Unreadable lines have null invoice columns and keep
     their `raw_line`; readable ones don't.
-    """
-    body = export_lines.where((F.col("line_no") != 1) & (F.length("raw_line") > 0))
-    decoded = _computed_once(body, "line", F.decode("raw_line", encoding))
-    split = _computed_once(decoded, "fields", _split_fields(F.col("line")))
-    unquoted = _computed_once(split, "text", _unquote_fields(F.col("fields")))
-    typed = _computed_once(unquoted, "value", _type_fields(F.col("text")))
 
-    status = F.when(~F.array_size("fields").eqNullSafe(len(INVOICE_COLUMNS)), "bad_fields")
-    for name, failure in _FAILURES.items():
-        status = status.when(F.col("text")[name].isNotNull() & F.col("value")[name].isNull(), failure)
+    Without a `date_format`, a pass of its own finds each file's, which needs a batch with whole files. It is
+    the one of DATE_FORMATS that makes most lines readable, the first on a tie, and is added as `format_no`.
+    """
+    fields = _with_fields(export_lines, encoding)
+    if date_format is None:
+        fields = _with_format_no(fields)
+        choices = (F.when(F.col("format_no") == number, _time(one)) for number, one in enumerate(DATE_FORMATS))
+        typed = _with_status(fields, F.coalesce(*choices))
+    else:
+        typed = _with_status(fields, _time(date_format))
     readable = F.col("status") == READABLE
-    return typed.withColumn("status", status.otherwise(READABLE)).select(
+    return typed.select(
         "file_name",
         "line_no",
         "status",
         *(F.when(readable, F.col("value")[name]).alias(name) for name in INVOICE_COLUMNS),
         F.when(~readable, F.col("raw_line")).alias("raw_line"),
+        *([] if date_format else ["format_no"]),
     )
 
 
@@ -109,6 +120,56 @@ def unreadable_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") != READABLE).select("file_name", "line_no", "raw_line", "status")
 
 
+def describe_files(parsed: DataFrame) -> DataFrame:
+    """One row per file whose date format was inferred: that format, its lines, and the times that they span."""
+    readable = F.col("status") == READABLE
+    return parsed.groupBy("file_name", "format_no").agg(
+        F.count_if(readable).alias("readable_count"),
+        F.count_if(~readable).alias("unreadable_count"),
+        F.count_if(readable & F.col("invoice_date").isNull()).alias("undated_count"),
+        F.min("invoice_date").alias("first_date"),
+        F.max("invoice_date").alias("last_date"),
+        F.count_distinct("invoice_date").alias("distinct_times"),
+    )
+
+
+def _root_depth(spark: SparkSession, path: str) -> int:
+    """How deep the input folder lies: `path`, or the one that holds a file or the first wildcard."""
+    names = re.sub(_SCHEME_AND_HOST, "", absolute_path(spark, path)).rstrip("/").split("/")[1:]
+    fixed = next((depth for depth, name in enumerate(names) if re.search(r"[*?\[{]", name)), len(names))
+    return fixed - 1 if is_file(spark, path) else fixed
+
+
+def _with_fields(export_lines: DataFrame, encoding: str) -> DataFrame:
+    body = export_lines.where((F.col("line_no") != 1) & (F.length("raw_line") > 0))
+    decoded = _computed_once(body, "line", F.decode("raw_line", encoding))
+    split = _computed_once(decoded, "fields", _split_fields(F.col("line")))
+    return _computed_once(split, "text", _unquote_fields(F.col("fields")))
+
+
+def _with_status(fields: DataFrame, time: Column) -> DataFrame:
+    status = F.when(~F.array_size("fields").eqNullSafe(len(INVOICE_COLUMNS)), "bad_fields")
+    for name, failure in _FAILURES.items():
+        status = status.when(F.col("text")[name].isNotNull() & F.col("value")[name].isNull(), failure)
+    typed = _computed_once(fields, "value", _type_fields(F.col("text"), time))
+    return typed.withColumn("status", status.otherwise(READABLE))
+
+
+def _with_format_no(fields: DataFrame) -> DataFrame:
+    # Judged as if every date fitted, a readable line is one that only its date can still spoil.
+    judged, sound = _with_status(fields, F.lit("2000-01-01")), F.col("status") == READABLE
+    fitting = F.array(*(F.count(F.when(sound, _time(one))) for one in DATE_FORMATS))
+    best = (F.array_position(fitting, F.array_max(fitting)) - 1).cast("int").alias("format_no")
+    files = materialize(judged.groupBy("file_name").agg(best, F.count("*").alias("count")))
+    if files.count() <= _BROADCAST_SPLITS:
+        return fields.join(F.broadcast(files.drop("count")), "file_name")
+    return join_lookup(fields, files.drop("count"), "file_name", key_rows=files)
+
+
+def _time(date_format: str) -> Column:
+    return as_iso_time(F.col("text.invoice_date"), date_format).try_cast(INVOICE_TYPES["invoice_date"])
+
+
 def _computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     # Catalyst would copy a projected expression into every filter that uses it; a generator's it can't.
     return frame.withColumn(name, F.explode(F.array(value)))
@@ -116,7 +177,7 @@ def _computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
 
 def _split_fields(line: Column) -> Column:
     """The line's fields, quotes and all; null if it has quotes but isn't a well-formed record."""
-    quoted = F.when(line.rlike(_RECORD), F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")))
+    quoted = F.when(line.rlike(_RECORD), F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),")))
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
@@ -128,7 +189,7 @@ def _unquote_fields(fields: Column) -> Column:
     return F.struct(*(unquote(F.get(fields, place)).alias(name) for place, name in enumerate(INVOICE_COLUMNS)))
 
 
-def _type_fields(text: Column) -> Column:
+def _type_fields(text: Column, time: Column) -> Column:
     """The fields in their declared types; null where the text doesn't fit."""
 
     def fitting(name: str, pattern: str) -> Column:
@@ -136,7 +197,7 @@ def _type_fields(text: Column) -> Column:
 
     checked = {
         "quantity": fitting("quantity", _QUANTITY),
-        "invoice_date": F.regexp_replace(fitting("invoice_date", _DATE), _DATE, "${year}-${month}-${day} ${time}"),
+        "invoice_date": time,
         "unit_price": fitting("unit_price", _PRICE),
         "customer_id": F.substring_index(fitting("customer_id", _CUSTOMER), ".", 1),
     }

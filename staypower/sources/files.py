@@ -1,10 +1,13 @@
 """Files that one job hands to the next, on any file system that Spark can reach."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from enum import StrEnum
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from staypower.session import new_run_folder
+
 # RFC 4180 quoting with nothing trimmed, so that values come back as they were written.
 _CSV_DIALECT = {
     "header": True,
@@ -23,6 +26,34 @@ _CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _SPARK_ENTRIES = "{part-*,_*,.*,*=*,data,metadata,treesMetadata}"
 
 
+class TableFormat(StrEnum):
+    """How features and scores are handed on: as Parquet, or as CSV for tools that need it."""
+
+    PARQUET = "parquet"
+    CSV = "csv"
+
+
+def write_table(frame: DataFrame, path: str, table_format: TableFormat) -> DataFrame:
+    """Replace the table at `path`, and return it as it reads back."""
+    if table_format == TableFormat.PARQUET:
+        return write_parquet(frame, path)
+    write_csv(frame, path)
+    return read_any_table(frame.sparkSession, path, dict(frame.dtypes).get)
+
+
+def read_any_table(spark: SparkSession, path: str, type_of: Callable[[str], str]) -> DataFrame:
+    """Read Parquet, or files named *.csv, whose header names the columns and for which `type_of` declares them."""
+    if not (path.endswith(".csv") or matching_paths(spark, f"{path}/*.csv")):
+        return spark.read.parquet(path)
+    header = spark.read.options(**_CSV_DIALECT).csv(path, multiLine=True).columns
+    return parsed_once(read_csv(spark, path, ", ".join(f"`{name}` {type_of(name)}" for name in header)))
+
+
+def parsed_once(csv: DataFrame) -> DataFrame:
+    """Keep what `read_csv` gives as Parquet in the shared folder, where further scans can be split and pruned."""
+    return write_parquet(csv, new_run_folder(csv.sparkSession, "parsed"))
+
+
 def write_parquet(frame: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path`, and return a scan of it for later steps to build on."""
     check_replaceable(frame.sparkSession, path)

@@ -43,13 +43,28 @@ SCENARIOS = (
 )
 CAMPAIGN_PLANS = "plan_id bigint, cost_per_customer int, success_pct int, target_count bigint"
 
+MEASURE_TYPES = {
+    "customer_id": "bigint",
+    "recency": "bigint",
+    "frequency": "bigint",
+    "monetary": "double",
+    "avg_order_value": "double",
+    "unique_products": "bigint",
+    "total_items": "bigint",
+    "tenure": "bigint",
+    "return_rate": "double",
+    "last_purchase_month": "int",
+    "season": "int",
+}
+_OUTCOME_TYPES = {"churned": "int", "churn_probability": "double", "revenue_at_risk": "double"}
+FLAG_PREFIX = "country_"
+
+
+def customer_column_type(name: str) -> str:
+    """The type of a column of a feature table or of scored customers."""
+    return "int" if name.startswith(FLAG_PREFIX) else (MEASURE_TYPES | _OUTCOME_TYPES).get(name, "string")
+
 
 def feature_table(country_columns: Sequence[str]) -> str:
     """The schema of a feature table, whose country flags depend on the data it was built from."""
-    return ", ".join([
-        "customer_id bigint, recency bigint, frequency bigint, monetary double, avg_order_value double",
-        "unique_products bigint, total_items bigint, tenure bigint, return_rate double",
-        "last_purchase_month int, season int",
-        *(f"{column} int" for column in country_columns),
-        "churned int",
-    ])
+    return ddl({name: customer_column_type(name) for name in (*MEASURE_TYPES, *country_columns, "churned")})

@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from staypower.sources import schemas
+from staypower.sources.files import read_any_table
 
 # prior_features is absent: its country columns vary, so its schema comes from the files.
 TABLE_SCHEMAS = {
@@ -32,6 +33,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def read_scores(spark: SparkSession, path: str) -> DataFrame:
+    """Read scored customers from Parquet or CSV, with just the columns that decisions build on."""
+    return read_any_table(spark, path, schemas.customer_column_type).to(StructType.fromDDL(schemas.SCORES))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Parameters or fitted values as a local relation, which Spark can use without a Python worker."""
     struct = StructType.fromDDL(schema)

@@ -2,18 +2,25 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from datetime import datetime
+from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staypower.functions.numbers import MONEY_TOTAL
 from staypower.session import materialize
-from staypower.sources.files import absolute_path, check_replaceable, is_file, matching_paths, write_parquet
+from staypower.sources.batches import AppendTable, as_pattern
+from staypower.sources.files import absolute_path, matching_paths
 from staypower.sources.tables import small_table
 
 SETTINGS_PREFIX = "spark.staypower.warehouse."
 BATCH_COLUMN = "stream_batch"
 
+# Some databases hold only 31 digits, and Spark would make a wider decimal fit by dropping the pence.
+_SQL_MONEY_TOTAL = "decimal(31,3)"
+
 
 class Warehouse(Protocol):
     """Named tables that jobs publish and read."""
@@ -33,6 +40,12 @@ class Warehouse(Protocol):
     def put_batch(self, name: str, rows: DataFrame, batch: int) -> None:
         """Add a numbered batch of rows, in place of any earlier attempt at the same batch."""
 
+    def append_load(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table of `replace_table`: all of them or, if the job stops, none."""
+
+    def load_count(self, name: str) -> int:
+        """How many loads have been appended to a table since it was replaced."""
+
 
 def configured_warehouse(spark: SparkSession, location: str) -> Warehouse:
     """The warehouse that the session's ``spark.staypower.warehouse.*`` settings name.
@@ -52,6 +65,9 @@ class CatalogWarehouse(Warehouse):
     """External Parquet tables under `location`, registered in the session's catalog.
 
     They go to `database`, or else to the one that the settings name, or else to the current one.
+
+    A table is replaced by writing a new version beside it, and the catalog is switched only once that is
+    complete. Superseded versions are left to the storage's retention policy, so running readers can finish.
     """
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
@@ -78,7 +94,10 @@ class CatalogWarehouse(Warehouse):
         return self._spark.table(qualified)
 
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
-        self._save(name, rows)
+        table = self._version(name, max(self._versions(name), default=0) + 1, rows.schema.toDDL())
+        table.append(rows, 0)
+        self._drop(name)
+        self._declare(name, table)
         return self._spark.table(self._qualified(name))
 
     def replace_view(self, name: str, select: str, source: str) -> DataFrame:
@@ -87,25 +106,49 @@ class CatalogWarehouse(Warehouse):
         return self._spark.table(self._qualified(name))
 
     def reset_batch_table(self, name: str, schema: str) -> None:
-        self._save(name, small_table(self._spark, [], f"{schema}, {BATCH_COLUMN} bigint"), BATCH_COLUMN)
-        # A file without rows tells a later session the columns, even if no batch has brought any by then.
-        write_parquet(small_table(self._spark, [], schema), f"{self._location}/{name}/{BATCH_COLUMN}=-1")
+        self.replace_table(name, small_table(self._spark, [], f"{schema}, {BATCH_COLUMN} bigint"))
 
     def put_batch(self, name: str, rows: DataFrame, batch: int) -> None:
-        target = f"{self._find(name)} PARTITION ({BATCH_COLUMN} = {batch:d})"
-        rows.sparkSession.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=rows)
+        self._append(name, rows.withColumn(BATCH_COLUMN, F.lit(batch).cast("bigint")), batch + 1)
 
-    def _save(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        path = f"{self._location}/{name}"
-        check_replaceable(self._spark, path)
-        self._drop(name)
-        rows.write.saveAsTable(self._qualified(name), "parquet", "overwrite", partition_by, path=path)
+    def append_load(self, name: str, rows: DataFrame) -> None:
+        self._append(name, rows, self.load_count(name) + 1)
+
+    def load_count(self, name: str) -> int:
+        return table.last_batch() if (table := self._latest(name)) else 0
+
+    def _append(self, name: str, rows: DataFrame, batch: int) -> None:
+        qualified = self._find(name)
+        schema = self._spark.table(qualified).schema
+        table = self._latest(name, schema.toDDL())
+        if not table:
+            raise FileNotFoundError(f"{qualified} wasn't written to {self._location}, so nothing can be added there")
+        table.append(rows.to(schema), batch)
+        location = {"folders": as_pattern(table.path, table.folders())}
+        self._spark.sql(f"ALTER TABLE {qualified} SET LOCATION :folders", location)
+
+    def _version(self, name: str, number: int, schema: str) -> AppendTable:
+        return AppendTable(self._spark, f"{self._location}/{name}/version={number}", schema)
+
+    def _versions(self, name: str) -> list[int]:
+        folders = matching_paths(self._spark, f"{self._location}/{name}/version=*")
+        return sorted((int(folder.rpartition("=")[2]) for folder in folders), reverse=True)
+
+    def _latest(self, name: str, schema: str = "") -> AppendTable | None:
+        """The files of the latest complete version."""
+        tables = (self._version(name, number, schema) for number in self._versions(name))
+        return next((table for table in tables if table.folders()), None)
+
+    def _declare(self, name: str, table: AppendTable) -> None:
+        folders = table.folders()
+        schema = (table.read() if table.schema else self._spark.read.parquet(folders[0])).schema
+        self._spark.catalog.createTable(self._qualified(name), as_pattern(table.path, folders), "parquet", schema)
 
     def _find(self, name: str) -> str:
         """The table's qualified name. A catalog without a metastore has to be told of earlier sessions' tables."""
-        path, qualified = f"{self._location}/{name}", self._qualified(name)
-        if not self._spark.catalog.tableExists(qualified) and is_file(self._spark, f"{path}/_SUCCESS"):
-            self.register(name, path)
+        qualified = self._qualified(name)
+        if not self._spark.catalog.tableExists(qualified) and (table := self._latest(name)):
+            self._declare(name, table)
         return qualified
 
     def _drop(self, name: str) -> None:
@@ -132,19 +175,15 @@ class JdbcWarehouse(Warehouse):
         self._options = {"numPartitions": "8", "batchsize": "10000", "fetchsize": "10000", **options}
 
     def read(self, name: str) -> DataFrame:
-        reader = self._spark.read.format("jdbc").options(**self._options, dbtable=name, preferTimestampNTZ=True)
-        whole = reader.load()
-        if "customer_id" not in whole.columns:
-            return whole
-        with self._statement() as statement:
-            key = self._column("customer_id")
-            bounds = statement.executeQuery(f"SELECT MIN({key}), MAX({key}) FROM {name}")
-            bounds.next()
-            lowest, highest = bounds.getLong(1), bounds.getLong(2)
-        return reader.options(partitionColumn="customer_id", lowerBound=lowest, upperBound=highest).load()
+        url, options = self._options["url"], {**self._options, "preferTimestampNTZ": "true"}
+        whole = self._spark.read.jdbc(url, name, properties=options)
+        splits = self._splits(name, whole.columns)
+        return self._spark.read.jdbc(url, name, predicates=splits, properties=options) if splits else whole
 
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
-        self._write(name, rows, "overwrite", "1 = 1")
+        self._write(name, rows, "overwrite")
+        if self.load_count(name):
+            self._write(f"{name}_loads", small_table(self._spark, [], "load_no int"), "overwrite")
         return self.read(name)
 
     def replace_view(self, name: str, select: str, source: str) -> DataFrame:
@@ -152,6 +191,8 @@ class JdbcWarehouse(Warehouse):
 
     def reset_batch_table(self, name: str, schema: str) -> None:
         self.replace_table(name, small_table(self._spark, [], f"{schema}, {BATCH_COLUMN} bigint"))
+        with self._statement() as statement:
+            statement.executeUpdate(f"CREATE INDEX {name}_by_batch ON {name} ({self._column(BATCH_COLUMN)})")
 
     def put_batch(self, name: str, rows: DataFrame, batch: int) -> None:
         in_batch = f"{self._column(BATCH_COLUMN)} = {batch:d}"
@@ -159,18 +200,59 @@ class JdbcWarehouse(Warehouse):
             statement.executeUpdate(f"DELETE FROM {name} WHERE {in_batch}")
         self._write(name, rows.withColumn(BATCH_COLUMN, F.lit(batch).cast("bigint")), "append", in_batch)
 
-    def _write(self, name: str, rows: DataFrame, mode: str, written: str) -> None:
+    def append_load(self, name: str, rows: DataFrame) -> None:
+        # Spark's tasks commit one by one, so they fill a table of their own and one transaction does the rest.
+        self._write(f"{name}_incoming", rows.select(self.read(name).columns), "overwrite")
+        if not (earlier := self.load_count(name)):
+            self._write(f"{name}_loads", small_table(self._spark, [], "load_no int"), "overwrite")
+        with self._statement() as statement:
+            statement.getConnection().setAutoCommit(False)
+            statement.executeUpdate(f"INSERT INTO {name} SELECT * FROM {name}_incoming")
+            statement.executeUpdate(f"INSERT INTO {name}_loads VALUES ({earlier + 1:d})")
+            statement.executeUpdate(f"DROP TABLE {name}_incoming")
+            statement.getConnection().commit()
+
+    def load_count(self, name: str) -> int:
+        loads = f"{name}_loads"
+        with self._statement() as statement:
+            catalog = statement.getConnection().getMetaData()
+            exists = any(catalog.getTables(None, None, spelling, None).next() for spelling in (loads, loads.upper()))
+        return self._count(loads) if exists else 0
+
+    def _splits(self, name: str, columns: list[str]) -> list[str]:
+        """One condition per connection. Lines are split by date, since one customer may hold a third of them."""
+        by_date = "invoice_date" in columns
+        if not by_date and "customer_id" not in columns:
+            return []
+        key, count = self._column("invoice_date" if by_date else "customer_id"), int(self._options["numPartitions"])
+        with self._statement() as statement:
+            bounds = statement.executeQuery(f"SELECT MIN({key}), MAX({key}) FROM {name}")
+            bounds.next()
+            ends = [bounds.getString(1), bounds.getString(2)]
+        if None in ends or count < 2:
+            return []
+        lowest, highest = map(datetime.fromisoformat if by_date else int, ends)
+        values = (lowest + (highest - lowest) * step // count for step in range(1, count))
+        cuts = [f"{{ts '{value}'}}" if by_date else value for value in values]
+        inner = (f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts))
+        return [f"{key} < {cuts[0]} OR {key} IS NULL", *inner, f"{key} >= {cuts[-1]}"]
+
+    def _count(self, name: str, condition: str = "1 = 1") -> int:
+        with self._statement() as statement:
+            counted = statement.executeQuery(f"SELECT COUNT(*) FROM {name} WHERE {condition}")
+            counted.next()
+            return counted.getLong(1)
+
+    def _write(self, name: str, rows: DataFrame, mode: str, written: str = "1 = 1") -> None:
         """Write `rows`, and make sure that just as many rows meet the condition `written` afterwards.
 
         An executor that is lost right after its commit has its rows inserted twice. Failing here makes
         the job or micro-batch run again, which replaces them.
         """
-        rows = materialize(rows)
+        totals = {column: F.col(column).cast(_SQL_MONEY_TOTAL) for column, kind in rows.dtypes if kind == MONEY_TOTAL}
+        rows = materialize(rows.withColumns(totals))
         rows.write.format("jdbc").options(**self._options, dbtable=name).mode(mode).save()
-        with self._statement() as statement:
-            counted = statement.executeQuery(f"SELECT COUNT(*) FROM {name} WHERE {written}")
-            counted.next()
-            arrived, sent = counted.getLong(1), rows.count()
+        arrived, sent = self._count(name, written), rows.count()
         if arrived != sent:
             raise RuntimeError(f"{sent} rows were sent to {name}, but {arrived} arrived")
 

@@ -1,7 +1,7 @@
 """Customer totals and churn scores, kept current from the live feed.
 
-The state store remembers which invoices and products each customer has had, and holds one running row per
-customer. A micro-batch therefore costs in proportion to its own lines, however long the history is.
+Both remember which invoices and products each customer has had, and hold one running row per customer.
+A micro-batch therefore costs in proportion to its own lines, however long the history is.
 """
 
 from datetime import datetime
@@ -9,18 +9,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from staypower.functions.lines import dated_up_to, is_sale, line_value
 from staypower.ml.model import ChurnModel
 from staypower.operators.cleaning import sales_of
 from staypower.operators.customers import avg_order_value, counted_values, totals_with_values
-from staypower.operators.features import as_profiles
-from staypower.operators.return_rates import movements, unit_sums
+from staypower.plans.ledger import ProfileLedger
+from staypower.session import concurrently
 from staypower.sources import schemas
 from staypower.sources.batches import UpsertTable
 from staypower.streaming.runner import Schedule, start_batches
 from staypower.streaming.sightings import first_sightings
 
+_SCORES = f"{schemas.SCORES}, revenue_at_risk double"
+
 
 def running_totals(feed: DataFrame) -> DataFrame:
     """A streaming aggregate with each buying customer's purchase dates, invoices, products, units and spend."""
@@ -29,46 +31,37 @@ def running_totals(feed: DataFrame) -> DataFrame:
     return totals.withColumn("avg_order_value", avg_order_value())
 
 
-def running_profiles(history: DataFrame, feed: DataFrame, moment: datetime) -> DataFrame:
-    """A streaming aggregate with the profiles, over both streams, of those who bought in the feed by `moment`."""
-    earlier = history.select(*schemas.INVOICE_COLUMNS, F.lit(False).alias("live"))
-    later = feed.select(*schemas.INVOICE_COLUMNS, F.lit(True).alias("live"))
-    lines = movements(earlier.unionByName(later)).withColumn("revenue", line_value())
-    known = is_sale() & dated_up_to(moment)
-    measured = totals_with_values(
-        lines,
-        first_sightings(counted_values(lines.where(known))),
-        *unit_sums(),
-        F.mode(F.when(known, F.col("country")), deterministic=True).alias("country"),
-        F.count_if(known & F.col("live")).alias("live_sales"),
-        counted=known,
-    )
-    return as_profiles(measured.where(F.col("live_sales") > 0), moment)
-
-
 class LiveScores:
     """The churn scores, as of `moment`, of the customers who have bought through the feed by then.
 
-    The state counts only sales up to `moment`, so each moment has a folder of its own under `folder`.
+    The ledger counts only sales up to `moment`, so each moment has a folder of its own under `folder`.
     """
 
     def __init__(self, spark: SparkSession, folder: str, moment: datetime):
-        self._moment = moment
         self._folder = f"{folder}/{moment.isoformat().replace(':', '')}"
-        schema = f"{schemas.SCORES}, revenue_at_risk double"
-        self._table = UpsertTable(spark, f"{self._folder}/table", schema, "customer_id")
+        self._table = UpsertTable(spark, f"{self._folder}/table", _SCORES, "customer_id")
+        self._ledger = ProfileLedger(spark, f"{self._folder}/ledger", moment)
 
     def start(
         self, history: DataFrame, feed: DataFrame, model_path: str, schedule: Schedule = Schedule()
     ) -> StreamingQuery:
         """After every micro-batch, rescore the customers it touched with the saved model.
 
-        `history` is a stream too, of the lines from before the feed, and is taken in once. From then on the
-        scores are those that a batch job would give.
+        `history` is the table of the lines from before the feed. On the first start it is aggregated in
+        full, as the ledger's load 0, before any score is published. Each micro-batch is then one more load,
+        after which the scores are those that a batch job would give.
         """
-        model = ChurnModel.load(feed.sparkSession, model_path)
-        scores = model.score_profiles(running_profiles(history, feed, self._moment)).select(self.read().columns)
-        return start_batches(scores, self._table.upsert, self._folder, schedule)
+        spark = feed.sparkSession
+        model, _ = concurrently(
+            spark, lambda: ChurnModel.load(spark, model_path), lambda: self._ledger.merge(history, 0)
+        )
+
+        def rescore(lines: DataFrame, batch: int) -> None:
+            self._ledger.merge(lines, batch + 1)
+            buyers = self._ledger.last_changed_profiles().where(F.col("last_load") > 0)
+            self._table.upsert(model.score_profiles(buyers).select(StructType.fromDDL(_SCORES).names), batch)
+
+        return start_batches(feed.select(*schemas.INVOICE_COLUMNS), rescore, self._folder, schedule)
 
     def read(self) -> DataFrame:
         """The scores as of the last complete micro-batch."""

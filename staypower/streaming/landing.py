@@ -1,5 +1,7 @@
 """Cleaning raw export files as they land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,8 @@ from staypower.operators.cleaning import returns_of, sales_of
 from staypower.session import concurrently, materialize
 from staypower.sources import exports, schemas
 from staypower.sources.batches import AppendTable
-from staypower.streaming.runner import Schedule, start_batches
+from staypower.sources.date_formats import USUAL_DATE_FORMAT
+from staypower.streaming.runner import MAX_BATCH_BYTES, Schedule, start_batches, stream_text
 
 _ACCOUNT_SCHEMA = (
     "file_name string, sale_count bigint, return_count bigint, dropped_count bigint, unreadable_count bigint, "
@@ -28,25 +31,34 @@ class LandingCleaner:
         self.returns = AppendTable(spark, f"{folder}/returns", schemas.RETURNS)
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", schemas.QUARANTINE)
 
-    def start_on_files(self, text: DataFrame, schedule: Schedule = Schedule()) -> StreamingQuery:
-        """Clean a text stream of CSV files."""
+    def start_on_files(
+        self,
+        path: str,
+        schedule: Schedule = Schedule(),
+        date_format: str | None = None,
+        max_bytes: int = MAX_BATCH_BYTES,
+    ) -> StreamingQuery:
+        """Clean the CSV files that land at `path`. Each one's date format is inferred unless one is named."""
 
         def number_and_clean(split_lines: DataFrame, batch: int) -> None:
-            self._clean(exports.number_lines(split_lines), batch)
+            self._clean(exports.number_lines(split_lines, path), batch, date_format)
 
+        text = stream_text(self.sales.spark, path, max_bytes)
         return start_batches(exports.with_file_split(text), number_and_clean, self._folder, schedule)
 
-    def start(self, export_lines: DataFrame, schedule: Schedule = Schedule()) -> StreamingQuery:
+    def start(
+        self, export_lines: DataFrame, schedule: Schedule = Schedule(), date_format: str = USUAL_DATE_FORMAT
+    ) -> StreamingQuery:
         """Clean a stream of export lines. The lines of a file may come in any number of micro-batches."""
-        return start_batches(export_lines, self._clean, self._folder, schedule)
+        return start_batches(export_lines, partial(self._clean, date_format=date_format), self._folder, schedule)
 
     def accounts(self) -> DataFrame:
         """One row per file: what became of its lines, and the value of its sales and returns."""
         parts = self._accounts.read()
         return parts.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
 
-    def _clean(self, export_lines: DataFrame, batch: int) -> None:
-        parsed = materialize(exports.parse_export(export_lines))
+    def _clean(self, export_lines: DataFrame, batch: int, date_format: str | None) -> None:
+        parsed = materialize(exports.parse_export(export_lines, date_format))
         lines = exports.readable_lines(parsed)
         concurrently(
             export_lines.sparkSession,

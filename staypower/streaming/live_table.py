@@ -1,5 +1,6 @@
 """The warehouse table to which sales are appended as they arrive."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,11 +39,23 @@ class LiveTransactions:
         self._warehouse = warehouse
         self.rejected = AppendTable(spark, f"{folder}/rejected", schemas.SALES)
 
-    def start(self, feed: DataFrame, schedule: Schedule = Schedule()) -> StreamingQuery:
-        """Carry on from the folder's checkpoint. Without one, begin by dropping and creating the table."""
+    def start(
+        self,
+        feed: DataFrame,
+        schedule: Schedule = Schedule(),
+        lines_of: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+    ) -> StreamingQuery:
+        """Carry on from the folder's checkpoint. Without one, begin by dropping and creating the table.
+
+        `lines_of` turns a micro-batch into invoice lines, if the feed brings something else.
+        """
+
+        def insert(rows: DataFrame, batch: int) -> None:
+            self._insert(sales_of(lines_of(rows).select(*schemas.INVOICE_COLUMNS)), batch)
+
         if not matching_paths(self._spark, f"{checkpoint_folder(self._folder)}/offsets/[0-9]*"):
             self._warehouse.reset_batch_table(LIVE_TABLE, schemas.ddl(LIVE_TYPES))
-        return start_batches(sales_of(feed.select(*schemas.INVOICE_COLUMNS)), self._insert, self._folder, schedule)
+        return start_batches(feed, insert, self._folder, schedule)
 
     def read(self) -> DataFrame:
         """The rows inserted so far."""

@@ -1,25 +1,27 @@
 """Replaying past sales as a live feed, to exercise what reads the live table."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from staypower.operators.sampling import draw_batches
-from staypower.session import materialize
-from staypower.settings import SEED
+from staypower.operators.sampling import Urn
+from staypower.streaming.live_table import LiveTransactions
+from staypower.streaming.runner import Schedule
 
-# An hour's worth at one batch per 30 seconds.
-BATCHES = 120
+# At one batch per 30 seconds.
+BATCHES_PER_HOUR = 120
 BATCH_SIZE = 10
 
 
-def replay_sales(
-    sales: DataFrame, batches: int = BATCHES, size: int = BATCH_SIZE, seed: int = SEED, per_trigger: int = 1
-) -> DataFrame:
-    """An endless stream that brings `per_trigger` random batches of `sales` at every trigger.
+def start_replay(
+    sales: Urn, live: LiveTransactions, schedule: Schedule = Schedule(), size: int = BATCH_SIZE, per_trigger: int = 1
+) -> StreamingQuery:
+    """Insert the next `per_trigger` random batches at every trigger, without end.
 
-    The batches are drawn beforehand, so a trigger doesn't read the history again; they repeat after the
-    last. The same seed draws them again after a restart.
+    Every batch is drawn afresh from all sales by its number, so a restart goes on with the same draws.
     """
-    drawn = materialize(draw_batches(sales, batches, size, seed))
-    clock = sales.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=per_trigger, numPartitions=1)
-    return clock.load().select((F.col("value") % batches + 1).alias("batch_no")).join(drawn, "batch_no")
+
+    def draw(ticks: DataFrame) -> DataFrame:
+        return sales.draw([tick.value + 1 for tick in ticks.collect()], size)
+
+    clock = sales.stored.sparkSession.readStream.format("rate-micro-batch")
+    return live.start(clock.options(rowsPerBatch=per_trigger, numPartitions=1).load(), schedule, lines_of=draw)

@@ -37,8 +37,8 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, max_bytes: int =
 
 
 def stream_text(spark: SparkSession, path: str, max_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-    """Follow the text files that arrive in a folder. A file always lies wholly in one micro-batch."""
-    return _file_source(spark, max_bytes).text(_as_stream_path(spark, path))
+    """Follow the text files that arrive in or below a folder. A file always lies wholly in one micro-batch."""
+    return _file_source(spark, max_bytes).text(_as_stream_path(spark, path), recursiveFileLookup=True)
 
 
 def start_batches(

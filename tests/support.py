@@ -1,5 +1,6 @@
 """Building small inputs, and comparing results."""
 
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -94,6 +95,37 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def measured(frame, node_name, metric):
+    """Compute `frame`, and add up a metric over the nodes of its plan whose names start with `node_name`."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName().startswith(node_name) else 0
+        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
+@contextmanager
+def executed_plans(spark):
+    """A list that gets the plans of all queries that run within the block."""
+
+    def so_far():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList()
+
+    spark.range(1).collect()
+    plans, last = [], so_far().last().executionId()
+    yield plans
+    executions = so_far().reverseIterator()
+    while (execution := executions.next()).executionId() > last:
+        plans.append(execution.physicalPlanDescription())
+
+
 def standardized(features):
     """The standardized feature matrix of a pandas feature table."""
     values = features[FEATURES].fillna(0).to_numpy(float)

@@ -1,18 +1,29 @@
 """The jobs as an operator runs them, one after the other."""
 
-from datetime import datetime
+import re
+from datetime import date, datetime
 
+import pandas as pd
 import pytest
 
 from staypower.cli import batch, build_parser, main, streams
 from staypower.cli.options import arguments_for
 from staypower.operators.segments import summarize_revenue_at_risk
 from staypower.plans.intake import CleanFiles
-from staypower.queries import cleaning_sql, common_sql, marts_sql
+from staypower.queries import cleaning, cleaning_sql, common_sql, marts_sql
+from staypower.session import today
 from staypower.settings import Periods
 from staypower.sources.tables import table_path
 from tests.odd_tables import HEADER
-from tests.support import assert_same_rows, run_sql, write_export_files
+from tests.support import (
+    assert_same_rows,
+    executed_plans,
+    pairwise_auc,
+    read_pandas,
+    rows_of,
+    run_sql,
+    write_export_files,
+)
 
 QUICK = {"trees": 5, "max_depth": 3, "max_iterations": 5, "folds": 2, "background_rows": 2}
 
@@ -38,7 +49,7 @@ def workspace(spark, small_dir, tmp_path_factory):
 def test_options_fill_the_settings_classes():
     options = build_parser().parse_args(["features", "--cleaned=a", "--output=b", "--cutoff=2011-06-30T12:00"])
     expected = {"cleaned": "a", "output": "b", "periods": Periods(cutoff=datetime(2011, 6, 30, 12))}
-    assert arguments_for(options.job, options) == expected
+    assert arguments_for(options.job, options) == expected | {"table_format": "parquet"}
 
 
 @pytest.mark.parametrize("setting", [{"cutoff": "2012-01-01"}, {"cutoff": "soon"}, {"test_share": 20}, {"folds": 1}])
@@ -71,6 +82,31 @@ def test_training_writes_every_report(workspace):
     }
 
 
+def test_the_training_reports_agree_with_the_scores(workspace):
+    reports = {name: pd.read_parquet(workspace / "reports" / name) for name in tables_in(workspace / "reports")}
+    scored = pd.read_parquet(workspace / "scored")
+    train, test = (scored[scored.data_split == split] for split in ("train", "test"))
+
+    balance = reports["class_balance"].set_index("churned")
+    assert dict(balance.rows_before) == dict(train.churned.value_counts())
+    assert set(balance.rows_after) == {balance.rows_before.max()}
+    forest = reports["model_comparison"].set_index("model_name").loc["forest"]
+    assert forest.roc_auc == pytest.approx(pairwise_auc(test.churned, test.churn_probability))
+    accuracy = reports["class_metrics"].groupby("model_name").accuracy.max()["forest"]
+    assert accuracy == pytest.approx(((test.churn_probability > 0.5) == test.churned).mean())
+    assert reports["revenue_at_risk"].total_revenue_at_risk[0] == pytest.approx(scored.revenue_at_risk.sum())
+    first_targets = scored[scored.churn_probability > 0.7].nlargest(10, "revenue_at_risk")
+    assert set(reports["first_targets"].customer_id) == set(first_targets.customer_id)
+
+    explained = reports["attributions"]
+    added_up = explained.groupby("customer_id").contribution.sum() + explained.base_value[0]
+    assert dict(added_up) == pytest.approx(dict(test.set_index("customer_id").churn_probability))
+    strongest = explained.contribution.abs().groupby(explained.feature_name).mean().idxmax()
+    assert reports["feature_ranking"].set_index("importance_rank").feature_name[1] == strongest
+    folds = reports["cross_validation"]
+    assert (folds.positives + folds.negatives).sum() == 2 * balance.rows_after.sum()
+
+
 def test_later_jobs_read_what_training_left(spark, small_dir, workspace, tmp_path):
     model, lines = workspace / "model", table_path(small_dir, "invoice_lines")
     run("score", lines=lines, model=model, as_of="2011-12-31", output=tmp_path)
@@ -96,7 +132,7 @@ def test_jobs_that_start_from_invoice_lines(spark, small_dir, tmp_path):
     run("targets", lines=lines, output=tmp_path, **QUICK)
     run("merge", lines=lines, ledger=tmp_path / "ledger", load_no=0)
     assert tables_in(tmp_path) == {"features", "country_groups", "scored", "targets"}
-    assert tables_in(tmp_path / "ledger/totals/base") == {"batch=0"}
+    assert tables_in(tmp_path / "ledger/totals/level=0/after=start") == {"batch=0"}
 
 
 def test_a_second_refresh_leaves_the_same_marts(spark, odd_dir, tmp_path):
@@ -115,6 +151,64 @@ def test_publishing_signals_a_failed_check(spark, small_dir, tmp_path, invoice,
     assert spark.table("customer_segments").first().recency_days == 3
 
 
+def test_marts_are_as_of_today_and_take_further_loads(spark, small_dir, tmp_path):
+    (tmp_path / "shop.csv").write_bytes(HEADER + b"\n1,A,Mug,2,02.01.2011 03:04,2.5,7,France")
+    run("clean", exports=tmp_path / "shop.csv", output=tmp_path, date_format="dd.MM.yyyy HH:mm")
+    run("load", cleaned=tmp_path, features=table_path(small_dir, "prior_features"), warehouse=tmp_path / "warehouse")
+    days = (today(spark) - date(2011, 1, 2)).days
+    run("publish", warehouse=tmp_path / "warehouse", reporting_date="today")
+    assert spark.table("customer_segments").first().recency_days in (days, days + 1)
+    run("add-sales", lines=table_path(small_dir, "invoice_feed"), warehouse=tmp_path / "warehouse", load_no=1)
+    assert spark.table("customer_segments").count() > 1
+
+
+def test_cleaning_infers_the_date_format_and_logs_what_it_found(spark, tmp_path, caplog):
+    lines = [b"1,A,Blue mug,%d,2011-01-02 03:04:05,2.5,7,France" % quantity for quantity in (2, 3, -1)]
+    (tmp_path / "shop.csv").write_bytes(b"\n".join([HEADER, *lines, b"a line made up to be unreadable"]))
+    run("clean", exports=tmp_path / "shop.csv", output=tmp_path)
+    sales = CleanFiles.read(spark, str(tmp_path)).sales
+    assert rows_of(sales, "invoice_date") == [(datetime(2011, 1, 2, 3, 4, 5),)] * 2
+    logged = {message.splitlines()[0]: message.splitlines()[2:] for message in caplog.messages}
+    assert "Sales: 2; returns: 1" in logged
+    assert ["Blue mug" in row for row in logged["First rows"]] == [True] * 3
+    assert [row.split() for row in logged["Unreadable lines set aside"]] == [["bad_fields", "1"]]
+
+
+def test_profiling_shows_the_first_five_rows(spark, small_dir, caplog):
+    with caplog.at_level("INFO", "staypower"):
+        cleaning.profile_invoice_columns(spark, small_dir)
+    title, header, *rows = caplog.messages[-1].splitlines()
+    first = read_pandas(small_dir, "invoice_lines").head(5)
+    assert (title, header.split()) == ("First rows", list(first.columns))
+    assert [row.split()[0] for row in rows] == list(first.invoice_no.astype(str))
+
+
+@pytest.mark.parametrize("job", ["features", "explore", "refresh"])
+def test_a_job_parses_the_sales_files_once(spark, workspace, tmp_path, job):
+    inputs = {"cleaned": workspace, "features": workspace, "exports": workspace / "raw"}
+    with executed_plans(spark) as plans:
+        run(job, output=tmp_path, **{name: inputs[name] for name in inputs if name in vars(batch)[job].__annotations__})
+    assert len(re.findall(r"\) Scan csv *\nOutput.*quantity", "".join(plans))) == 1
+
+
+def test_features_and_scores_can_be_handed_on_as_csv(spark, workspace, tmp_path):
+    run("features", cleaned=workspace, output=tmp_path, table_format="csv")
+    run("train", features=tmp_path, output=tmp_path, table_format="csv", **QUICK)
+    run("dashboard", scores=tmp_path / "scored", output=tmp_path)
+    scored = pd.concat(pd.read_csv(part) for part in (tmp_path / "scored").glob("*.csv")).set_index("customer_id")
+    expected = pd.read_parquet(workspace / "scored").set_index("customer_id")
+    assert any((tmp_path / "features").glob("*.csv"))
+    pd.testing.assert_frame_equal(scored.sort_index(), expected.sort_index(), check_dtype=False)
+    assert pd.read_parquet(tmp_path / "overview").customers[0] == len(expected)
+
+
+def test_one_command_goes_from_exports_to_the_dashboard(workspace, tmp_path):
+    run("dashboard-from-exports", exports=workspace / "raw", output=tmp_path, **QUICK)
+    assert tables_in(tmp_path / "dashboard") == {"overview", "segment_summary", "probability_histogram", "action_list"}
+    at_risk = pd.read_parquet(tmp_path / "dashboard/overview").total_revenue_at_risk[0]
+    assert at_risk == pytest.approx(pd.read_parquet(workspace / "scored").revenue_at_risk.sum())
+
+
 @pytest.mark.parametrize("job", streams.JOBS)
 def test_every_stream_job_catches_up(small_dir, workspace, tmp_path, job):
     inputs = {

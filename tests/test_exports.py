@@ -4,9 +4,11 @@ import gzip
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
+
 from staypower.plans import intake
 from staypower.sources import schemas
-from staypower.sources.exports import parse_export, read_export
+from staypower.sources.exports import describe_files, parse_export, read_export
 from staypower.sources.tables import read_table, small_table
 from tests.odd_tables import HEADER
 from tests.support import rows_of, write_export_files
@@ -76,3 +78,43 @@ def test_lines_keep_their_numbers_when_files_are_split(spark, configure, odd_dir
 def test_compressed_files_are_read(spark, tmp_path):
     (tmp_path / "shop.csv.gz").write_bytes(gzip.compress(HEADER + b"\n\xe9"))
     assert rows_of(read_export(spark, str(tmp_path))) == [("shop.csv.gz", 1, HEADER), ("shop.csv.gz", 2, b"\xe9")]
+
+
+@pytest.mark.parametrize("pattern", ["", "/", "/*", "/*/*.csv"])
+def test_files_are_named_by_their_place_below_the_input(spark, tmp_path, pattern):
+    for shop in ("a", "b+c d"):
+        (tmp_path / shop).mkdir()
+        (tmp_path / shop / "2011-01.csv").write_bytes(HEADER)
+    names = rows_of(read_export(spark, f"{tmp_path}{pattern}"), "file_name")
+    assert names == [("a/2011-01.csv",), ("b+c d/2011-01.csv",)]
+    assert rows_of(read_export(spark, f"{tmp_path}/a/2011-01.csv"), "file_name") == [("2011-01.csv",)]
+
+
+def test_each_file_is_read_in_the_format_that_most_of_its_lines_fit(spark):
+    files = {
+        "iso": [(2, "2011-03-13 02:30:05"), (2, "2011-02-30 00:00:00"), (2, "2011-3-13 02:30:05"), (2, "")],
+        "mostly T": [(2, "2011-03-13T02:30:05"), (2, "2011-03-13T02:30:05"), (2, "3/13/2011 2:30")],
+        "spoilt otherwise": [("x", "3/13/2011 2:30"), ("x", "3/13/2011 2:30"), (2, "2011/03/13 02:30")],
+        "tied": [(2, "2011/03/13 02:30"), (2, "2011-03-13 02:30:05")],
+        "undated": [(2, "")],
+    }
+    lines = [
+        (name, number, f"1,A,Mug,{quantity},{date},2.5,7,France".encode())
+        for name, own in files.items()
+        for number, (quantity, date) in enumerate(own, start=2)
+    ]
+    described = describe_files(parse_export(small_table(spark, lines, schemas.EXPORT_LINES), date_format=None))
+    time = datetime(2011, 3, 13, 2, 30, 5)
+    assert rows_of(described, "file_name", "format_no", "readable_count", "unreadable_count", "last_date") == [
+        ("iso", 1, 2, 2, time),
+        ("mostly T", 2, 2, 1, time),
+        ("spoilt otherwise", 3, 1, 2, time.replace(second=0)),
+        ("tied", 1, 1, 1, time),
+        ("undated", 0, 1, 0, None),
+    ]
+
+
+@pytest.mark.parametrize("date_format", ["yy-MM-dd", "MM/dd", "yyyy-MM-dd dd"])
+def test_a_date_format_that_cannot_be_read_is_refused(spark, date_format):
+    with pytest.raises(ValueError, match="date format"):
+        parse_export(export_of(spark, []), date_format)

@@ -1,19 +1,23 @@
 """Customer totals that are merged load by load."""
 
+from datetime import datetime
+
 import pytest
 
 from staypower.operators.cleaning import sales_of
 from staypower.operators.customers import customer_totals
-from staypower.plans.ledger import TotalsLedger
-from staypower.sources.batches import UpsertTable
+from staypower.operators.features import customer_profiles
+from staypower.plans.ledger import ProfileLedger, TotalsLedger
+from staypower.sources.batches import BucketedTable, UpsertTable
 from staypower.sources.tables import read_table
-from tests.support import assert_same_rows, line, lines_frame, rows_of
+from tests.support import assert_same_rows, line, lines_frame, measured, rows_of
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("hashed_lines", [0, 1_000])
-def test_loads_add_up_to_the_totals_of_all_lines_even_if_repeated(spark, odd_dir, tmp_path, monkeypatch, hashed_lines):
-    monkeypatch.setattr("staypower.plans.ledger.MAX_HASHED_LINES", hashed_lines)
+@pytest.mark.parametrize("limit", [0, 1_000])
+def test_loads_add_up_to_the_totals_of_all_lines_even_if_repeated(spark, odd_dir, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr("staypower.plans.ledger.MAX_HASHED_LINES", limit)
+    monkeypatch.setattr("staypower.sources.batches.MAX_PUSHED_KEYS", limit)
     sales = sales_of(read_table(spark, odd_dir, "invoice_feed"))
     for load in (0, 1, 1, 2, 0):
         TotalsLedger(spark, str(tmp_path)).merge(sales.where(f"batch_no % 3 = {load}"), load)
@@ -37,3 +41,28 @@ def test_a_load_that_stopped_halfway_can_be_applied_again(spark, tmp_path, monke
     assert rows_of(ledger.read(), "frequency", "line_count") == [(2, 3)]
     with pytest.raises(ValueError, match="Load 2 is the next"):
         ledger.merge(second, 3)
+
+
+def test_a_small_load_reads_a_small_part_of_the_stored_values(spark, configure, tmp_path, monkeypatch):
+    configure({"parquet.page.row.count.limit": "500"})
+    ledger, append, scanned = TotalsLedger(spark, str(tmp_path)), BucketedTable.append, []
+    ledger.merge(lines_frame(spark, [line(customer) for customer in range(50_000)]), 0)
+
+    def measure_and_append(table, rows, batch):
+        scanned.append(measured(rows, "Scan parquet", "numOutputRows"))
+        return append(table, rows, batch)
+
+    monkeypatch.setattr(BucketedTable, "append", measure_and_append)
+    ledger.merge(lines_frame(spark, [line(customer=777, invoice="2")]), 1)
+    assert 0 < scanned[0] <= 2_000
+    assert rows_of(ledger.read().where("last_load = 1"), "customer_id", "frequency", "unique_products") == [(777, 2, 1)]
+
+
+def test_a_profile_follows_earlier_returns_and_a_change_of_home_country(spark, tmp_path):
+    moment, seen = datetime(2012, 1, 1), []
+    ledger = ProfileLedger(spark, str(tmp_path), moment)
+    for load_no, load in enumerate([[line(quantity=-2)], [line()] * 2, [line(country="Spain", invoice="2")] * 3]):
+        ledger.merge(lines_frame(spark, load), load_no)
+        seen += load
+        expected = customer_profiles(lines_frame(spark, seen), moment)
+        assert_same_rows(ledger.last_changed_profiles().drop("last_load"), expected.toArrow())

@@ -1,10 +1,15 @@
 """The queries that train full-size models, judged by held-out accuracy and by what their results must add up to."""
 
+from datetime import date
+
 import numpy as np
 import pytest
 
+from staypower.plans.backtest import backtest_model
 from staypower.queries import features_sql, modelling, streams
-from tests.support import FEATURES, pairwise_auc, read_pandas, run_sql
+from staypower.queries.inputs import read_lines
+from staypower.settings import Training
+from tests.support import FEATURES, assert_same_rows, pairwise_auc, read_pandas, run_sql
 
 MARGIN = 0.03
 
@@ -104,7 +109,9 @@ def test_last_years_model_ranks_this_years_customers(spark, medium_dir):
 
 
 def test_current_risk_rises_with_recency_and_falls_with_frequency(spark, medium_dir):
-    scored = modelling.score_current_customers(spark, medium_dir).toPandas()
+    current = modelling.score_current_customers(spark, medium_dir)
+    assert_same_rows(current.select(current.columns[:4]), run_sql(features_sql.MEASURES_AT_YEAR_END, medium_dir))
+    scored = current.toPandas()
     assert_sound_scores(scored)
     correlation = scored.rank().corr().churn_probability
     assert correlation.recency > 0.2 and correlation.frequency < -0.2
@@ -121,3 +128,38 @@ def test_long_absent_scenarios_are_riskier(spark, medium_dir):
     assert sorted(scored.scenario_id) == sorted(read_pandas(medium_dir, "scenarios").scenario_id)
     assert_sound_scores(scored)
     assert scored.churn_probability[scored.recency > 180].mean() > scored.churn_probability[scored.recency <= 60].mean()
+
+
+def test_features_and_scores_come_through_csv_unchanged(spark, medium_dir):
+    scored = modelling.raw_files_to_dashboard(spark, medium_dir)
+    expected = run_sql(features_sql.EXPORT_FEATURES, medium_dir)
+    assert_same_rows(scored.select(expected.column_names), expected)
+    assert_sound_scores(scored.toPandas())
+
+
+def test_the_backtest_scores_every_snapshot_and_reports_on_each(spark, medium_dir, caplog):
+    with caplog.at_level("INFO", "staypower"):
+        scores = modelling.backtest_churn_model(spark, medium_dir)
+    measures = scores.drop("churn_probability", "revenue_at_risk")
+    expected = run_sql(f"FROM ({features_sql.SNAPSHOT_FEATURES}) WHERE snapshot_date >= '2011-06-30'", medium_dir)
+    assert_same_rows(measures, expected.select(measures.columns))
+
+    reported = (row.split() for row in caplog.messages[-1].splitlines()[2:])
+    for (day, own), (shown_day, *figures) in zip(scores.toPandas().groupby("snapshot_date"), reported, strict=True):
+        assert_sound_scores(own)
+        areas = [pairwise_auc(own.churned, ranking) for ranking in (own.churn_probability, own.recency)]
+        money = [own.revenue_at_risk.sum(), own.monetary[own.churned == 1].sum()]
+        assert shown_day == str(day) and areas[0] > 0.62
+        assert list(map(float, figures)) == pytest.approx([len(own), *money, *areas], rel=1e-5)
+
+
+def test_later_and_undated_lines_change_no_backtest_score(spark, small_dir, tmp_path):
+    def scores(lines, name):
+        found = backtest_model(lines, [date(2011, 8, 31)], f"{tmp_path}/{name}", Training(trees=8, max_depth=4))
+        return found.drop("churned")
+
+    lines = read_lines(spark, small_dir)
+    known = lines.where("invoice_date <= TIMESTAMP_NTZ '2011-08-31'")
+    assert_same_rows(scores(lines, "all"), scores(known, "known").toArrow())
+    with pytest.raises(ValueError, match="2011-08-30"):
+        backtest_model(lines, [date(2011, 8, 30)], str(tmp_path))

@@ -15,10 +15,22 @@ from staypower.ml.scaling import FeatureScale, Scaler
 from staypower.ml.splitting import class_sizes
 from staypower.ml.training_set import TrainingSet
 from staypower.operators.countries import CountryGroups
+from staypower.plans.feature_table import FeatureTable, build_features
+from staypower.plans.training import train_model
 from staypower.queries.inputs import read_features
 from staypower.queries.modelling import fit_logistic_model
 from staypower.settings import Training
-from tests.support import FEATURES, assert_same_rows, points_frame, read_pandas, rows_of, standardized
+from staypower.sources.tables import small_table
+from tests.support import (
+    FEATURES,
+    assert_same_rows,
+    line,
+    lines_frame,
+    points_frame,
+    read_pandas,
+    rows_of,
+    standardized,
+)
 
 QUICK = Training(trees=8, max_depth=4, max_iterations=5, folds=3)
 
@@ -82,7 +94,7 @@ def test_the_same_rows_in_another_layout_give_the_same_forest(holdout):
 
 
 def test_a_loaded_model_scores_as_before_saving(spark, holdout, tmp_path):
-    model = holdout.fit_model(CountryGroups.from_columns(holdout.customers.columns))
+    model = holdout.fit_model(CountryGroups.of(holdout.customers))
     for _ in range(2):
         model.save(spark, str(tmp_path))
     loaded = ChurnModel.load(spark, str(tmp_path))
@@ -90,6 +102,22 @@ def test_a_loaded_model_scores_as_before_saving(spark, holdout, tmp_path):
     assert_same_rows(loaded.score(holdout.customers), model.score(holdout.customers).toArrow())
 
 
+def test_a_model_of_a_bare_feature_table_keeps_exact_country_names(spark, tmp_path):
+    names = ["EIRE", "USA", "Côte d'Ivoire", "France", "france"]
+    sales = [line(customer, country=names[customer % 5]) for customer in range(20)]
+    build_features(lines_frame(spark, sales + [line(customer, "2011-11-01") for customer in range(8)]), str(tmp_path))
+    train_model(FeatureTable.read(spark, f"{tmp_path}/features"), QUICK).save(spark, f"{tmp_path}/model")
+
+    countries = ChurnModel.load(spark, f"{tmp_path}/model").countries
+    encoded = countries.encode(small_table(spark, zip(names, names, strict=True), "home string, country string"))
+    assert rows_of(encoded, "home", countries.decode()) == [(name, name) for name in sorted(names)]
+
+
+def test_a_foreign_table_names_its_countries_by_its_columns(spark):
+    foreign = small_table(spark, [], "country_EIRE int, `country_United Kingdom` int, country_new_zealand int")
+    assert list(CountryGroups.of(foreign).columns) == ["EIRE", "United Kingdom", "New Zealand"]
+
+
 def test_models_can_score_in_a_session_that_has_used_observations(spark, odd_dir):
     # Spark can't ship such a session to tasks, and its own classification models hold on to theirs.
     session = spark.newSession()

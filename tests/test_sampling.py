@@ -2,11 +2,11 @@
 
 from collections import Counter
 
-from staypower.operators.sampling import draw_batches
+from staypower.operators.sampling import Urn, draw_batches
 from staypower.queries import cleaning, streams
 from staypower.queries.inputs import read_sales
 from staypower.sources.tables import small_table
-from tests.support import rows_of
+from tests.support import measured, rows_of
 
 
 def test_batches_hold_no_line_more_often_than_the_table(spark, odd_dir):
@@ -36,3 +36,28 @@ def test_replay_inserts_exactly_the_drawn_sales(spark, small_dir):
     shown = ["invoice_no", "stock_code", "customer_id", "quantity", "invoice_date"]
     live, drawn = streams.replay_sales_to_live_table(spark, small_dir), cleaning.draw_sales_batches(spark, small_dir)
     assert Counter(live.select(shown).collect()) == Counter(drawn.select(shown).collect())
+    assert live.select("inserted_at").distinct().count() == streams.REPLAY_TRIGGERS
+
+
+def test_finer_buckets_give_the_same_draws_and_shuffle_no_more_than_those(spark, monkeypatch):
+    rows = spark.range(1_000_000)
+    coarse = rows_of(draw_batches(rows, batches=5, size=10))
+    monkeypatch.setattr("staypower.operators.sampling.MAX_BUCKET_ROWS", 1)
+    fine = draw_batches(rows, batches=5, size=10)
+    assert measured(fine, "Exchange", "shuffleRecordsWritten") <= 2 * 50
+    assert rows_of(fine) == coarse
+
+
+def test_later_hours_draw_afresh_and_the_same_after_a_restart(spark, tmp_path):
+    urn = Urn.open(spark.range(200_000), str(tmp_path))
+    first, second = (set(rows_of(urn.draw(range(start, start + 120), 2), "id")) for start in (1, 121))
+    assert min(len(first), len(second)) > 235 and len(first & second) < 5
+
+    reopened = Urn.open(spark.range(0), str(tmp_path)).draw([1_000_000], 1)
+    assert measured(reopened, "Scan parquet", "numOutputRows") <= 20_000
+    assert rows_of(reopened) == rows_of(urn.draw([1_000_000], 1)) != []
+
+
+def test_nothing_is_drawn_from_an_empty_table(spark, tmp_path):
+    assert draw_batches(spark.range(0), batches=2, size=10).isEmpty()
+    assert Urn.open(spark.range(0), str(tmp_path)).draw([1], 10).isEmpty()

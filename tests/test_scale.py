@@ -4,8 +4,10 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from staypower.ml.metrics import approx_curve_areas
 from staypower.operators.cleaning import sales_of
-from staypower.operators.cohorts import with_cohort
+from staypower.operators.cohorts import retention, with_cohort
+from staypower.operators.customers import customer_totals
 from staypower.operators.features import labelled_profiles
 from staypower.operators.joins import join_lookup
 from staypower.operators.ranking import Ordering
@@ -14,7 +16,7 @@ from staypower.queries import decisions, evaluation, exploration
 from staypower.queries.inputs import read_lines
 from staypower.session import broadcast_if_small
 from staypower.settings import REPORTING_DATE, Periods
-from tests.support import assert_same_rows, physical_plan, rows_of
+from tests.support import assert_same_rows, measured, physical_plan, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -56,8 +58,29 @@ def test_filters_and_column_choice_reach_the_scan(spark, configure, small_dir):
     assert "description" not in plan and "stock_code" not in plan
 
 
-def test_features_take_three_scans(spark, small_dir):
-    assert physical_plan(labelled_profiles(read_lines(spark, small_dir), Periods())).count("FileScan") == 3
+@pytest.mark.parametrize(
+    ("job", "scans", "exchanges"),
+    [
+        pytest.param(lambda lines: labelled_profiles(lines, Periods()), 2, 4, id="features"),
+        pytest.param(lambda lines: labelled_profiles(lines, Periods(), leak_free=True), 2, 4, id="leak-free features"),
+        pytest.param(lambda lines: customer_totals(sales_of(lines)), 2, 2, id="customer totals"),
+        pytest.param(lambda lines: retention(sales_of(lines)), 1, 3, id="cohorts"),
+    ],
+)
+def test_scans_and_shuffles_are_few(spark, small_dir, job, scans, exchanges):
+    plan = physical_plan(job(read_lines(spark, small_dir)))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (scans, exchanges)
+
+
+def test_rows_at_a_few_positions_are_found_without_shuffling_the_rest(lopsided):
+    middle = Ordering.in_place(lopsided, [F.col("key"), F.col("id")]).at(F.array(F.lit(ROWS // 6)), ["key"])
+    assert measured(middle, "Exchange", "shuffleRecordsWritten") < ROWS / 10
+    assert rows_of(middle, "id", "running_key") == [(3 * (ROWS // 6 - 1), -ROWS // 6)]
+
+
+def test_the_predictions_of_a_large_model_are_never_shuffled(lopsided):
+    predictions = lopsided.selectExpr("'m' AS model_name", "int(id % 2) AS churned", "id % 7 / 7 AS probability")
+    assert measured(approx_curve_areas(predictions), "Exchange", "shuffleRecordsWritten") < 100
 
 
 @pytest.mark.parametrize(

@@ -55,13 +55,25 @@ def test_a_batch_counts_once_and_only_when_complete(spark, frame, tmp_path):
     for batch, value in [(0, "first"), (1, "attempt"), (1, "retry")]:
         table.append(frame((batch, value)), batch)
     unmarked = frame((2, "stopped")).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(f"{tmp_path}/batch=2")
+    unmarked.parquet(table.folders()[-1].replace("batch=1", "batch=2"))
     assert rows_of(table.read()) == [(0, "first"), (1, "retry")]
 
 
+def test_an_old_table_is_read_from_few_folders(spark, frame, tmp_path):
+    table, expected = AppendTable(spark, str(tmp_path), SCHEMA, compact_every=2), {}
+    for attempt, batch in enumerate([0, 1, 2, 2, 5, 6, 6, 7, 8, 9, 12, 12]):
+        expected[batch] = f"attempt {attempt}"
+        table.append(frame((batch, expected[batch])), batch)
+        assert rows_of(table.read()) == sorted(expected.items())
+        assert len(table.folders()) <= 4
+    assert (len(table.folders()), table.read(before=12).count()) == (2, len(expected) - 1)
+    with pytest.raises(ValueError, match="later batches"):
+        table.append(frame((3, "too late")), 3)
+
+
 def test_upserts_keep_the_latest_row_across_compaction_and_retries(spark, frame, tmp_path):
     table, expected = UpsertTable(spark, str(tmp_path), SCHEMA, "id", compact_every=2), {}
-    for batch in (0, 0, 1, 2, 2, 3, 4):
+    for batch in (0, 0, 1, 2, 2, 3, 4, 5):
         changes = {batch: "inserted", batch // 2: f"updated in {batch}"}
         table.upsert(frame(*changes.items()), batch)
         expected |= changes

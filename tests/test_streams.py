@@ -13,6 +13,7 @@ from staypower.functions.lines import dated_up_to
 from staypower.operators.cleaning import sales_of
 from staypower.operators.customers import customer_totals
 from staypower.operators.features import customer_profiles
+from staypower.operators.sampling import Urn
 from staypower.plans.feature_table import FeatureTable
 from staypower.plans.training import train_model
 from staypower.queries import cleaning_sql, streams_sql
@@ -20,14 +21,15 @@ from staypower.queries.inputs import read_features, read_lines, read_sales
 from staypower.queries.streams import RESCORING_MOMENT
 from staypower.settings import Training
 from staypower.sources import schemas
+from staypower.sources.batches import UpsertTable
 from staypower.sources.tables import read_table, table_path
 from staypower.sources.warehouse import CatalogWarehouse
 from staypower.streaming import summaries
 from staypower.streaming.customers import LiveScores
 from staypower.streaming.landing import LandingCleaner
 from staypower.streaming.live_table import LiveTransactions
-from staypower.streaming.replay import replay_sales
-from staypower.streaming.runner import CATCH_UP, Schedule, stream_parquet, stream_text
+from staypower.streaming.replay import start_replay
+from staypower.streaming.runner import CATCH_UP, Schedule, stream_parquet
 from staypower.streaming.sales import DistinctSales, HighRiskPurchases
 from tests.support import assert_same_rows, line, rows_of, run_sql, write_export_files, write_tables
 
@@ -44,6 +46,7 @@ def feed(spark, odd_dir, tmp_path):
     (tmp_path / "feed").mkdir()
     for part in range(3):
         pq.write_table(rows.take(list(range(part, len(rows), 3))), tmp_path / "feed" / f"{part}.parquet")
+        os.utime(tmp_path / "feed" / f"{part}.parquet", (part + 1, part + 1))
     return stream_parquet(spark, str(tmp_path / "feed"), schemas.INVOICE_FEED, max_bytes=1)
 
 
@@ -109,9 +112,9 @@ def test_live_table(spark, odd_dir, feed, output, run_with_crash):
 
 
 def test_landing_csv_files(spark, odd_dir, tmp_path, output, run_with_crash):
-    files = stream_text(spark, str(write_export_files(odd_dir, tmp_path / "landing")), max_bytes=1)
+    files = str(write_export_files(odd_dir, tmp_path / "landing"))
     job = LandingCleaner(spark, output)
-    run_with_crash(lambda: job.start_on_files(files, CATCH_UP))
+    run_with_crash(lambda: job.start_on_files(files, CATCH_UP, max_bytes=1))
     accounts = run_sql(streams_sql.FILE_ACCOUNTS, odd_dir)
     assert_same_rows(job.accounts(), accounts)
     assert_same_rows(job.sales.read(), run_sql(cleaning_sql.EXPORT_SALES, odd_dir))
@@ -125,21 +128,42 @@ def test_a_file_that_lands_with_an_old_time_stamp_is_still_taken(spark, tmp_path
     for name, modified in [("recent.csv", 1_700_000_000), ("from the archive.csv", 1_000_000_000)]:
         (landing / name).write_bytes(b"header\n,,,,,,,")
         os.utime(landing / name, (modified, modified))
-        job.start_on_files(stream_text(spark, str(landing)), CATCH_UP).awaitTermination()
+        job.start_on_files(str(landing), CATCH_UP).awaitTermination()
     assert rows_of(job.accounts(), "file_name", "dropped_count") == [("from the archive.csv", 1), ("recent.csv", 1)]
 
 
-def test_live_scores_equal_batch_scores(spark, odd_dir, feed, output, run_with_crash):
+def test_files_of_one_name_in_different_folders_have_separate_accounts(spark, tmp_path, output):
+    for shop, lines in [("a", 1), ("b", 2)]:
+        (tmp_path / "landing" / shop).mkdir(parents=True)
+        (tmp_path / "landing" / shop / "2011-01.csv").write_bytes(b"header" + b"\n,,,,,,," * lines)
+    job = LandingCleaner(spark, output)
+    job.start_on_files(f"{tmp_path}/landing", CATCH_UP).awaitTermination()
+    assert rows_of(job.accounts(), "file_name", "dropped_count") == [("a/2011-01.csv", 1), ("b/2011-01.csv", 2)]
+
+
+def test_live_scores_equal_batch_scores_after_every_micro_batch(
+    spark, odd_dir, feed, tmp_path, output, run_with_crash, monkeypatch
+):
     model = train_model(FeatureTable.of(read_features(spark, odd_dir)), Training(trees=20))
     model.save(spark, f"{output}/model")
-    history = stream_parquet(spark, table_path(odd_dir, "invoice_lines"), schemas.INVOICE_LINES)
-    job = LiveScores(spark, output, RESCORING_MOMENT)
+    read_lines(spark, odd_dir).repartition(3).write.parquet(f"{output}/history")
+    history, job = spark.read.parquet(f"{output}/history"), LiveScores(spark, output, RESCORING_MOMENT)
+    published, upsert = [], UpsertTable.upsert
+
+    def upsert_and_look(table, rows, batch):
+        upsert(table, rows, batch)
+        if "churn_probability" in rows.columns:
+            published.append((batch, job.read().toArrow()))
+
+    monkeypatch.setattr(UpsertTable, "upsert", upsert_and_look)
     run_with_crash(lambda: job.start(history, feed, f"{output}/model", CATCH_UP))
 
-    fed = read_table(spark, odd_dir, "invoice_feed").select(*schemas.INVOICE_COLUMNS)
-    profiles = customer_profiles(read_lines(spark, odd_dir).union(fed), RESCORING_MOMENT)
-    buyers = profiles.join(sales_of(fed).where(dated_up_to(RESCORING_MOMENT)), "customer_id", "semi")
-    assert_same_rows(job.read(), model.score_profiles(buyers).select(job.read().columns).toArrow())
+    assert [batch for batch, _ in published] == [0, 1, 1, 2]
+    for batch, scores in published:
+        fed = spark.read.parquet(*(f"{tmp_path}/feed/{part}.parquet" for part in range(batch + 1)))
+        profiles = customer_profiles(history.union(fed.select(history.columns)), RESCORING_MOMENT)
+        buyers = profiles.join(sales_of(fed).where(dated_up_to(RESCORING_MOMENT)), "customer_id", "semi")
+        assert_same_rows(model.score_profiles(buyers).select(scores.column_names), scores)
     assert LiveScores(spark, output, RESCORING_MOMENT.replace(month=4)).read().isEmpty()
 
 
@@ -159,8 +183,9 @@ def test_revenue_that_rounds_up_beyond_the_live_table_is_set_aside(spark, tmp_pa
 
 def test_replay_resumes_with_the_next_batch_and_a_fresh_start_empties_the_table(spark, small_dir, output):
     warehouse, sizes = CatalogWarehouse(spark, f"{output}/warehouse"), []
+    sales = Urn.open(read_sales(spark, small_dir), f"{output}/sales")
     for progress in ("first", "first", "second"):
         job = LiveTransactions(spark, f"{output}/{progress}", warehouse)
-        job.start(replay_sales(read_sales(spark, small_dir), batches=3), CATCH_UP).awaitTermination()
+        start_replay(sales, job, CATCH_UP).awaitTermination()
         sizes.append(job.read().drop("inserted_at").distinct().count())
     assert sizes == [10, 20, 10]

@@ -1,15 +1,20 @@
 """Both kinds of warehouse. The SQL database is Spark's bundled Derby, in memory inside the test's own JVM."""
 
 import uuid
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from staypower.operators.cleaning import sales_of
 from staypower.plans import marts
 from staypower.queries import marts_sql
 from staypower.queries.inputs import read_features, read_sales
-from staypower.sources.tables import small_table
-from staypower.sources.warehouse import SETTINGS_PREFIX, CatalogWarehouse, configured_warehouse
-from tests.support import assert_same_rows, rows_of, run_sql
+from staypower.queries.marts import load_warehouse_tables, refresh_marts_with_new_sales, stage_transactions
+from staypower.session import today
+from staypower.sources.tables import read_table, small_table
+from staypower.sources.warehouse import SETTINGS_PREFIX, CatalogWarehouse, JdbcWarehouse, configured_warehouse
+from tests.support import assert_same_rows, line, lines_frame, rows_of, run_sql
 
 
 def new_name():
@@ -67,3 +72,69 @@ def test_registering_files_never_displaces_a_managed_table(spark, tmp_path):
     with pytest.raises(FileExistsError):
         warehouse.register("theirs", f"{tmp_path}/files")
     assert warehouse.read("theirs").count() == 3
+
+
+def test_a_failed_publish_leaves_the_old_table(spark, warehouse):
+    warehouse.replace_table("mart", spark.range(2))
+    with pytest.raises(Exception, match="made up"):
+        warehouse.replace_table("mart", spark.range(3).where("id < 2 OR raise_error('A made up failure') IS NULL"))
+    assert rows_of(warehouse.read("mart")) == [(0,), (1,)]
+    assert rows_of(warehouse.replace_table("mart", warehouse.read("mart").where("id > 0"))) == [(1,)]
+
+
+def test_a_load_that_is_repeated_after_a_stop_is_added_once(spark, warehouse, odd_dir):
+    feed, day = sales_of(read_table(spark, odd_dir, "invoice_feed")), date(2012, 3, 1)
+    marts.load_tables(warehouse, read_sales(spark, odd_dir), read_features(spark, odd_dir))
+    marts.publish_models(warehouse, day)
+    for _ in range(2):
+        changes = marts.add_sales(warehouse, feed, 1, day).drop("reporting_date", "recency_days")
+    assert_same_rows(changes, run_sql(marts_sql.SEGMENT_CHANGES_AFTER_FEED, odd_dir))
+    with pytest.raises(ValueError, match="Load 2 is the next"):
+        marts.add_sales(warehouse, feed, 3, day)
+    warehouse.replace_table(marts.TRANSACTIONS, feed)
+    assert warehouse.load_count(marts.TRANSACTIONS) == 0
+
+
+def test_refreshed_marts_are_as_of_today(spark, small_dir):
+    started, changes = today(spark), refresh_marts_with_new_sales(spark, small_dir)
+    expected = run_sql(marts_sql.SEGMENT_CHANGES_AFTER_FEED, small_dir)
+    assert_same_rows(changes.drop("reporting_date", "recency_days"), expected)
+    for row in changes.dropna(subset="last_purchase_date").collect():
+        assert 0 <= (row.reporting_date - started).days <= 1
+        assert row.recency_days == (row.reporting_date - row.last_purchase_date.date()).days
+
+
+def test_staging_the_raw_lines_leaves_loaded_sales_alone(spark, configure, small_dir):
+    configure({f"{SETTINGS_PREFIX}database": (database := new_name())})
+    load_warehouse_tables(spark, small_dir)
+    stage_transactions(spark, small_dir)
+    assert_same_rows(spark.table(f"{database}.{marts.TRANSACTIONS}"), read_sales(spark, small_dir).toArrow())
+
+
+def test_an_old_live_table_is_read_from_few_folders(spark, tmp_path):
+    warehouse = CatalogWarehouse(spark, f"{tmp_path}/with blank", new_name())
+    warehouse.reset_batch_table("live", "id bigint")
+    for batch in range(22):
+        warehouse.put_batch("live", spark.range(batch, batch + 1, numPartitions=1), batch)
+    live = warehouse.read("live")
+    assert rows_of(live) == [(batch, batch) for batch in range(22)]
+    assert len({file.rpartition("/")[0] for file in live.inputFiles()}) <= 4
+
+
+@pytest.fixture
+def derby():
+    return {"url": f"jdbc:derby:memory:{new_name()};create=true"}
+
+
+def test_a_customer_with_a_third_of_the_lines_is_read_over_all_connections(spark, derby):
+    days = (f"2011-{1 + number % 12:02}-{1 + number % 28:02}" for number in range(600))
+    lines = [line(max(number, 200), day) for number, day in enumerate(days)] + [line(date=None)]
+    loaded = JdbcWarehouse(spark, derby).replace_table("lines", lines_frame(spark, lines))
+    sizes = [row["count"] for row in loaded.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == len(lines) and max(sizes) < len(lines) / 5
+
+
+def test_batches_are_indexed_in_a_database(spark, derby):
+    JdbcWarehouse(spark, derby).reset_batch_table("live", "id bigint")
+    indexes = spark.read.jdbc(derby["url"], "(SELECT conglomeratename FROM sys.sysconglomerates WHERE isindex) t")
+    assert ("LIVE_BY_BATCH",) in rows_of(indexes)
