@@ -2,7 +2,8 @@
 
 Given the true class, each voter fires with a probability that may depend on one other voter. Which one is
 learnt too, as the tree of greatest conditional mutual information (Chow and Liu, 1968). Voters that echo
-each other are thus not counted twice.
+each other are thus not counted twice. The voters start out independent, so that whatever agreement the
+class can explain isn't put down to dependence.
 """
 
 from dataclasses import dataclass
@@ -10,10 +11,10 @@ from typing import Self
 
 import numpy as np
 
-# Before any data, each class counts as this many documents, on which a voter fires at these rates.
-_PRIOR_DOCUMENTS = 2
-_PRIOR_FIRING = np.array([0.02, 0.3])
-_MAX_STEPS, _SETTLED = 100, 1e-6
+# Before any data, each class counts as this many documents. In class 1 a voter fires on them as often as on
+# the documents with any vote, and in class 0 this much more rarely.
+_PRIOR_DOCUMENTS, _PRIOR_FALSE_ALARMS = 2, 0.02
+_MAX_TREES, _MAX_STEPS, _SETTLED = 5, 200, 1e-6
 
 
 @dataclass(frozen=True)
@@ -26,13 +27,15 @@ class LabelModel:
     @classmethod
     def fit(cls, votes: np.ndarray, tallies: np.ndarray, labels: np.ndarray) -> Self:
         """Fit on patterns of boolean `votes` and how often each occurs. `labels` is 0, 1, or NaN where unknown."""
-        positive = np.where(votes.any(axis=1), 0.9, 0.01)
-        for _ in range(_MAX_STEPS):
-            known = np.where(np.isnan(labels), positive, labels)
-            joint = _pair_weights(votes, np.stack([1 - known, known]) * tallies)
-            model = cls(joint, _dependence_tree(joint))
-            previous, positive = positive, model.posterior(votes)
-            if np.abs(positive - previous).max(initial=0) < _SETTLED:
+        positive, parents = np.where(votes.any(axis=1), 0.9, 0.01), [None] * votes.shape[1]
+        for _ in range(_MAX_TREES):
+            for _ in range(_MAX_STEPS):
+                known = np.where(np.isnan(labels), positive, labels)
+                model = cls(_pair_weights(votes, np.stack([1 - known, known]) * tallies), parents)
+                previous, positive = positive, model.posterior(votes)
+                if np.abs(positive - previous).max(initial=0) < _SETTLED:
+                    break
+            if (parents := _dependence_tree(model.joint)) == model.parents:
                 break
         return model
 
@@ -69,8 +72,10 @@ class LabelModel:
 
 def _pair_weights(votes: np.ndarray, class_weights: np.ndarray) -> np.ndarray:
     states = np.stack([~votes, votes], axis=2).astype(float)
-    prior = np.column_stack([1 - _PRIOR_FIRING, _PRIOR_FIRING])
-    imagined = _PRIOR_DOCUMENTS * prior[:, None, :, None, None] * prior[:, None, None, None, :]
+    tallies = class_weights.sum(axis=0)
+    firing = np.outer([_PRIOR_FALSE_ALARMS, 1], (tallies @ votes + 0.1) / (tallies @ votes.any(axis=1) + 1))
+    prior = np.stack([1 - firing, firing], axis=2)
+    imagined = _PRIOR_DOCUMENTS * np.einsum("cia,cjb->ciajb", prior, prior)
     return np.einsum("cp,pia,pjb->ciajb", class_weights, states, states) + imagined
 
 

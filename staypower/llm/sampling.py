@@ -1,7 +1,6 @@
 """Bounded, repeatable samples to fit models on."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from staypower.functions.chance import random_fraction
 from staypower.session import materialize

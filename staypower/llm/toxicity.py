@@ -103,7 +103,10 @@ def _examples(docs: DataFrame, texts: DataFrame, max_examples: int) -> DataFrame
 
 
 def _telling_terms(examples: DataFrame, min_precision: float = 0.0) -> list[str]:
-    """The terms that are in toxic examples far more often than chance allows; the MAX_TERMS most telling at most."""
+    """The terms that are in toxic examples far more often than chance allows; the MAX_TERMS most telling at most.
+
+    A stem is left out if a longer term that begins with it tells as much.
+    """
 
     def count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "bytes", _COUNTED_BYTES):
@@ -127,7 +130,12 @@ def _telling_terms(examples: DataFrame, min_precision: float = 0.0) -> list[str]
     divergence = share * F.log(share / base) + F.coalesce((1 - share) * F.log((1 - share) / (1 - base)), F.lit(0))
     evidence = F.col("texts") * divergence
     telling = counts.where((share > base) & (share >= min_precision) & (evidence >= _MIN_EVIDENCE))
-    return [row.term for row in telling.orderBy(evidence.desc(), "term").limit(MAX_TERMS).collect()]
+    terms, outdone = [], set()
+    for row in telling.orderBy(evidence.desc(), F.desc("term")).limit(MAX_TERMS).collect():
+        if row.term not in outdone:
+            terms.append(row.term)
+            outdone.update(row.term[:length] for length in range(len(row.term)))
+    return terms
 
 
 def _with_posteriors(voted: DataFrame) -> DataFrame:
