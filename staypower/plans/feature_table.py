@@ -29,8 +29,9 @@ class FeatureTable:
         """Open the output folder of `build_features`, or a bare table. Either may hold Parquet or CSV."""
         if not matching_paths(spark, f"{folder}/country_groups"):
             return cls.of(read_any_table(spark, folder, schemas.customer_column_type))
-        rows = read_any_table(spark, f"{folder}/features", schemas.customer_column_type)
-        return cls(rows, CountryGroups.load(spark, f"{folder}/country_groups"))
+        countries = CountryGroups.load(spark, f"{folder}/country_groups")
+        schema = schemas.feature_table(list(countries.columns.values()))
+        return cls(read_any_table(spark, f"{folder}/features", schemas.customer_column_type, schema), countries)
 
     @classmethod
     def of(cls, rows: DataFrame) -> Self:

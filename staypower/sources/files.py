@@ -41,10 +41,12 @@ def write_table(frame: DataFrame, path: str, table_format: TableFormat) -> DataF
     return read_any_table(frame.sparkSession, path, dict(frame.dtypes).get)
 
 
-def read_any_table(spark: SparkSession, path: str, type_of: Callable[[str], str]) -> DataFrame:
+def read_any_table(
+    spark: SparkSession, path: str, type_of: Callable[[str], str], parquet_schema: str | None = None
+) -> DataFrame:
     """Read Parquet, or files named *.csv, whose header names the columns and for which `type_of` declares them."""
     if not (path.endswith(".csv") or matching_paths(spark, f"{path}/*.csv")):
-        return spark.read.parquet(path)
+        return (spark.read.schema(parquet_schema) if parquet_schema else spark.read).parquet(path)
     header = spark.read.options(**_CSV_DIALECT).csv(path, multiLine=True).columns
     return parsed_once(read_csv(spark, path, ", ".join(f"`{name}` {type_of(name)}" for name in header)))
 

@@ -34,8 +34,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
-    """Read scored customers from Parquet or CSV, with just the columns that decisions build on."""
-    return read_any_table(spark, path, schemas.customer_column_type).to(StructType.fromDDL(schemas.SCORES))
+    """Read scored customers from Parquet or CSV."""
+    return read_any_table(spark, path, schemas.customer_column_type, schemas.SCORES)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
