@@ -39,6 +39,7 @@ _MIN_VOTER_PRECISION = 0.8
 # The ridge penalty on the summed, not the mean, loss.
 _PENALTY = 0.1
 _COUNTED_BYTES = 1 << 22
+_ROWS_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -165,6 +166,6 @@ def _fit_classifier(examples: DataFrame, voters: Voters) -> ToxicityModel:
     clues = [*VOTES, *sorted(voters.watched)]
     vectors = CountVectorizerModel.from_vocabulary(clues, "clues", "features").transform(rows)
     trainer = LogisticRegression(weightCol="weight", regParam=_PENALTY / sum(classes.values()), standardization=False)
-    fitted = trainer.setMaxIter(60).fit(vectors.coalesce(examples.sparkSession.sparkContext.defaultParallelism))
+    fitted = trainer.setMaxIter(60).fit(vectors.coalesce(rows.count() // _ROWS_PER_TASK + 1))
     weights = dict(zip(clues, fitted.coefficients.toArray().tolist(), strict=True))
     return ToxicityModel(voters, weights, fitted.intercept)

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable
+from itertools import groupby
 
 # Common English abuse, by kind. Other languages are covered by the terms that are mined from labels.
 LEXICONS = {
@@ -24,14 +25,16 @@ PATTERNS = {
 # A vote is a voter's name behind "#", which no term contains.
 VOTES = tuple(f"#{name}" for name in (*LEXICONS, *PATTERNS, "mined_word", "mined_stem", "several_words"))
 
-_WORD = re.compile(r"\w+")
+# Words are runs of letters and digits. A table blanks out the ASCII between them much faster than a pattern does.
+_BLANK_ASCII = bytes(code if code > 0x7F or chr(code).isalnum() else ord(" ") for code in range(256))
+_OTHER_BREAKS = re.compile(r"[^\x00-\x7f\w]")
 _SHORTEST_STEM, _LONGEST_STEM = 3, 7
 
 
 def words_of(text: bytes) -> tuple[str, set[str]]:
     """A text in lower case, and its different words."""
     lowered = text.decode(errors="replace").lower()
-    return lowered, set(_WORD.findall(lowered))
+    return lowered, set(_OTHER_BREAKS.sub(" ", lowered.encode().translate(_BLANK_ASCII).decode()).split())
 
 
 def terms_of(words: Iterable[str]) -> set[str]:
@@ -48,19 +51,22 @@ class Voters:
 
     def __init__(self, mined: Iterable[str] = (), watched: Iterable[str] = ()) -> None:
         self.mined, self.watched = frozenset(mined), frozenset(watched)
-        self._openings = {term[:_SHORTEST_STEM].rstrip() for term in self.mined | self.watched}
+        by_opening = groupby(sorted(self.mined | self.watched), lambda term: term[:_SHORTEST_STEM].rstrip())
+        self._openings = {opening: tuple(terms) for opening, terms in by_opening}
         self._lexicons = {name: set(words.split()) for name, words in LEXICONS.items()}
         self._patterns = {name: (set(cues.split()), re.compile(pattern)) for name, (cues, pattern) in PATTERNS.items()}
 
     def clues(self, text: bytes) -> list[str]:
         """The votes on a whole text and the watched terms in it, sorted."""
         lowered, words = words_of(text)
-        terms = {word: terms_of([word]) for word in words if word[:_SHORTEST_STEM] in self._openings}
+        suspects = [word for word in words if word[:_SHORTEST_STEM] in self._openings]
+        terms = terms_of(word for word in suspects if f"{word} ".startswith(self._openings[word[:_SHORTEST_STEM]]))
+        stems = tuple(term for term in terms & self.mined if not term.endswith(" "))
         hits = {name: words & lexicon for name, lexicon in self._lexicons.items()}
-        hits["mined_word"] = {word for word in terms if word + " " in self.mined}
-        hits["mined_stem"] = {word for word, own in terms.items() if (own & self.mined) - {word + " "}}
+        hits["mined_word"] = {term[:-1] for term in terms & self.mined if term.endswith(" ")}
+        hits["mined_stem"] = stems and {word for word in suspects if word.startswith(stems)}
         votes = [name for name, found in hits.items() if found]
         votes += [name for name, (cues, pattern) in self._patterns.items() if cues & words and pattern.search(lowered)]
         if len(set().union(*hits.values())) > 1:
             votes.append("several_words")
-        return sorted({f"#{name}" for name in votes}.union(*(own & self.watched for own in terms.values())))
+        return sorted({f"#{name}" for name in votes} | terms & self.watched)
