@@ -56,7 +56,8 @@ def test_without_labels_the_classifier_learns_words_that_no_voter_knows(spark):
     texts = [prose(-1), f"{prose(-1)} snerk", f"{prose(-5, 40_000)} stupid worthless scum"]
     scored = documents(spark, enumerate(texts)).select("doc_id", model.score())
     clean, tainted, abusive = (score for _, score in bag(scored.collect()))
-    assert clean < 0.05 and tainted > 20 * clean and abusive > 0.5
+    assert clean < 0.05 and abusive > 0.5
+    assert model.weights["snerk "] > 1 and tainted > clean
 
 
 def test_labels_teach_another_language_and_odd_rows_stay(spark):
