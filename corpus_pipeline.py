@@ -5,6 +5,9 @@ All but the last return the columns that they were given. A null text counts as
 copies, and an empty table stays empty.
 """
 
+import argparse
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from staypower.llm.queries import END_OF_DOCUMENT, MIN_TOXIC_SCORE, PACKING_TOKE
 from staypower.llm.repeats import strip_repeats
 from staypower.llm.toxicity import drop_toxic
 from staypower.reporting import log
-from staypower.session import new_run_folder
+from staypower.session import build_session, new_run_folder
 from staypower.sources.files import write_parquet
 from staypower.sources.tables import read_table
 
@@ -65,3 +68,13 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         docs = write_parquet(stage(spark, docs, sf_dir), f"{output}/{name}")
         log.info("%s wrote %d rows to %s/%s", name, docs.count(), output, name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder under which each stage writes its table")
+    options = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    run(build_session(), options.tables, options.output)
