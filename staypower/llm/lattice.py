@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 from itertools import count, pairwise
 
 import numpy as np
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
 from staypower.llm.fragments import TOKEN_ID
@@ -32,9 +33,7 @@ class Vocabulary:
         if not unchanged or not all(map(source.is_byte, self.byte_ids.tolist())):
             raise ValueError("Only a model with byte fallback and identity normalization can be decoded exactly")
 
-        self.surfaces = [b""] * len(source)
-        for value, piece_id in enumerate(self.byte_ids):
-            self.surfaces[piece_id] = bytes([value])
+        surfaces = {piece_id: bytes([value]) for value, piece_id in enumerate(self.byte_ids.tolist())}
         # The beginning of a piece that is no piece itself has an empty entry.
         self.pieces: dict[str, tuple] = {}
         # No piece spans two bytes that are marked here. The bytes of one character stay together too.
@@ -43,7 +42,15 @@ class Vocabulary:
         special = (source.is_byte, source.is_control, source.is_unknown, source.is_unused)
         for piece_id in range(len(source)):
             if not any(is_special(piece_id) for is_special in special):
-                self._add(piece_id, source.id_to_piece(piece_id).replace(_BLANK_MARK, " "), source.get_score(piece_id))
+                text = source.id_to_piece(piece_id).replace(_BLANK_MARK, " ")
+                surfaces[piece_id] = text.encode()
+                self._add(piece_id, text, source.get_score(piece_id))
+        self._surfaces = pa.array([surfaces.get(piece_id, b"") for piece_id in range(len(source))])
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The text that `ids` spell. Control ids and those that the model lacks spell nothing."""
+        pieces = self._surfaces.take(ids[(ids >= 0) & (ids < len(self._surfaces))])
+        return pieces.buffers()[2][: pieces.total_values_length].to_pybytes().removeprefix(self.prefix)
 
     def viterbi(self, fragments: Sequence[bytes]) -> list[list[Edge]]:
         """The forward pass over fragments in a row: for each node, the edges into it with the best one last."""
@@ -67,7 +74,6 @@ class Vocabulary:
         return lattice
 
     def _add(self, piece_id: int, text: str, score: float) -> None:
-        self.surfaces[piece_id] = text.encode()
         for length in range(1, len(text)):
             self.pieces.setdefault(text[:length], ())
         self.pieces[text] = (score, piece_id.to_bytes(TOKEN_ID.itemsize, "little"))

@@ -10,7 +10,7 @@ from staypower.llm.packing import pack_documents, pieces_of
 from staypower.llm.quality_classifier import score_quality
 from staypower.llm.quality_rules import judge_quality
 from staypower.llm.repeats import remove_repeats
-from staypower.llm.segmentation import decode, encode_nbest
+from staypower.llm.segmentation import encode_nbest
 from staypower.llm.sharding import as_records, assign_shards, rebalance
 from staypower.llm.toxicity import score_toxicity
 from staypower.llm.vector_search import quantize, top_k
@@ -96,9 +96,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best SentencePiece encodings of each document, and whether each decodes to the very text."""
-    encoded = encode_nbest(_documents(spark, data_dir), PIECE_MODEL)
-    round_trip = (F.xxhash64(decode("ids", PIECE_MODEL)) == F.col("text_hash")).alias("round_trip")
-    return encoded.select("doc_id", "rank", "score", F.size("ids").alias("n_pieces"), "ids", round_trip)
+    return encode_nbest(_documents(spark, data_dir), PIECE_MODEL).withColumn("n_pieces", F.size("ids"))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

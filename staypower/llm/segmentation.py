@@ -10,25 +10,29 @@ from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from staypower.llm.columns import row_key, text_bytes
-from staypower.llm.fragments import BATCH_BYTES, Fragments, read_vocabulary_file
+from staypower.llm.columns import text_bytes
+from staypower.llm.fragments import Fragments, read_vocabulary_file
 from staypower.llm.lattice import Vocabulary, best_path, best_paths
-from staypower.llm.tasks import bounded_batches, runs_within
+from staypower.llm.tasks import bounded_batches
 
 N_BEST = 3
 
-_IDS_AT_ONCE = 1 << 20
+_BATCH_BYTES = 1 << 20
+_ENCODED = pa.schema(
+    {"doc_id": "int64", "rank": "int32", "score": "double", "ids": pa.list_(pa.int32()), "round_trip": "bool"}
+)
 
 
 def encode_nbest(docs: DataFrame, model_path: str, n: int = N_BEST) -> DataFrame:
     """The `n` best segmentations of each document, or all if it has fewer.
 
-    Returns doc_id, text_hash, rank (from 1), score (the sum of the pieces' scores) and `ids`. Segmentations
-    that tie come in an order that depends on the text alone. An empty text has one, without ids.
+    Returns doc_id, rank (from 1), score (the sum of the pieces' scores), `ids`, and `round_trip`: whether
+    they decode to the very text. Segmentations that tie come in an order that depends on the text alone.
+    An empty text has one, without ids.
     """
     if n < 1:
         raise ValueError("At least one segmentation must be asked for")
@@ -36,36 +40,27 @@ def encode_nbest(docs: DataFrame, model_path: str, n: int = N_BEST) -> DataFrame
     shared = docs.sparkSession.sparkContext.broadcast({"model": read_vocabulary_file(model_path), "memory": {}})
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, "bytes", BATCH_BYTES):
+        for batch in bounded_batches(batches, "bytes", _BATCH_BYTES):
             if "vocabulary" not in shared.value:
                 shared.value["vocabulary"] = Vocabulary(shared.value["model"])
-            found = segment(batch["bytes"].to_pylist(), shared.value["vocabulary"], n, shared.value["memory"])
-            rows, ranks, scores, ids = zip(*found, strict=True)
-            columns = [batch["key"].take(list(rows)), pa.array(ranks, pa.int32()), pa.array(scores), pa.array(ids)]
-            yield pa.record_batch(columns, ["key", "rank", "score", "ids"])
+            vocabulary, texts = shared.value["vocabulary"], batch["bytes"].to_pylist()
+            rows, ranks, scores, ids = zip(*segment(texts, vocabulary, n, shared.value["memory"]), strict=True)
+            round_trips = [vocabulary.decode(own) == texts[row] for row, own in zip(rows, ids, strict=True)]
+            yield pa.record_batch([batch["doc_id"].take(list(rows)), ranks, scores, ids, round_trips], _ENCODED)
 
-    texts = docs.select(row_key().alias("key"), text_bytes().alias("bytes"))
-    schema = "key struct<doc_id: long, text_hash: long>, rank int, score double, ids array<int>"
-    return texts.mapInArrow(encode, schema).select("key.*", "rank", "score", "ids")
+    rows = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("bytes"))
+    return rows.mapInArrow(encode, from_arrow_schema(_ENCODED))
 
 
 def decode(ids: Column | str, model_path: str) -> Column:
     """The text that an array of ids spells; null for a null array. Null, control and unknown ids spell nothing."""
     vocabulary = Vocabulary(read_vocabulary_file(model_path))
-    surfaces, prefix = pa.array([*vocabulary.surfaces, b""]), vocabulary.prefix
 
     def spell(rows: pa.Array) -> pa.Array:
-        flat = rows.flatten().fill_null(-1).to_numpy()
-        pieces = surfaces.take(np.where((flat >= 0) & (flat < len(surfaces)), flat, len(surfaces) - 1))
-        bounds = rows.offsets.to_numpy() - rows.offsets[0].as_py()
-        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, pieces, mask=rows.is_null()), b"")
-        return pa.array([text and text.removeprefix(prefix) for text in texts.to_pylist()], pa.binary())
+        texts = [vocabulary.decode(row.values.drop_null().to_numpy()) if row.is_valid else None for row in rows]
+        return pa.array(texts, pa.binary())
 
-    def spell_all(rows: pa.Array) -> pa.Array:
-        runs = runs_within(pc.list_value_length(rows).fill_null(0).to_numpy(), _IDS_AT_ONCE)
-        return pa.chunked_array([spell(rows[start:stop]) for start, stop in runs], pa.binary()).combine_chunks()
-
-    return F.arrow_udf(spell_all, "binary")(ids).cast("string")
+    return F.arrow_udf(spell, "binary")(ids).cast("string")
 
 
 def segment(texts: Sequence[bytes], vocabulary: Vocabulary, n: int, memory: dict) -> Iterator[tuple]:
