@@ -115,7 +115,11 @@ class CatalogWarehouse(Warehouse):
         self._append(name, rows, self.load_count(name) + 1)
 
     def load_count(self, name: str) -> int:
-        return table.last_batch() if (table := self._latest(name)) else 0
+        loads = table.last_batch() if (table := self._latest(name)) else 0
+        if loads:
+            # A job may have stopped between writing a load and telling the catalog.
+            self._point_at(name, table)
+        return loads
 
     def _append(self, name: str, rows: DataFrame, batch: int) -> None:
         qualified = self._find(name)
@@ -124,8 +128,11 @@ class CatalogWarehouse(Warehouse):
         if not table:
             raise FileNotFoundError(f"{qualified} wasn't written to {self._location}, so nothing can be added there")
         table.append(rows.to(schema), batch)
+        self._point_at(name, table)
+
+    def _point_at(self, name: str, table: AppendTable) -> None:
         location = {"folders": as_pattern(table.path, table.folders())}
-        self._spark.sql(f"ALTER TABLE {qualified} SET LOCATION :folders", location)
+        self._spark.sql(f"ALTER TABLE {self._find(name)} SET LOCATION :folders", location)
 
     def _version(self, name: str, number: int, schema: str) -> AppendTable:
         return AppendTable(self._spark, f"{self._location}/{name}/version={number}", schema)

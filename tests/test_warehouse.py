@@ -95,6 +95,15 @@ def test_a_load_that_is_repeated_after_a_stop_is_added_once(spark, warehouse, od
     assert warehouse.load_count(marts.TRANSACTIONS) == 0
 
 
+def test_a_load_that_was_written_just_before_a_stop_reaches_the_catalog(spark, tmp_path, monkeypatch):
+    warehouse = CatalogWarehouse(spark, str(tmp_path), new_name())
+    warehouse.replace_table("sales", spark.range(2))
+    with monkeypatch.context() as patch:
+        patch.setattr(CatalogWarehouse, "_point_at", lambda *_: None)
+        warehouse.append_load("sales", spark.range(3))
+    assert (warehouse.load_count("sales"), warehouse.read("sales").count()) == (1, 5)
+
+
 def test_refreshed_marts_are_as_of_today(spark, small_dir):
     started, changes = today(spark), refresh_marts_with_new_sales(spark, small_dir)
     expected = run_sql(marts_sql.SEGMENT_CHANGES_AFTER_FEED, small_dir)
