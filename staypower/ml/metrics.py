@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from staypower.functions.numbers import ratio, total, unit_bin
 from staypower.operators.joins import join_lookup
-from staypower.operators.ranking import Ordering, bounds_below
+from staypower.operators.ranking import Ordering, with_bounds_below
 from staypower.session import materialize
 
 DECISION_THRESHOLD = 0.5
@@ -100,7 +100,7 @@ def approx_curve_areas(predictions: DataFrame) -> DataFrame:
     cuts = F.percentile_approx(churned_probability, shares).alias("cuts")
     models = materialize(predictions.groupBy("model_name").agg(cuts, F.count("*").alias("count")))
     with_cuts = join_lookup(predictions, models.drop("count"), "model_name", key_rows=models)
-    located = with_cuts.withColumn("below", bounds_below(F.col("probability"), F.col("cuts"), _CUT_BITS))
+    located = with_bounds_below(with_cuts, "below", F.col("probability"), F.col("cuts"), _CUT_BITS)
     on_cut = F.get("cuts", F.col("below")).eqNullSafe(F.col("probability")).cast("int")
     bins = _count_classes(located, "model_name", (2 * F.col("below") + on_cut).alias("bin"))
 

@@ -24,9 +24,13 @@ def avg_order_value() -> Column:
 
 
 def customer_totals(sales: DataFrame) -> DataFrame:
-    """Each customer's purchase dates, invoices, products, units and exact spend, in two shuffles and no join."""
-    totals = totals_with_values(sales, counted_values(sales).distinct())
-    return totals.withColumn("avg_order_value", avg_order_value())
+    """Each customer's purchase dates, invoices, products, units and exact spend.
+
+    The products are counted apart. That takes two more shuffles of one row per customer, but is faster than
+    carrying all the measures through an aggregate over the products.
+    """
+    products = sales.groupBy("customer_id").agg(F.count_distinct("stock_code").alias("unique_products"))
+    return invoice_totals(sales).join(products, "customer_id", "left").withColumn("avg_order_value", avg_order_value())
 
 
 def invoice_totals(sales: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ class Ordering:
         sample = frame.select(place.alias("place")).orderBy(random_bits(SEED, "bounds", "place")).limit(2**bits - 1)
         as_json = sample.agg(F.to_json(F.sort_array(F.collect_list("place")))).first()[0]
         bounds = F.from_json(F.lit(as_json), f"array<{sample.schema['place'].dataType.simpleString()}>")
-        return cls(frame.withColumn(_SLICE, bounds_below(place, bounds, bits)), keys, groups)
+        return cls(with_bounds_below(frame, _SLICE, place, bounds, bits), keys, groups)
 
     @classmethod
     def by_lot(cls, frame: DataFrame, lot: Column, keys: Sequence[str], groups: Sequence[str] = ()) -> Self:
@@ -105,12 +105,14 @@ class Ordering:
         )
 
 
-def bounds_below(value: Column, bounds: Column, bits: int) -> Column:
-    """How many of the sorted `bounds`, fewer than 2 to the power `bits`, lie below `value`: a binary search."""
-    steps = F.lit([2**bit for bit in reversed(range(bits))])
-    return F.aggregate(
-        steps, F.lit(0), lambda below, step: below + F.when(F.get(bounds, below + step - 1) < value, step).otherwise(0)
-    )
+def with_bounds_below(frame: DataFrame, name: str, value: Column, bounds: Column, bits: int) -> DataFrame:
+    """Add how many of the sorted `bounds`, fewer than 2 to the power `bits`, lie below `value`: a binary search."""
+    frame, below = frame.withColumns({"_sought": value, name: F.lit(0)}), F.col(name)
+    for step in (2**bit for bit in reversed(range(bits))):
+        passed = F.get(bounds, below + step - 1) < F.col("_sought")
+        frame = frame.withColumn(name, below + F.when(passed, step).otherwise(0))
+    # Behind a generator, no later filter or join can make Catalyst expand the steps into one another.
+    return frame.drop("_sought").withColumn(name, F.explode(F.array(below)))
 
 
 def at_or_after(value: Column, key: Column, first_value: object, first_key: object) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from staypower.ml.metrics import approx_curve_areas
 from staypower.operators.cleaning import sales_of
 from staypower.operators.cohorts import retention, with_cohort
-from staypower.operators.customers import customer_totals
+from staypower.operators.customers import invoice_totals
 from staypower.operators.features import labelled_profiles
 from staypower.operators.joins import join_lookup
 from staypower.operators.ranking import Ordering
@@ -63,7 +63,7 @@ def test_filters_and_column_choice_reach_the_scan(spark, configure, small_dir):
     [
         pytest.param(lambda lines: labelled_profiles(lines, Periods()), 2, 4, id="features"),
         pytest.param(lambda lines: labelled_profiles(lines, Periods(), leak_free=True), 2, 4, id="leak-free features"),
-        pytest.param(lambda lines: customer_totals(sales_of(lines)), 2, 2, id="customer totals"),
+        pytest.param(lambda lines: invoice_totals(sales_of(lines)), 1, 2, id="invoice totals"),
         pytest.param(lambda lines: retention(sales_of(lines)), 1, 3, id="cohorts"),
     ],
 )
