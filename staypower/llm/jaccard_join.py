@@ -3,9 +3,11 @@
 1. Documents with the same set of shingles become one node, however many they are.
 2. Nodes that agree on a band of their MinHash signatures share a bucket. A large bucket is cut into blocks,
    and each pair of blocks is one *tile*, so no unit of work grows with the size of a group.
-3. In a tile, signatures are compared a few values at a time, and a pair is dropped as soon as it is all
+3. Where most of a large bucket is proven to be linked throughout (see `cliques`), the tiles within that
+   part are left out. The work on a group of close copies then grows with its size, not with the square.
+4. In a tile, signatures are compared a few values at a time, and a pair is dropped as soon as it is all
    but sure to miss the threshold. Only the texts of the nodes that are left are fetched.
-4. Their similarities are computed exactly. A tile reports each node's number of links and one edge that
+5. Their similarities are computed exactly. A tile reports each node's number of links and one edge that
    keeps its class connected. Pairs never leave the task.
 """
 
@@ -17,9 +19,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staypower.llm.columns import row_key, text_bytes
+from staypower.llm.cliques import find_cliques
+from staypower.llm.columns import row_key
 from staypower.llm.components import connected_components, unite
 from staypower.llm.minhash import SIGNATURE_VALUES, VALUE, Similarity, overlaps, shingle_set, signature
+from staypower.llm.node_blocks import blocks_for, room_of, with_texts
 from staypower.llm.storage import settle
 from staypower.llm.tasks import per_text
 from staypower.operators.joins import join_lookup
@@ -28,8 +32,6 @@ from staypower.session import shuffle_partitions
 NEAR_DUPLICATE = Similarity()
 BLOCK_NODES = 2048
 
-# A node with more shingles than this takes the room of several in a block, which bounds a block's text too.
-_SHINGLES_PER_SEAT = 512
 _SKETCH = pa.struct({"digest": pa.binary(), "shingles": pa.int64(), "signature": pa.binary()})
 _TILE = ("bucket", "low_block", "high_block")
 
@@ -72,9 +74,12 @@ def _classified_nodes(docs: DataFrame, sketches: DataFrame, similarity: Similari
     """One row per set of shingles: digest, first key, count, links to other sets' documents, and its class."""
     first_key = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"]
     distinct = sketches.groupBy(*_SKETCH.names).agg(first_key.alias("key"), F.count("*").alias("count"))
-    nodes = settle(distinct.withColumn("node", F.monotonically_increasing_id()))
+    nodes = settle(distinct.withColumns({"node": F.monotonically_increasing_id(), "room": room_of(F.col("shingles"))}))
 
-    verified = _verify(_prune(_seats(nodes, similarity, block_nodes), similarity), docs, similarity)
+    members = _bucket_members(nodes, similarity)
+    cliques = find_cliques(members, nodes, docs, similarity, block_nodes)
+    compared = _verify(_prune(_seats(members, nodes, cliques, block_nodes), similarity), docs, similarity)
+    verified = compared.unionByName(cliques.withColumnRenamed("clique", "root"))
     links = verified.groupBy("node").agg(F.sum("links").alias("links"))
     roots = connected_components(verified.where(F.col("node") != F.col("root")).select("node", "root"))
     found = nodes.drop("signature").join(links, "node", "left").join(roots, "node", "left")
@@ -86,25 +91,50 @@ def _classified_nodes(docs: DataFrame, sketches: DataFrame, similarity: Similari
     return settle(named.select("digest", "key", "count", "links", F.col("first.doc_id").alias("class_id"), names_class))
 
 
-def _seats(nodes: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
-    """One row per node and tile that it sits in. Most buckets hold one node, and have no tile."""
+def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """One row per node and bucket that it shares, with the room of both. Most buckets hold one node, and go."""
     width = similarity.band_values * VALUE.itemsize
     bands = F.explode(F.sequence(F.lit(0), F.lit(SIGNATURE_VALUES // similarity.band_values - 1))).alias("band")
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width)).alias("bucket")
-    members = nodes.select("*", bands).select("node", "shingles", "band", bucket)
+    members = nodes.select("*", bands).select("node", "room", "band", bucket)
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("count"), F.sum("room").alias("bucket_room"))
+    shared = settle(buckets.where(F.col("count") > 1))
+    return settle(join_lookup(members, shared.drop("count"), "bucket", shared))
 
-    room = F.sum(F.greatest(F.col("shingles") / _SHINGLES_PER_SEAT, F.lit(1)))
-    blocks = F.least(F.ceil(room / block_nodes), F.count("*")).alias("blocks")
-    shared = settle(members.groupBy("bucket").agg(F.count("*").alias("count"), blocks).where(F.col("count") > 1))
-    paired = join_lookup(members.drop("shingles"), shared.drop("count"), "bucket", shared).join(nodes, "node")
 
-    own, other = F.pmod(F.xxhash64("node"), "blocks"), F.col("other_block")
-    side = F.signum(own - other).cast("int").alias("side")
-    return paired.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+def _layouts(members: DataFrame, block_nodes: int) -> DataFrame:
+    """The blocks of each bucket: `inner` ones for its largest clique, and `outer` ones for all other nodes.
+
+    A bucket that is all one clique is left out.
+    """
+    parts = members.groupBy("bucket", "clique").agg(F.count("*").alias("count"), F.sum("room").alias("room"))
+    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("room", "count", "clique"))).alias("largest")
+    buckets = parts.groupBy("bucket").agg(largest, F.sum("count").alias("count"), F.sum("room").alias("room"))
+    count, room = F.zeroifnull("largest.count"), F.zeroifnull("largest.room")
+    return buckets.where(F.col("count") > count).select(
+        "bucket",
+        "count",
+        F.col("largest.clique").alias("inner_clique"),
+        blocks_for(count, room, block_nodes).alias("inner"),
+        blocks_for(F.col("count") - count, F.col("room") - room, block_nodes).alias("outer"),
+    )
+
+
+def _seats(members: DataFrame, nodes: DataFrame, cliques: DataFrame, block_nodes: int) -> DataFrame:
+    """One row per node and tile that it sits in. An outer block meets all blocks, and an inner one only the outer."""
+    members = members.join(cliques.select("node", "clique"), "node", "left")
+    layouts = settle(_layouts(members, block_nodes))
+    paired = join_lookup(members.select("node", "band", "bucket", "clique"), layouts.drop("count"), "bucket", layouts)
+
+    inside, inner, outer = F.col("clique") == F.col("inner_clique"), F.col("inner"), F.col("outer")
+    own = F.when(inside, outer + F.pmod(F.xxhash64("node"), inner)).otherwise(F.pmod(F.xxhash64("node"), outer))
+    met, other = F.when(inside, outer).otherwise(outer + inner), F.col("other_block")
+    side, clique = F.signum(own - other).cast("int").alias("side"), F.coalesce("clique", "node").alias("clique")
+    return paired.join(nodes, "node").withColumn("other_block", F.explode(F.sequence(F.lit(0), met - 1))).select(
         "bucket",
         F.least(own, other).alias("low_block"),
         F.greatest(own, other).alias("high_block"),
-        F.struct(side, "node", "band", "key", "count", "signature").alias("seat"),
+        F.struct(side, "node", clique, "band", "key", "count", "signature").alias("seat"),
     )
 
 
@@ -145,16 +175,20 @@ def _verify(seats: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFr
             roots = unite(roots, ranks[a], ranks[b])
         return pa.table({"node": nodes, "links": links, "root": ascending[roots[ranks]]}).filter(links > 0)
 
-    texts = docs.select(row_key().alias("key"), text_bytes().alias("bytes"))
-    wanted = texts.join(seats.select("key").hint("shuffle_hash"), "key", "left_semi").dropDuplicates(["key"])
-    tiles = seats.join(wanted, "key").drop("key").repartition(shuffle_partitions(seats.sparkSession), *_TILE)
+    tiles = with_texts(seats, docs).repartition(shuffle_partitions(seats.sparkSession), *_TILE)
     return settle(tiles.groupBy(*_TILE).applyInArrow(verify, "node long, links long, root long"))
 
 
 def _promising_pairs(seats: pa.Table, bounds: np.ndarray, similarity: Similarity) -> Iterator[tuple[np.ndarray, ...]]:
-    """Seats lie tile by tile between `bounds`, by side: 0 pairs with the later ones, and -1 with all of side 1."""
+    """Seats lie tile by tile between `bounds`, by side: 0 pairs with the later ones, and -1 with all of side 1.
+
+    The pairs within a clique are counted already.
+    """
     sides, tile = seats["side"].to_numpy(), np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     right_starts, stops = bounds[:-1] + np.bincount(tile[sides < 0], minlength=len(bounds) - 1), bounds[1:][tile]
     firsts = np.select([sides == 0, sides < 0], [np.arange(len(seats)) + 1, right_starts[tile]], stops)
     signatures = np.frombuffer(b"".join(seats["signature"].to_pylist()), VALUE).reshape(-1, SIGNATURE_VALUES)
-    return similarity.promising_pairs(signatures, seats["band"].to_numpy(), firsts, stops - firsts)
+    cliques = seats["clique"].to_numpy()
+    for a, b in similarity.promising_pairs(signatures, seats["band"].to_numpy(), firsts, stops - firsts):
+        apart = cliques[a] != cliques[b]
+        yield a[apart], b[apart]

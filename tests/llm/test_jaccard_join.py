@@ -1,11 +1,14 @@
 """The near-duplicate join and its parts, against brute force."""
 
+from itertools import combinations
 from random import Random
 
 import numpy as np
 import pytest
 
+from staypower.llm import jaccard_join as join_steps
 from staypower.llm import queries
+from staypower.llm.cliques import centre_of, is_close
 from staypower.llm.components import connected_components
 from staypower.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from staypower.llm.minhash import SIGNATURE_VALUES, VALUE, Similarity, shingle_set, signature
@@ -45,6 +48,45 @@ def test_a_large_group_is_cut_into_tiles_without_losing_or_doubling_a_link(spark
     assert bag(jaccard_join(documents(spark, rows), block_nodes=16).collect()) == bag(brute_force(rows))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_cliques_keep_their_links_with_stragglers_and_with_each_other(spark):
+    random, base = Random(1), prose(1, 200)
+    rival = edited(base, 20, 60, 100)
+    near = [
+        edited(text, *random.sample(range(200), random.choice([1, 1, 1, 2, 2, 3, 4, 6])))
+        for text in [base] * 90 + [rival] * 60 + [prose(2, 200)] * 50
+    ]
+    rows = odd_rows() + list(enumerate(near + near[::7], 100))
+    assert bag(jaccard_join(documents(spark, rows), block_nodes=24).collect()) == bag(brute_force(rows))
+
+
+def test_a_large_group_of_close_copies_needs_no_tile(spark, monkeypatch):
+    seat_counts, prune = [], join_steps._prune
+
+    def counting(seats, similarity):
+        seat_counts.append(seats.count())
+        return prune(seats, similarity)
+
+    monkeypatch.setattr(join_steps, "_prune", counting)
+    rows = [(number, f"{prose(1)} page{number}") for number in range(5_000)]
+    assert rows_of(jaccard_join(documents(spark, rows))) == [(number, 0, 4_999, 0) for number in range(5_000)]
+    assert seat_counts == [0]
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.95])
+def test_sets_close_to_a_centre_reach_the_threshold_even_if_they_stray_opposite_ways(threshold):
+    centre = np.arange(100)
+    changes = [(lost, gained) for lost in range(30) for gained in range(60)]
+    front = [np.arange(lost, 100 + gained) for lost, gained in changes]
+    back = [np.arange(-gained, 100 - lost) for lost, gained in changes]
+    close = [set(one.tolist()) for one in front + back if is_close(one, centre, threshold)]
+    assert threshold <= min(len(a & b) / len(a | b) for a, b in combinations(close, 2)) < threshold + 0.02
+
+
+def test_the_centre_is_what_most_witnesses_share():
+    assert centre_of([np.array([1, 2, 3]), np.array([2, 3, 4]), np.array([3, 5])]).tolist() == [2, 3]
+
+
 def test_one_row_of_each_class_stays(spark):
     docs = documents(spark, [*odd_rows(), (0, edited(prose(-7), 50)), (8, prose(-8))])
     kept = drop_near_duplicates(docs)
