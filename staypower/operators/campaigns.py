@@ -2,12 +2,13 @@
 
 from dataclasses import asdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from staypower.functions.numbers import total
 from staypower.operators.ranking import Ordering
 from staypower.operators.risk import headline_figures, target_order
+from staypower.session import concurrently
 from staypower.settings import Campaign
 from staypower.sources.tables import small_table
 
@@ -49,28 +50,34 @@ def roi_by_plan(customers: DataFrame, plans: DataFrame) -> DataFrame:
 
     A plan contacts no more customers than are at high risk, but picks them from all customers.
     """
-    high_risk = headline_figures(customers).select("high_risk_customers").first()[0]
-    targeted = F.greatest(F.least("target_count", F.lit(high_risk)), F.lit(0))
+    figures, targets = _figures_and_targets(customers)
+    targeted = F.greatest(F.least("target_count", F.lit(figures.high_risk_customers)), F.lit(0))
     sized = with_default_settings(plans).withColumn("targeted", targeted)
-    reached = sized.join(_reached_at(customers, sized.agg(F.collect_set("targeted")).scalar()), "targeted", "left")
+    reached = sized.join(_reached_at(targets, sized.agg(F.collect_set("targeted")).scalar()), "targeted", "left")
     return _with_outcome(reached.fillna({"reached_revenue": 0.0})).select("plan_id", *_OUTCOME_COLUMNS)
 
 
 def campaign_overview(customers: DataFrame, campaign: Campaign = Campaign()) -> DataFrame:
     """One row: the headline figures, and the outcome of one campaign sized as in `roi_by_plan`."""
     headline = headline_figures(customers)
-    figures = headline.first()
+    figures, targets = _figures_and_targets(customers)
     targeted = max(min(campaign.target_count, figures.high_risk_customers), 0)
-    reached = _reached_at(customers, F.array(F.lit(targeted))).agg(total(F.col("reached_revenue"))).first()[0]
+    reached = _reached_at(targets, F.array(F.lit(targeted))).agg(total(F.col("reached_revenue"))).first()[0]
 
     schema = f"{headline.schema.toDDL()}, targeted bigint, reached_revenue double"
     overview = small_table(customers.sparkSession, [(*figures, targeted, reached)], schema)
     return _with_outcome(_with_settings(overview, campaign)).select(*headline.columns, *_OUTCOME_COLUMNS)
 
 
-def _reached_at(customers: DataFrame, sizes: Column) -> DataFrame:
+def _figures_and_targets(customers: DataFrame) -> tuple[Row, Ordering]:
+    """The headline figures, and the customers sliced in the order of contact. The two passes run side by side."""
+    keys = [-F.col("revenue_at_risk"), F.col("customer_id")]
+    passes = (headline_figures(customers).first, lambda: Ordering.in_place(customers, keys))
+    return tuple(concurrently(customers.sparkSession, *passes))
+
+
+def _reached_at(targets: Ordering, sizes: Column) -> DataFrame:
     """For each number `targeted` in the array `sizes`, the revenue at risk of that many first targets."""
-    targets = Ordering.in_place(customers, [-F.col("revenue_at_risk"), F.col("customer_id")])
     return targets.at(sizes, ["revenue_at_risk"]).select(
         F.col("position").alias("targeted"), F.col("running_revenue_at_risk").alias("reached_revenue")
     )

@@ -37,12 +37,16 @@ def explore(sales: DataFrame, features: DataFrame, output: str) -> dict[str, Dat
 def refresh_dashboard(scores: DataFrame, output: str, campaign: Campaign = Campaign()) -> dict[str, DataFrame]:
     """Write the overview with the campaign's outcome, the segment summary, histogram and action list."""
     customers = risk.with_risk(scores)
-    tables = {
-        "overview": campaign_overview(customers, campaign),
+    charts = {
         "segment_summary": risk.segment_summary(customers),
         "probability_histogram": risk.probability_histogram(customers),
         "action_list": risk.action_list(customers),
     }
-    written = write_reports(tables, output)
-    report("Overview", written["overview"])
-    return written
+    # The overview takes several jobs, one after the other, so the other tables are written meanwhile.
+    overview, written = concurrently(
+        scores.sparkSession,
+        lambda: write_parquet(campaign_overview(customers, campaign), f"{output}/overview"),
+        lambda: write_reports(charts, output),
+    )
+    report("Overview", overview)
+    return {"overview": overview, **written}
