@@ -1,4 +1,4 @@
-"""The two classifiers, fitted with Spark ML on rows that have a `point` and a `churned` label."""
+"""The two classifiers, fitted on rows that have a `point` and a `churned` label."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -13,6 +13,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staypower.ml.growing import MAX_LEAVES, grow_forest
 from staypower.ml.training_set import TrainingSet, feature_vector
 from staypower.session import concurrently
 from staypower.settings import Training
@@ -21,6 +22,9 @@ from staypower.sources.files import check_replaceable
 # Room for the statistics of a whole level of all trees, so that a forest takes one pass per level.
 _SPLIT_STATISTICS_MB = 512
 
+# Spark ML's forest caches several numbers per row and tree. Beyond this many rows, `grow_forest` does without.
+MAX_CACHED_ROWS = 100_000
+
 # A logistic pass is so cheap per row that smaller tasks would spend their time being scheduled.
 _MIN_LOGISTIC_TASK_ROWS = 50_000
 _TOLERANCE = 1e-7
@@ -33,7 +37,8 @@ class Forest:
 
     The trees are grown by Spark's regressor. On 0/1 labels variance is half the Gini impurity, so the splits
     are those of a classification forest (Malley et al., 2012). Spark's classifier would go on to merge
-    sibling leaves that vote alike, and lose the difference between a 5% and a 45% risk.
+    sibling leaves that vote alike, and lose the difference between a 5% and a 45% risk. Large sets get
+    the same kind of trees from `grow_forest`.
     """
 
     trees: RandomForestRegressionModel
@@ -41,6 +46,8 @@ class Forest:
     @classmethod
     def fit(cls, data: TrainingSet, training: Training = Training()) -> Self:
         """Each tree has its own bootstrap sample, and each split tries the square root of the features."""
+        if data.count > MAX_CACHED_ROWS and training.trees * 2**training.max_depth <= MAX_LEAVES:
+            return cls(grow_forest(data, training).setPredictionCol("_churned_share"))
         forest = RandomForestRegressor(
             numTrees=training.trees,
             maxDepth=training.max_depth,
