@@ -19,6 +19,8 @@ MIN_TASK_ROWS = 4_000
 MAX_TASK_ROWS = 200_000
 FEW_TASKS = 8
 
+_GRIDS = {"_coarse": "x > 0", "_fine": "floor(2 * x)"}
+
 
 def feature_vector() -> Column:
     """A row's `point` as the column `features` that Spark ML reads."""
@@ -41,9 +43,10 @@ class TrainingSet:
         """
         count = sum(sizes.values())
         tasks = math.ceil(max(count / MAX_TASK_ROWS, min(count / MIN_TASK_ROWS, FEW_TASKS / fits), 1))
-        coarse_to_fine = [F.expr(f"transform(point, x -> {grid})") for grid in ("x > 0", "floor(2 * x)", "x")]
-        spread = points.repartition(tasks, *points.drop("point").columns)
-        return cls(materialize(spread.sortWithinPartitions(*coarse_to_fine, "churned")), sizes)
+        # As columns, the grids are computed once per row. As sort expressions, they would be at every comparison.
+        grids = {name: F.expr(f"transform(point, x -> {cell})") for name, cell in _GRIDS.items()}
+        spread = points.repartition(tasks, *points.drop("point").columns).withColumns(grids)
+        return cls(materialize(spread.sortWithinPartitions(*grids, "point", "churned").drop(*grids)), sizes)
 
     @classmethod
     def balanced(cls, points: DataFrame, training: Training = Training(), fits: int = 1) -> Self:

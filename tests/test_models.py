@@ -24,6 +24,7 @@ from staypower.sources.tables import small_table
 from tests.support import (
     FEATURES,
     assert_same_rows,
+    executed_plans,
     line,
     lines_frame,
     points_frame,
@@ -93,6 +94,15 @@ def test_the_same_rows_in_another_layout_give_the_same_forest(holdout):
     assert rows_of(first) == rows_of(second)
 
 
+def test_laying_out_a_training_set_computes_nothing_per_comparison(spark):
+    points = points_frame(spark, [[0.9, -1.0], [0.2, 1.0], [-0.1, 2.0], [0.4, 0.1]])
+    with executed_plans(spark) as plans:
+        data = TrainingSet.of(points, {0: 0, 1: 4})
+    sorts = [row for plan in plans for row in plan.splitlines() if "ASC NULLS FIRST" in row]
+    assert sorts and not any("transform(" in row for row in sorts)
+    assert [row.customer_id for row in data.points.collect()] == [2, 0, 3, 1]
+
+
 def test_a_loaded_model_scores_as_before_saving(spark, holdout, tmp_path):
     model = holdout.fit_model(CountryGroups.of(holdout.customers))
     for _ in range(2):
