@@ -3,18 +3,22 @@
 For each customer and each row of a small background, a *walk* turns the background row into the customer
 one feature at a time, in a random order. A feature is credited with the change in probability at its
 step. Every walk ends on the customer, so the credits add up exactly; their mean over the walks is an
-unbiased estimate of the Shapley value. The steps are plain rows that the model scores in bulk.
+unbiased estimate of the Shapley value. A forest scores the steps of a walk together (see `leaves`). For
+any other model they are plain rows that it scores in bulk.
 """
 
 import json
 from collections.abc import Sequence
+from functools import partial
 from statistics import fmean
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from staypower.functions.chance import random_bits, random_fraction
-from staypower.ml.classifiers import Classifier
+from staypower.ml.classifiers import Classifier, Forest
+from staypower.ml.leaves import LeafMasks, credit_features
 from staypower.ml.scaling import Scaler, feature_value
 from staypower.ml.training_set import TrainingSet
 from staypower.session import shuffle_partitions
@@ -22,6 +26,9 @@ from staypower.settings import SEED
 
 CANDIDATES_PER_ROW = 32
 
+# Leaf masks grow with the leaves, so much deeper trees than usual are cheaper to descend.
+MAX_MASKED_TREE_NODES = 2_048
+
 
 def pick_background(data: TrainingSet, classifier: Classifier, size: int, seed: int = SEED) -> list[Row]:
     """Random training rows (point, probability) at evenly spaced probabilities, so that few stand for all."""
@@ -37,16 +44,13 @@ def explain(
 ) -> DataFrame:
     """One row per customer and feature. `base_value` plus a customer's contributions is their `probability`."""
     given = features.select("customer_id", *scaler.names)
-    # Every customer becomes over a hundred rows to score. Those are summed where they arise, unshuffled.
+    # Every customer has over a hundred steps to score. Those are summed where they arise, unshuffled.
     spread = given.repartition(shuffle_partitions(features.sparkSession), "customer_id")
     customers = classifier.with_probability(scaler.with_point(spread))
-    steps = classifier.with_probability(_walk(customers, background, seed), "reached").withColumns({
-        "entered_credit": F.expr("reached - if(step = 1, start.probability, 0)"),
-        "entering_credit": F.expr("if(step = size(turns) - 1, probability, 0) - reached"),
-    })
-    credited = steps.groupBy(*given.columns, "probability").agg(
-        F.array(*(_credit(place) / len(background) for place in range(len(scaler.names)))).alias("contribution")
+    masked = isinstance(classifier, Forest) and (
+        classifier.trees.totalNumNodes <= MAX_MASKED_TREE_NODES * classifier.trees.getNumTrees
     )
+    credited = (_credit_by_masks if masked else _credit_by_rows)(customers, classifier, background, seed)
     per_feature = F.arrays_zip(
         F.lit(scaler.names).alias("feature_name"),
         F.array(*map(feature_value, scaler.names)).alias("feature_value"),
@@ -63,6 +67,32 @@ def rank_features(explanations: DataFrame) -> DataFrame:
     return sizes.withColumn("importance_rank", F.row_number().over(order))
 
 
+def _credit_by_masks(customers: DataFrame, forest: Forest, background: Sequence[Row], seed: int) -> DataFrame:
+    """Replace each scored customer's `point` with the array `contribution`."""
+    starts = np.array([row.point for row in background])
+    walks, places = starts.shape
+    nodes = forest.nodes(customers.sparkSession).toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
+    lots = F.transform(
+        F.expr(f"sequence(0, {walks * places - 1})"),
+        lambda turn: random_bits(seed, "walk", "customer_id", (turn / places).cast("int"), turn % places),
+    )
+    schema = customers.drop("point").withColumn("contribution", F.lit(None).cast("array<double>")).schema
+    credit = partial(credit_features, LeafMasks(nodes, places), starts)
+    return customers.withColumn("lots", lots).mapInArrow(credit, schema)
+
+
+def _credit_by_rows(customers: DataFrame, classifier: Classifier, background: Sequence[Row], seed: int) -> DataFrame:
+    """The same for any classifier, along the same walks."""
+    steps = classifier.with_probability(_walk(customers, background, seed), "reached").withColumns({
+        "entered_credit": F.expr("reached - if(step = 1, start.probability, 0)"),
+        "entering_credit": F.expr("if(step = size(turns) - 1, probability, 0) - reached"),
+    })
+    places = range(len(background[0].point))
+    return steps.groupBy(customers.drop("point").columns).agg(
+        F.array(*(_credit(place) / len(background) for place in places)).alias("contribution")
+    )
+
+
 def _walk(points: DataFrame, background: Sequence[Row], seed: int) -> DataFrame:
     """One row per step, with its `point`, its walk's `start`, and the features that `entered` and are `entering`.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from staypower.ml.growing import MAX_LEAVES, grow_forest
 from staypower.ml.training_set import TrainingSet, feature_vector
-from staypower.session import concurrently
+from staypower.session import concurrently, new_run_folder
 from staypower.settings import Training
 from staypower.sources.files import check_replaceable
 
@@ -70,6 +70,20 @@ class Forest:
         check_replaceable(spark, path)
         self.trees.write().session(spark).overwrite().save(path)
 
+    def nodes(self, spark: SparkSession) -> DataFrame:
+        """One row per `tree` and `node`, from 0. A leaf has a churned `share`, and -1 as `left` and `right` child."""
+        path = new_run_folder(spark, "forest")
+        self.save(spark, path)
+        return spark.read.parquet(f"{path}/data").selectExpr(
+            "treeID AS tree",
+            "nodeData.id AS node",
+            "nodeData.leftChild AS left",
+            "nodeData.rightChild AS right",
+            "nodeData.split.featureIndex AS feature",
+            "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
+            "nodeData.prediction AS share",
+        )
+
     def with_probability(self, points: DataFrame, name: str = "probability") -> DataFrame:
         """Add the probability of churn for each row's `point`."""
         scored = self.trees.transform(points.select("*", feature_vector()))
