@@ -10,11 +10,12 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staypower.functions.chance import random_fraction
-from staypower.operators.ranking import Ordering
+from staypower.session import shuffle_partitions
 from staypower.settings import SEED
 from staypower.sources.files import is_file, write_parquet
 from staypower.sources.tables import small_table
@@ -23,6 +24,9 @@ from staypower.sources.tables import small_table
 MAX_BUCKET_ROWS = 256
 _BUCKET_BITS = (16, 24, 32, 40, 48)
 
+# Only copies of a row can give a bucket this many rows more than twice the average.
+CROWD_ROWS = 10_000
+
 
 def draw_batches(rows: DataFrame, batches: int, size: int, seed: int = SEED) -> DataFrame:
     """Draw independent batches of `size` rows each, uniformly and without replacement inside a batch.
@@ -69,10 +73,7 @@ class Urn:
         """Store `rows` under `path`, unless an earlier run has."""
         spark, path = rows.sparkSession, f"{path}/seed={seed}"
         if not is_file(spark, f"{path}/_SUCCESS"):
-            distinct = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
-            numbered = Ordering.by_lot(distinct, _lot(rows, seed), rows.columns).numbered(["copies"])
-            span = F.expr("running_copies - copies AS first_position"), F.expr("running_copies - 1 AS last_position")
-            write_parquet(numbered.select(*span, *rows.columns), path)
+            write_parquet(_with_positions(rows, seed), path)
         stored = spark.read.parquet(path)
         return cls(stored, stored.agg(F.max("last_position") + 1).first()[0] or 0, seed)
 
@@ -84,11 +85,36 @@ class Urn:
             F.from_json(F.lit(json.dumps(draws)), "array<array<bigint>>"),
             lambda draw: draw[2].between(F.col("first_position"), F.col("last_position")),
         )
-        found = self.stored.where(hit or "false").withColumn("_draw", F.explode(own_draws))
+        # `hit` tells Parquet which pages to read, but is slow per row. One lookup in a set first rules out most rows.
+        first = F.col("first_position")
+        likely = first.isin([position for *_, position in draws]) | (first < F.col("last_position"))
+        found = self.stored.where(likely & F.expr(hit or "false")).withColumn("_draw", F.explode(own_draws))
         numbers = F.expr("int(_draw[0]) AS batch_no"), F.expr("int(_draw[1]) AS draw_no")
         return found.select(*numbers, *self.stored.columns[2:])
 
 
+def _with_positions(rows: DataFrame, seed: int) -> DataFrame:
+    """The rows in the order of their lots, each after the `first_position` and `last_position` that it stands for.
+
+    Counts tell where every bucket starts, so the rows are shuffled only once. Copies that crowd a bucket go as one row.
+    """
+    spark, buckets, tasks = rows.sparkSession, 2 ** _BUCKET_BITS[0], shuffle_partitions(rows.sparkSession)
+    placed = rows.withColumn("_lot", _lot(rows, seed)).withColumn("_bucket", F.floor(F.col("_lot") * buckets))
+    filled, sizes = (part.to_numpy() for part in placed.groupBy("_bucket").count().toArrow().sort_by("_bucket").columns)
+    starts = spark.createDataFrame(pa.table({"_bucket": filled, "_start": np.cumsum(sizes) - sizes}))
+    counted = placed.withColumn("_copies", F.lit(1))
+    if crowds := filled[sizes > 2 * sizes.sum() / buckets + CROWD_ROWS].tolist():
+        crowded = F.col("_bucket").isin(crowds)
+        merged = placed.where(crowded).groupBy(placed.columns).agg(F.count("*").alias("_copies"))
+        counted = counted.where(~crowded).unionByName(merged)
+
+    dealt = counted.withColumn("_task", F.expr(f"int(_bucket * {tasks} DIV {buckets})")).repartitionById(tasks, "_task")
+    in_bucket = Window.partitionBy("_bucket", "_task").orderBy("_lot", *rows.columns)
+    numbered = dealt.withColumn("_so_far", F.sum("_copies").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+    span = F.expr("_start + _so_far - _copies AS first_position"), F.expr("_start + _so_far - 1 AS last_position")
+    return numbered.join(F.broadcast(starts), "_bucket", "left").select(*span, *rows.columns)
+
+
 def _lot(rows: DataFrame, seed: int) -> Column:
     return random_fraction(seed, "draw", *rows.columns)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from staypower.operators.sampling import Urn
+from staypower.session import materialize
 from staypower.streaming.live_table import LiveTransactions
 from staypower.streaming.runner import Schedule
 
@@ -21,7 +22,8 @@ def start_replay(
     """
 
     def draw(ticks: DataFrame) -> DataFrame:
-        return sales.draw([tick.value + 1 for tick in ticks.collect()], size)
+        # The live table reads its lines more than once.
+        return materialize(sales.draw([tick.value + 1 for tick in ticks.collect()], size))
 
     clock = sales.stored.sparkSession.readStream.format("rate-micro-batch")
     return live.start(clock.options(rowsPerBatch=per_trigger, numPartitions=1).load(), schedule, lines_of=draw)

@@ -6,7 +6,7 @@ from staypower.operators.sampling import Urn, draw_batches
 from staypower.queries import cleaning, streams
 from staypower.queries.inputs import read_sales
 from staypower.sources.tables import small_table
-from tests.support import measured, rows_of
+from tests.support import executed_plans, measured, rows_of
 
 
 def test_batches_hold_no_line_more_often_than_the_table(spark, odd_dir):
@@ -61,3 +61,18 @@ def test_later_hours_draw_afresh_and_the_same_after_a_restart(spark, tmp_path):
 def test_nothing_is_drawn_from_an_empty_table(spark, tmp_path):
     assert draw_batches(spark.range(0), batches=2, size=10).isEmpty()
     assert Urn.open(spark.range(0), str(tmp_path)).draw([1], 10).isEmpty()
+
+
+def test_an_urn_is_filled_without_grouping_all_rows(spark, tmp_path):
+    rows = spark.range(3_000).selectExpr("id DIV 2 AS value")
+    with executed_plans(spark) as plans:
+        urn = Urn.open(rows, str(tmp_path))
+    assert not [plan for plan in plans if "hashpartitioning(value" in plan]
+    assert rows_of(urn.draw(range(1, 6), 10)) == rows_of(draw_batches(rows, batches=5, size=10))
+
+
+def test_an_urn_holds_a_crowd_of_copies_as_one_row(spark, tmp_path):
+    rows = spark.range(30_000).selectExpr("greatest(id, 14999) AS value")
+    urn = Urn.open(rows, str(tmp_path))
+    assert (urn.count, urn.stored.count()) == (30_000, 15_001)
+    assert rows_of(urn.draw(range(1, 6), 10)) == rows_of(draw_batches(rows, batches=5, size=10))
