@@ -22,6 +22,9 @@ _CSV_DIALECT = {
 # For writing only: Spark's default stops at milliseconds, but reads this form, and faster than with a pattern.
 _CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+# Values may hold line breaks, so a CSV file can't be split and is read by one task. This bounds that task.
+MAX_CSV_FILE_ROWS = 250_000
+
 # What Spark puts in the folder of a table or a model: data files, markers, partitions and model parts.
 _SPARK_ENTRIES = "{part-*,_*,.*,*=*,data,metadata,treesMetadata}"
 
@@ -66,7 +69,8 @@ def write_parquet(frame: DataFrame, path: str) -> DataFrame:
 def write_csv(frame: DataFrame, path: str) -> None:
     """Replace the CSV files at `path`. Each has a header. Empty text reads back as null."""
     check_replaceable(frame.sparkSession, path)
-    frame.write.mode("overwrite").options(**_CSV_DIALECT, timestampNTZFormat=_CSV_TIME_FORMAT).csv(path)
+    writer = frame.write.mode("overwrite").option("maxRecordsPerFile", MAX_CSV_FILE_ROWS)
+    writer.options(**_CSV_DIALECT, timestampNTZFormat=_CSV_TIME_FORMAT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -105,3 +105,10 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(cluster)
+
+
+def test_one_large_task_writes_csv_that_several_tasks_can_read(spark, tmp_path):
+    write_csv(spark.range(600_000, numPartitions=1), str(tmp_path))
+    per_task = read_csv(spark, str(tmp_path), "id bigint").selectExpr("spark_partition_id() AS task").groupBy("task")
+    sizes = [size for _, size in per_task.count().collect()]
+    assert sum(sizes) == 600_000 and max(sizes) < 600_000
