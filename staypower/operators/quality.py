@@ -1,5 +1,6 @@
 """Declared data checks."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -7,6 +8,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staypower.session import shuffle_partitions
+
+# Values that should be unique hardly combine, so a task that counts them holds about as many as it reads.
+MAX_COUNTED_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class NotNull:
@@ -29,7 +35,7 @@ class Unique:
     name = "unique"
 
     def failures(self, frame: DataFrame) -> Column:
-        counts = frame.dropna(subset=list(self.columns)).groupBy(*self.columns).agg(F.count("*").alias("_rows"))
+        counts = _count_values(frame.select(*self.columns).dropna(), frame.count())
         return counts.agg(F.count_if(F.col("_rows") > 1)).scalar()
 
 
@@ -55,3 +61,15 @@ def _check_table(frame: DataFrame, checks: Sequence[Check]) -> DataFrame:
         for check in checks
     ]
     return frame.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+
+
+def _count_values(values: DataFrame, rows: int) -> DataFrame:
+    """Each distinct value among at most `rows`, with its number of `_rows`, counted in tasks of bounded size."""
+    columns = values.columns
+    if rows <= MAX_COUNTED_ROWS:
+        return values.groupBy(columns).agg(F.count("*").alias("_rows"))
+    tasks = max(math.ceil(rows / MAX_COUNTED_ROWS), shuffle_partitions(values.sparkSession))
+    # A value is first counted per task that read it, so that a very common one doesn't all go to one task.
+    dealt = values.withColumn("_source", F.spark_partition_id()).repartition(tasks, *columns, "_source")
+    parts = dealt.groupBy(*columns, "_source").agg(F.count("*").alias("_rows"))
+    return parts.repartition(tasks, *columns).groupBy(columns).agg(F.sum("_rows").alias("_rows"))

@@ -10,6 +10,7 @@ from staypower.operators.cohorts import retention, with_cohort
 from staypower.operators.customers import invoice_totals
 from staypower.operators.features import labelled_profiles
 from staypower.operators.joins import join_lookup
+from staypower.operators.quality import Unique, run_checks
 from staypower.operators.ranking import Ordering
 from staypower.operators.segments import quintile_segments
 from staypower.queries import decisions, evaluation, exploration
@@ -44,6 +45,14 @@ def test_a_value_with_a_third_of_the_rows_is_ranked_by_many_tasks(lopsided):
     assert largest_task_share(ranked.where("position > 0")) < 0.2
 
 
+def test_uniqueness_is_counted_in_more_tasks_as_a_table_grows(lopsided, monkeypatch):
+    expected = rows_of(run_checks({"facts": lopsided}, [Unique("facts", ["key"])]))
+    monkeypatch.setattr("staypower.operators.quality.MAX_COUNTED_ROWS", ROWS // 20)
+    checked = run_checks({"facts": lopsided.repartition(3)}, [Unique("facts", ["key"])])
+    assert physical_plan(checked).count(", 20), REPARTITION_BY_NUM") == 2
+    assert rows_of(checked) == expected
+
+
 @pytest.mark.parametrize(("max_rows", "broadcast"), [(10, True), (9, False)])
 def test_a_side_is_broadcast_only_within_its_bound(spark, lopsided, max_rows, broadcast):
     joined = lopsided.join(broadcast_if_small(spark.range(10), max_rows), "id")
