@@ -13,6 +13,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_POINTS = 256
 
+# However many seekers come to one block, their distances to its points are held for this many at a time.
+SEEKERS_AT_ONCE = 1_024
+
 # The last column of `locate` is the customer id. It parts equal points, and counts in no distance.
 _ID_AXIS = -1
 
@@ -141,6 +144,11 @@ class _Search:
         origins = self.seekers[rows, :_ID_AXIS]
         near = _lengths(origins - origins.clip(block.min(axis=0), block.max(axis=0))) < self.reach[rows]
         rows, origins = rows[near], origins[near]
+        for start in range(0, len(rows), SEEKERS_AT_ONCE):
+            part = slice(start, start + SEEKERS_AT_ONCE)
+            self._measure(rows[part], origins[part], block, ids)
+
+    def _measure(self, rows: np.ndarray, origins: np.ndarray, block: np.ndarray, ids: np.ndarray) -> None:
         # Rough distances pick the candidates, one extra for the seeker itself. Exact ones keep equal points at 0.
         rough = _rough_squared_distances(origins, block)
         picked = np.argpartition(rough, min(self._k, len(block) - 1), axis=1)[:, : self._k + 1]

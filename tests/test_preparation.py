@@ -1,10 +1,13 @@
 """Splits, neighbour search and oversampling, against brute force."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from staypower.ml.cells import SplitTree
+from staypower.ml.cells import SplitTree, search_away
 from staypower.ml.neighbors import nearest_neighbors
 from staypower.ml.oversampling import oversample
 from staypower.ml.splitting import class_sizes, with_fold, with_split
@@ -104,6 +107,19 @@ def test_a_crowd_of_equal_customers_is_cut_into_small_cells():
     assert max(len(rows) for _, rows in SplitTree(crowd_with_ids, 50).homes(crowd_with_ids)) <= 50
 
 
+def test_many_visitors_of_one_block_take_little_memory():
+    points, ids = np.random.default_rng(0).normal(size=(50_250, 3)), np.arange(50_250)
+    reach = pa.array(np.full(len(ids), np.inf), mask=ids < 250)
+    gathering = pa.table({"customer_id": ids, "point": points.tolist(), "reach": reach})
+    tracemalloc.start()
+    found = search_away(5, 0.0, gathering)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(found) == 50_000 and peak < 40 * 2**20
+    nearest = np.sort(np.linalg.norm(points[:250] - points[-1], axis=1))[:5]
+    np.testing.assert_allclose(found["distance"][-1].as_py(), nearest)
+
+
 @EITHER_DATA
 def test_synthetic_rows_lie_between_near_neighbors(spark, request, data):
     folder = request.getfixturevalue(data)
