@@ -17,6 +17,9 @@ BINS = 32
 # A block stays in the processor's cache while all trees pass over it.
 BLOCK_ROWS = 24_000
 
+# Trying every split of these top levels on all rows is cheaper than looking up the split that each row meets.
+_SWEPT_LEVELS = 5
+
 BLOCKS = "task int, part int, block int, codes binary"
 COUNTS = "tree int, counts binary"
 SPLITS = "tree int, node int, feature int, last_bin int, gain double, sides array<bigint>"
@@ -59,22 +62,16 @@ def count_classes(level: Level, features: int, batches: Iterator[pa.RecordBatch]
     trees, tries, width = level.candidates.shape
     counts = np.zeros((trees, tries, width * BINS * 2), np.int32)
     for block in (block for batch in batches for block in batch.to_pylist()):
-        codes = np.frombuffer(block["codes"], np.uint8)
-        size = len(codes) // features
+        codes = np.frombuffer(block["codes"], np.uint8).reshape(features, -1)
         random = np.random.default_rng([level.seed, block["part"], block["block"]])
         for tree in range(trees):
-            rows, copies = bootstrap(random, size)
-            starts, limits = level.feature[tree].astype(np.intp) * size, 2 * level.last_bin[tree] + 1
-            node = np.ones(len(rows), np.intp)
-            for _ in range(width.bit_length() - 1):
-                beyond = _pick(codes, _pick(starts, node) + rows) > _pick(limits, node)
-                node += node
-                node += beyond
-            node -= width
+            rows, copies = bootstrap(random, codes.shape[1])
+            node = _nodes_reached(codes, rows, level.feature[tree], 2 * level.last_bin[tree] + 1)
             first_cell = node * (BINS * 2)
-            for tally, tried in zip(counts[tree], level.candidates[tree].astype(np.intp) * size, strict=True):
-                cells = first_cell + _pick(codes, _pick(tried, node) + rows)
-                tally += np.bincount(cells, copies, len(tally)).astype(np.int32)
+            for tally, tried in zip(counts[tree], level.candidates[tree], strict=True):
+                cells = _codes_at(codes, rows, tried, node).astype(np.intp)
+                cells += first_cell
+                np.add.at(tally, cells, copies)
     for tree in range(trees):
         yield pa.record_batch({"tree": np.int32([tree]), "counts": [counts[tree].tobytes()]})
 
@@ -83,7 +80,7 @@ def bootstrap(random: np.random.Generator, size: int) -> tuple[np.ndarray, np.nd
     """The rows of a block that one tree's sample holds, and how often it holds each."""
     lots = random.bit_generator.random_raw(math.ceil(size / 4)).view(np.uint16)[:size]
     rows = np.flatnonzero(lots >= _FIRST_DRAWN)
-    return rows, _pick(_COPIES, _pick(lots, rows)).astype(float)
+    return rows, _pick(_COPIES, _pick(lots, rows)).astype(np.int32)
 
 
 def choose_splits(level: Level, weights: np.ndarray, tallies: pa.Table) -> pa.Table:
@@ -112,6 +109,37 @@ def _codes(cuts: Sequence[np.ndarray], batch: pa.RecordBatch) -> np.ndarray:
     return (2 * bins + batch["churned"].to_numpy()).astype(np.uint8)
 
 
+def _nodes_reached(codes: np.ndarray, rows: np.ndarray, feature: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Where `rows` arrive in the level below a tree's splits, counting that level's nodes from 0."""
+    widths = [2**depth for depth in range(len(feature).bit_length() - 1)]
+    if not (swept := widths[:_SWEPT_LEVELS]):
+        return np.zeros(len(rows), np.intp)
+    top = slice(2 * swept[-1])
+    beyond = (codes[feature[top]] > limits[top, None]).view(np.uint8)
+    # From the bottom up, each node takes over the exit of the child that a row would go to.
+    exits = beyond[swept[-1] :]
+    for width in reversed(swept[:-1]):
+        low, exits = exits[::2], exits[1::2] + np.uint8(swept[-1] // width)
+        exits -= low
+        exits *= beyond[width : 2 * width]
+        exits += low
+    node = _pick(exits, rows).astype(np.intp)
+    for width in widths[_SWEPT_LEVELS:]:
+        second = _codes_at(codes, rows, feature[width:], node) > _pick(limits[width:], node)
+        node += node
+        node += second
+    return node
+
+
+def _codes_at(codes: np.ndarray, rows: np.ndarray, feature: np.ndarray, node: np.ndarray) -> np.ndarray:
+    """Each row's code for the `feature` of its `node`."""
+    if len(feature) == 1:
+        return _pick(codes[feature[0]], rows)
+    places = _pick(feature.astype(np.intp) * codes.shape[1], node)
+    places += rows
+    return _pick(codes, places)
+
+
 def _variance_gain(sides: np.ndarray) -> np.ndarray:
     """By how much a split lowers the label's variance, from weights by side and class. An empty side gains nothing."""
     totals = sides[..., 0] + sides[..., 1]

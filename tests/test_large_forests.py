@@ -1,6 +1,7 @@
 """Forests that are grown from counts, as those of large training sets are."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
 
@@ -57,3 +58,25 @@ def test_a_large_set_of_one_class_is_predicted_with_certainty(spark, every_set_i
     given = points_frame(spark, np.eye(4))
     forest = Forest.fit(TrainingSet.of(given, class_sizes(given)), Training(trees=2))
     assert {row.probability for row in forest.with_probability(given).collect()} == {1}
+
+
+@pytest.mark.parametrize("depth", [0, 1, 5, 7])
+def test_the_top_levels_of_a_tree_take_no_lookups_per_row(monkeypatch, depth):
+    random, width, size = np.random.default_rng(0), 2**depth, 2_000
+    codes = random.integers(0, 2 * histograms.BINS, (6, size), np.uint8)
+    feature, tried = random.integers(0, 6, (2, 1, width), np.int16)
+    level = histograms.Level(feature, random.integers(8, 24, (1, width), np.uint8), tried[None], 1)
+    rows, copies = histograms.bootstrap(np.random.default_rng([1, 0, 0]), size)
+    expected = np.zeros((width, 2 * histograms.BINS), np.int32)
+    for own, times in zip(codes.T[rows], copies, strict=True):
+        node = 1
+        while node < width:
+            node = 2 * node + int(own[feature[0, node]] // 2 > level.last_bin[0, node])
+        expected[node - width, own[tried[0, node - width]]] += times
+
+    lookups = []
+    monkeypatch.setattr(histograms, "_pick", lambda values, places: lookups.append(places) or values.take(places))
+    block = pa.record_batch({"part": [0], "block": [0], "codes": [codes.tobytes()]})
+    (counted,) = histograms.count_classes(level, len(codes), [block])
+    assert counted["counts"][0].as_py() == expected.tobytes()
+    assert len(lookups) <= 5 + 3 * max(depth - 5, 0)
