@@ -71,7 +71,7 @@ def _credit_by_masks(customers: DataFrame, forest: Forest, background: Sequence[
     """Replace each scored customer's `point` with the array `contribution`."""
     starts = np.array([row.point for row in background])
     walks, places = starts.shape
-    nodes = forest.nodes(customers.sparkSession).toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
+    nodes = forest.nodes(customers.sparkSession)
     lots = F.transform(
         F.expr(f"sequence(0, {walks * places - 1})"),
         lambda turn: random_bits(seed, "walk", "customer_id", (turn / places).cast("int"), turn % places),

@@ -1,18 +1,20 @@
 """The two classifiers, fitted on rows that have a `point` and a `churned` label."""
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import cached_property, partial
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import PCA, VectorSlicer
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staypower.ml.descent import FlatForest
 from staypower.ml.growing import MAX_LEAVES, grow_forest
 from staypower.ml.training_set import TrainingSet, feature_vector
 from staypower.session import concurrently, new_run_folder
@@ -39,15 +41,19 @@ class Forest:
     are those of a classification forest (Malley et al., 2012). Spark's classifier would go on to merge
     sibling leaves that vote alike, and lose the difference between a 5% and a 45% risk. Large sets get
     the same kind of trees from `grow_forest`.
+
+    Spark ML takes one row at a time through all trees, which don't fit in the processor's cache. A forest
+    that was loaded or grown has its `saved_nodes` at hand, and scores batches of rows by them instead.
     """
 
     trees: RandomForestRegressionModel
+    saved_nodes: pa.Table | None = field(default=None, compare=False, repr=False)
 
     @classmethod
     def fit(cls, data: TrainingSet, training: Training = Training()) -> Self:
         """Each tree has its own bootstrap sample, and each split tries the square root of the features."""
         if data.count > MAX_CACHED_ROWS and training.trees * 2**training.max_depth <= MAX_LEAVES:
-            return cls(grow_forest(data, training).setPredictionCol("_churned_share"))
+            return cls.load(data.points.sparkSession, grow_forest(data, training))
         forest = RandomForestRegressor(
             numTrees=training.trees,
             maxDepth=training.max_depth,
@@ -63,34 +69,42 @@ class Forest:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a forest that `save` wrote."""
-        return cls(RandomForestRegressionModel.read().session(spark).load(path))
+        reader = RandomForestRegressionModel.read().session(spark)
+        trees, nodes = concurrently(spark, lambda: reader.load(path), lambda: _read_nodes(spark, path))
+        return cls(trees.setPredictionCol("_churned_share"), nodes)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the trees in Spark ML's format, replacing earlier ones."""
         check_replaceable(spark, path)
         self.trees.write().session(spark).overwrite().save(path)
 
-    def nodes(self, spark: SparkSession) -> DataFrame:
+    def nodes(self, spark: SparkSession) -> pa.Table:
         """One row per `tree` and `node`, from 0. A leaf has a churned `share`, and -1 as `left` and `right` child."""
+        if self.saved_nodes is not None:
+            return self.saved_nodes
         path = new_run_folder(spark, "forest")
         self.save(spark, path)
-        return spark.read.parquet(f"{path}/data").selectExpr(
-            "treeID AS tree",
-            "nodeData.id AS node",
-            "nodeData.leftChild AS left",
-            "nodeData.rightChild AS right",
-            "nodeData.split.featureIndex AS feature",
-            "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
-            "nodeData.prediction AS share",
-        )
+        return _read_nodes(spark, path)
 
     def with_probability(self, points: DataFrame, name: str = "probability") -> DataFrame:
         """Add the probability of churn for each row's `point`."""
-        scored = self.trees.transform(points.select("*", feature_vector()))
+        if self.saved_nodes is None:
+            scored = self.trees.transform(points.select("*", feature_vector()))
+        else:
+            scored = points.withColumn("_churned_share", self._share_in_batches("point"))
         # Sums of fractional weights can leave a share a rounding error outside its range.
         share = F.expr("least(greatest(_churned_share, 0), 1)")
         return scored.withColumn(name, share).drop("features", "_churned_share")
 
+    @cached_property
+    def _share_in_batches(self) -> Callable[[str], Column]:
+        forest = FlatForest(self.saved_nodes)
+
+        def churned_share(points: pa.Array) -> pa.Array:
+            return forest.shares(points)
+
+        return F.arrow_udf(churned_share, "double")
+
 
 @dataclass(frozen=True)
 class Logistic:
@@ -147,6 +161,19 @@ def predict_all(points: DataFrame, classifiers: Mapping[str, Classifier]) -> Dat
     return scored.unpivot(points.drop("point").columns, list(classifiers), "model_name", "probability")
 
 
+def _read_nodes(spark: SparkSession, path: str) -> pa.Table:
+    nodes = spark.read.parquet(f"{path}/data").selectExpr(
+        "treeID AS tree",
+        "nodeData.id AS node",
+        "nodeData.leftChild AS left",
+        "nodeData.rightChild AS right",
+        "nodeData.split.featureIndex AS feature",
+        "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
+        "nodeData.prediction AS share",
+    )
+    return nodes.toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
+
+
 def _along_principal_axes(examples: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """Add `rotated`, the features along the axes in which they vary, and return those axes as columns."""
     pca = PCA(k=len(examples.first().features), inputCol="features", outputCol="components").fit(examples)

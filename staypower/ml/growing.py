@@ -11,14 +11,13 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame
 
 from staypower.functions.chance import random_fraction
 from staypower.ml import histograms
 from staypower.ml.histograms import BINS, Level
 from staypower.ml.training_set import TrainingSet
-from staypower.ml.tree_tables import as_model
+from staypower.ml.tree_tables import write_forest
 from staypower.session import materialize
 from staypower.settings import Training
 
@@ -30,8 +29,11 @@ MAX_TASK_ROWS = 2_000_000
 _EDGE_SAMPLE_ROWS = 10_000
 
 
-def grow_forest(data: TrainingSet, training: Training = Training()) -> RandomForestRegressionModel:
-    """Each tree has its own bootstrap sample of all rows, and each split tries the square root of the features."""
+def grow_forest(data: TrainingSet, training: Training = Training()) -> str:
+    """Grow the trees, and return the folder in which they are saved.
+
+    Each tree has its own bootstrap sample of all rows, and each split tries the square root of the features.
+    """
     spark, trees, seed = data.points.sparkSession, training.trees, training.seed % 2**64
     cuts, cores = _bin_edges(data, training.seed), spark.sparkContext.defaultParallelism
     packed = data.points.select("point", "churned").mapInArrow(partial(histograms.pack, cuts), histograms.BLOCKS)
@@ -56,7 +58,7 @@ def grow_forest(data: TrainingSet, training: Training = Training()) -> RandomFor
         sizes[tree, node], sizes[tree, 2 * node], sizes[tree, 2 * node + 1] = sides.sum(1), sides[:, 0], sides[:, 1]
 
     edges = np.array([np.pad(own, (0, BINS - len(own))) for own in cuts])
-    return as_model(spark, len(cuts), feature, edges[feature, last_bin], gain, sizes, weights)
+    return write_forest(spark, len(cuts), feature, edges[feature, last_bin], gain, sizes, weights)
 
 
 def _best_splits(blocks: DataFrame, level: Level, features: int, weights: np.ndarray) -> pd.DataFrame:

@@ -4,7 +4,6 @@ import json
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import SparkSession
 
 from staypower.session import concurrently, new_run_folder
@@ -22,7 +21,7 @@ _NODE = """named_struct(
 ) AS nodeData"""
 
 
-def as_model(
+def write_forest(
     spark: SparkSession,
     features: int,
     feature: np.ndarray,
@@ -30,8 +29,8 @@ def as_model(
     gain: np.ndarray,
     sizes: np.ndarray,
     weights: np.ndarray,
-) -> RandomForestRegressionModel:
-    """Spark ML's model of trees that are given as arrays by tree and node.
+) -> str:
+    """Save trees that are given as arrays by tree and node as a model of Spark ML, and return its new folder.
 
     Nodes count from 1, and a node n with a `gain` has the children 2n and 2n + 1. `sizes` holds a node's rows of
     each class, and `weights` what a row of each class counts.
@@ -62,7 +61,7 @@ def as_model(
         lambda: trees.coalesce(1).write.parquet(f"{path}/treesMetadata"),
         lambda: small_table(spark, [[forest]], "value string").coalesce(1).write.text(f"{path}/metadata"),
     )
-    return RandomForestRegressionModel.read().session(spark).load(path)
+    return path
 
 
 def _metadata(spark: SparkSession, kind: str, settings: dict[str, int], **more: int) -> str:
