@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from staypower.ml.descent import FlatForest
 from staypower.ml.growing import MAX_LEAVES, grow_forest
+from staypower.ml.newton import fit_logistic
 from staypower.ml.training_set import TrainingSet, feature_vector
 from staypower.session import concurrently, new_run_folder
 from staypower.settings import Training
@@ -119,10 +120,14 @@ class Logistic:
 
         The fit runs along the points' principal axes. A rotation changes neither penalty nor loss, but with
         uncorrelated inputs the solver needs about a dozen passes over the rows instead of fifty or more.
+        Rotating a large set costs more than fitting it, so there `fit_logistic` finds the same minimum without.
         """
         examples = data.examples().coalesce(math.ceil(data.count / _MIN_LOGISTIC_TASK_ROWS))
         if not all(data.sizes.values()):
             return cls([], math.inf if data.sizes[1] else -math.inf)
+        if data.count > MAX_CACHED_ROWS:
+            *coefficients, intercept = fit_logistic(data, training).tolist()
+            return cls(coefficients, intercept)
         rotated, axes = _along_principal_axes(examples)
         logistic = LogisticRegression(
             featuresCol="rotated",
