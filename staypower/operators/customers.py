@@ -38,16 +38,17 @@ def invoice_totals(sales: DataFrame) -> DataFrame:
     return sales.groupBy("customer_id").agg(*line_measures(), F.count_distinct("invoice_no").alias("frequency"))
 
 
-def counted_values(sales: DataFrame) -> DataFrame:
-    """The invoice number and stock code of every sale, as rows of (customer_id, is_invoice, value)."""
+def counted_values(sales: DataFrame, *kept: str) -> DataFrame:
+    """The invoice number and stock code of every sale, as rows of (customer_id, is_invoice, value) and any `kept`."""
     invoice = F.struct(F.lit(True).alias("is_invoice"), F.col("invoice_no").alias("value"))
     product = F.struct(F.lit(False).alias("is_invoice"), F.col("stock_code").alias("value"))
-    return sales.select("customer_id", F.inline(F.array(invoice, product))).where(F.col("value").isNotNull())
+    return sales.select("customer_id", F.inline(F.array(invoice, product)), *kept).where(F.col("value").isNotNull())
 
 
-def value_counts() -> list[Column]:
-    """The aggregates `frequency` and `unique_products` over distinct `counted_values`."""
-    return [F.count_if("is_invoice").alias("frequency"), F.count_if(~F.col("is_invoice")).alias("unique_products")]
+def value_counts(counted: Column | bool = True) -> list[Column]:
+    """The aggregates `frequency` and `unique_products` over the distinct `counted_values` that meet `counted`."""
+    invoice = F.col("is_invoice")
+    return [F.count_if(invoice & counted).alias("frequency"), F.count_if(~invoice & counted).alias("unique_products")]
 
 
 def totals_with_values(sales: DataFrame, values: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from staypower.operators.customers import (
     with_day_counts,
 )
 from staypower.operators.return_rates import movements, return_rate, unit_sums
+from staypower.session import concurrently, materialize
 from staypower.settings import Periods
 
 
@@ -85,6 +86,26 @@ def labelled_profiles(lines: DataFrame, periods: Periods, leak_free: bool = Fals
     return as_profiles(measure_with_label(lines, periods, leak_free), periods.cutoff, "churned")
 
 
+def leak_free_snapshots(lines: DataFrame, splits: Sequence[Periods]) -> list[DataFrame]:
+    """The leak-free `labelled_profiles` of each split, from two passes over the lines however many splits there are.
+
+    One pass adds lines up per stretch between two bounds. The other finds when each invoice and product first occurred.
+    """
+    stretches, counts = concurrently(
+        lines.sparkSession,
+        lambda: materialize(_measure_stretches(lines, splits)),
+        lambda: materialize(_value_counts_at_cutoffs(lines, splits)),
+    )
+
+    def snapshot(number: int, split: Periods) -> DataFrame:
+        own_counts = counts.select("customer_id", f"split_{number}.*")
+        counted = _add_up_stretches(stretches, split).join(own_counts, "customer_id", "left")
+        churned = (F.col("label_lines") == 0).cast("int").alias("churned")
+        return as_profiles(counted.fillna(0, ["frequency", "unique_products"]), split.cutoff, churned)
+
+    return [snapshot(number, split) for number, split in enumerate(splits)]
+
+
 def with_return_rates(profiles: DataFrame, rates: DataFrame) -> DataFrame:
     """Take the profiles' `return_rate` from `rates` instead; 0 for customers who aren't there."""
     joined = profiles.drop("return_rate").join(rates.select("customer_id", "return_rate"), "customer_id", "left")
@@ -111,6 +132,38 @@ def snapshot_features(sales: DataFrame, splits: Sequence[Periods]) -> DataFrame:
     return history.select("customer_id", F.inline("snapshots")).where(F.col("recency").isNotNull())
 
 
+def _measure_stretches(lines: DataFrame, splits: Sequence[Periods]) -> DataFrame:
+    """The measures that add up, per customer, `country` and stretch. Its last `invoice_date` stands for a stretch."""
+    dated = movements(lines).where(dated_up_to(max(split.label_end for split in splits)))
+    keys = "customer_id", F.when(is_sale(), F.col("country")).alias("country"), _bounds_passed(splits).alias("stretch")
+    last_date = F.max("invoice_date").alias("invoice_date")
+    valued = dated.withColumn("revenue", line_value())
+    return valued.groupBy(*keys).agg(last_date, *line_measures(is_sale()), *unit_sums())
+
+
+def _add_up_stretches(stretches: DataFrame, split: Periods) -> DataFrame:
+    """Each customer's measures and home `country` at the cutoff, and their `label_lines` after it."""
+    known, measures = dated_up_to(split.cutoff), stretches.drop("customer_id", "stretch", "invoice_date").columns
+    parts = stretches.where(known | in_label_period(split)).select(
+        "customer_id",
+        *(F.when(known, F.col(name)).alias(name) for name in measures),
+        F.when(known, 0).otherwise(F.col("line_count")).alias("label_lines"),
+    )
+    counts = (F.sum(name).alias(name) for name in ("units_sold", "units_returned", "label_lines"))
+    sums = [*merged_line_measures(), *counts]
+    by_country = parts.groupBy("customer_id", "country").agg(F.sum("line_count").alias("lines"), *sums)
+    return by_country.groupBy("customer_id").agg(commonest_country(), *sums)
+
+
+def _value_counts_at_cutoffs(lines: DataFrame, splits: Sequence[Periods]) -> DataFrame:
+    """Each customer's `value_counts` at every split's cutoff, as the structs `split_0`, `split_1` and so on."""
+    sales = sales_of(lines).where(dated_up_to(max(split.cutoff for split in splits)))
+    values = counted_values(sales, "invoice_date").groupBy("customer_id", "is_invoice", "value")
+    firsts = values.agg(F.min("invoice_date").alias("invoice_date"))
+    counts = (F.struct(*value_counts(dated_up_to(split.cutoff))) for split in splits)
+    return firsts.groupBy("customer_id").agg(*(own.alias(f"split_{number}") for number, own in enumerate(counts)))
+
+
 def _bounds_passed(splits: Sequence[Periods]) -> Column:
     ends = sorted({end for split in splits for end in (split.cutoff, split.label_end)})
     started = (F.col("invoice_date") >= instant(split.label_start) for split in splits)

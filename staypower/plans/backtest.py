@@ -14,7 +14,7 @@ from staypower.ml.model import ChurnModel
 from staypower.ml.scaling import Scaler
 from staypower.ml.training_set import TrainingSet
 from staypower.operators.countries import CountryGroups
-from staypower.operators.features import labelled_profiles
+from staypower.operators.features import leak_free_snapshots
 from staypower.reporting import report
 from staypower.session import concurrently, materialize
 from staypower.settings import LABEL_MONTHS, Periods, Training
@@ -37,7 +37,7 @@ def backtest_model(
         raise ValueError(f"Not the last day of a month: {', '.join(wrong)}")
 
     splits = list({periods: None for trial in trials.values() for periods in trial})
-    profiles = (partial(materialize, labelled_profiles(lines, periods, leak_free=True)) for periods in splits)
+    profiles = (partial(materialize, snapshot) for snapshot in leak_free_snapshots(lines, splits))
     snapshots = dict(zip(splits, concurrently(spark, *profiles), strict=True))
 
     def predict(day: date) -> DataFrame:
