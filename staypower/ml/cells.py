@@ -3,6 +3,7 @@
 import sys
 from collections import deque
 from collections.abc import Iterator
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +17,22 @@ BLOCK_POINTS = 256
 # However many seekers come to one block, their distances to its points are held for this many at a time.
 SEEKERS_AT_ONCE = 1_024
 
+# A cell's points are held as one matrix. Whatever is computed from all of them takes this many at a time.
+POINTS_AT_ONCE = 8_192
+
 # The last column of `locate` is the customer id. It parts equal points, and counts in no distance.
 _ID_AXIS = -1
 
 
 def locate(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     """A matrix with one row per customer: their `point`, then their id."""
-    values = pa.table(rows)["point"].combine_chunks().flatten().to_numpy()
-    points = values.reshape(len(rows), len(values) // max(len(rows), 1))
-    return np.column_stack([points, rows["customer_id"].to_numpy()])
+    points, first = np.empty((len(rows), len(rows["point"][0]) + 1 if len(rows) else 1)), 0
+    for chunk in pa.table(rows)["point"].chunks:
+        part = points[first : first + len(chunk), :_ID_AXIS]
+        part[:] = chunk.flatten().to_numpy().reshape(part.shape)
+        first += len(chunk)
+    points[:, _ID_AXIS] = rows["customer_id"].to_numpy()
+    return points
 
 
 class SplitTree:
@@ -32,14 +40,14 @@ class SplitTree:
 
     def __init__(self, points: np.ndarray, size: float):
         self._splits: dict[int, tuple[int, float, int]] = {}
-        pending = deque([(0, points)])
+        pending = deque([(0, np.arange(len(points)))])
         while pending:
             node, inside = pending.popleft()
-            if len(inside) > size and (split := _even_split(inside)):
+            if len(inside) > size and (split := _even_split(points, inside)):
                 axis, cut = split
                 child = 2 * len(self._splits) + 1
                 self._splits[node] = (axis, cut, child)
-                low = inside[:, axis] <= cut
+                low = points[inside, axis] <= cut
                 pending += [(child, inside[low]), (child + 1, inside[~low])]
 
     def homes(self, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -87,25 +95,44 @@ def place(tree: SplitTree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
 def search_home(tree: SplitTree, k: int, slack: float, residents: pa.Table) -> pa.Table:
     """Find each resident that `seeks` its neighbours in the cell, and name other cells that may hold nearer ones."""
-    residents = residents.sort_by("customer_id")
-    search = _Search(residents, np.where(residents["seeks"].to_numpy(), np.inf, 0), k, slack)
-    search.through(residents)
-    home, other_cells = residents["cell"][0].as_py(), [[] for _ in range(len(residents))]
-    for cell, rows in tree.within_reach(search.seekers, search.reach):
-        if cell != home:
-            for row in rows.tolist():
-                other_cells[row].append(cell)
-    return search.appended_to(residents).append_column("other_cells", pa.array(other_cells, pa.list_(pa.int32())))
+    order = np.argsort(residents["customer_id"].to_numpy(), kind="stable")
+    crowd = _Crowd.among(residents, order)
+    search = _Search(crowd, np.where(residents["seeks"].to_numpy()[order], np.inf, 0), k, slack)
+    search.through(crowd)
+    other_cells = _other_cells(tree, residents["cell"][0].as_py(), search.seekers, search.reach)
+    found = search.appended_to(pa.table({"other_cells": other_cells})).take(np.argsort(order))
+    for name in ("neighbor_id", "distance", "other_cells"):
+        residents = residents.append_column(name, found[name])
+    return residents
 
 
 def search_away(k: int, slack: float, gathering: pa.Table) -> pa.Table:
     """Find a cell's visitors the residents within their `reach`, if any. Residents come without a reach."""
-    gathering = gathering.sort_by("customer_id")
-    visitors = gathering.filter(gathering["reach"].is_valid())
-    reach = visitors["reach"].to_numpy()
+    order = np.argsort(gathering["customer_id"].to_numpy(), kind="stable")
+    visiting = gathering["reach"].is_valid().to_numpy()[order]
+    visitors, reach = _Crowd.among(gathering, order[visiting]), gathering["reach"].to_numpy()[order[visiting]]
     search = _Search(visitors, reach, k, slack)
-    search.through(gathering.filter(gathering["reach"].is_null()))
-    return search.appended_to(visitors.select(["customer_id"])).filter(search.distances[:, 0] < reach)
+    search.through(_Crowd.among(gathering, order[~visiting]))
+    return search.appended_to(pa.table({"customer_id": visitors.ids})).filter(search.distances[:, 0] < reach)
+
+
+class _Crowd(NamedTuple):
+    """Some customers' ids, and their rows of `locate`."""
+
+    ids: np.ndarray
+    points: np.ndarray
+
+    @classmethod
+    def among(cls, customers: pa.Table, rows: np.ndarray) -> Self:
+        """The given `rows` in that order, without a sorted or filtered copy of the table."""
+        places, first = np.full(len(customers), -1), 0
+        places[rows] = np.arange(len(rows))
+        points = np.empty((len(rows), locate(customers.slice(0, 1)).shape[1]))
+        for batch in filter(len, customers.to_batches(POINTS_AT_ONCE)):
+            own = places[first : first + len(batch)]
+            points[own[own >= 0]] = locate(batch)[own >= 0]
+            first += len(batch)
+        return cls(customers["customer_id"].to_numpy()[rows], points)
 
 
 class _Search:
@@ -114,25 +141,25 @@ class _Search:
     A seeker's `reach` is how far it is still worth looking, and shrinks as nearer customers turn up.
     """
 
-    def __init__(self, seekers: pa.Table, reach: np.ndarray, k: int, slack: float):
-        self._seeker_ids = seekers["customer_id"].to_numpy()
+    def __init__(self, seekers: _Crowd, reach: np.ndarray, k: int, slack: float):
+        self._seeker_ids = seekers.ids
         self._k = k
         self._slack = slack
-        self.seekers = locate(seekers)
+        self.seekers = seekers.points
         self.reach = reach / (1 + slack)
-        self.neighbors = np.zeros((len(seekers), k), np.int64)
-        self.distances = np.full((len(seekers), k), np.inf)
+        self.neighbors = np.zeros((len(reach), k), np.int64)
+        self.distances = np.full((len(reach), k), np.inf)
 
-    def through(self, targets: pa.Table) -> None:
+    def through(self, targets: _Crowd) -> None:
         """Cut `targets` into small blocks. A seeker tries its own block first, then those still within reach."""
-        points, ids = locate(targets), targets["customer_id"].to_numpy()
+        ids, points = targets
         tree = SplitTree(points, BLOCK_POINTS)
-        blocks = {cell: (points[rows, :_ID_AXIS], ids[rows]) for cell, rows in tree.homes(points)}
+        blocks = dict(tree.homes(points))
         for cell, rows in tree.homes(self.seekers):
-            self._try_block(rows, *blocks[cell])
+            self._try_block(rows, points[blocks[cell], :_ID_AXIS], ids[blocks[cell]])
         home = tree.home_of(self.seekers)
         for cell, rows in tree.within_reach(self.seekers, self.reach):
-            self._try_block(rows[home[rows] != cell], *blocks[cell])
+            self._try_block(rows[home[rows] != cell], points[blocks[cell], :_ID_AXIS], ids[blocks[cell]])
 
     def appended_to(self, rows: pa.Table) -> pa.Table:
         """One row per seeker, with the arrays `neighbor_id` and `distance` added."""
@@ -141,12 +168,12 @@ class _Search:
         return rows.append_column("distance", pa.ListArray.from_arrays(offsets, self.distances.ravel()))
 
     def _try_block(self, rows: np.ndarray, block: np.ndarray, ids: np.ndarray) -> None:
-        origins = self.seekers[rows, :_ID_AXIS]
-        near = _lengths(origins - origins.clip(block.min(axis=0), block.max(axis=0))) < self.reach[rows]
-        rows, origins = rows[near], origins[near]
-        for start in range(0, len(rows), SEEKERS_AT_ONCE):
-            part = slice(start, start + SEEKERS_AT_ONCE)
-            self._measure(rows[part], origins[part], block, ids)
+        low, high = block.min(axis=0), block.max(axis=0)
+        for some in _pieces(rows, POINTS_AT_ONCE):
+            origins = self.seekers[some, :_ID_AXIS]
+            near = _lengths(origins - origins.clip(low, high)) < self.reach[some]
+            for part in _pieces(np.flatnonzero(near), SEEKERS_AT_ONCE):
+                self._measure(some[part], origins[part], block, ids)
 
     def _measure(self, rows: np.ndarray, origins: np.ndarray, block: np.ndarray, ids: np.ndarray) -> None:
         # Rough distances pick the candidates, one extra for the seeker itself. Exact ones keep equal points at 0.
@@ -164,11 +191,31 @@ class _Search:
         self.reach[rows] = np.minimum(self.reach[rows], self.distances[rows, -1] / (1 + self._slack))
 
 
-def _even_split(points: np.ndarray) -> tuple[int, float] | None:
-    """The axis of widest spread, and the gap between two values on it that halves the points best."""
-    spread = (points - points[0])[:, :_ID_AXIS].var(axis=0)
+def _other_cells(tree: SplitTree, home: int, points: np.ndarray, reach: np.ndarray) -> pa.ListArray:
+    """For each point, the cells within its `reach` other than `home`."""
+    visits = [(cell, rows) for cell, rows in tree.within_reach(points, reach) if cell != home]
+    counts = np.zeros(len(points) + 1, np.int32)
+    for _, rows in visits:
+        counts[rows + 1] += 1
+    offsets = counts.cumsum(dtype=np.int32)
+    cells, free = np.empty(offsets[-1], np.int32), offsets.copy()
+    for cell, rows in visits:
+        cells[free[rows]] = cell
+        free[rows] += 1
+    return pa.ListArray.from_arrays(offsets, cells)
+
+
+def _pieces(rows: np.ndarray, size: int) -> list[np.ndarray]:
+    return [rows[first : first + size] for first in range(0, len(rows), size)]
+
+
+def _even_split(points: np.ndarray, rows: np.ndarray) -> tuple[int, float] | None:
+    """The axis of widest spread among some `rows`, and the gap between two values on it that halves them best."""
+    origin, pieces = points[rows[0], :_ID_AXIS], _pieces(rows, POINTS_AT_ONCE)
+    mean = sum((points[some, :_ID_AXIS] - origin).sum(axis=0) for some in pieces) / len(rows)
+    spread = sum(((points[some, :_ID_AXIS] - origin - mean) ** 2).sum(axis=0) for some in pieces) / len(rows)
     axis = int(spread.argmax()) if spread.any() else _ID_AXIS
-    values = np.sort(points[:, axis])
+    values = np.sort(points[rows, axis])
     gaps = np.flatnonzero(values[1:] > values[:-1])
     if not len(gaps):
         return None

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from staypower.ml.cells import SplitTree, search_away
+from staypower.ml.cells import SplitTree, search_away, search_home
 from staypower.ml.neighbors import nearest_neighbors
 from staypower.ml.oversampling import oversample
 from staypower.ml.splitting import class_sizes, with_fold, with_split
@@ -120,6 +120,19 @@ def test_many_visitors_of_one_block_take_little_memory():
     np.testing.assert_allclose(found["distance"][-1].as_py(), nearest)
 
 
+def test_a_large_cell_is_searched_without_several_copies_of_its_points():
+    random, size = np.random.default_rng(0), 60_000
+    points, ids = np.pad(random.normal(size=(size, 2)), ((0, 0), (0, 13))), random.permutation(size)
+    residents = pa.table({"customer_id": ids, "point": list(points), "seeks": ids % 3 == 0, "cell": 0 * ids})
+    tracemalloc.start()
+    found = search_home(SplitTree(np.zeros((1, 16)), 1), 5, 0.0, residents)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(found) == size and peak < 3 * points.nbytes
+    nearest = np.linalg.norm(points - points[ids == 0], axis=1).argsort()[1:6]
+    assert found.sort_by("customer_id")["neighbor_id"][0].as_py() == ids[nearest].tolist()
+
+
 @EITHER_DATA
 def test_synthetic_rows_lie_between_near_neighbors(spark, request, data):
     folder = request.getfixturevalue(data)
