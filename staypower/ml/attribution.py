@@ -3,8 +3,8 @@
 For each customer and each row of a small background, a *walk* turns the background row into the customer
 one feature at a time, in a random order. A feature is credited with the change in probability at its
 step. Every walk ends on the customer, so the credits add up exactly; their mean over the walks is an
-unbiased estimate of the Shapley value. A forest scores the steps of a walk together (see `leaves`). For
-any other model they are plain rows that it scores in bulk.
+unbiased estimate of the Shapley value. A forest scores the steps of many walks together (see `leaves`).
+For any other model they are plain rows that it scores in bulk.
 """
 
 import json
@@ -13,12 +13,13 @@ from functools import partial
 from statistics import fmean
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from staypower.functions.chance import random_bits, random_fraction
 from staypower.ml.classifiers import Classifier, Forest
-from staypower.ml.leaves import LeafMasks, credit_features
+from staypower.ml.leaves import MaskedForest, credit_features, depth_of
 from staypower.ml.scaling import Scaler, feature_value
 from staypower.ml.training_set import TrainingSet
 from staypower.session import shuffle_partitions
@@ -26,7 +27,7 @@ from staypower.settings import SEED
 
 CANDIDATES_PER_ROW = 32
 
-# Leaf masks grow with the leaves, so much deeper trees than usual are cheaper to descend.
+# Masks are combined for every node of a full tree, so much deeper trees than usual are cheaper to descend.
 MAX_MASKED_TREE_NODES = 2_048
 
 
@@ -47,10 +48,11 @@ def explain(
     # Every customer has over a hundred steps to score. Those are summed where they arise, unshuffled.
     spread = given.repartition(shuffle_partitions(features.sparkSession), "customer_id")
     customers = classifier.with_probability(scaler.with_point(spread))
-    masked = isinstance(classifier, Forest) and (
-        classifier.trees.totalNumNodes <= MAX_MASKED_TREE_NODES * classifier.trees.getNumTrees
-    )
-    credited = (_credit_by_masks if masked else _credit_by_rows)(customers, classifier, background, seed)
+    nodes = classifier.nodes(features.sparkSession) if isinstance(classifier, Forest) else None
+    if nodes is not None and 2 ** (depth_of(nodes) + 1) <= MAX_MASKED_TREE_NODES:
+        credited = _credit_by_masks(customers, nodes, background, seed)
+    else:
+        credited = _credit_by_rows(customers, classifier, background, seed)
     per_feature = F.arrays_zip(
         F.lit(scaler.names).alias("feature_name"),
         F.array(*map(feature_value, scaler.names)).alias("feature_value"),
@@ -67,17 +69,16 @@ def rank_features(explanations: DataFrame) -> DataFrame:
     return sizes.withColumn("importance_rank", F.row_number().over(order))
 
 
-def _credit_by_masks(customers: DataFrame, forest: Forest, background: Sequence[Row], seed: int) -> DataFrame:
-    """Replace each scored customer's `point` with the array `contribution`."""
+def _credit_by_masks(customers: DataFrame, nodes: pa.Table, background: Sequence[Row], seed: int) -> DataFrame:
+    """Replace each scored customer's `point` with the array `contribution`, by the `nodes` of a forest."""
     starts = np.array([row.point for row in background])
     walks, places = starts.shape
-    nodes = forest.nodes(customers.sparkSession)
     lots = F.transform(
         F.expr(f"sequence(0, {walks * places - 1})"),
         lambda turn: random_bits(seed, "walk", "customer_id", (turn / places).cast("int"), turn % places),
     )
     schema = customers.drop("point").withColumn("contribution", F.lit(None).cast("array<double>")).schema
-    credit = partial(credit_features, LeafMasks(nodes, places), starts)
+    credit = partial(credit_features, MaskedForest(nodes, places), starts)
     return customers.withColumn("lots", lots).mapInArrow(credit, schema)
 
 

@@ -1,7 +1,7 @@
-"""The part of explaining a forest that runs inside one task: scoring every step of a walk without descending a tree.
+"""The part of explaining a forest that runs inside one task: scoring the steps of many walks together.
 
-Each value of a feature leaves some leaves of every tree possible, noted as one bit per leaf (Lucchese et al., 2015).
-A point's leaf is the one that all its values allow. Steps of a walk differ in one value, so they share that work.
+A forest has many nodes, but few different thresholds. Each is tried once on all points, which gives a *mask* with one
+bit per point. A tree then finds its leaves by combining masks, for 64 points with every operation on a word.
 """
 
 import math
@@ -17,106 +17,119 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _WORD_BITS = 64
 
-# The masks of this many trees and walks stay in the processor's cache.
-_TREES_AT_ONCE = 50
-_WALKS_AT_ONCE = 128
+# One tree's masks for this many points stay in the processor's cache.
+_POINTS_AT_ONCE = 28_000
 _CUSTOMERS_AT_ONCE = 1_000
 
 
-class LeafMasks:
-    """For each stretch between a forest's thresholds on a feature, the leaves that a value in it can reach."""
+class MaskedForest:
+    """A forest as full trees of equal depth, in which the nodes below an early leaf send every point left."""
 
     def __init__(self, nodes: pa.Table, features: int):
-        tree, left, right, feature, threshold, share = (
-            nodes[name].to_numpy() for name in ("tree", "left", "right", "feature", "threshold", "share")
-        )
-        low, high = np.full((len(tree), features), -np.inf), np.full((len(tree), features), np.inf)
-        root = np.searchsorted(tree, tree)
-        level = np.unique(root)
-        while len(level := level[left[level] >= 0]):
-            children = root[level] + left[level], root[level] + right[level]
-            for child, bound in zip(children, (high, low), strict=True):
-                low[child], high[child] = low[level], high[level]
-                bound[child, feature[level]] = threshold[level]
-            level = np.concatenate(children)
-
-        leaves = np.flatnonzero(left < 0)
-        owner, trees = tree[leaves], tree[-1] + 1
-        number = np.arange(len(leaves)) - np.searchsorted(owner, owner)
-        width = _WORD_BITS * math.ceil((number.max() + 1) / _WORD_BITS)
-        shares = np.zeros((trees, width))
-        shares[owner, number] = share[leaves] / trees
+        feature, threshold, share = (nodes[name].to_numpy() for name in ("feature", "threshold", "share"))
         self._cuts = [np.unique(threshold[feature == place]) for place in range(features)]
-        masks = []
+        # Mask 0 holds no point, and serves the leaves.
+        mask, first = np.zeros(len(nodes), np.intp), 1
         for place, cuts in enumerate(self._cuts):
-            value, possible = np.append(cuts, np.inf)[:, None], np.zeros((len(cuts) + 1, trees, width), bool)
-            possible[:, owner, number] = (low[leaves, place] < value) & (value <= high[leaves, place])
-            masks.append(np.packbits(possible, axis=2, bitorder="little").view("<u8"))
-        self._first_mask = np.cumsum([0, *map(len, masks[:-1])])
-        by_word = np.concatenate(masks).transpose(2, 0, 1)
-        groves = np.array_split(np.arange(trees), math.ceil(trees / _TREES_AT_ONCE))
-        self._groves = [(by_word.take(grove, axis=2), shares[grove]) for grove in groves]
+            mask[feature == place] = first + np.searchsorted(cuts, threshold[feature == place])
+            first += len(cuts)
+
+        roots, children = _links(nodes)
+        levels = [roots[:, None]]
+        for _ in range(depth_of(nodes)):
+            levels.append(children[levels[-1]].reshape(len(roots), -1))
+        self._shares = share[levels.pop()] / len(roots)
+        # Each split is followed by all those on its left, and then by all those on its right.
+        splits = np.empty((*self._shares.shape, 0), np.intp)
+        for level in reversed(levels):
+            splits = np.dstack([mask[level], splits.reshape(*level.shape, 2 * splits.shape[2])])
+        self._splits = splits[:, 0]
 
     def stretches(self, points: np.ndarray) -> np.ndarray:
-        """The stretch that each value of each point lies in."""
+        """For each value of each point, how many of the thresholds on its feature lie below it."""
         found = [np.searchsorted(cuts, values) for cuts, values in zip(self._cuts, points.T, strict=True)]
-        return np.column_stack(found) + self._first_mask
+        return np.column_stack(found).astype(np.min_scalar_type(max(map(len, self._cuts))))
 
-    def changes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """How each step of each walk moves the probability. Stretches come in the order of steps, equal ones last."""
-        lengths, changes = (starts != ends).sum(axis=1), np.zeros(starts.shape)
-        for steps in np.unique(lengths[lengths > 0]):
-            walks = np.flatnonzero(lengths == steps)
-            for some in np.array_split(walks, math.ceil(len(walks) / _WALKS_AT_ONCE)):
-                before, after = starts[some].T.copy(), ends[some, :steps].T.copy()
-                reached = sum(_walk(masks, shares, before, after) for masks, shares in self._groves)
-                changes[some, :steps] = np.diff(reached, axis=0).T
-        return changes
+    def probabilities(self, stretches: np.ndarray) -> np.ndarray:
+        """For each row of `stretches` the mean, over the trees, of the churned share in its leaf."""
+        pieces = np.array_split(stretches, math.ceil(len(stretches) / _POINTS_AT_ONCE))
+        return np.concatenate([self._summed_shares(self._masks(piece))[: len(piece)] for piece in pieces])
+
+    def _masks(self, stretches: np.ndarray) -> np.ndarray:
+        """For each threshold, the points that go right at it."""
+        columns = np.pad(stretches, ((0, -len(stretches) % _WORD_BITS), (0, 0))).T.copy()
+        masks = [np.zeros((1, columns.shape[1] // 8), np.uint8)]
+        for cuts, values in zip(self._cuts, columns, strict=True):
+            masks.append(np.packbits(values > np.arange(len(cuts), dtype=values.dtype)[:, None], axis=1))
+        return np.concatenate(masks).view(np.uint64)
+
+    def _summed_shares(self, masks: np.ndarray) -> np.ndarray:
+        totals = np.zeros(masks.shape[1] * _WORD_BITS)
+        own = np.empty((self._splits.shape[1], masks.shape[1]), np.uint64)
+        for splits, shares in zip(self._splits, self._shares, strict=True):
+            totals += shares.take(_leaves(masks.take(splits, axis=0, out=own, mode="clip")), mode="clip")
+        return totals
+
+
+def depth_of(nodes: pa.Table) -> int:
+    """The most splits that lie between a root of the forest and a leaf."""
+    (level, children), splits, depth = _links(nodes), nodes["left"].to_numpy() >= 0, 0
+    while len(level := children[level[splits[level]]].ravel()):
+        depth += 1
+    return depth
 
 
 def credit_features(
-    forest: LeafMasks, background: np.ndarray, batches: Iterator[pa.RecordBatch]
+    forest: MaskedForest, background: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Replace `point` and `lots`, which order the features in each walk, with each feature's `contribution`."""
     origins, places = forest.stretches(background), background.shape[1]
     for whole in batches:
         for first in range(0, len(whole), _CUSTOMERS_AT_ONCE):
             batch = whole.slice(first, _CUSTOMERS_AT_ONCE)
-            points = batch["point"].flatten().to_numpy().reshape(len(batch), places)
-            starts, ends = np.broadcast_arrays(origins, forest.stretches(points)[:, None])
-            # Two values in the same stretch are alike to every tree, so that feature takes no step.
-            order = np.lexsort((batch["lots"].flatten().to_numpy().reshape(starts.shape), starts == ends))
-            changes = forest.changes(*(np.take_along_axis(end, order, 2).reshape(-1, places) for end in (starts, ends)))
-            credits = np.empty(starts.shape)
-            np.put_along_axis(credits, order, changes.reshape(starts.shape), 2)
+            goals = forest.stretches(batch["point"].flatten().to_numpy().reshape(len(batch), places))
+            lots = batch["lots"].flatten().to_numpy().reshape(len(batch), *origins.shape)
+            credits = _credits(forest, origins, goals, lots)
             offsets = np.arange(len(batch) + 1, dtype=np.int32) * places
             contributions = pa.ListArray.from_arrays(offsets, credits.mean(axis=1).ravel())
             yield batch.drop_columns(["point", "lots"]).append_column("contribution", contributions)
 
 
-def _walk(masks: np.ndarray, shares: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    """Some trees' part of the probability at the start and after each step, for walks of equal length."""
-    untouched = [np.bitwise_and.reduce(masks.take(before[len(after) :], axis=1), axis=1)]
-    for stretches in before[: len(after)][::-1]:
-        possible = masks.take(stretches, axis=1)
-        possible &= untouched[-1]
-        untouched.append(possible)
-    taken, reached = ~np.zeros_like(untouched[0]), [_summed_shares(untouched.pop(), shares)]
-    for stretches in after:
-        taken &= masks.take(stretches, axis=1)
-        possible = untouched.pop()
-        possible &= taken
-        reached.append(_summed_shares(possible, shares))
-    return np.array(reached)
-
-
-def _summed_shares(possible: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """`possible` is laid out by word, walk and tree. Every walk has one bit left among a tree's words."""
-    word, skipped = possible[0], np.zeros(possible[0].shape, np.uint8)
-    for number in range(1, len(possible)):
-        skipped += (word == 0).view(np.uint8)
-        word |= possible[number]
-    word -= np.uint64(1)
-    leaves = (skipped * np.uint16(_WORD_BITS) + np.bitwise_count(word)).astype(np.intp)
-    leaves += np.arange(0, shares.size, shares.shape[1])
-    return shares.take(leaves).sum(axis=1)
+def _credits(forest: MaskedForest, origins: np.ndarray, goals: np.ndarray, lots: np.ndarray) -> np.ndarray:
+    """How each feature's step moves the probability, on the walk to each goal from each origin."""
+    # Two values in the same stretch are alike to every tree, so that feature takes no step.
+    alike = origins == goals[:, None]
+    turns, steps = np.lexsort((lots, alike)).argsort(axis=2), np.arange(1, lots.shape[2])
+    goal, origin, turn = np.nonzero(steps < (~alike).sum(axis=2, keepdims=True))
+    narrow = np.min_scalar_type(lots.shape[2])
+    taken = turns.astype(narrow)[goal, origin] <= turn.astype(narrow)[:, None]
+    # Walks share their ends, which are scored once.
+    scored = forest.probabilities(np.vstack([origins, goals, np.where(taken, goals[goal], origins[origin])]))
+    at_origin, at_goal, on_the_way = np.split(scored, [len(origins), len(origins) + len(goals)])
+    reached = np.tile(at_goal[:, None, None], (1, len(origins), lots.shape[2] + 1))
+    reached[:, :, 0], reached[goal, origin, turn + 1] = at_origin, on_the_way
+    return np.take_along_axis(np.diff(reached), turns, 2)
+
+
+def _links(nodes: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of the roots, and of each node's two children. A leaf leads to itself."""
+    tree, left, right = (nodes[name].to_numpy() for name in ("tree", "left", "right"))
+    root = np.searchsorted(tree, tree)
+    return np.unique(root), np.where(left >= 0, [root + left, root + right], np.arange(len(tree))).T
+
+
+def _leaves(masks: np.ndarray) -> np.ndarray:
+    """Each point's leaf, counted from the left, given the masks of a full tree's splits. Overwrites the masks."""
+    below = masks
+    # The points that go right at the top split move their bits into its left subtree, which then stands for both.
+    while half := len(below) // 2:
+        left, right = below[1 : half + 1], below[half + 1 :]
+        right ^= left
+        right &= below[0]
+        left ^= right
+        below = left
+    leaves = np.zeros(masks.shape[1] * _WORD_BITS, np.min_scalar_type(len(masks)))
+    for went_right in np.unpackbits(masks[: len(masks).bit_length()].view(np.uint8), axis=1):
+        leaves += leaves
+        leaves += went_right
+    return leaves

@@ -1,10 +1,12 @@
-"""A forest's contributions from leaf masks, against those from scoring every step as a row."""
+"""A forest's contributions from masks, against those from scoring every step as a row."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from staypower.ml import attribution
+from staypower.ml import attribution, leaves
 from staypower.ml.classifiers import Forest
+from staypower.ml.descent import FlatForest
 from staypower.ml.scaling import FeatureScale, Scaler
 from staypower.ml.splitting import class_sizes
 from staypower.ml.training_set import TrainingSet
@@ -33,3 +35,39 @@ def test_a_forest_gives_the_same_contributions_without_a_row_per_step(explain, m
     assert explained.where("feature_name = 'e' AND contribution != 0").isEmpty()
     monkeypatch.setattr(attribution, "MAX_MASKED_TREE_NODES", 0)
     assert_same_rows(explained, explain().toArrow())
+
+
+def ragged_trees(random, depth, trees=4):
+    """The nodes of random trees that split on four features at whole numbers. Their leftmost leaf lies at `depth`."""
+    nodes = []
+    for tree in range(trees):
+        levels = [0]
+        for node, level in enumerate(levels):
+            row = {"tree": tree, "left": -1, "right": -1, "feature": -1, "threshold": np.nan, "share": random.random()}
+            if level < depth and (levels.index(level) == node or random.random() < 0.8):
+                row |= {"left": len(levels), "right": len(levels) + 1}
+                row |= {"feature": int(random.integers(4)), "threshold": float(random.integers(9))}
+                levels += [level + 1] * 2
+            nodes.append(row)
+    return pa.Table.from_pylist(nodes)
+
+
+@pytest.mark.parametrize("depth", [0, 1, 8, 10])
+def test_walks_are_scored_together_and_their_shared_ends_once(monkeypatch, depth):
+    random, customers, walks, places = np.random.default_rng(depth), 333, 3, 5
+    nodes, lots = ragged_trees(random, depth), random.integers(0, 2**62, (customers, walks, places))
+    background, points = np.split(random.integers(0, 10, (walks + customers, places)).astype(float), [walks])
+    turns = lots.argsort().argsort()
+    steps = np.stack([np.where(turns < step, points[:, None], background) for step in range(places + 1)], axis=2)
+    reached = FlatForest(nodes).shares(pa.array(list(steps.reshape(-1, places)))).to_numpy().reshape(steps.shape[:3])
+
+    forest, scored = leaves.MaskedForest(nodes, places), []
+    score = forest.probabilities
+    monkeypatch.setattr(leaves, "_POINTS_AT_ONCE", 1_000)
+    monkeypatch.setattr(forest, "probabilities", lambda rows: scored.append(len(rows)) or score(rows))
+    batch = pa.record_batch({"point": list(points), "lots": list(lots.reshape(customers, -1))})
+    (credited,) = leaves.credit_features(forest, background, [batch])
+    contributions = np.array(credited["contribution"].to_pylist())
+    np.testing.assert_allclose(contributions, np.take_along_axis(np.diff(reached), turns, 2).mean(axis=1), atol=1e-12)
+    assert not contributions[:, 4].any()
+    assert len(scored) == 1 and scored[0] <= walks + customers + 3 * walks * customers
