@@ -36,10 +36,14 @@ def locate(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
 
 
 class SplitTree:
-    """A k-d tree whose leaves, the *cells*, cover all space and hold at most `size` of the given points."""
+    """A k-d tree whose leaves, the *cells*, cover all space and hold at most `size` of the given points.
+
+    Cells are numbered from 0, without gaps.
+    """
 
     def __init__(self, points: np.ndarray, size: float):
         self._splits: dict[int, tuple[int, float, int]] = {}
+        self._cells: dict[int, int] = {}
         pending = deque([(0, np.arange(len(points)))])
         while pending:
             node, inside = pending.popleft()
@@ -49,6 +53,13 @@ class SplitTree:
                 self._splits[node] = (axis, cut, child)
                 low = points[inside, axis] <= cut
                 pending += [(child, inside[low]), (child + 1, inside[~low])]
+            else:
+                self._cells[node] = len(self._cells)
+
+    @property
+    def cell_count(self) -> int:
+        """How many cells there are."""
+        return len(self._cells)
 
     def homes(self, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Every cell that holds some of `points`, with their row numbers."""
@@ -60,7 +71,7 @@ class SplitTree:
                 low = points[rows, axis] <= cut
                 pending += [(child, rows[low]), (child + 1, rows[~low])]
             elif len(rows):
-                yield node, rows
+                yield self._cells[node], rows
 
     def home_of(self, points: np.ndarray) -> np.ndarray:
         """The cell of each point."""
@@ -84,7 +95,7 @@ class SplitTree:
                     gap = squared_gap if axis == _ID_AXIS else squared_gap + growth
                     pending.append((child + side, rows, gap, {**box, axis: bounds}))
             elif len(rows):
-                yield node, rows
+                yield self._cells[node], rows
 
 
 def place(tree: SplitTree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@
 3. A point then visits only the cells that are nearer than its k-th neighbour so far.
 
 The cells come from a sample, but that affects only how even the tasks are, never the distances found.
+Every cell has tasks of its own, so more points mean more tasks rather than larger ones.
 """
 
 from pyspark.sql import DataFrame, GroupedData, Window
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 
 from staypower.functions.chance import random_fraction
 from staypower.ml.cells import SplitTree, locate, place, search_away, search_home
-from staypower.session import materialize, shuffle_partitions
+from staypower.session import materialize
 from staypower.settings import SEED
+from staypower.sources.tables import small_table
 
 # Small inputs are cut into FEW_CELLS cells of at least MIN_CELL_POINTS, large ones into cells of CELL_POINTS.
 CELL_POINTS = 100_000
@@ -71,7 +73,7 @@ def _cut_space(points: DataFrame, count: int, cell_points: int) -> SplitTree:
 
 def _search_own_cells(points: DataFrame, tree: SplitTree, k: int, slack: float) -> DataFrame:
     placed = points.mapInArrow(lambda batches: place(tree, batches), _PLACED)
-    searched = _by_task(placed, "cell").applyInArrow(
+    searched = _by_task(placed, tree.cell_count, "cell").applyInArrow(
         lambda residents: search_home(tree, k, slack, residents), f"{_PLACED}, {_FOUND}, other_cells array<int>"
     )
     return materialize(searched)
@@ -81,17 +83,26 @@ def _search_other_cells(at_home: DataFrame, k: int, slack: float, cell_points: i
     """A cell with more than `cell_points` visitors receives them in shifts, each searched on its own."""
     reach = F.element_at("distance", -1).alias("reach")
     visits = at_home.select("customer_id", "point", reach, F.explode("other_cells").alias("cell"))
-    # One row per cell, and there are no more cells than points in the sample.
-    shifts = F.broadcast(visits.groupBy("cell").agg(F.ceil(F.count("*") / cell_points).alias("shifts")))
+    shifts, tasks = _plan_shifts(visits, cell_points)
     visitors = visits.join(shifts, "cell").withColumn("shift", F.expr("pmod(xxhash64(customer_id), shifts)"))
     hosts = at_home.select("customer_id", "point", "cell").join(shifts, "cell")
     residents = hosts.withColumn("shift", F.expr("explode(sequence(0, shifts - 1))"))
     gatherings = visitors.unionByName(residents, allowMissingColumns=True)
-    return _by_task(gatherings.withColumn("task", F.expr("int(cell + shift)")), "task", "cell").applyInArrow(
+    return _by_task(gatherings.withColumn("task", F.expr("int(first_task + shift)")), tasks, "task").applyInArrow(
         lambda gathering: search_away(k, slack, gathering), f"customer_id bigint, {_FOUND}"
     )
 
 
-def _by_task(points: DataFrame, task: str, *keys: str) -> GroupedData:
-    # Searching is heavy per byte, so groups are dealt to tasks in turn rather than hashed and coalesced.
-    return points.repartitionById(shuffle_partitions(points.sparkSession), task).groupBy(task, *keys)
+def _plan_shifts(visits: DataFrame, cell_points: int) -> tuple[DataFrame, int]:
+    """Each visited cell's number of `shifts` and the `first_task` of those, and the number of all shifts."""
+    planned, tasks = [], 0
+    # One row per cell, and there are no more cells than points in the sample.
+    for cell, shifts in sorted(visits.groupBy("cell").agg(F.ceil(F.count("*") / cell_points)).collect()):
+        planned.append((cell, shifts, tasks))
+        tasks += shifts
+    return F.broadcast(small_table(visits.sparkSession, planned, "cell int, shifts bigint, first_task int")), tasks
+
+
+def _by_task(points: DataFrame, tasks: int, task: str) -> GroupedData:
+    # Searching is heavy per byte, so each group gets its own task rather than being hashed and coalesced.
+    return points.repartitionById(max(tasks, 1), task).groupBy(task)

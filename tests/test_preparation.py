@@ -184,3 +184,18 @@ def test_oversampling_is_repeatable_in_any_layout(spark):
 )
 def test_an_empty_table_gives_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+def test_a_search_task_reads_one_cell_however_few_partitions_are_set(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    points = np.random.default_rng(0).normal(size=(2_400, 2))
+    given, dealt = points_frame(spark, points), []
+    deal = type(given).repartitionById
+    monkeypatch.setattr(type(given), "repartitionById", lambda *how: dealt.append(deal(*how)) or dealt[-1])
+    found = nearest_neighbors(given, len(points), 5, cell_points=200)
+    np.testing.assert_allclose(*checked_distances(found, range(len(points)), points))
+    at_home, away = dealt
+    for rows in (at_home, away):
+        tasks = rows.groupBy(F.spark_partition_id().alias("partition"), "cell").count().toPandas()
+        assert tasks.partition.is_unique and tasks["count"].max() < 500
