source_quality_checks: shuffle each checked value once

Symptom: A uniqueness check on a table of over a million rows shuffled nearly every row twice.
Evidence: Every value was first counted per reading task, in case it was very common. On 6.1 million lines that only took 6.05 million rows down to 5.57 million, so shuffles of 73 and 79 MB followed each other.
Fix: The pass that sizes the table now also spots heavy values, and only those are counted in parts. All others go straight to their task, and every row is still counted exactly.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 479 -> 350 s, shuffle 2.20 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.73 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 92 -> 92 MB; at 6 GB of input CPU 2003 -> 1368 s, shuffle 13.50 -> 5.62 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 4.39 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 530 -> 375 s, shuffle 2.07 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.73 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 92 -> 92 MB.

@@ -8,11 +8,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staypower.operators.joins import HEAVY_TASK_SHARE
 from staypower.session import shuffle_partitions
+from staypower.settings import SEED
 
 # Values that should be unique hardly combine, so a task that counts them holds about as many as it reads.
 MAX_COUNTED_ROWS = 1_000_000
 
+# Heavy values are named in the plan. From this many on, all values are treated as heavy instead.
+MAX_HEAVY_VALUES = 1_000
+
+# Heavy values are spotted in this share of the rows. That only decides where rows are sent; all are counted.
+_DRAWN_SHARE = 0.001
+
 
 @dataclass(frozen=True)
 class NotNull:
@@ -35,7 +43,9 @@ class Unique:
     name = "unique"
 
     def failures(self, frame: DataFrame) -> Column:
-        counts = _count_values(frame.select(*self.columns).dropna(), frame.count())
+        values = frame.select(*self.columns)
+        rows, commonest = _size_up(values)
+        counts = _count_values(values.dropna(), rows, commonest)
         return counts.agg(F.count_if(F.col("_rows") > 1)).scalar()
 
 
@@ -63,13 +73,29 @@ def _check_table(frame: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return frame.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
 
 
-def _count_values(values: DataFrame, rows: int) -> DataFrame:
-    """Each distinct value among at most `rows`, with its number of `_rows`, counted in tasks of bounded size."""
-    columns = values.columns
+def _size_up(values: DataFrame) -> tuple[int, dict[int, float]]:
+    """About how many rows there are, and about how many each of the commonest values has, by its hash."""
+    drawn = F.when(F.rand(SEED) < _DRAWN_SHARE, F.xxhash64(*values.columns))
+    counts = values.groupBy(drawn.alias("drawn")).count().where(F.col("count") > 1)
+    # The largest group is that of the rows which weren't drawn, and has no hash.
+    largest = dict(counts.orderBy(F.desc("count")).take(MAX_HEAVY_VALUES + 1))
+    commonest = {hashed: count / _DRAWN_SHARE for hashed, count in largest.items() if hashed is not None}
+    return sum(largest.values()), commonest
+
+
+def _count_values(values: DataFrame, rows: int, commonest: Mapping[int, float]) -> DataFrame:
+    """Distinct values with their number of `_rows`, counted in tasks of bounded size. Single ones may be left out."""
+    columns, count = values.columns, F.count("*").alias("_rows")
     if rows <= MAX_COUNTED_ROWS:
-        return values.groupBy(columns).agg(F.count("*").alias("_rows"))
+        return values.groupBy(columns).agg(count)
     tasks = max(math.ceil(rows / MAX_COUNTED_ROWS), shuffle_partitions(values.sparkSession))
-    # A value is first counted per task that read it, so that a very common one doesn't all go to one task.
-    dealt = values.withColumn("_source", F.spark_partition_id()).repartition(tasks, *columns, "_source")
-    parts = dealt.groupBy(*columns, "_source").agg(F.count("*").alias("_rows"))
-    return parts.repartition(tasks, *columns).groupBy(columns).agg(F.sum("_rows").alias("_rows"))
+    heavy = [hashed for hashed, size in commonest.items() if size > HEAVY_TASK_SHARE * rows / tasks]
+    if not heavy:
+        return values.repartition(tasks, *columns).groupBy(columns).agg(count)
+    # A heavy value is first counted per task that read it, so that it doesn't all go to one task.
+    is_heavy = F.xxhash64(*columns).isin(heavy) if len(heavy) < MAX_HEAVY_VALUES else F.lit(True)
+    marked = values.withColumn("_source", F.when(is_heavy, F.spark_partition_id()))
+    parts = marked.repartition(tasks, *columns, "_source").groupBy(*columns, "_source").agg(count)
+    # Any other value is complete by now, and needn't move again if it occurs once.
+    candidates = parts.where(F.col("_source").isNotNull() | (F.col("_rows") > 1))
+    return candidates.repartition(tasks, *columns).groupBy(columns).agg(F.sum("_rows").alias("_rows"))

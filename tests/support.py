@@ -104,7 +104,8 @@ def measured(frame, node_name, metric):
         if node.nodeName().endswith("QueryStage"):
             return below(node.plan())
         own = node.metrics().apply(metric).value() if node.nodeName().startswith(node_name) else 0
-        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+        inputs = node.children().concat(node.subqueries())
+        return own + sum(below(inputs.apply(place)) for place in range(inputs.size()))
 
     frame.collect()
     return below(frame._jdf.queryExecution().executedPlan())

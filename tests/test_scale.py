@@ -1,5 +1,7 @@
 """Properties of plans and tasks that large and lopsided tables depend on."""
 
+from collections import Counter
+
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -53,6 +55,34 @@ def test_uniqueness_is_counted_in_more_tasks_as_a_table_grows(lopsided, monkeypa
     assert rows_of(checked) == expected
 
 
+@pytest.mark.parametrize("code", ["id", "if(key < 0, key, id)"], ids=["even", "one heavy value"])
+def test_a_uniqueness_check_shuffles_each_row_once(lopsided, monkeypatch, code):
+    monkeypatch.setattr("staypower.operators.quality.MAX_COUNTED_ROWS", ROWS // 20)
+    checked = run_checks({"facts": lopsided.selectExpr(f"{code} AS code")}, [Unique("facts", ["code"])])
+    assert ROWS <= measured(checked, "Exchange", "shuffleRecordsWritten") < ROWS * 1.01
+
+
+@pytest.mark.parametrize(
+    ("code", "max_heavy"),
+    [
+        pytest.param("id % 20000", 10, id="repeats in other partitions"),
+        pytest.param("if(key < 0, key, id % 20000)", 10, id="heavy values"),
+        pytest.param("if(key < 0, key, id % 20000)", 1, id="too many heavy values to name"),
+        pytest.param("if(key < 0, NULL, id DIV 4)", 10, id="heavy nulls"),
+        pytest.param("if(key < 0, '', concat(id DIV 8, repeat(' ', id % 4)))", 10, id="empty text and blanks"),
+        pytest.param("NULL", 10, id="only nulls"),
+    ],
+)
+def test_repeated_pairs_of_a_large_table_are_counted_exactly(lopsided, monkeypatch, code, max_heavy):
+    monkeypatch.setattr("staypower.operators.quality.MAX_COUNTED_ROWS", ROWS // 20)
+    monkeypatch.setattr("staypower.operators.quality.MAX_HEAVY_VALUES", max_heavy)
+    pairs = lopsided.selectExpr(f"string({code}) AS code", "if(id % 7 = 0, NULL, id % 2) AS part")
+    repeated = sum(count > 1 and None not in pair for pair, count in Counter(map(tuple, pairs.collect())).items())
+    tables = {"empty": pairs.limit(0), "pairs": pairs}
+    checked = run_checks(tables, [Unique(name, ["code", "part"]) for name in tables])
+    assert rows_of(checked, "table_name", "rows_checked", "failures") == [("empty", 0, 0), ("pairs", ROWS, repeated)]
+
+
 @pytest.mark.parametrize(("max_rows", "broadcast"), [(10, True), (9, False)])
 def test_a_side_is_broadcast_only_within_its_bound(spark, lopsided, max_rows, broadcast):
     joined = lopsided.join(broadcast_if_small(spark.range(10), max_rows), "id")
