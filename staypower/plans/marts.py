@@ -1,5 +1,6 @@
 """Loading the warehouse, building the staging model and the marts in it, and checking them."""
 
+import logging
 from datetime import date
 from functools import reduce
 
@@ -65,13 +66,20 @@ def check_sources(lines: DataFrame, feed: DataFrame, features: DataFrame) -> Dat
 
 
 def load_tables(warehouse: Warehouse, sales: DataFrame, features: DataFrame) -> DataFrame:
-    """Replace the two source tables of the marts, and return one row on what arrived in each."""
+    """Replace the two source tables of the marts, and return one row on what arrived in each.
+
+    Those rows take another pass over the tables, which is made only when they are logged or used. A SQL database
+    keeps no earlier versions, so there they should be used before the tables change again.
+    """
     loads = concurrently(
         sales.sparkSession,
         lambda: _measure_load(TRANSACTIONS, warehouse.replace_table(TRANSACTIONS, sales), "revenue"),
         lambda: _measure_load(FEATURES, warehouse.replace_table(FEATURES, features), "monetary"),
     )
     arrived = reduce(DataFrame.unionByName, loads)
+    if log.isEnabledFor(logging.INFO):
+        # The log and the caller share one pass.
+        arrived = materialize(arrived)
     report("Loaded tables", arrived)
     return arrived
 
@@ -148,13 +156,11 @@ def check_models(warehouse: Warehouse, *models: str) -> DataFrame:
 
 def _measure_load(name: str, loaded: DataFrame, value: str) -> DataFrame:
     null_cells = count_true(F.col(column).isNull() for column in loaded.columns)
-    return materialize(
-        loaded.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.lit(len(loaded.columns)).alias("column_count"),
-            F.count_distinct("customer_id").alias("customers"),
-            total(null_cells).alias("null_cells"),
-            total(F.col(value)).cast("double").alias("total_value"),
-        )
+    return loaded.agg(
+        F.lit(name).alias("table_name"),
+        F.count("*").alias("row_count"),
+        F.lit(len(loaded.columns)).alias("column_count"),
+        F.count_distinct("customer_id").alias("customers"),
+        total(null_cells).alias("null_cells"),
+        total(F.col(value)).cast("double").alias("total_value"),
     )

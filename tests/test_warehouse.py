@@ -1,5 +1,6 @@
 """Both kinds of warehouse. The SQL database is Spark's bundled Derby, in memory inside the test's own JVM."""
 
+import logging
 import uuid
 from datetime import date
 
@@ -14,7 +15,7 @@ from staypower.queries.marts import load_warehouse_tables, refresh_marts_with_ne
 from staypower.session import today
 from staypower.sources.tables import read_table, small_table
 from staypower.sources.warehouse import SETTINGS_PREFIX, CatalogWarehouse, JdbcWarehouse, configured_warehouse
-from tests.support import assert_same_rows, line, lines_frame, rows_of, run_sql
+from tests.support import assert_same_rows, executed_plans, line, lines_frame, rows_of, run_sql
 
 
 def new_name():
@@ -39,6 +40,30 @@ def test_loading_twice_and_publishing_loses_nothing(spark, warehouse, odd_dir):
     assert_same_rows(marts.check_models(warehouse), run_sql(marts_sql.MART_CHECK_RESULTS, odd_dir))
 
 
+@pytest.mark.parametrize(("level", "passes"), [(logging.WARNING, (0, 1)), (logging.INFO, (1, 0))])
+def test_loaded_sales_are_measured_once_and_only_if_logged_or_used(spark, odd_dir, tmp_path, caplog, level, passes):
+    def passes_over_sales(plans):
+        return sum(f"Scan parquet spark_catalog.{database}.{marts.TRANSACTIONS}" in plan for plan in plans)
+
+    caplog.set_level(level, "staypower")
+    warehouse = CatalogWarehouse(spark, str(tmp_path), database := new_name())
+    with executed_plans(spark) as loading:
+        arrived = marts.load_tables(warehouse, read_sales(spark, odd_dir), read_features(spark, odd_dir))
+    with executed_plans(spark) as using:
+        assert_same_rows(arrived, run_sql(marts_sql.LOAD_REPORT, odd_dir))
+    assert (passes_over_sales(loading), passes_over_sales(using)) == passes
+    assert ("Loaded tables" in caplog.text) == (level == logging.INFO)
+
+
+def test_a_load_report_keeps_to_its_own_version_of_the_tables(spark, odd_dir, empty_dir, tmp_path):
+    warehouse, reports = CatalogWarehouse(spark, str(tmp_path), new_name()), {}
+    for data_dir in (odd_dir, empty_dir):
+        reports[data_dir] = marts.load_tables(warehouse, read_sales(spark, data_dir), read_features(spark, data_dir))
+        warehouse.append_load(marts.TRANSACTIONS, read_sales(spark, odd_dir))
+    for data_dir, arrived in reports.items():
+        assert_same_rows(arrived, run_sql(marts_sql.LOAD_REPORT, data_dir))
+
+
 def test_a_retried_batch_replaces_its_first_attempt(spark, warehouse):
     warehouse.reset_batch_table("live", "id bigint")
     for batch, number in [(0, 10), (1, 11), (1, 12)]:
